@@ -16,7 +16,7 @@ WORKFLOW_FOLDER = ".github/workflows/"
 UPDATE_BOT_CONFIG = ".github/updates.yml"
 MANIFEST_NAMES = ("action.yml", "action.yaml")
 
-_REMOTE_USES = r"(?s)\A([A-Za-z0-9_-]+/[A-Za-z0-9_.-]+)(?:/[^@]+)?@."
+_REMOTE_USES = r"(?s)\A[\w-]+/[\w.-]+(?:/[^@]+)?@."
 
 
 def owner_of(name: Column | str) -> Column:
@@ -44,16 +44,22 @@ def is_workflow_path(path: Column) -> Column:
     return path.startswith(WORKFLOW_FOLDER) & is_yaml(path)
 
 
-def action_name(uses: Column | str) -> Column:
-    """The owner/repo of a value shaped owner/repo@version or owner/repo/path@version; null for any other."""
-    return non_empty(F.regexp_extract(uses, _REMOTE_USES, 1))
+def names_an_action(uses: Column) -> Column:
+    """Whether a value is shaped owner/repo@version or owner/repo/path@version. The parts below assume that it is."""
+    return uses.rlike(_REMOTE_USES)
 
 
-def action_path(uses: Column | str, name: Column) -> Column:
-    """What stands between the action's name and the first @, if anything."""
-    return non_empty(F.substr(F.substring_index(uses, "@", 1), F.length(name) + 2))
+def before_version(uses: Column) -> Column:
+    return F.substring_index(uses, "@", 1)
 
 
-def action_version(uses: Column | str, name: Column) -> Column:
-    """What follows the first @ of a value that names an action."""
-    return F.when(name.isNotNull(), F.substr(uses, F.instr(uses, "@") + 1))
+def action_name(uses: Column) -> Column:
+    return F.substring_index(before_version(uses), "/", 2)
+
+
+def action_path(uses: Column) -> Column:
+    return non_empty(F.substr(before_version(uses), F.length(action_name(uses)) + 2))
+
+
+def action_version(uses: Column) -> Column:
+    return F.substr(uses, F.instr(uses, "@") + 1)

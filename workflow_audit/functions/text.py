@@ -36,6 +36,11 @@ def first_that_applies(**cases: Column) -> Column:
     return label
 
 
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns through a generator. A later filter on a plain column would get its own copy of it."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``body``. Spark shares no subexpressions inside array lambdas."""
     return F.transform(F.array(value), body)[0]

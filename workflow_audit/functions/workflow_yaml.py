@@ -8,6 +8,7 @@ from collections.abc import Hashable, Iterator
 import pyarrow as pa
 import yaml
 from yaml import MappingNode, Node, ScalarNode, SequenceNode
+from yaml.cyaml import CParser
 
 USES = pa.struct(
     {
@@ -37,12 +38,18 @@ _LEAD_IN = re.compile(rf"""(?:[&!]\S*\s+(?:#[^{_BREAKS}]*\s+)*)*(?:['"]|[|>][^{_
 _COMMENT_WORD = re.compile(rf"[^#{_BREAKS}]*+#[^\S{_BREAKS}]*(\S+)")
 
 
-class _Composer(getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
+class _Composer(CParser):
     """Leaves untagged nodes untyped. Typing only the few that matter saves two fifths of the parse time."""
 
     def resolve(self, kind, value, implicit):
         return None
 
+    def descend_resolver(self, parent, index):
+        pass
+
+    def ascend_resolver(self):
+        pass
+
 
 def outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch's ``content`` column by its ``outline``. Equal texts in a batch are parsed once."""
@@ -85,7 +92,7 @@ def _compose(text: str) -> Node | None:
             depth += isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
             if depth > MAX_DEPTH:
                 raise yaml.YAMLError("nested too deeply")
-    root = yaml.compose(text, _Composer)
+    root = _Composer(text).get_single_node()
     if root is not None and ("!" in text or "<<" in text):
         _check_tags_and_merge(root, set())
     return root
@@ -120,9 +127,10 @@ def _uses(text: str, holders: list[Node]) -> list[tuple]:
             after_non_string = True
             continue
         start, end = node.start_mark, node.end_mark
-        *skipped_lines, lead_in = _LINE_BREAK.split(_LEAD_IN.match(text, start.index, end.index).group())
-        line = start.line + len(skipped_lines)
-        column = len(lead_in) + (0 if skipped_lines else start.column)
+        line, column = start.line, start.column
+        if end.index - start.index != len(node.value):
+            *skipped_lines, lead_in = _LINE_BREAK.split(_LEAD_IN.match(text, start.index, end.index).group())
+            line, column = line + len(skipped_lines), len(lead_in) + (0 if skipped_lines else column)
         comment = _COMMENT_WORD.match(text, end.index) if end.line == line else None
         found.append((line + 1, column + 1, node.value, comment and comment[1], after_non_string))
     return found
@@ -145,9 +153,11 @@ def _items(node: Node | None) -> list[Node]:
 
 
 def _tag(node: Node) -> str | None:
-    if node.tag is None and isinstance(node, ScalarNode):
-        return _RESOLVER.resolve(ScalarNode, node.value, (not node.style, False))
-    return node.tag
+    if node.tag is not None or not isinstance(node, ScalarNode):
+        return node.tag
+    if node.style or node.value[:1] not in _RESOLVER.yaml_implicit_resolvers:
+        return _STRING_TAG
+    return _RESOLVER.resolve(ScalarNode, node.value, (True, False))
 
 
 def _is_string(node: Node) -> bool:

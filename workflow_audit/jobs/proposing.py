@@ -29,7 +29,7 @@ def propose(
     Patches, outcomes, drafts and exclusions are committed together. So a run that is stopped leaves nothing behind,
     and one that finished keeps every later run from proposing the same repository again.
     """
-    mentions = audit.mentions(mode, method)
+    mentions, repos = concurrently(store.spark, lambda: audit.mentions(mode, method), lambda: audit.repos)
     if store is not audit.store and store.is_loaded(tables.EXCLUSIONS):
         mentions = mentions.join(store.read(tables.EXCLUSIONS), REPO, "anti")
     mentions = materialize(mentions)
@@ -41,7 +41,7 @@ def propose(
 
         def draft() -> Saved:
             found = templates.repo_templates(audit.files)
-            drafts = proposals.drafts(handled.rows, mentions, patched.rows, audit.repos, found, mode, audit.settings)
+            drafts = proposals.drafts(handled.rows, mentions, patched.rows, repos, found, mode, audit.settings)
             return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode))
 
         drafted, _ = concurrently(store.spark, draft, lambda: exclude(audit, store, proposals.exclusions(handled.rows)))

@@ -17,7 +17,7 @@ from workflow_audit.sources.store import Store
 def scan_checkouts(audit: Audit, store: Store, method: Method = Method.EXACT, allow_empty: bool = False) -> Result:
     """Replace the stored usages by those of the eligible repositories' checkouts.
 
-    The exact scan also stores each file's outline, so that no report has to parse a file again. The textual scan
+    The exact scan also stores its other findings, so that no report has to parse a file again. The textual scan
     leaves its usages as JSON too, in the folder that the store notes as ``usage_json``.
     """
     if not allow_empty:
@@ -30,10 +30,9 @@ def scan_checkouts(audit: Audit, store: Store, method: Method = Method.EXACT, al
             usage_json.write_lines(audit.scan_eligible(scan.first_line_usages), folder)
             store.set_note("usage_json", folder)
             return import_usages(folder, store, method)
-        is_workflow = F.col("status") == "workflow"
-        files = store.replace(tables.OUTLINES, audit.scan_eligible(scan.outlines), workflows=F.count_if(is_workflow))
-        usages = store.replace(tables.USAGES, scan.usages(files.rows))
-    return Result(usages.rows, {"files": files.row_count, **files.metrics, "usages": usages.row_count})
+        found = store.replace(tables.FINDINGS, audit.scan_eligible(scan.findings), files=F.count_if("is_first_of_file"))
+        usages = store.replace(tables.USAGES, scan.usages(found.rows))
+    return Result(usages.rows, {**found.metrics, "usages": usages.row_count})
 
 
 def import_usages(json_dir: str, store: Store, method: Method = Method.EXACT) -> Result:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions import versions
 from workflow_audit.functions.names import full_name
-from workflow_audit.functions.text import first_that_applies
+from workflow_audit.functions.text import computed_once, first_that_applies
 from workflow_audit.operators import quarantine
 from workflow_audit.operators.keyed import latest, lookup
 
@@ -27,16 +27,15 @@ def parsed_details(details: DataFrame) -> DataFrame:
     # from_json stops after the first value and cannot tell a null from a missing key. Read as the only element of
     # an array of maps, a body must be well-formed to its end and shows which keys it has.
     as_array = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
-    parsed = F.struct(as_array.alias("objects"), F.from_json("body", BODY_SCHEMA, STRICT_JSON).alias("document"))
-    # A generator keeps later filters from being pushed below it, where each would parse the body again.
-    rows = details.select("*", F.inline(F.array(parsed))).select(
-        *details.columns,
-        F.when(F.size("objects") == 1, F.map_keys(F.get("objects", 0))).alias("keys"),
-        _leaf("repository.owner", "STRING", "string").alias("owner"),
-        _leaf("repository.name", "STRING", "string").alias("repo"),
-        _leaf("action.stars", "BIGINT", "int").alias("stars"),
-        _leaf("releaseData.latestRelease.tagName", "STRING", "string").alias("latest_version"),
+    parsed = computed_once(objects=as_array, document=F.from_json("body", BODY_SCHEMA, STRICT_JSON))
+    typed = computed_once(
+        keys=F.when(F.size("objects") == 1, F.map_keys(F.get("objects", 0))),
+        owner=_leaf("repository.owner", "STRING", "string"),
+        repo=_leaf("repository.name", "STRING", "string"),
+        stars=_leaf("action.stars", "BIGINT", "int"),
+        latest_version=_leaf("releaseData.latestRelease.tagName", "STRING", "string"),
     )
+    rows = details.select("*", parsed).select(*details.columns, typed)
     reason = first_that_applies(
         malformed=F.isnull("keys"),
         error=F.array_contains("keys", "error"),

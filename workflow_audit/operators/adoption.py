@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from workflow_audit.functions import names, versions
 from workflow_audit.functions.names import REPO
 from workflow_audit.functions.text import ascii_lower, first_that_applies
+from workflow_audit.operators import scan
 
 
 def per_action(judged: DataFrame, repos: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def major_spread(flagged: DataFrame) -> DataFrame:
     return per_major.withColumns(derived).drop("latest_major_version")
 
 
-def scorecard(outlines: DataFrame, judged: DataFrame) -> DataFrame:
+def scorecard(findings: DataFrame, judged: DataFrame) -> DataFrame:
     """One line per repository with a workflow: what it uses, what it pins, and how far behind it is."""
     gap = versions.major("latest_major_version") - versions.major("action_version")
     per_action_used = judged.groupBy(REPO, "action_name").agg(
@@ -73,7 +74,7 @@ def scorecard(outlines: DataFrame, judged: DataFrame) -> DataFrame:
         F.max("gap").alias("max_majors_behind"),
         F.min_by("action_name", badness).alias("worst_action"),
     )
-    workflows = outlines.where(F.col("status") == "workflow").groupBy(REPO).agg(F.count("*").alias("workflow_count"))
+    workflows = scan.workflows(findings).groupBy(REPO).agg(F.count("*").alias("workflow_count"))
     return workflows.join(health, REPO, "left").fillna(0, ["usage_count", "action_count", "pinned_count", "outdated_count"])
 
 
@@ -139,10 +140,10 @@ def mixed_majors(usages: DataFrame) -> DataFrame:
     )
 
 
-def bot_coverage(outlines: DataFrame, scorecards: DataFrame) -> DataFrame:
+def bot_coverage(findings: DataFrame, scorecards: DataFrame) -> DataFrame:
     """How far behind repositories are whose update bot watches actions, watches something else, or is absent."""
     setup = F.when(F.array_contains("update_ecosystems", "actions"), "actions").otherwise("other")
-    bots = outlines.where(F.col("file_path") == names.UPDATE_BOT_CONFIG).select(REPO, setup.alias("bot_setup"))
+    bots = scan.scanned_files(findings).where(F.col("file_path") == names.UPDATE_BOT_CONFIG).select(REPO, setup.alias("bot_setup"))
     behind = F.count_if(F.col("outdated_count") > 0)
     return (
         scorecards.join(bots, REPO, "left")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +12,6 @@ from workflow_audit.functions.names import FILE, REPO
 from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.session import materialize, save
 
-PICKS_SCHEMA = "pick_number INT, action_name STRING, new_repos BIGINT, covered_repos BIGINT"
-
 # A file with more actions than this is wide. It is also the side of the tiles in which pairs are counted.
 WIDE_FILE = 64
 _PAIR = ["action_a", "action_b"]
@@ -20,18 +21,27 @@ def greedy_cover(mentions: DataFrame, picks: int = 10) -> DataFrame:
     """The actions that, upgraded one after another, each reach the most repositories not reached before."""
     pairs = materialize(mentions.select(REPO, "action_name").distinct())
     action = F.col("action_name")
-    chosen, covered, uncovered = [], 0, pairs
-    for number in range(1, picks + 1):
+    gains: dict[str, int] = {}
+    while len(gains) < picks:
+        uncovered = pairs.join(pairs.where(action.isin(*gains)).select(REPO), REPO, "anti")
         best = uncovered.groupBy(action).count().orderBy(F.desc("count"), action).head()
         if best is None:
             break
-        covered += best["count"]
-        chosen.append((number, best["action_name"], best["count"], covered))
-        uncovered = pairs.join(pairs.where(action.isin([name for _, name, _, _ in chosen])).select(REPO), REPO, "anti")
+        gains[best["action_name"]] = best["count"]
+
+    number = F.array_position(F.lit(list(gains)).cast("array<string>"), action).cast("int")
+
+    def of_pick(values: Iterable[int]) -> Column:
+        return F.element_at(F.lit(list(values)).cast("array<bigint>"), number)
 
-    reach = pairs.groupBy(action).agg(F.count("*").alias("action_repos"))
-    picked = mentions.sparkSession.createDataFrame(chosen, PICKS_SCHEMA)
-    return picked.join(reach, "action_name").select(*picked.columns, "action_repos").orderBy("pick_number")
+    chosen = pairs.where(action.isin(*gains)).groupBy(action).agg(F.count("*").alias("action_repos"))
+    return chosen.select(
+        number.alias("pick_number"),
+        action,
+        of_pick(gains.values()).alias("new_repos"),
+        of_pick(accumulate(gains.values())).alias("covered_repos"),
+        "action_repos",
+    ).orderBy("pick_number")
 
 
 def co_usage(usages: DataFrame, min_shared: int = 5, wide_file: int = WIDE_FILE) -> DataFrame:

@@ -13,16 +13,16 @@ RANK_ITERATIONS = 20
 _CALLED = ["called_repo", "called_path"]
 
 
-def calls(outlines: DataFrame) -> DataFrame:
+def calls(findings: DataFrame) -> DataFrame:
     """Each usage that names a scanned workflow, in its own repository or in another, whatever the version."""
     raw = F.col("action_raw")
     is_local = raw.startswith("./")
-    named = scan.usages(outlines).select(
+    named = scan.usages(findings).select(
         *FILE,
         F.when(is_local, F.col(REPO)).otherwise(F.col("action_name")).alias("called_repo"),
         F.when(is_local, F.substr(raw, F.lit(3))).otherwise(F.col("action_path")).alias("called_path"),
     )
-    workflows = outlines.where(F.col("status") == "workflow").select(*FILE).toDF(*_CALLED)
+    workflows = scan.workflows(findings).select(*FILE).toDF(*_CALLED)
     return named.dropna().join(workflows, _CALLED, "semi")
 
 
@@ -52,14 +52,14 @@ def inherited_outdated(closure: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
-def blast_radius(outlines: DataFrame) -> DataFrame:
+def blast_radius(findings: DataFrame) -> DataFrame:
     """How many repositories run each action, directly or inside composite actions.
 
     Paths are followed among the actions alone, which are few, and only then joined to their users.
     """
-    root_manifests = outlines.where(F.col("file_path").isin(*MANIFEST_NAMES))
+    root_manifests = findings.where(F.col("file_path").isin(*MANIFEST_NAMES))
     includes = graph.shortest_paths(_depends_on(scan.composite_usages(root_manifests))).toDF("via", "target", "depth")
-    direct = _depends_on(scan.usages(outlines)).distinct()
+    direct = _depends_on(scan.usages(findings)).distinct()
     nested = lookup(direct.toDF("source", "via"), includes, "via", "inner")
     reach = union_all([direct.withColumn("depth", F.lit(0)), nested])
     return (
@@ -80,9 +80,9 @@ def shared_workflow_groups(direct_calls: DataFrame) -> DataFrame:
     return graph.connected_components(links).toDF(REPO, "group_name", "group_size")
 
 
-def dependency_rank(outlines: DataFrame) -> DataFrame:
+def dependency_rank(findings: DataFrame) -> DataFrame:
     """PageRank over who uses whom. A repository and the action that it publishes are one node."""
-    edges = union_all([_depends_on(scan.usages(outlines)), _depends_on(scan.composite_usages(outlines))])
+    edges = union_all([_depends_on(scan.usages(findings)), _depends_on(scan.composite_usages(findings))])
     ranks = graph.page_rank(edges.where(F.col("source") != F.col("target")), RANK_ITERATIONS)
     return ranks.toDF("name", "dependents", "score")
 

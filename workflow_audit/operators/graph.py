@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash, and the merged graph is contracted again. A constant share of the nodes is expected to vanish
     each time, whatever the graph's shape.
     """
-    links = save(_undirected(edges))
+    links = checkpoint(_undirected(edges))
     merges = []
     while links.row_count:
         ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in _EDGE]
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = links.rows
         for end in _EDGE:
             contracted = contracted.join(merges[-1].toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
-        links = save(_undirected(contracted))
+        links = checkpoint(_undirected(contracted))
 
     labels = links.rows.toDF("node", "label")
     for merge in reversed(merges):
@@ -68,14 +68,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     base: what their edges deliver is summed once, and the iterations touch only the edges out of the other nodes.
     """
     edges = materialize(edges.select(*_EDGE).distinct())
-    shares = edges.groupBy("source").agg((1 / F.count("*")).alias("share"))
-    weighted = materialize(lookup(edges, shares, "source"))
-    nodes = save(
-        union_all([weighted.select(F.col("target").alias("node"), "share"), shares.select(F.col("source").alias("node"))])
-        .groupBy("node")
-        .agg(F.count("share").alias("in_degree"), F.sum("share").alias("base_share"))
-    )
-    receivers = materialize(nodes.rows.where(F.col("in_degree") > 0))
+    shares = materialize(edges.groupBy("source").agg((1 / F.count("*")).alias("share")))
+    weighted = edges.join(shares, "source")
+    ends = union_all([weighted.select(F.col("target").alias("node"), "share"), shares.select("source").toDF("node")])
+    nodes = save(ends.groupBy("node").agg(F.count("share").alias("in_degree"), F.sum("share").alias("base_share")))
+    receivers = checkpoint(nodes.rows.where(F.col("in_degree") > 0)).rows
     relays = materialize(weighted.withColumnRenamed("source", "node").join(receivers, "node", "semi"))
 
     node_count = max(nodes.row_count, 1)

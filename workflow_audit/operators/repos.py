@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.names import REPO, checkout_folder, owner_of
-from workflow_audit.functions.text import first_that_applies
+from workflow_audit.functions.text import computed_once, first_that_applies
 from workflow_audit.functions.times import parse_instant
 from workflow_audit.operators import quarantine
 from workflow_audit.operators.keyed import latest
@@ -27,7 +27,7 @@ def search_entries(pages: DataFrame) -> DataFrame:
         "item.clone_url",
         item["stargazers_count"].alias("stars"),
         "item.archived",
-        parse_instant(item["pushed_at"]).alias("pushed_at"),
+        computed_once(pushed_at=parse_instant(item["pushed_at"])),
         "item.fork",
         "item.size",
         F.coalesce(item["default_branch"], F.lit("main")).alias("default_branch"),

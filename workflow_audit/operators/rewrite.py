@@ -9,9 +9,9 @@ from workflow_audit.functions.names import FILE, is_yaml
 from workflow_audit.functions.text import let
 from workflow_audit.settings import Method, Mode
 
-# Lines as YAML counts them, each with its own ending.
+# The characters that end a line in YAML. Java's patterns know the same ones, so a split there keeps each ending.
 _BREAKS = "\r\n\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
-_LINE = rf"[^{_BREAKS}]*+(?:\r\n|[{_BREAKS}])?"
+_LINE_START = "(?m)^"
 
 
 def target(mode: Mode) -> Column:
@@ -99,7 +99,7 @@ def _edit_lines(content: Column, edits: Column) -> Column:
 
         return let(F.transform(edits, piece), assemble)
 
-    return let(F.regexp_extract_all(content, F.lit(_LINE), 0), edit_file)
+    return let(F.split(content, _LINE_START), edit_file)
 
 
 def _edit_line(prefix: Column, line: Column, edits: Column) -> Column:

@@ -1,7 +1,7 @@
 """From file contents to the actions that they use.
 
-Contents are by far the largest thing in the audit, so a scan never shuffles them: each file is reduced to a small
-outline where it is read, and repeated rows are dropped afterwards.
+Contents are by far the largest thing in the audit, so nothing here shuffles them: each file is reduced to a small
+outline in the task that holds it, and repeated rows are dropped afterwards.
 """
 
 from __future__ import annotations
@@ -9,22 +9,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from workflow_audit.functions import names
 from workflow_audit.functions.names import FILE, REPO
+from workflow_audit.functions.text import computed_once
 from workflow_audit.operators.keyed import latest
 
 USAGE_COLUMNS = [*names.POSITION, "action_raw", "action_name", "action_path", "action_version"]
+_FILE_FACTS = ["status", "job_count", "update_ecosystems"]
 
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 _HASH_ENTRY_BYTES = 64
 
 # The line search: what ends a line, and what a line must hold to count as using an action.
-LINE_END = r"\r\n|[\n\x0B\f\r\x1C-\x1E\x85\x{2028}\x{2029}]"
+LINE_END = r"\R|[\x1C-\x1E]"
 USES_LINE = r"uses:\p{IsWhite_Space}+([\w-]+/[\w-]+@[\w.-]+)"
 
 # What the first-line scan reports for a value that no line matches.
@@ -62,7 +64,7 @@ def with_outline(files: DataFrame) -> DataFrame:
     try:
         from workflow_audit.functions import workflow_yaml
     except ImportError as error:
-        raise ImportError("Scanning workflows needs PyYAML and PyArrow, here and on every executor.") from error
+        raise ImportError("Scanning workflows needs PyArrow, and PyYAML with libyaml, here and on every executor.") from error
     # Sent along with the tasks, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(workflow_yaml)
 
@@ -72,46 +74,73 @@ def with_outline(files: DataFrame) -> DataFrame:
     return readable.mapInArrow(workflow_yaml.outline_batches, schema).select(*(f.name for f in kept), "outline.*")
 
 
-def outlines(files: DataFrame) -> DataFrame:
-    """One outline per distinct file."""
-    return with_outline(files).distinct()
+def findings(files: DataFrame) -> DataFrame:
+    """All that the audit needs of each distinct file, as a flat table from which the functions below pick.
+
+    A file has one row per ``uses`` value, as written, with the value's position and parts, or one row of nulls.
+    """
+    return flattened(with_outline(files).distinct())
 
 
-def snapshot_outlines(snapshots: DataFrame) -> DataFrame:
-    """One outline per distinct snapshot and YAML path in it. Of a path that is listed twice, the last entry counts."""
+def snapshot_findings(snapshots: DataFrame) -> DataFrame:
+    """The same for the YAML files of each distinct snapshot. Of a path that is listed twice, the last entry counts."""
     entries = snapshots.select("snapshot_id", REPO, "fetched_at", F.posexplode("files").alias("index", "file"))
     files = yaml_files(entries.select("*", "file.*").drop("file"))
-    return latest(with_outline(files), ["snapshot_id", "file_path"], ["index"]).drop("index")
+    return flattened(latest(with_outline(files), ["snapshot_id", "file_path"], ["index"]).drop("index"))
+
+
+def flattened(outlined: DataFrame) -> DataFrame:
+    raw = F.col("action_raw")
+    remote = F.when(F.col("is_remote"), raw)
+    parts = {
+        "action_name": names.action_name(remote),
+        "action_path": names.action_path(remote),
+        "action_version": names.action_version(remote),
+        "is_first_of_file": F.zeroifnull("place") == 0,
+    }
+    return (
+        outlined.select("*", F.posexplode_outer("uses").alias("place", "use"))
+        .select("*", "use.*")
+        .select("*", computed_once(is_remote=names.names_an_action(raw)))
+        .withColumns(parts)
+        .drop("uses", "use", "place", "after_non_string", "is_remote")
+    )
 
 
-def usages(outlined: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per ``uses`` value of a workflow, as written, with its position and its parts.
+def scanned_files(found: DataFrame) -> DataFrame:
+    return found.where("is_first_of_file").select(*FILE, *_FILE_FACTS)
 
-    With ``keep_empty``, a file that has none, or is no workflow, gives one row of nulls.
-    """
-    is_workflow = F.col("status") == "workflow"
-    if keep_empty:
-        return _split(outlined.select("*", F.inline_outer(F.when(is_workflow, F.col("uses")))))
-    return _split(outlined.where(is_workflow).select("*", F.inline("uses")))
 
+def workflows(found: DataFrame) -> DataFrame:
+    return scanned_files(found).where(F.col("status") == "workflow")
 
-def composite_usages(outlined: DataFrame) -> DataFrame:
-    """The same for the steps of composite actions, whose manifests have no jobs."""
+
+def usages(found: DataFrame) -> DataFrame:
+    """The ``uses`` values of workflows: those of their jobs and of their steps."""
+    return _values(found.where(F.col("status") == "workflow"))
+
+
+def composite_usages(found: DataFrame) -> DataFrame:
+    """The ``uses`` values in the steps of composite actions, whose manifests have no jobs."""
     is_manifest = names.last_segment("file_path").isin(*names.MANIFEST_NAMES)
-    return _split(outlined.where((F.col("status") == "no_jobs") & is_manifest).select("*", F.inline("uses")))
+    return _values(found.where((F.col("status") == "no_jobs") & is_manifest))
 
 
 def line_hits(files: DataFrame) -> DataFrame:
     """The first thing that looks like a use of an action on each line, be it in a comment or a broken file."""
     lines = files.select(*FILE, F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
-    hits = lines.where(F.col("line").contains("uses:")).select(
-        *FILE, (F.col("index") + 1).alias("line_number"), F.regexp_extract("line", USES_LINE, 1).alias("hit")
-    )
+    candidates = lines.where(F.col("line").contains("uses:"))
+    hit = F.col("hit")
     return (
-        hits.distinct()
-        .where(F.col("hit") != "")
-        .withColumns({"action_name": _before_at(F.col("hit")), "action_version": _after_at(F.col("hit"))})
-        .drop("hit")
+        candidates.select(*FILE, "index", computed_once(hit=F.regexp_extract("line", USES_LINE, 1)))
+        .where(hit != "")
+        .distinct()
+        .select(
+            *FILE,
+            (F.col("index") + 1).alias("line_number"),
+            names.action_name(hit).alias("action_name"),
+            names.action_version(hit).alias("action_version"),
+        )
     )
 
 
@@ -136,7 +165,7 @@ def first_line_usages(files: DataFrame) -> DataFrame:
     both = workflows.where(F.col("status") == "workflow").select(*FILE, F.inline(F.concat("hits", values)))
 
     text, is_hit = F.col("text"), F.isnotnull("line_number")
-    name = F.when(text.contains("@"), _before_at(text)).otherwise(F.left(text, F.length(text) - 1))
+    name = F.when(text.contains("@"), names.before_version(text)).otherwise(F.left(text, F.length(text) - 1))
     per_name = both.groupBy(*FILE, name.alias("name")).agg(
         F.min("line_number").alias("first_line"),
         F.min_by(text, "line_number").alias("hit"),
@@ -145,29 +174,11 @@ def first_line_usages(files: DataFrame) -> DataFrame:
     return per_name.select(
         *FILE,
         F.explode("values").alias("action_raw"),
-        F.coalesce(_before_at(F.col("hit")), F.lit(UNKNOWN)).alias("action_name"),
-        F.coalesce(_after_at(F.col("hit")), F.lit(UNKNOWN)).alias("action_version"),
+        F.coalesce(names.action_name(F.col("hit")), F.lit(UNKNOWN)).alias("action_name"),
+        F.coalesce(names.action_version(F.col("hit")), F.lit(UNKNOWN)).alias("action_version"),
         F.coalesce("first_line", F.lit(UNKNOWN_LINE)).alias("line_number"),
     )
 
 
-def _split(values: DataFrame) -> DataFrame:
-    name = F.col("action_name")
-    return (
-        values.drop("status", "job_count", "update_ecosystems", "uses", "after_non_string")
-        .withColumn("action_name", names.action_name("action_raw"))
-        .withColumns(
-            {
-                "action_path": names.action_path("action_raw", name),
-                "action_version": names.action_version("action_raw", name),
-            }
-        )
-    )
-
-
-def _before_at(text: Column) -> Column:
-    return F.substring_index(text, "@", 1)
-
-
-def _after_at(text: Column) -> Column:
-    return F.substring_index(text, "@", -1)
+def _values(found: DataFrame) -> DataFrame:
+    return found.where(F.isnotnull("line_number")).drop("is_first_of_file", *_FILE_FACTS)

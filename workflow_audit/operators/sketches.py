@@ -48,14 +48,13 @@ def frequent_versions(usages: DataFrame, min_share: float = 0.005) -> DataFrame:
     threshold = 0.75 * min_share
     versions = usages.select(F.concat("action_name", F.lit("@"), "action_version").alias("version")).dropna()
     top = F.call_function("approx_top_k", F.col("version"), F.lit(int(2 / min_share)), F.lit(TRACKED_VERSIONS))
-    name = F.substring_index("item", "@", 1)
     return (
         versions.agg(top.alias("top"), F.count("*").alias("total_usages"))
         .select(F.inline("top"), "total_usages")
         .where(F.col("count") >= threshold * F.col("total_usages"))
         .select(
-            name.alias("action_name"),
-            names.action_version("item", name).alias("action_version"),
+            names.action_name(F.col("item")).alias("action_name"),
+            names.action_version(F.col("item")).alias("action_version"),
             F.col("count").alias("count_estimate"),
             "total_usages",
         )

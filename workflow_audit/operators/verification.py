@@ -30,9 +30,10 @@ def rescan(patched: DataFrame, usages: DataFrame, actions: DataFrame, tags: Data
     one of its commits.
     """
     variant = ["rewrite", *FILE]
-    outlines = scan.with_outline(patched.select(*variant, F.col("new_content").alias("content")))
-    outlines = outlines.withColumn("still_workflow", F.col("status") == "workflow")
-    now = outdated.judged(scan.usages(outlines, keep_empty=True), actions)
+    outlined = scan.with_outline(patched.select(*variant, F.col("new_content").alias("content")))
+    is_workflow = F.col("status") == "workflow"
+    outlined = outlined.withColumns({"still_workflow": is_workflow, "uses": F.when(is_workflow, F.col("uses"))})
+    now = outdated.judged(scan.flattened(outlined), actions)
 
     originals = usages.select(*FILE, *_VERSION, F.lit(True).alias("in_original")).distinct()
     commits = tags.select("action_name", F.col("commit_sha").alias("action_version"), F.lit(True).alias("is_commit"))

@@ -13,7 +13,7 @@ from workflow_audit.functions.names import REPO
 from workflow_audit.jobs import proposing
 from workflow_audit.operators import proposals, pull_requests, rewrite, templates, verification
 from workflow_audit.operators.keyed import union_all
-from workflow_audit.session import concurrently
+from workflow_audit.session import concurrently, materialize, spread
 from workflow_audit.settings import EXAMPLE, Method, Mode, Settings
 from workflow_audit.sources import tables
 from workflow_audit.sources.store import Store
@@ -50,7 +50,7 @@ def rewrite_verification(spark: SparkSession, landing_dir: str, settings: Settin
         for mode in Mode:
             files = rewrite.patched_files(audit.files, mentions, mode, method)
             patched.append(files.withColumn("rewrite", F.lit(f"{mode}_files{suffix}")))
-    return verification.rescan(union_all(patched), audit.usages, audit.versioned_actions, audit.tags)
+    return verification.rescan(spread(materialize(union_all(patched))), audit.usages, audit.versioned_actions, audit.tags)
 
 
 def edit_conflicts(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:

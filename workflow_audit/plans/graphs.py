@@ -11,26 +11,26 @@ from workflow_audit.settings import EXAMPLE, Settings
 
 def workflow_call_closure(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Which workflow ends up running which."""
-    return dependencies.call_closure(dependencies.calls(Audit(spark, landing_dir, settings).outlines))
+    return dependencies.call_closure(dependencies.calls(Audit(spark, landing_dir, settings).findings))
 
 
 def inherited_outdated_actions(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The outdated actions that a repository runs through others' workflows and cannot fix itself."""
     audit = Audit(spark, landing_dir, settings)
     flagged = audit.flags()
-    return dependencies.inherited_outdated(dependencies.call_closure(dependencies.calls(audit.outlines)), flagged)
+    return dependencies.inherited_outdated(dependencies.call_closure(dependencies.calls(audit.findings)), flagged)
 
 
 def action_blast_radius(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """How many repositories a faulty action would reach."""
-    return dependencies.blast_radius(Audit(spark, landing_dir, settings).outlines)
+    return dependencies.blast_radius(Audit(spark, landing_dir, settings).findings)
 
 
 def shared_workflow_groups(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The repositories that share workflows and are best upgraded together."""
-    return dependencies.shared_workflow_groups(dependencies.calls(Audit(spark, landing_dir, settings).outlines))
+    return dependencies.shared_workflow_groups(dependencies.calls(Audit(spark, landing_dir, settings).findings))
 
 
 def action_dependency_rank(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Actions and workflow hosts, scored by how much of the ecosystem depends on them."""
-    return dependencies.dependency_rank(Audit(spark, landing_dir, settings).outlines)
+    return dependencies.dependency_rank(Audit(spark, landing_dir, settings).findings)

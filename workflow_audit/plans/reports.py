@@ -13,7 +13,8 @@ from workflow_audit.settings import EXAMPLE, Settings
 def action_adoption(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """How widely each action is used, and how many of its users are behind."""
     audit = Audit(spark, landing_dir, settings)
-    return adoption.per_action(outdated.judged(*audit.usages_and_releases()), audit.repos)
+    usages_and_releases, repos = concurrently(spark, audit.usages_and_releases, lambda: audit.repos)
+    return adoption.per_action(outdated.judged(*usages_and_releases), repos)
 
 
 def major_version_spread(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -30,7 +31,7 @@ def update_bot_coverage(spark: SparkSession, landing_dir: str, settings: Setting
     """How far behind repositories are with and without an update bot."""
     audit = Audit(spark, landing_dir, settings)
     scorecards = _scorecard(audit)
-    return adoption.bot_coverage(audit.outlines, scorecards)
+    return adoption.bot_coverage(audit.findings, scorecards)
 
 
 def ref_kind_rollup(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -59,8 +60,8 @@ def minor_version_lag(spark: SparkSession, landing_dir: str, settings: Settings
 def pinned_sha_audit(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Pins traced back to tags, to find outdated pins, untagged commits and misleading comments."""
     audit = Audit(spark, landing_dir, settings)
-    outlines, tags = concurrently(spark, lambda: audit.outlines, lambda: audit.tags)
-    return pins.commit_pins(scan.usages(outlines), tags, audit.versioned_actions)
+    findings, tags = concurrently(spark, lambda: audit.findings, lambda: audit.tags)
+    return pins.commit_pins(scan.usages(findings), tags, audit.versioned_actions)
 
 
 def action_co_usage(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -75,4 +76,4 @@ def upgrade_campaign_cover(spark: SparkSession, landing_dir: str, settings: Sett
 
 def _scorecard(audit: Audit) -> DataFrame:
     judged = outdated.judged(*audit.usages_and_releases())
-    return adoption.scorecard(audit.outlines, judged)
+    return adoption.scorecard(audit.findings, judged)

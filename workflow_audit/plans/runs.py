@@ -34,7 +34,7 @@ def run_summary(spark: SparkSession, landing_dir: str, settings: Settings = EXAM
         tag_catalog=audit.tags,
         pending_tag_lookups=tags.pending_lookups(audit.versioned_actions, audit.tags, audit.landing.read("tag_responses")),
         validate_records=repos.rejects(audit.search_entries).unionByName(actions.rejects(audit.listings, audit.details)),
-        workflow_files=audit.outlines,
+        workflow_files=audit.findings,
         action_usages=audit.usages,
         outdated_usages=audit.flags().where("is_outdated"),
         outdated_mentions=mentions,

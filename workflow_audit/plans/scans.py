@@ -16,7 +16,7 @@ from workflow_audit.sources.store import Store
 
 def workflow_files(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The YAML files of the eligible repositories: which are workflows, and why the others are not."""
-    return Audit(spark, landing_dir, settings).outlines.select(*FILE, "status", "job_count")
+    return scan.scanned_files(Audit(spark, landing_dir, settings).findings).select(*FILE, "status", "job_count")
 
 
 def action_usages(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -56,9 +56,9 @@ def outdated_actions_first(spark: SparkSession, landing_dir: str, settings: Sett
 def outdated_mentions(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every outdated usage that may be acted on, with its target and its commit; small repositories first."""
     audit = Audit(spark, landing_dir, settings)
+    mentions, repos = concurrently(spark, lambda: audit.mentions(Mode.PIN), lambda: audit.repos)
     return (
-        audit.mentions(Mode.PIN)
-        .join(audit.repos.select(REPO, "stars"), REPO, "left")
+        mentions.join(repos.select(REPO, "stars"), REPO, "left")
         .select(*POSITION, "action_name", "detected_version", "latest_version", "stars", "commit_sha")
         .orderBy(F.asc_nulls_last("stars"), *POSITION)
     )
@@ -67,12 +67,13 @@ def outdated_mentions(spark: SparkSession, landing_dir: str, settings: Settings
 def composite_action_usages(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The actions that composite actions use, and whether they are outdated."""
     audit = Audit(spark, landing_dir, settings)
-    outlines, releases = concurrently(spark, lambda: audit.outlines, lambda: audit.versioned_actions)
-    judged = outdated.judged(scan.composite_usages(outlines), releases)
+    findings, releases = concurrently(spark, lambda: audit.findings, lambda: audit.versioned_actions)
+    judged = outdated.judged(scan.composite_usages(findings), releases)
     return judged.select(*POSITION, "action_raw", "action_name", "action_version", "is_outdated")
 
 
 def scan_mode_diff(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The outdated usages that the textual method misses, and those that it makes up."""
     audit = Audit(spark, landing_dir, settings)
-    return verification.scan_differences(audit.flags(Method.EXACT), audit.flags(Method.TEXTUAL))
+    exact, textual = concurrently(spark, lambda: audit.flags(Method.EXACT), lambda: audit.flags(Method.TEXTUAL))
+    return verification.scan_differences(exact, textual)

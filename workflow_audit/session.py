@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
@@ -67,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage. It goes away when the application ends."""
-    return Folder(spark, shared_dir(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    return Folder(spark, shared_dir(spark)).make_temporary(label)
 
 
 def save(rows: DataFrame, path: str | None = None, **metrics: Column) -> Saved:
@@ -91,10 +90,17 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Saved:
     return _saved(observed.checkpoint(), observation)
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a table is too small to keep all cores busy.
+
+    Spark cuts even a small table into a split per core, but only those that hold a row group get any rows.
+    """
+    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table that has too few splits. A large table is left where it lies."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= 2 * cores else scan.repartition(cores)
+    """Deal a small table out to all cores before costly work on each row. A large one is left where it lies."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +47,23 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._child(name))
 
-    def make_temporary(self, name: str) -> str:
-        """Make a subfolder that did not exist and have it removed when the application ends."""
-        made = self._child(name)
-        if self._files.exists(made) or not self._files.mkdirs(made):
-            raise FileExistsError(f"Cannot make the new folder {self.path}/{name}")
-        self._files.deleteOnExit(made)
-        return f"{self.path}/{name}"
+    def make_temporary(self, label: str) -> str:
+        """Make a subfolder under a new name and have it removed when the application ends."""
+        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
+        if not self._files.mkdirs(self._to_path(path)):
+            raise OSError(f"Cannot make the folder {path}")
+        self._files.deleteOnExit(self._to_path(path))
+        return path
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a subfolder under a new name for the length of a block."""
+        made = self.make_temporary(label)
+        try:
+            yield made
+        finally:
+            self._files.delete(self._to_path(made), True)
+            self._files.cancelDeleteOnExit(self._to_path(made))
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")

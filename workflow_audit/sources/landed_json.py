@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workflow_audit.functions.text import strip
+from workflow_audit.functions.text import computed_once, strip
 from workflow_audit.sources.landing import FEED_SCHEMAS
 
 _CORRUPT = "_corrupt_line"
@@ -18,8 +18,7 @@ def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where(strip(F.col("value")) != "")
     parsed = F.from_json("value", f"{FEED_SCHEMAS[feed]}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
-    # A generator keeps later filters from being pushed below it, where they would parse the line again.
-    rows = lines.select("value", "_metadata.file_path", F.explode(F.array(parsed)).alias("parsed"))
+    rows = lines.select("value", "_metadata.file_path", computed_once(parsed=parsed))
     return rows.select(
         F.when(F.col("parsed")[_CORRUPT].isNull(), F.col("parsed").dropFields(_CORRUPT)).alias("record"),
         F.col("value").alias("raw"),

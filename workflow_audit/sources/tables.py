@@ -63,19 +63,17 @@ FETCH_LIST = Table(
 
 # Scans
 
-OUTLINES = Table(
-    "file_outlines",
+FINDINGS = Table(
+    "findings",
     {
-        **_FILE,
+        **_USAGE,
+        "comment_tag": STRING,
+        "is_first_of_file": BOOLEAN,
         "status": STRING,
         "job_count": INT,
         "update_ecosystems": "ARRAY<STRING>",
-        "uses": (
-            "ARRAY<STRUCT<line_number: INT, start_column: INT, action_raw: STRING, "
-            "comment_tag: STRING, after_non_string: BOOLEAN>>"
-        ),
     },
-    key=tuple(_FILE),
+    key=tuple(_POSITION),
     stage="scan",
 )
 USAGES = Table("usages", _USAGE, key=tuple(_POSITION), stage="scan")

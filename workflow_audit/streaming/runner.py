@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from workflow_audit.session import save, shared_dir
+from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.store import Store
 
 
@@ -56,8 +58,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while several writes read it, instead of computing it and its state again for each."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+    """Write a batch down while several steps read it, instead of computing it and its state again for each."""
+    spark = batch.sparkSession
+    with Folder(spark, shared_dir(spark)).temporary("batch") as folder:
+        yield save(batch, f"{folder}/rows").rows

@@ -30,8 +30,8 @@ def follow_usages(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFram
             is_news = F.isnull("applied") | (F.struct(*SNAPSHOT) > F.col("applied"))
             news = store.upsert(tables.LIVE_SNAPSHOTS, arrived.where(is_news))
             if news.row_count:
-                outlines = scan.within(news.rows.select("snapshot_id"), spread(batch), scan.snapshot_outlines)
-                store.upsert(tables.LIVE_USAGES, scan.usages(outlines), replacing=news.rows)
+                findings = scan.within(news.rows.select("snapshot_id"), spread(batch), scan.snapshot_findings)
+                store.upsert(tables.LIVE_USAGES, scan.usages(findings), replacing=news.rows)
 
     wait_for(start(audit.landing.stream("repo_snapshots", pace.files_per_batch), store, "usages", apply, pace))
     return store.read(tables.LIVE_USAGES)
@@ -42,7 +42,7 @@ def raise_alerts(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFrame
     releases, exclusions = audit.versioned_actions, audit.exclusions
 
     def apply(batch: DataFrame) -> None:
-        flagged = outdated.flags(scan.usages(scan.snapshot_outlines(spread(batch))), releases)
+        flagged = outdated.flags(scan.usages(scan.snapshot_findings(spread(batch))), releases)
         per_alert = outdated.mentions(flagged, exclusions, audit.settings).groupBy(*tables.ALERTS.key, "latest_version")
         store.insert_missing(tables.ALERTS, per_alert.agg(F.min("snapshot_id").alias("snapshot_id")))
 
