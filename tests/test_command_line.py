@@ -27,7 +27,7 @@ def command(spark, odd_dir, store, capsys):
     return run
 
 
-def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, store, command, tmp_path):
+def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, command, tmp_path):
     plain = PlainReports(odd_dir)
     assert "repos" in command("init")["tables"]
     assert "Run `load-repos` first" in command("scan")
@@ -46,7 +46,8 @@ def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, store, comma
     declined, *accepted = plain.pin_proposals()
     (tmp_path / "declined.txt").write_text(declined.repo_full_name + "\n")
     command(f"propose --mode pin --declined {tmp_path}/declined.txt")
-    assert_same_rows(store.read(tables.PROPOSALS).drop("run_time", "body"), accepted)
+    command(f"export proposals --target {tmp_path}/proposals")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/proposals").drop("run_time", "body"), accepted)
     assert command("propose")["handled"] == 0
 
     assert command("record")["saved"] == command("refresh-ledger")["pull_requests"]

@@ -126,7 +126,7 @@ def test_a_long_file_is_rewritten_to_its_end(audit_of):
 def test_rewriting_the_result_again_changes_nothing(spark, odd_dir, mode):
     audit = Audit(spark, odd_dir, EXAMPLE)
     patched = rewrite.patched_files(audit.files, audit.mentions(mode), mode)
-    files = patched.drop("edit_count").withColumnRenamed("new_content", "content")
+    files = patched.drop("old_content", "edit_count").withColumnRenamed("new_content", "content")
 
     flagged = outdated.flags(scan.usages(scan.findings(files)), audit.versioned_actions)
     mentions = outdated.with_commits(outdated.mentions(flagged, audit.exclusions, EXAMPLE), audit.tags)

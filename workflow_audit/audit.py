@@ -117,7 +117,7 @@ class Audit:
 
     @_built_once
     def findings(self) -> DataFrame:
-        return self._stored_or(tables.FINDINGS, lambda: materialize(self.scan_eligible(scan.findings)))
+        return self._stored_or_scanned(tables.FINDINGS, scan.findings)
 
     @_built_once
     def usages(self) -> DataFrame:
@@ -125,7 +125,7 @@ class Audit:
 
     @_built_once
     def first_line_usages(self) -> DataFrame:
-        return self._stored_or(tables.FIRST_LINE_USAGES, lambda: materialize(self.scan_eligible(scan.first_line_usages)))
+        return self._stored_or_scanned(tables.FIRST_LINE_USAGES, scan.first_line_usages)
 
     def usages_by(self, method: Method) -> DataFrame:
         return self.usages if method == Method.EXACT else self.first_line_usages
@@ -135,7 +135,10 @@ class Audit:
         return concurrently(self.spark, lambda: self.usages_by(method), lambda: self.versioned_actions)
 
     def flags(self, method: Method = Method.EXACT) -> DataFrame:
-        return self._stored_or(tables.FLAGS_BY[method], lambda: outdated.flags(*self.usages_and_releases(method), method))
+        def derive() -> DataFrame:
+            return outdated.flags(*self.usages_and_releases(method), method)
+
+        return self._stored_or(tables.FLAGS_BY[method], derive)
 
     def mentions(self, mode: Mode = Mode.UPGRADE, method: Method = Method.EXACT) -> DataFrame:
         """The outdated usages that may be changed; for pinning, with their commits."""
@@ -168,7 +171,7 @@ class Audit:
 
     @property
     def snapshot_usages(self) -> DataFrame:
-        return scan.usages(scan.snapshot_findings(spread(self.snapshots)))
+        return scan.snapshot_usages(self.snapshots)
 
     @_built_once
     def checks(self) -> DataFrame:
@@ -189,9 +192,13 @@ class Audit:
             return self.store.read(tables.TRACKER)
         return self.landing.read("tracker_lines")
 
-    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        if self.store is None:
-            return derive()
+    def stored(self, table: Table) -> DataFrame:
         if not self.store.is_loaded(table):
             raise MissingInput(f"The store at {self.store.root} has no {table.name} yet. Run `{table.stage}` first.")
         return self.store.read(table)
+
+    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+        return derive() if self.store is None else self.stored(table)
+
+    def _stored_or_scanned(self, table: Table, scanner: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._stored_or(table, lambda: materialize(self.scan_eligible(scanner)))

@@ -22,7 +22,7 @@ from workflow_audit.operators.keyed import DuplicateKey
 from workflow_audit.plans.registry import named_queries
 from workflow_audit.session import create_session, save
 from workflow_audit.settings import Method, Mode, Settings
-from workflow_audit.sources import usage_json
+from workflow_audit.sources import tables, usage_json
 from workflow_audit.sources.store import Store
 from workflow_audit.streaming import catalogs as catalog_streams
 from workflow_audit.streaming import pull_requests as pull_request_streams
@@ -115,6 +115,11 @@ def _stream(audit: Audit, store: Store, name: str, files_per_batch: int | None,
     return {"rows": STREAMS[name](audit, store, Pace(files_per_batch, interval)).count()}
 
 
+def _export(audit: Audit, store: Store, name: str, target: str) -> dict:
+    """Copy a stored table's current rows to a folder of plain Parquet."""
+    return {"rows": save(audit.stored(tables.BY_NAME[name]), target).row_count}
+
+
 def _query(audit: Audit, store: Store | None, name: str, output: str | None) -> dict:
     """Run a named query: on the stored tables if there is a --store, else on the landed feeds."""
     rows = named_queries()[name](audit.spark, audit.landing.root, audit.settings)
@@ -151,6 +156,7 @@ COMMANDS = {
     "render-tracker": (tracking.render_tracker,),
     "run": (_run, "mode", "method"),
     "stream": (_stream, "name", "files_per_batch", "interval"),
+    "export": (_export, "name", "target"),
     "query": (_query, "name", "output"),
 }
 _WITHOUT_STORE = ("ingest-json", "ingest-checkouts", "export-usages", "query")
@@ -174,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="workflow-audit", description="Find, fix and track outdated CI actions.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    names = {"stream": list(STREAMS), "query": sorted(named_queries())}
+    names = {"stream": list(STREAMS), "export": list(tables.BY_NAME), "query": sorted(named_queries())}
     for name, (job, *options) in COMMANDS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)

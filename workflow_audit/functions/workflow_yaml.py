@@ -121,7 +121,7 @@ def _check_tags_and_merge(node: Node, seen: set[Node]) -> None:
 
 
 def _uses(text: str, holders: list[Node]) -> list[tuple]:
-    found, after_non_string = [], False
+    found, after_non_string, last_comment = [], False, text.rfind("#")
     for node in dict.fromkeys(_fields(holders, "uses")):
         if not _is_string(node):
             after_non_string = True
@@ -131,7 +131,7 @@ def _uses(text: str, holders: list[Node]) -> list[tuple]:
         if end.index - start.index != len(node.value):
             *skipped_lines, lead_in = _LINE_BREAK.split(_LEAD_IN.match(text, start.index, end.index).group())
             line, column = line + len(skipped_lines), len(lead_in) + (0 if skipped_lines else column)
-        comment = _COMMENT_WORD.match(text, end.index) if end.line == line else None
+        comment = _COMMENT_WORD.match(text, end.index) if end.index <= last_comment and end.line == line else None
         found.append((line + 1, column + 1, node.value, comment and comment[1], after_non_string))
     return found
 

@@ -15,11 +15,11 @@ from workflow_audit.sources.store import Store, Table
 
 
 def init_store(store: Store) -> list[str]:
-    """Create the core tables where they are missing, and give older ones the columns that they lack."""
+    """Create the core tables where they are missing, and add new columns to older ones. Returns all tables' names."""
     with store.atomic():
         for table in tables.CORE:
             store.declare(table)
-    return [table.name for table in tables.CORE]
+    return store.table_names()
 
 
 def load_repos(audit: Audit, store: Store, limit: int | None = None) -> Result:
@@ -43,7 +43,8 @@ def validate(audit: Audit, store: Store) -> Result:
             lambda: store.replace(tables.REPO_QUARANTINE, repos.rejects(audit.search_entries)),
             lambda: store.replace(tables.ACTION_QUARANTINE, actions.rejects(audit.listings, audit.details)),
         )
-    return Result(of_repos.rows.unionByName(of_actions.rows), {"quarantined": of_repos.row_count + of_actions.row_count})
+    counts = {"quarantined": of_repos.row_count + of_actions.row_count}
+    return Result(of_repos.rows.unionByName(of_actions.rows), counts)
 
 
 def merge_repos(batch: DataFrame, store: Store) -> Result:
@@ -58,7 +59,8 @@ def load_tags(audit: Audit, store: Store, refresh: bool = False) -> Result:
     """Store the tags of the versioned actions. Those that have a stored tag are skipped, unless refreshing."""
     stored = store.read(tables.ACTION_TAGS).select("action_name", F.lit(not refresh).alias("skip")).distinct()
     skip = F.col("skip").eqNullSafe(True)
-    plan = save(audit.versioned_actions.select("action_name").join(stored, "action_name", "left"), skipped=F.count_if(skip))
+    wanted = audit.versioned_actions.select("action_name")
+    plan = save(wanted.join(stored, "action_name", "left"), skipped=F.count_if(skip))
     saved = store.upsert(tables.ACTION_TAGS, tags.catalog(audit.landing.read("tag_responses"), plan.rows.where(~skip)))
     counts = {"processed": plan.row_count - plan.metrics["skipped"], **plan.metrics, "tags": saved.row_count}
     return Result(store.read(tables.ACTION_TAGS), counts)

@@ -17,7 +17,9 @@ from workflow_audit.sources import tables
 log = logging.getLogger(__name__)
 
 
-def run_audit(audit: Audit, mode: Mode = Mode.UPGRADE, method: Method = Method.EXACT, allow_empty: bool = False) -> Result:
+def run_audit(
+    audit: Audit, mode: Mode = Mode.UPGRADE, method: Method = Method.EXACT, allow_empty: bool = False
+) -> Result:
     """Run the stages in order on the audit's store. Returns what became of each repository, and every stage's counts.
 
     A stage's tables and the note that it finished are one commit. Started again with the same run time, mode and
@@ -57,4 +59,5 @@ def run_audit(audit: Audit, mode: Mode = Mode.UPGRADE, method: Method = Method.E
         store.read(tables.OUTCOMES).where(of_this_run),
         audit.settings,
     )
-    return Result(fates, {f"{name}.{what}": count for name, counts in finished.items() for what, count in counts.items()})
+    all_counts = {f"{name}.{what}": count for name, counts in finished.items() for what, count in counts.items()}
+    return Result(fates, all_counts)

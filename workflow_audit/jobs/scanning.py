@@ -23,7 +23,7 @@ def scan_checkouts(audit: Audit, store: Store, method: Method = Method.EXACT, al
     if not allow_empty:
         require_eligible_repos(audit)
         if audit.landing.read_if_landed("repo_files").isEmpty():
-            raise MissingInput("There are no checkouts. Run `plan-fetch`, fetch them, and run `ingest-checkouts` first.")
+            raise MissingInput("There are no checkouts. Fetch what `plan-fetch` lists and run `ingest-checkouts`.")
     with store.atomic():
         if method == Method.TEXTUAL:
             folder = store.new_folder("usage_json")
@@ -54,9 +54,10 @@ def store_mentions(mentions: DataFrame, store: Store) -> Result:
     key = list(tables.MENTIONS.key)
     with store.atomic():
         store.declare(tables.MENTIONS)
-        earlier = store.read(tables.MENTIONS).select(*key)
+        earlier = store.read(tables.MENTIONS)
         saved = store.upsert(tables.MENTIONS, keyed.latest(mentions, key, ["start_column"]))
-    sides = keyed.union_all([earlier.withColumn("side", F.lit("kept")), saved.rows.select(*key, F.lit("inserted").alias("side"))])
+    if_alone = {"kept": earlier, "inserted": saved.rows}
+    sides = keyed.union_all(rows.select(*key, F.lit(change).alias("side")) for change, rows in if_alone.items())
     changes = sides.groupBy(*key).agg(F.when(F.count("*") == 1, F.min("side")).otherwise("replaced").alias("change"))
     return Result(store.read(tables.MENTIONS).join(changes, key), {"merged": saved.row_count})
 

@@ -67,7 +67,8 @@ def _append_to_tracker(audit: Audit, store: Store, opened: DataFrame) -> int:
     if store.is_loaded(tables.TRACKER):
         lines = store.read(tables.TRACKER)
         last_line = lines.agg(F.max("line_id")).head()[0]
-        opened = opened.join(tracker.entries(lines, audit.settings.host_url).select("pr_url").distinct(), "pr_url", "anti")
+        listed = tracker.entries(lines, audit.settings.host_url).select("pr_url").distinct()
+        opened = opened.join(listed, "pr_url", "anti")
     appended = store.append(tables.TRACKER, tracker.rendered(opened, last_line)).row_count
     if appended:
         _publish(store)

@@ -75,7 +75,8 @@ def scorecard(findings: DataFrame, judged: DataFrame) -> DataFrame:
         F.min_by("action_name", badness).alias("worst_action"),
     )
     workflows = scan.workflows(findings).groupBy(REPO).agg(F.count("*").alias("workflow_count"))
-    return workflows.join(health, REPO, "left").fillna(0, ["usage_count", "action_count", "pinned_count", "outdated_count"])
+    counts = ["usage_count", "action_count", "pinned_count", "outdated_count"]
+    return workflows.join(health, REPO, "left").fillna(0, counts)
 
 
 def kind_rollup(usages: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def unknown_actions(usages: DataFrame, catalog: DataFrame, versioned: DataFrame)
         .join(listed.distinct(), "action_name", "left")
         .select("*", folded)
         .join(spellings, "folded", "left")
-        .select("action_name", reason.otherwise("unlisted").alias("reason"), "suggested_name", "usage_count", "repo_count")
+        .withColumn("reason", reason.otherwise("unlisted"))
+        .select("action_name", "reason", "suggested_name", "usage_count", "repo_count")
     )
 
 
@@ -143,7 +145,8 @@ def mixed_majors(usages: DataFrame) -> DataFrame:
 def bot_coverage(findings: DataFrame, scorecards: DataFrame) -> DataFrame:
     """How far behind repositories are whose update bot watches actions, watches something else, or is absent."""
     setup = F.when(F.array_contains("update_ecosystems", "actions"), "actions").otherwise("other")
-    bots = scan.scanned_files(findings).where(F.col("file_path") == names.UPDATE_BOT_CONFIG).select(REPO, setup.alias("bot_setup"))
+    configs = scan.scanned_files(findings).where(F.col("file_path") == names.UPDATE_BOT_CONFIG)
+    bots = configs.select(REPO, setup.alias("bot_setup"))
     behind = F.count_if(F.col("outdated_count") > 0)
     return (
         scorecards.join(bots, REPO, "left")

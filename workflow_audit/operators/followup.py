@@ -111,12 +111,9 @@ def merge_effects(merged: DataFrame, snapshots: DataFrame, actions: DataFrame) -
     """
     pairs = checkpoint(_snapshots_around(merged, snapshots)).rows
     wanted = pairs.select(F.explode(F.array("before", "after")).alias("snapshot_id")).dropna().distinct()
-    judged = outdated.judged(scan.usages(scan.within(wanted, snapshots, scan.snapshot_findings)), actions)
-    health = materialize(
-        judged.groupBy("snapshot_id").agg(
-            F.count_if("is_outdated").alias("outdated"), F.count_if(versions.is_commit("action_version")).alias("pinned")
-        )
-    )
+    judged = outdated.judged(scan.snapshot_usages(snapshots, only=wanted), actions)
+    pinned = F.count_if(versions.is_commit("action_version")).alias("pinned")
+    health = materialize(judged.groupBy("snapshot_id").agg(F.count_if("is_outdated").alias("outdated"), pinned))
     for side in ("before", "after"):
         pairs = pairs.join(health.toDF(side, f"outdated_{side}", f"pinned_{side}"), side, "left")
     counts = [

@@ -27,7 +27,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while frontier_size:
         steps, stride = (known, depth) if frontier_size <= single_edges.row_count else (single_edges.rows, 1)
         frontier = level.rows.where(F.col("depth") == depth).select("source", F.col("target").alias("via"))
-        longer = frontier.join(steps.withColumnRenamed("source", "via"), "via").withColumn("depth", F.col("depth") + depth)
+        longer = frontier.join(steps.toDF("via", "target", "extra"), "via").withColumn("depth", depth + F.col("extra"))
         shortest = union_all([known, longer]).groupBy(*_EDGE).agg(F.min("depth").alias("depth"))
         level = checkpoint(shortest.where(F.col("depth") > depth), deepest=F.count_if(F.col("depth") == depth + stride))
         known, depth, frontier_size = known.unionByName(level.rows), depth + stride, level.metrics["deepest"]

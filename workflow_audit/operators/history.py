@@ -35,13 +35,14 @@ def changes(snapshots: DataFrame, snapshot_usages: DataFrame) -> DataFrame:
 
     subject = ["snapshot_id", "file_path", "action_name", REPO, "fetched_at"]
     is_new = F.col("is_new")
+    change = first_that_applies(added=F.size("old") == 0, removed=F.size("new") == 0).otherwise("changed")
     return (
         sides.groupBy(*subject)
         .agg(versions_where(~is_new).alias("old"), versions_where(is_new).alias("new"))
         .where(F.col("old") != F.col("new"))
         .select(
             *subject,
-            first_that_applies(added=F.size("old") == 0, removed=F.size("new") == 0).otherwise("changed").alias("change"),
+            change.alias("change"),
             non_empty(F.array_join("old", ",")).alias("old_versions"),
             non_empty(F.array_join("new", ",")).alias("new_versions"),
         )
@@ -49,7 +50,7 @@ def changes(snapshots: DataFrame, snapshot_usages: DataFrame) -> DataFrame:
 
 
 def periods(snapshots: DataFrame, snapshot_usages: DataFrame) -> DataFrame:
-    """From when until when a repository used a version of an action. One that is dropped and comes back has two rows."""
+    """From when until when a repository used a version of an action. One that goes and comes back has two rows."""
     version = [REPO, "action_name", "action_version"]
     sightings = numbered(_on_timeline(snapshots, snapshot_usages), version, ["position"], "sighting")
     # Within an unbroken run, the snapshot's position and the version's sighting number rise together.

@@ -31,14 +31,15 @@ def flags(usages: DataFrame, actions: DataFrame, method: Method = Method.EXACT)
     return judged(comparable, actions)
 
 
+def changeable(flagged: DataFrame, settings: Settings) -> DataFrame:
+    """The outdated usages whose repository and action the settings do not deny."""
+    allowed = ~F.col(REPO).isin(*settings.denied_repos) & ~F.col("action_name").isin(*settings.denied_actions)
+    return flagged.where(F.col("is_outdated") & allowed).withColumnRenamed("action_version", "detected_version")
+
+
 def mentions(flagged: DataFrame, exclusions: DataFrame, settings: Settings) -> DataFrame:
     """The outdated usages that a proposal may change: not denied, and not in a repository handled before."""
-    allowed = ~F.col(REPO).isin(*settings.denied_repos) & ~F.col("action_name").isin(*settings.denied_actions)
-    return (
-        flagged.where(F.col("is_outdated") & allowed)
-        .join(exclusions, REPO, "anti")
-        .withColumnRenamed("action_version", "detected_version")
-    )
+    return changeable(flagged, settings).join(exclusions, REPO, "anti")
 
 
 def with_commits(mentioned: DataFrame, tags: DataFrame) -> DataFrame:

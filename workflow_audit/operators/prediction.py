@@ -60,7 +60,8 @@ def workflow_change_likelihood(sightings: DataFrame, pr_files: DataFrame, learn_
         .select(*PR, "label", _terms(F.col("title"), F.col("author")).alias("terms"), held_out.alias("held_out"))
     )
     hasher = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
-    return _score_held_out(hasher.transform(texts).drop("terms"), "workflow_probability", penalty=0.01, standardize=False)
+    examples = hasher.transform(texts).drop("terms")
+    return _score_held_out(examples, "workflow_probability", penalty=0.01, standardize=False)
 
 
 def _terms(title: Column, author: Column) -> Column:

@@ -55,9 +55,15 @@ def change_lines(mentions: DataFrame, mode: Mode) -> DataFrame:
     shown = F.left(target(mode), F.lit(SHORT_SHA)) if mode == Mode.PIN else target(mode)
     pattern = f"- {WORDING[mode].verb} `%s` from `%s` to `%s` in `%s`"
     line = F.format_string(pattern, "action_name", "detected_version", shown, "file_path")
+    # The textual method knows no columns, and has one mention per line at most.
     column = F.col("start_column") if "start_column" in mentions.columns else F.lit(0)
     return mentions.where(target(mode) != "").select(
-        REPO, F.lit(mode.value).alias("mode"), "file_path", "line_number", column.alias("start_column"), line.alias("line")
+        REPO,
+        F.lit(mode.value).alias("mode"),
+        "file_path",
+        "line_number",
+        column.alias("start_column"),
+        line.alias("line"),
     )
 
 
@@ -107,9 +113,8 @@ def drafts(
 ) -> DataFrame:
     """One draft pull request per proposed repository: all that a client needs to open it."""
     proposed = decided.where(F.col("outcome") == "proposed").select(REPO, "mention_count")
-    listed = union_all(
-        [change_lines(mentions, mode).drop("mode"), patched.select(REPO, "file_path", F.col("file_path").alias("files"))]
-    )
+    paths = patched.select(REPO, "file_path", F.col("file_path").alias("files"))
+    listed = union_all([change_lines(mentions, mode).drop("mode"), paths])
     texts = ordered.joined_text(listed.join(proposed, REPO, "semi"), [REPO], _IN_FILE_ORDER, line="\n", files="\n")
 
     wording = WORDING[mode]

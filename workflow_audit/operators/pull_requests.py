@@ -33,7 +33,8 @@ def open_prs(sightings: DataFrame) -> DataFrame:
 
 
 def changed_workflows(pr_files: DataFrame) -> DataFrame:
-    return pr_files.where(is_workflow_path(F.col("filename"))).select(*PR, F.col("filename").alias("file_modified")).distinct()
+    path = F.col("filename")
+    return pr_files.where(is_workflow_path(path)).select(*PR, path.alias("file_modified")).distinct()
 
 
 def workflow_prs(sightings: DataFrame, pr_files: DataFrame) -> DataFrame:

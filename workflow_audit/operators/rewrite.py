@@ -20,7 +20,7 @@ def target(mode: Mode) -> Column:
 
 
 def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Method = Method.EXACT) -> DataFrame:
-    """The files that the mentions change, with ``edit_count`` and ``new_content``.
+    """The files that the mentions change, with ``old_content``, ``edit_count`` and ``new_content``.
 
     The exact method replaces the version at each mention's position and nothing else. The textual method replaces
     every ``uses: name@version`` in the file, also in comments and where the version is the start of a longer one.
@@ -34,7 +34,7 @@ def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Met
     matched = files.where(is_yaml(F.col("file_path"))).join(edits, FILE).distinct()
     # Filtering inside a generator rewrites each file once; a WHERE clause would do it a second time.
     changed = F.filter(F.array(result), lambda patched: patched["new_content"] != F.col("content"))
-    return matched.select(*FILE, F.inline(changed))
+    return matched.select(*FILE, F.col("content").alias("old_content"), F.inline(changed))
 
 
 def _patched(edit_count: Column, new_content: Column) -> Column:
@@ -68,7 +68,10 @@ def _replace_in_turn(content: Column, edits: Column) -> Column:
 def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
     """Per file, its edited lines from top to bottom, each with its edits from right to left."""
     edit = F.struct(
-        "start_column", F.col("detected_version").alias("old"), target(mode).alias("new"), _comment(mode).alias("comment")
+        "start_column",
+        F.col("detected_version").alias("old"),
+        target(mode).alias("new"),
+        _comment(mode).alias("comment"),
     )
     return (
         mentions.select(*FILE, "line_number", edit.alias("edit"))
@@ -81,11 +84,13 @@ def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
 
 
 def _edit_lines(content: Column, edits: Column) -> Column:
-    """Split the file once and copy the stretches between edited lines, so that the work is linear in its size."""
+    """Split the file once and copy the stretches between edited lines, instead of copying it all for each edit."""
 
     def edit_file(lines: Column) -> Column:
         def between(after: Column, before: Column) -> Column:
-            return F.array_join(F.slice(lines, after + 1, F.greatest(before - after - 1, F.lit(0))), "")
+            # Not ``slice``, which copies the whole array on every call.
+            stretch = F.transform(F.sequence(after, before - 2), lambda index: F.get(lines, index))
+            return F.when(before - after > 1, F.array_join(stretch, "")).otherwise("")
 
         def piece(edit: Column, index: Column) -> Column:
             number = edit["line_number"]

@@ -1,7 +1,7 @@
 """From file contents to the actions that they use.
 
-Contents are by far the largest thing in the audit, so nothing here shuffles them: each file is reduced to a small
-outline in the task that holds it, and repeated rows are dropped afterwards.
+Contents are by far the largest thing in the audit, so a large corpus is never shuffled: each file is reduced to a
+small outline in the task that reads it, and repeated rows are dropped afterwards.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from workflow_audit.functions import names
 from workflow_audit.functions.names import FILE, REPO
 from workflow_audit.functions.text import computed_once
 from workflow_audit.operators.keyed import latest
+from workflow_audit.session import spread
 
 USAGE_COLUMNS = [*names.POSITION, "action_raw", "action_name", "action_path", "action_version"]
 _FILE_FACTS = ["status", "job_count", "update_ecosystems"]
 
-BROADCAST_LIMIT_BYTES = 256 * 2**20
+BROADCAST_LIMIT_BYTES = 128 * 2**20
 _HASH_ENTRY_BYTES = 64
 
 # The line search: what ends a line, and what a line must hold to count as using an action.
@@ -64,7 +65,7 @@ def with_outline(files: DataFrame) -> DataFrame:
     try:
         from workflow_audit.functions import workflow_yaml
     except ImportError as error:
-        raise ImportError("Scanning workflows needs PyArrow, and PyYAML with libyaml, here and on every executor.") from error
+        raise ImportError("Scanning needs PyArrow, and PyYAML with libyaml, here and on every executor.") from error
     # Sent along with the tasks, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(workflow_yaml)
 
@@ -82,14 +83,8 @@ def findings(files: DataFrame) -> DataFrame:
     return flattened(with_outline(files).distinct())
 
 
-def snapshot_findings(snapshots: DataFrame) -> DataFrame:
-    """The same for the YAML files of each distinct snapshot. Of a path that is listed twice, the last entry counts."""
-    entries = snapshots.select("snapshot_id", REPO, "fetched_at", F.posexplode("files").alias("index", "file"))
-    files = yaml_files(entries.select("*", "file.*").drop("file"))
-    return flattened(latest(with_outline(files), ["snapshot_id", "file_path"], ["index"]).drop("index"))
-
-
 def flattened(outlined: DataFrame) -> DataFrame:
+    """Turn outlines into findings. Splitting the values here, once, lets later filters reach the stored columns."""
     raw = F.col("action_raw")
     remote = F.when(F.col("is_remote"), raw)
     parts = {
@@ -126,6 +121,12 @@ def composite_usages(found: DataFrame) -> DataFrame:
     return _values(found.where((F.col("status") == "no_jobs") & is_manifest))
 
 
+def snapshot_usages(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The usages of each distinct snapshot, or of those whose distinct ids ``only`` lists."""
+    files = spread(_snapshot_files(snapshots))
+    return usages(_snapshot_findings(files) if only is None else within(only, files, _snapshot_findings))
+
+
 def line_hits(files: DataFrame) -> DataFrame:
     """The first thing that looks like a use of an action on each line, be it in a comment or a broken file."""
     lines = files.select(*FILE, F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
@@ -180,5 +181,15 @@ def first_line_usages(files: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_files(snapshots: DataFrame) -> DataFrame:
+    entries = snapshots.select("snapshot_id", REPO, "fetched_at", F.posexplode("files").alias("index", "file"))
+    return yaml_files(entries.select("*", "file.*").drop("file"))
+
+
+def _snapshot_findings(files: DataFrame) -> DataFrame:
+    """Of a path that a snapshot lists twice, the last entry counts."""
+    return flattened(latest(with_outline(files), ["snapshot_id", "file_path"], ["index"]).drop("index"))
+
+
 def _values(found: DataFrame) -> DataFrame:
     return found.where(F.isnotnull("line_number")).drop("is_first_of_file", *_FILE_FACTS)

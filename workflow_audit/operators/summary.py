@@ -39,7 +39,8 @@ def repo_fates(
 
 def row_counts(**frames: DataFrame) -> DataFrame:
     """One ``metric`` and ``total`` per frame, also for an empty one."""
-    return union_all(rows.agg(F.lit(name).alias("metric"), F.count("*").alias("total")) for name, rows in frames.items())
+    total = F.count("*").alias("total")
+    return union_all(rows.agg(F.lit(name).alias("metric"), total) for name, rows in frames.items())
 
 
 def column_fill(**frames: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def column_fill(**frames: DataFrame) -> DataFrame:
 
 
 def deliveries(feed: str, rows: DataFrame) -> DataFrame:
-    """Per record of a landed feed, whose first columns are its id and its time: how often it came, and its list's length."""
+    """Per record of a feed that starts with an id and a time: how often it landed, and the length of its list."""
     record_id, event_at = rows.columns[:2]
     lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
     entry_count = F.array_size(lists[0]) if lists else F.lit(None).cast("int")

@@ -89,7 +89,7 @@ def crawl_gaps(responses: DataFrame) -> DataFrame:
     """
     page = F.col("page").cast("bigint")
     is_full = F.coalesce(F.array_size("tags") >= FULL_PAGE, F.lit(False))
-    pages = responses.where(page >= 1).select("action_name", "page", F.struct(*RESPONSE, is_full.alias("full")).alias("seen"))
+    pages = responses.where(page >= 1).withColumn("seen", F.struct(*RESPONSE, is_full.alias("full")))
     numbers = (
         pages.withColumn("number", F.explode(F.array(F.lit(1), page, page + 1)))
         .groupBy("action_name", "number")

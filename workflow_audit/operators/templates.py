@@ -35,9 +35,10 @@ _COMMENT = r"<!--.*?(?:-->|\z)"
 _HEADING = r"^ {0,3}#{1,6}[ \t][^\r\n]*+"
 # A template is cut into headings with the hints that follow them, code blocks, comments, and other lines.
 _BLOCK = rf"(?ms){_HEADING}(?:\s*+{_COMMENT})*+|^```.*?(?:^```|\z)|{_COMMENT}|[^<\r\n]++|."
+# What a model's answer must keep of the template and of the description, and what it must not make up.
 _STRUCTURE = r"(?m)^[ \t]*(?:#{1,6}|[-*+] \[[ xX]\])[ \t]+(\S[^\r\n]*)"
-_BULLET = r"(?m)^- .*"
-_FACT = r"`[^`\r\n]+`|https?://[^\s)>]+"
+_BULLET = r"(?m)^(- .*)"
+_FACT = r"(`[^`\r\n]+`|https?://[^\s)>]+)"
 
 
 def repo_templates(files: DataFrame) -> DataFrame:
@@ -87,9 +88,11 @@ def _ask(load_model: ModelLoader) -> Callable[[Column], Column]:
 
 
 def _is_faithful(answer: Column, template: Column, body: Column) -> Column:
-    required = F.concat(F.regexp_extract_all(template, F.lit(_STRUCTURE), 1), F.regexp_extract_all(body, F.lit(_BULLET), 0))
-    given = F.regexp_extract_all(F.concat_ws("\n", template, body), F.lit(_FACT), 0)
-    invented = F.array_except(F.regexp_extract_all(answer, F.lit(_FACT), 0), given)
+    def all_of(pattern: str, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+    required = F.concat(all_of(_STRUCTURE, template), all_of(_BULLET, body))
+    invented = F.array_except(all_of(_FACT, answer), all_of(_FACT, F.concat_ws("\n", template, body)))
     return (
         answer.isNotNull()
         & ~answer.startswith("```")

@@ -10,7 +10,8 @@ SELECT *, CASE
     WHEN item.fork IS NULL THEN 'fork'
     WHEN item.size IS NULL THEN 'size' END AS reason
 FROM (
-    SELECT *, CASE WHEN regexp_full_match(item.pushed_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(Z|[+-]\d\d:\d\d)')
+    SELECT *, CASE
+        WHEN regexp_full_match(item.pushed_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(Z|[+-]\d\d:\d\d)')
         THEN try_cast(item.pushed_at AS TIMESTAMPTZ) END AS pushed_at
     FROM (
         SELECT page_id, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS position

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from workflow_audit.audit import Audit
 from workflow_audit.functions.names import REPO
 from workflow_audit.jobs import proposing
-from workflow_audit.operators import proposals, pull_requests, rewrite, templates, verification
+from workflow_audit.operators import diffs, proposals, pull_requests, rewrite, templates, verification
 from workflow_audit.operators.keyed import union_all
 from workflow_audit.session import concurrently, materialize, spread
 from workflow_audit.settings import EXAMPLE, Method, Mode, Settings
@@ -44,13 +44,24 @@ def pin_files_substring(spark: SparkSession, landing_dir: str, settings: Setting
 def rewrite_verification(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """All four kinds of patched files, scanned again to show that the edits worked and what they damaged."""
     audit = Audit(spark, landing_dir, settings)
-    patched = []
-    for method, suffix in ((Method.EXACT, ""), (Method.TEXTUAL, "_substring")):
-        mentions = audit.mentions(Mode.PIN, method)
-        for mode in Mode:
-            files = rewrite.patched_files(audit.files, mentions, mode, method)
-            patched.append(files.withColumn("rewrite", F.lit(f"{mode}_files{suffix}")))
-    return verification.rescan(spread(materialize(union_all(patched))), audit.usages, audit.versioned_actions, audit.tags)
+
+    def patched(mode: Mode, method: Method) -> DataFrame:
+        files = rewrite.patched_files(audit.files, audit.mentions(mode, method), mode, method).drop("old_content")
+        name = f"{mode}_files" if method == Method.EXACT else f"{mode}_files_substring"
+        return materialize(files.withColumn("rewrite", F.lit(name)))
+
+    variants = concurrently(spark, *(partial(patched, mode, method) for mode in Mode for method in Method))
+    return verification.rescan(spread(union_all(variants)), audit.usages, audit.versioned_actions, audit.tags)
+
+
+def patch_diffs(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Each upgraded and each pinned file as a unified diff, to read before proposing or to apply to a clone."""
+    audit = Audit(spark, landing_dir, settings)
+    mentions = materialize(audit.mentions(Mode.PIN))
+    return union_all(
+        diffs.unified(rewrite.patched_files(audit.files, mentions, mode)).select(F.lit(mode.value).alias("mode"), "*")
+        for mode in Mode
+    )
 
 
 def edit_conflicts(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -75,7 +86,8 @@ def upgrade_proposals(spark: SparkSession, landing_dir: str, settings: Settings
 
 def pin_proposals(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One draft pull request per repository that pins its outdated actions to commits."""
-    return proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.PIN).rows.drop(*_RUN_COLUMNS)
+    drafts = proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.PIN).rows
+    return drafts.drop(*_RUN_COLUMNS)
 
 
 def proposals_substring(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -104,7 +116,8 @@ def template_filled_bodies(
     spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE, load_model: templates.ModelLoader | None = None
 ) -> DataFrame:
     """Each proposal's description inside its repository's template: by a language model if given one, else by rules."""
-    drafts = _after_each_mode(Audit(spark, landing_dir, settings), Method.EXACT, lambda _, store: store.read(tables.PROPOSALS))
+    audit = Audit(spark, landing_dir, settings)
+    drafts = _after_each_mode(audit, Method.EXACT, lambda _, store: store.read(tables.PROPOSALS))
     return templates.filled_bodies(drafts.select(REPO, "mode", "title", "body", "template"), load_model)
 
 

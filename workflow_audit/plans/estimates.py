@@ -18,7 +18,8 @@ SETTLING_TIME = timedelta(days=30)
 
 def approx_action_reach(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """About how many repositories and files use each action, each publisher's actions, and any action."""
-    return sketches.reach_estimates(scanning.store_sketches(Audit(spark, landing_dir, settings), Store.scratch(spark)).rows)
+    stored = scanning.store_sketches(Audit(spark, landing_dir, settings), Store.scratch(spark))
+    return sketches.reach_estimates(stored.rows)
 
 
 def approx_frequent_refs(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -26,14 +26,16 @@ def run_summary(spark: SparkSession, landing_dir: str, settings: Settings = EXAM
         patched = rewrite.patched_files(audit.files, mentions, mode)
         return proposals.outcomes(mentions, patched, audit.blocked_repos, mode).where(F.col("outcome") == "proposed")
 
+    pending = tags.pending_lookups(audit.versioned_actions, audit.tags, audit.landing.read("tag_responses"))
+    rejects = repos.rejects(audit.search_entries).unionByName(actions.rejects(audit.listings, audit.details))
     return summary.row_counts(
         repo_catalog=audit.repos,
         eligible_repos=audit.eligible_repos,
         action_catalog=audit.actions,
         versioned_actions=audit.versioned_actions,
         tag_catalog=audit.tags,
-        pending_tag_lookups=tags.pending_lookups(audit.versioned_actions, audit.tags, audit.landing.read("tag_responses")),
-        validate_records=repos.rejects(audit.search_entries).unionByName(actions.rejects(audit.listings, audit.details)),
+        pending_tag_lookups=pending,
+        validate_records=rejects,
         workflow_files=audit.findings,
         action_usages=audit.usages,
         outdated_usages=audit.flags().where("is_outdated"),

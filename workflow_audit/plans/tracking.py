@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from workflow_audit.audit import Audit
 from workflow_audit.functions.names import REPO
 from workflow_audit.jobs import tracking
-from workflow_audit.operators import followup, ledger, tracker
-from workflow_audit.session import spread
+from workflow_audit.operators import followup, housekeeping, ledger, tracker
 from workflow_audit.settings import EXAMPLE, Settings
 from workflow_audit.sources.store import Store
 
@@ -73,4 +72,18 @@ def merged_pr_followup(spark: SparkSession, landing_dir: str, settings: Settings
     """Whether merged pull requests had their effect, judged by snapshots from before and after."""
     audit = Audit(spark, landing_dir, settings)
     merged = ledger.merged(audit.refreshed_ledger, audit.checks)
-    return followup.merge_effects(merged, spread(audit.snapshots), audit.versioned_actions)
+    return followup.merge_effects(merged, audit.snapshots, audit.versioned_actions)
+
+
+def obsolete_pull_requests(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The operator's open pull requests that no longer have a purpose and should be withdrawn."""
+    audit = Audit(spark, landing_dir, settings)
+    flagged = audit.flags()
+    return housekeeping.obsolete_pull_requests(audit.refreshed_ledger, audit.repos, audit.findings, flagged)
+
+
+def lapsed_exclusions(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The repositories that were closed to proposals without getting one, and that would get one today."""
+    audit = Audit(spark, landing_dir, settings)
+    passed_over = housekeeping.passed_over(audit.exclusions, audit.ledger)
+    return housekeeping.lapsed_exclusions(passed_over, audit.flags(), audit.files, audit.blocked_repos, settings)

@@ -63,6 +63,10 @@ class Store:
         """An empty store on shared storage that lasts as long as the application."""
         return cls(spark, scratch_dir(spark, "store"))
 
+    def table_names(self) -> list[str]:
+        """The tables that have been declared or written."""
+        return sorted(self._newest_manifest()[1]["tables"])
+
     def is_loaded(self, table: Table) -> bool:
         """Whether a job has written the table, be it without rows. Declaring it does not count."""
         return bool(self._entry(table)["parts"])

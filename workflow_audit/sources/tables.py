@@ -223,3 +223,5 @@ LIVE_BLOCKED = Table(
 
 # The tables that a store has from the start; the others appear when their job first runs.
 CORE = (REPOS, ACTIONS, ACTION_TAGS, USAGES, OUTDATED, MENTIONS, PR_LEDGER, EXCLUSIONS)
+
+BY_NAME = {table.name: table for table in tuple(globals().values()) if isinstance(table, Table)}

@@ -42,7 +42,9 @@ def count_daily_checks(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> Dat
         )
         .dropDuplicates()
     )
-    counts = firsts.groupBy("day", "status").agg(F.count("check_id").alias("check_count"), F.count("pr_url").alias("pr_count"))
+    counts = firsts.groupBy("day", "status").agg(
+        F.count("check_id").alias("check_count"), F.count("pr_url").alias("pr_count")
+    )
     wait_for(start(counts, store, "daily-checks", lambda batch: store.upsert(tables.DAILY_CHECKS, batch), pace))
     return store.read(tables.DAILY_CHECKS)
 

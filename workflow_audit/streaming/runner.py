@@ -30,7 +30,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(changes: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], pace: Pace) -> StreamingQuery:
+def start(
+    changes: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], pace: Pace
+) -> StreamingQuery:
     """Hand each batch of changed rows to ``apply``, resuming from the checkpoint that lies in the store.
 
     After a stop, Spark may hand over the last batch again, so applying a batch twice must change nothing.

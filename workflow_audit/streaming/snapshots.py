@@ -10,7 +10,6 @@ from workflow_audit.functions.names import REPO
 from workflow_audit.operators import outdated, scan
 from workflow_audit.operators.history import SNAPSHOT
 from workflow_audit.operators.keyed import latest
-from workflow_audit.session import spread
 from workflow_audit.sources import tables
 from workflow_audit.sources.store import Store
 from workflow_audit.streaming.runner import CATCH_UP, Pace, held, start, wait_for
@@ -30,8 +29,8 @@ def follow_usages(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFram
             is_news = F.isnull("applied") | (F.struct(*SNAPSHOT) > F.col("applied"))
             news = store.upsert(tables.LIVE_SNAPSHOTS, arrived.where(is_news))
             if news.row_count:
-                findings = scan.within(news.rows.select("snapshot_id"), spread(batch), scan.snapshot_findings)
-                store.upsert(tables.LIVE_USAGES, scan.usages(findings), replacing=news.rows)
+                usages = scan.snapshot_usages(batch, only=news.rows.select("snapshot_id"))
+                store.upsert(tables.LIVE_USAGES, usages, replacing=news.rows)
 
     wait_for(start(audit.landing.stream("repo_snapshots", pace.files_per_batch), store, "usages", apply, pace))
     return store.read(tables.LIVE_USAGES)
@@ -42,7 +41,7 @@ def raise_alerts(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFrame
     releases, exclusions = audit.versioned_actions, audit.exclusions
 
     def apply(batch: DataFrame) -> None:
-        flagged = outdated.flags(scan.usages(scan.snapshot_findings(spread(batch))), releases)
+        flagged = outdated.flags(scan.snapshot_usages(batch), releases)
         per_alert = outdated.mentions(flagged, exclusions, audit.settings).groupBy(*tables.ALERTS.key, "latest_version")
         store.insert_missing(tables.ALERTS, per_alert.agg(F.min("snapshot_id").alias("snapshot_id")))
 
