@@ -7,11 +7,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import feeds, odd_landing
-from workflow_audit import Store
+from workflow_audit import Audit, Method, Settings, Store
+from workflow_audit.jobs import catalogs, scanning
 from workflow_audit.session import create_session
+from workflow_audit.settings import EXAMPLE
+from workflow_audit.sources import tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Hundreds of tiny queries end before the JVM's optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -48,6 +53,26 @@ def landing_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def sample_settings(spark, sample_dir) -> Settings:
+    """Settings whose store holds what the stages before the proposals make of the sample feeds."""
+    audit = Audit.with_scratch_store(spark, sample_dir, EXAMPLE)
+    for job in (catalogs.load_repos, catalogs.load_actions, catalogs.load_tags):
+        job(audit, audit.store)
+    for method in Method:
+        scanning.scan_checkouts(audit, audit.store, method)
+        scanning.flag_outdated(audit, audit.store, method)
+    audit.store.replace(tables.PR_LEDGER, Audit(spark, sample_dir, EXAMPLE).ledger)
+    return audit.settings
+
+
+@pytest.fixture
+def run_query(request, spark, landing_dir, odd_dir) -> Callable[[Callable], DataFrame]:
+    """Run a named query in one of its two ways: on the odd feeds as they landed, or on the sample's store."""
+    settings = EXAMPLE if landing_dir == odd_dir else request.getfixturevalue("sample_settings")
+    return lambda query: query(spark, landing_dir, settings)
+
+
 @pytest.fixture
 def land(spark, tmp_path) -> Callable[..., str]:
     """Deliver rows to the test's own landing folder and return that folder. Each call adds one file per feed."""

@@ -31,7 +31,8 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
     got, wanted = split(records(frame)), split(expected)
     got_rows, wanted_rows = Counter(row for row, _ in got), Counter(row for row, _ in wanted)
     surplus, missing = sorted(got_rows - wanted_rows, key=repr), sorted(wanted_rows - got_rows, key=repr)
-    assert not surplus and not missing, f"{exact}\n{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    differences = f"{exact}\n{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    assert not surplus and not missing, differences
     if fractions:
         wanted_fractions = dict(wanted)
         for row, values in got:

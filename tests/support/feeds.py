@@ -81,7 +81,7 @@ def detail_body(action: str, release: object, stars: object = 5) -> str:
 
 def marketplace(releases: dict[str, str]) -> dict[str, list[tuple]]:
     """Both marketplace feeds, for actions with these latest releases."""
-    details = [(number, at(0), action, detail_body(action, tag)) for number, (action, tag) in enumerate(releases.items())]
+    details = [(number, at(0), name, detail_body(name, releases[name])) for number, name in enumerate(releases)]
     return {"marketplace_pages": [(1, at(0), 1, [(a, a) for a in releases])], "marketplace_details": details}
 
 

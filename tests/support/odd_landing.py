@@ -10,7 +10,7 @@ from random import Random
 
 from tests.support.feeds import at, detail_body, pr_url, repo, sha, workflow
 
-ACTIONS = ["ovrinq/fetch", "ovrinq/labels", "Ovrinq/Fetch", "acme/cache", "acme/set.up", "acme/lint", "zed/a_b", "zed/c"]
+ACTIONS = "ovrinq/fetch ovrinq/labels Ovrinq/Fetch acme/cache acme/set.up acme/lint zed/a_b zed/c".split()
 REPOS = [
     *ACTIONS[3:],
     *("big/mono", "quenlov/locked", "quenlov/mirror", "a_b/c", "a/b_c", "A/b_c", "slashless", "é/ü"),
@@ -80,7 +80,11 @@ class _Draw(Random):
         times += ["2026-01-01T24:00:00Z", "2026-01-01T00:00:00Z\n", "2026-01-01T00:00:00.5Z"]
         flaws = [{field: None} for field in repo("")] + [{"pushed_at": time} for time in times]
         flaws += [{"stargazers_count": 0}, {"archived": True}, {"fork": True}, *[{"default_branch": "trunk"}] * 9]
-        items = self.some(lambda: repo(self.choice(REPOS), stargazers_count=self.randint(1, 4)) | self.choice(flaws), 12)
+
+        def item() -> dict:
+            return repo(self.choice(REPOS), stargazers_count=self.randint(1, 4)) | self.choice(flaws)
+
+        items = self.some(item, 12)
         return number, self.time(), 9, 1, self.one(items, items, items, [None, *items], None)
 
     def marketplace_page(self, number: int) -> tuple:
@@ -92,7 +96,8 @@ class _Draw(Random):
         release = self.one(*["v4.0.1", "3.1", "v2", "v03.0", "v10"] * 3, "v5.0-beta", "v" + "9" * 20, 4, None)
         release = "nightly" if action in ("Ovrinq/Fetch", "acme/lint") else release
         good = detail_body(action, release, self.one(5, 5, 7, 0, -1))
-        bad = [None, "<html>", good[:-9], good + " x", f"[{good}]", good.replace('"', "'"), '{"error": null, ' + good[1:]]
+        bad = [None, "<html>", good[:-9], good + " x", f"[{good}]", good.replace('"', "'")]
+        bad += ['{"error": null, ' + good[1:]]
         bad += [detail_body(action, release, stars) for stars in ("7", 7.5, 2**31, True, None)]
         bad += [good.replace('"owner"', '"own"'), good.replace('"name": ', '"name": 7, "was": '), '{"payload": 1}']
         return number, self.time(), action, self.one(good, json.dumps(json.loads(good), indent=1), self.choice(bad))
@@ -103,7 +108,8 @@ class _Draw(Random):
             target = self.one((self.commit(), "commit"), (self.commit(), "tag"), ("", "commit"), None)
             return number, self.time(), action, None, None, (self.one(*TAGS[:3], "nope", None), target)
         tags = self.some(lambda: (self.one(*TAGS, "", None), self.one(*[(self.commit(),)] * 6, ("",), None)), 12)
-        return number, self.time(), action, self.one(1, 1, 2, 4, 0), self.one(tags, tags, tags + [None] * 99, None), None
+        full_page = tags + [None] * 99
+        return number, self.time(), action, self.one(1, 1, 2, 4, 0), self.one(tags, tags, full_page, None), None
 
     def commit(self) -> str:
         return self.one(sha(1), sha(2), sha(3), sha(3).upper(), sha(4))
@@ -125,7 +131,8 @@ class _Draw(Random):
         text = f"jobs:\n{self.one('', call)}  build:\n    steps:\n{self.steps(9)}{self.one('', '', flow, call)}"
         as_json = json.dumps({"jobs": {"all": {"steps": self.some(lambda: {"uses": self.uses()}, 4)}}})
         marked = "\N{BYTE ORDER MARK}" + self.one(text, as_json)
-        return self.one(*[text] * 6, text.replace("\n", "\r\n"), text.rstrip(), as_json, marked, self.choice(BROKEN_FILES))
+        odd = [text.replace("\n", "\r\n"), text.rstrip(), as_json, marked, self.choice(BROKEN_FILES)]
+        return self.one(*[text] * 6, *odd)
 
     def checkout(self) -> list[tuple]:
         bots = ["updates:\n  - ecosystem: 'actions'\n", "updates:\n  - ecosystem: pip # actions\n", "updates: [", None]
@@ -157,7 +164,8 @@ class _Draw(Random):
 
     def record(self, number: int) -> tuple:
         branch = self.one("audit/update-actions-1", "audit/pin-actions-to-sha-1")
-        return number, *self.own_pr(), branch, self.one(self.time(), at(-30)), self.one("open", "open", "merged", "Draft")
+        statuses = ["open", "open", "merged", "Draft"]
+        return number, *self.own_pr(), branch, self.one(self.time(), at(-30)), self.choice(statuses)
 
     def check(self, number: int) -> tuple:
         return number, self.time(), self.own_pr()[1], self.one(True, False, None), self.one("open", "closed", None)
@@ -166,5 +174,6 @@ class _Draw(Random):
         url = self.one(*[self.own_pr()[1]] * 8, pr_url("a/b", 10**20), "https://other.example/a/b/pull/1")
         date, status = self.one("2026-01-05", "2026-02-30", "2026-1-5", ""), self.one("open", "merged", "Open", "")
         row = f"| {date} | x/y | [{self.one(url, 'see [1]')}]({url}) | {status} |"
-        odd = [f" \t|{date}|x|[a]({url})|\t{status}  |  ", row[:-2], f"| {date} | [a]({url})", f"see {row}", "", "|---|"]
+        odd = [f" \t|{date}|x|[a]({url})|\t{status}  |  ", row[:-2], f"| {date} | [a]({url})"]
+        odd += [f"see {row}", "", "|---|"]
         return number * 2, self.one(*[row] * 6, f"{row} [b]({pr_url('c/d')}) |", *odd)

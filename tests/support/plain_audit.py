@@ -179,7 +179,11 @@ class PlainAudit:
         for name, repo in self.repos.items():
             handled = outcomes.get(name, Row(mention_count=0, file_count=0, outcome="excluded"))
             outdated_count = sum(usage.is_outdated for usage in usages[name])
-            exits = {"ineligible": name not in self.eligible, "unfetched": name not in fetched, "current": not outdated_count}
+            exits = {
+                "ineligible": name not in self.eligible,
+                "unfetched": name not in fetched,
+                "current": not outdated_count,
+            }
             yield repo.plus(
                 usage_count=len(usages[name]),
                 outdated_count=outdated_count,
@@ -220,7 +224,7 @@ class PlainAudit:
             )
             for usage in filter(self.may_change, self.outdated_actions() if exact else self.outdated_actions_first())
         ]
-        return sorted(found, key=lambda mention: (mention.file_path, mention.line_number, mention.get("start_column", 0)))
+        return sorted(found, key=lambda row: (row.file_path, row.line_number, row.get("start_column", 0)))
 
     def _patched(self, mode: str, exact: bool) -> list[Row]:
         editable = [mention for mention in self.mentions(exact) if mode == "upgrade" or mention.commit_sha]
@@ -233,15 +237,17 @@ class PlainAudit:
         return patches
 
     def _outcomes(self, mode: str, exact: bool):
-        patches, templates = grouped(self.patched(mode, exact), REPO), keyed(self.sql(competition_sql.PR_TEMPLATES), REPO)
-        branch, title, title_of_one = {
-            "upgrade": ("update-actions", "Update outdated GitHub Actions versions", "Update outdated GitHub Actions version"),
-            "pin": ("pin-actions-to-sha", "Pin GitHub Actions to commit SHAs", "Pin GitHub Action to commit SHA"),
+        patches = grouped(self.patched(mode, exact), REPO)
+        templates = keyed(self.sql(competition_sql.PR_TEMPLATES), REPO)
+        title, title_of_one = {
+            "upgrade": ("Update outdated GitHub Actions versions", "Update outdated GitHub Actions version"),
+            "pin": ("Pin GitHub Actions to commit SHAs", "Pin GitHub Action to commit SHA"),
         }[mode]
-        branch = f"audit/{branch}-1771459200"
+        branch = "audit/pin-actions-to-sha-1771459200" if mode == "pin" else "audit/update-actions-1771459200"
         for name, mentions in grouped(self.mentions(exact), REPO).items():
             lines = [_bullet(mention, mode) for mention in mentions if mode == "upgrade" or mention.commit_sha]
-            row = Row(repo_full_name=name, mode=mode, mention_count=len(mentions), file_count=len(patches[name]), lines=lines)
+            counts = {"mention_count": len(mentions), "file_count": len(patches[name])}
+            row = Row(counts, repo_full_name=name, mode=mode, lines=lines)
             if not patches[name] or self._is_blocked(name, mode):
                 outcome = "blocked" if patches[name] else "unchanged"
                 yield row.plus(outcome=outcome, title=None, branch_name=None, base=None, changes=None)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 from itertools import combinations, groupby, pairwise
+from operator import itemgetter
 
 from tests.support.plain_audit import FILE, REPO, PlainAudit, file_of, grouped, keyed, major, used_major
 from tests.support.plain_scan import PlainFile, Row, mappings
@@ -17,6 +18,10 @@ def repo_count(rows: Iterable[Row]) -> int:
     return len({row.repo_full_name for row in rows})
 
 
+def with_name(usages: Iterable[Row]) -> list[Row]:
+    return [usage for usage in usages if usage.action_name]
+
+
 def is_pinned(usage: Row) -> bool:
     return bool(re.fullmatch("[0-9a-fA-F]{40}", usage.action_version or ""))
 
@@ -61,7 +66,7 @@ def page_rank(edges: set[tuple], iterations: int) -> dict[object, float]:
 class PlainReports(PlainAudit):
     @cached_property
     def named(self) -> list[Row]:
-        return [usage for usage in self.usages if usage.action_name]
+        return with_name(self.usages)
 
     @cached_property
     def with_major(self) -> list[Row]:
@@ -74,8 +79,8 @@ class PlainReports(PlainAudit):
         for snapshot in keyed(self.sql("FROM repo_snapshots"), "snapshot_id").values():
             texts = {file["file_path"] or "": file["content"] for file in snapshot.files if file}
             files = [PlainFile(snapshot[REPO], *file) for file in texts.items() if file[0].endswith((".yml", ".yaml"))]
-            usages = [self.judge(usage).plus(snapshot_id=snapshot.snapshot_id) for file in files for usage in file.usages]
-            scanned.append(snapshot.plus(usages=usages))
+            usages = [usage.plus(snapshot_id=snapshot.snapshot_id) for file in files for usage in file.usages]
+            scanned.append(snapshot.plus(usages=list(map(self.judge, usages))))
         return grouped(sorted(scanned, key=lambda snapshot: (snapshot.fetched_at, snapshot.snapshot_id)), REPO)
 
     @cached_property
@@ -149,7 +154,8 @@ class PlainReports(PlainAudit):
         for bot_setup, cards in grouped(all_cards, "bot_setup").items():
             behind = sum(card.outdated_count > 0 for card in cards)
             sums = {name: sum(card[name] for card in cards) for name in ("usage_count", "outdated_count")}
-            yield Row(sums, bot_setup=bot_setup, repo_count=len(cards), outdated_repos=behind, outdated_share=behind / len(cards))
+            share = behind / len(cards)
+            yield Row(sums, bot_setup=bot_setup, repo_count=len(cards), outdated_repos=behind, outdated_share=share)
 
     def ref_kind_rollup(self):
         cells = []
@@ -200,7 +206,8 @@ class PlainReports(PlainAudit):
             tags = sorted(row.tag for row in stored if row.commit_sha.lower() == commit)
             matched = max(tags, key=len, default=None)
             pinned, newest = major(matched), major(usage.latest_major_version)
-            verdicts = {"untracked": not stored, "untagged": not tags, "outdated": None not in (pinned, newest) and pinned < newest}
+            is_behind = None not in (pinned, newest) and pinned < newest
+            verdicts = {"untracked": not stored, "untagged": not tags, "outdated": is_behind}
             yield usage.plus(
                 commit_sha=commit,
                 matched_tag=matched,
@@ -227,7 +234,7 @@ class PlainReports(PlainAudit):
 
     def moved_tags(self):
         followers = grouped(self.named, "action_name", "action_version")
-        seen = sorted(self.sql(catalogs_sql.TAG_OBSERVATIONS), key=lambda row: (row.fetched_at, row.response_id, row.position))
+        seen = sorted(self.sql(catalogs_sql.TAG_OBSERVATIONS), key=itemgetter("fetched_at", "response_id", "position"))
         for tag, observations in grouped(seen, "action_name", "tag").items():
             for old, new in pairwise(keyed(observations, "response_id").values()):
                 if old.commit_sha != new.commit_sha:
@@ -264,7 +271,7 @@ class PlainReports(PlainAudit):
 
     def usage_changes(self):
         def versions(snapshot: Row) -> dict[tuple, set]:
-            return neighbours(((u.file_path, u.action_name), u.action_version) for u in snapshot.usages if u.action_name)
+            return neighbours(((u.file_path, u.action_name), u.action_version) for u in with_name(snapshot.usages))
 
         for snapshots in self.snapshots.values():
             for earlier, later in pairwise(snapshots):
@@ -281,7 +288,7 @@ class PlainReports(PlainAudit):
 
     def usage_history(self):
         for snapshots in self.snapshots.values():
-            held = [keyed((u for u in row.usages if u.action_name), "action_name", "action_version") for row in snapshots]
+            held = [keyed(with_name(row.usages), "action_name", "action_version") for row in snapshots]
             times = [snapshot.fetched_at for snapshot in snapshots] + [None]
             for version in set().union(*held):
                 start = 0
@@ -300,7 +307,8 @@ class PlainReports(PlainAudit):
             for usage in snapshot.usages:
                 if (used := used_major(usage)) is not None:
                     known = [row.major for row in sightings[usage.action_name] if row.fetched_at <= snapshot.fetched_at]
-                    counts.update(comparable_count=1, judged_count=bool(known), outdated_count=used < max(known, default=0))
+                    is_behind = used < max(known, default=0)
+                    counts.update(comparable_count=1, judged_count=bool(known), outdated_count=is_behind)
             yield snapshot.plus(**counts)
 
     def merged_pull_requests(self):
@@ -338,7 +346,7 @@ class PlainReports(PlainAudit):
             yield paths[0].plus(source_count=len(sources), min_depth=depth, nearest_repo=nearest)
 
     def action_blast_radius(self):
-        at_root = [usage for usage in self.composite_action_usages() if usage.action_name and "/" not in usage.file_path]
+        at_root = [usage for usage in with_name(self.composite_action_usages()) if "/" not in usage.file_path]
         includes, reached = neighbours((usage[REPO], usage.action_name) for usage in at_root), defaultdict(list)
         for direct in neighbours((usage[REPO], usage.action_name) for usage in self.named).values():
             for action, depth in depths(direct, includes).items():
@@ -357,4 +365,5 @@ class PlainReports(PlainAudit):
         usages = self.usages + self.composite_action_usages()
         edges = {(usage[REPO], usage.action_name) for usage in usages if usage.action_name not in (None, usage[REPO])}
         dependents = Counter(target for _, target in edges)
-        return [Row(name=name, dependents=dependents[name], score=score) for name, score in page_rank(edges, 20).items()]
+        for name, score in page_rank(edges, 20).items():
+            yield Row(name=name, dependents=dependents[name], score=score)

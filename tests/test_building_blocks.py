@@ -42,7 +42,8 @@ def test_running_aggregates_cross_slices(spark, skewed_rows):
     )
 
     def expected(key, place, own):
-        earlier, later = ([v for k, _, v in part if k == key] for part in (skewed_rows[:place], skewed_rows[place + 1 :]))
+        earlier = [v for k, _, v in skewed_rows[:place] if k == key]
+        later = [v for k, _, v in skewed_rows[place + 1 :] if k == key]
         known_earlier, known_later = ([v for v in part if v is not None] for part in (earlier, later))
         extremes = max(known_earlier, default=None), min(known_later, default=None)
         return key, place, own, len(earlier), *extremes, sum(known_later)
@@ -76,7 +77,8 @@ def test_components_match_a_search_from_every_node(spark):
 @pytest.mark.parametrize("iterations", [0, 1, 6])
 def test_page_rank_matches_the_plain_iteration(spark, iterations):
     ranks = graph.page_rank(spark.createDataFrame(GRAPHS["random"], EDGE_SCHEMA), iterations)
-    assert dict(tuples(ranks, "node", "score")) == pytest.approx(page_rank(set(GRAPHS["random"]), iterations), rel=1e-12)
+    expected = page_rank(set(GRAPHS["random"]), iterations)
+    assert dict(tuples(ranks, "node", "score")) == pytest.approx(expected, rel=1e-12)
 
 
 def co_usage_of(spark, baskets: list[list[int]], **options):

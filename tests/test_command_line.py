@@ -64,6 +64,8 @@ def test_a_tree_of_checkouts_is_ingested_and_scanned(land, store, command, tmp_p
     assert command("plan-fetch", fresh) == {"to_fetch": 1}
     assert command(f"ingest-checkouts --flat --source {tmp_path}/tree", fresh) == {"files": 1, "unreadable": 0}
     assert command("plan-fetch", fresh) == {"to_fetch": 0}
+    assert "PATH_ALREADY_EXISTS" in command(f"ingest-checkouts --source {tmp_path}/tree", fresh)
+    assert "PATH_NOT_FOUND" in command("load-actions", fresh)
     assert command("scan --method textual", fresh) == {"usages": 1}
     assert tuples(store.read(tables.FIRST_LINE_USAGES)) == [("a/b", CI, "x/y@v1", "x/y", "v1", 4)]
 

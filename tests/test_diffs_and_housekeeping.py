@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.compare import records, tuples
 from tests.support.feeds import CI, at, marketplace, pr_record, pr_url, repo, search_page, sighting, workflow
-from tests.support.plain_audit import PlainAudit, file_of, grouped
+from tests.support.plain_audit import MODES, PlainAudit, file_of, grouped
 from workflow_audit.operators import diffs
 from workflow_audit.plans import changes, tracking
 
@@ -21,14 +21,15 @@ def applied_by_git(folder, originals: dict[str, str], diff: str) -> dict[str, st
     return {path: (folder / path).read_bytes().decode() for path in originals}
 
 
-def test_git_turns_each_checkout_into_its_patched_files(spark, landing_dir, tmp_path):
+def test_git_turns_each_checkout_into_its_patched_files(run_query, landing_dir, tmp_path):
     plain, patched = PlainAudit(landing_dir), {}
-    for (mode, name), rows in grouped(records(changes.patch_diffs(spark, landing_dir)), "mode", "repo_full_name").items():
+    per_checkout = grouped(records(run_query(changes.patch_diffs)), "mode", "repo_full_name")
+    for (mode, name), rows in per_checkout.items():
         originals = {row["file_path"]: plain.files[file_of(row)].content for row in rows}
         files = applied_by_git(tmp_path / mode / name, originals, "".join(row["diff"] for row in rows))
         patched |= {(mode, name, path): content for path, content in files.items()}
 
-    expected = {(mode, *file_of(row)): row.new_content for mode in ("upgrade", "pin") for row in plain.patched(mode, True)}
+    expected = {(mode, *file_of(row)): row.new_content for mode in MODES for row in plain.patched(mode, True)}
     assert patched == expected
 
 

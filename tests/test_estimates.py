@@ -26,12 +26,12 @@ def area_under_roc(rows: list[dict], score: str) -> float:
     return wins / (len(positives) * len(negatives))
 
 
-def test_reach_estimates_are_close(spark, landing_dir, plain):
+def test_reach_estimates_are_close(run_query, plain):
     truth = {("total", "*"): plain.named}
     for usage in plain.named:
         for key in ("action", usage.action_name), ("publisher", usage.action_name.split("/")[0]):
             truth.setdefault(key, []).append(usage)
-    estimated = tuples(estimates.approx_action_reach(spark, landing_dir))
+    estimated = tuples(run_query(estimates.approx_action_reach))
 
     assert [row[:3] for row in estimated] == sorted((*key, len(usages)) for key, usages in truth.items())
     for level, name, _, repos, files in estimated:
@@ -47,9 +47,9 @@ def assert_frequent_versions(found: list[tuple], counts: Counter) -> None:
         assert estimate == pytest.approx(counts[name, version], abs=0.0025 * total)
 
 
-def test_frequent_versions_are_found(spark, landing_dir, plain):
+def test_frequent_versions_are_found(run_query, plain):
     counts = Counter((usage.action_name, usage.action_version) for usage in plain.named)
-    assert_frequent_versions(tuples(estimates.approx_frequent_refs(spark, landing_dir)), counts)
+    assert_frequent_versions(tuples(run_query(estimates.approx_frequent_refs)), counts)
 
 
 def test_frequent_versions_are_found_among_more_versions_than_counters(spark):
@@ -61,10 +61,10 @@ def test_frequent_versions_are_found_among_more_versions_than_counters(spark):
     assert_frequent_versions(tuples(sketches.frequent_versions(usages)), Counter(tuples(usages)))
 
 
-def test_merge_time_quantiles_hold_their_rank(spark, landing_dir, plain):
+def test_merge_time_quantiles_hold_their_rank(run_query, plain):
     merged = list(plain.merged_pull_requests())
     groups = grouped(merged, "mode") | {"all": merged}
-    quantiles = tuples(estimates.approx_merge_time_quantiles(spark, landing_dir))
+    quantiles = tuples(run_query(estimates.approx_merge_time_quantiles))
 
     assert [row[:2] for row in quantiles] == [(mode, p) for mode in sorted(groups) for p in (25, 50, 75, 90, 99)]
     for mode, percent, count, wait in quantiles:
@@ -94,7 +94,8 @@ class TestModels:
 
 def test_later_outcomes_do_not_change_merge_probabilities(spark, land):
     draw, names = Random(4), [f"a/r{number}" for number in range(60)]
-    old = [pr_record(n, name, status="merged" if n + draw.randint(-9, 9) < 30 else "closed") for n, name in enumerate(names)]
+    outcomes = ["merged" if number + draw.randint(-9, 9) < 30 else "closed" for number in range(60)]
+    old = [pr_record(number, name, status=outcomes[number]) for number, name in enumerate(names)]
     recent = [pr_record(100 + number, name, 2, hour=900) for number, name in enumerate(names)]
     pages = [search_page(1, *(repo(name, stargazers_count=number + 1) for number, name in enumerate(names)))]
     undecided = estimates.merge_likelihood(spark, land(repo_search_pages=pages, pr_records=old + recent))
@@ -108,6 +109,8 @@ def test_later_outcomes_do_not_change_merge_probabilities(spark, land):
 
 
 def test_a_model_that_saw_one_class_predicts_its_smoothed_rate(spark, land):
-    seen = [sighting(1, "a/a", 1, "Bump x"), sighting(2, "a/a", 2, None, author=None), sighting(3, "a/a", 3, "x", hour=999)]
+    seen = [sighting(1, "a/a", 1, "Bump x"), sighting(2, "a/a", 2, None, author=None)]
+    seen += [sighting(3, "a/a", 3, "x", hour=999)]
     landing = land(pull_requests=seen, pull_request_files=[("a/a", 1, CI), ("a/a", 3, None)])
-    assert tuples(estimates.workflow_pr_classifier(spark, landing)) == [("a/a", 2, None, 0.666667), ("a/a", 3, 0, 0.666667)]
+    scored = estimates.workflow_pr_classifier(spark, landing)
+    assert tuples(scored) == [("a/a", 2, None, 0.666667), ("a/a", 3, 0, 0.666667)]

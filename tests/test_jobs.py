@@ -169,10 +169,12 @@ class TestFullRun:
     def test_a_later_run_proposes_only_new_repositories(self, open_audit, store):
         full_run.run_audit(open_audit())
         tomorrow = replace(EXAMPLE, run_time=EXAMPLE.run_time + timedelta(days=1))
-        audit = open_audit(tomorrow, repo_search_pages=[search_page(2, repo("b/new"))], repo_files=[("b/new", CI, STALE)])
+        new_page = search_page(2, repo("b/new"))
+        audit = open_audit(tomorrow, repo_search_pages=[new_page], repo_files=[("b/new", CI, STALE)])
 
         assert full_run.run_audit(audit, Mode.PIN).counts["propose.handled"] == 1
-        assert tuples(store.read(tables.PROPOSALS), "repo_full_name", "mode") == [("a/stale", "upgrade"), ("b/new", "pin")]
+        proposed = tuples(store.read(tables.PROPOSALS), "repo_full_name", "mode")
+        assert proposed == [("a/stale", "upgrade"), ("b/new", "pin")]
         assert tuples(store.read(tables.EXCLUSIONS)) == [
             ("a/blocked", "blocked"),
             ("a/escaped", "unchanged"),
@@ -236,7 +238,8 @@ def test_a_hand_edited_tracker_keeps_its_text_and_is_written_only_on_change(run_
 
     checks = [(1, at(5), pr_url("a/a"), None, None)]
     assert run_job(tracking.refresh_tracker, landed={"pr_status_checks": checks}).counts["changed"] == 1
-    assert markdown_of(store) == [*by_hand[:2], tracker_row("a/a", "unknown") + " ask again |", tracker_row("a/b", "open")]
+    corrected = tracker_row("a/a", "unknown") + " ask again |"
+    assert markdown_of(store) == [*by_hand[:2], corrected, tracker_row("a/b", "open")]
 
     written = store.note(tracking.MARKDOWN_NOTE)
     assert run_job(tracking.refresh_tracker).counts["changed"] == 0

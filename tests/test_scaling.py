@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workflow_audit import Audit
-from workflow_audit.operators import ordered, outdated, repos, scan
+from tests.support.feeds import CI, workflow
+from workflow_audit import Audit, Mode
+from workflow_audit.operators import ordered, outdated, repos, rewrite, scan
 from workflow_audit.operators.keyed import lookup
 from workflow_audit.session import materialize, shared_dir, spread, with_defaults
 from workflow_audit.settings import EXAMPLE
@@ -37,7 +38,8 @@ def usages_of_one_action(spark) -> DataFrame:
     number = F.col("id")
     name = F.when(number % 4 > 0, "hot/action").otherwise(F.concat(F.lit("cold/"), number % 1000))
     version = F.concat(F.lit("v"), F.abs(F.hash(number)))
-    return with_defaults(spark).range(ROWS, numPartitions=16).withColumns({"action_name": name, "action_version": version})
+    numbers = with_defaults(spark).range(ROWS, numPartitions=16)
+    return numbers.withColumns({"action_name": name, "action_version": version})
 
 
 @pytest.mark.parametrize("broadcast_limit", [scan.BROADCAST_LIMIT_BYTES, 0])
@@ -77,6 +79,16 @@ def test_a_hot_action_is_split_when_the_catalog_is_too_large_to_broadcast(usages
     assert largest_task_share(outdated.flags(usages_of_one_action, stored)) < 0.2
 
 
+def test_the_copies_of_one_file_are_split_on_their_way_to_its_edits(spark, usages_of_one_action, sql_conf):
+    columns = {"repo_full_name": F.col("action_name"), "file_path": F.lit(CI), "content": F.lit(workflow("x/y@v1"))}
+    files = usages_of_one_action.where("action_name = 'hot/action'").withColumns(columns).select(*columns)
+    mention = {"line_number": 4, "start_column": 15, "detected_version": "v1", "latest_version": "v2"}
+    mentions = materialize(files.distinct().withColumns({name: F.lit(value) for name, value in mention.items()}))
+    sql_conf(NOTHING_IS_SMALL)
+
+    assert "skew=true" in executed_plan(rewrite.patched_files(materialize(files), mentions, Mode.UPGRADE))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(usages_of_one_action, sql_conf):
     sql_conf({"spark.sql.shuffle.partitions": "32"})
     assert largest_task_share(ordered.numbered(usages_of_one_action, ["action_name"], ["id"], "number")) < 0.25

@@ -55,7 +55,8 @@ def audit_of(spark, land):
 
 
 def rewritten(audit: Audit, mode: Mode, method: Method = Method.EXACT) -> list[tuple]:
-    return tuples(rewrite.patched_files(audit.files, audit.mentions(mode, method), mode, method), "edit_count", "new_content")
+    patched = rewrite.patched_files(audit.files, audit.mentions(mode, method), mode, method)
+    return tuples(patched, "edit_count", "new_content")
 
 
 def changed_versions(audit: Audit, mode: Mode, method: Method) -> dict[int, str]:
@@ -102,8 +103,8 @@ def test_textual_method_trusts_comments_and_hits_longer_versions(audit_of):
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\r", "\N{LINE SEPARATOR}"])
 def test_pins_on_one_line_keep_marks_quotes_and_line_ends(audit_of, line_end):
-    shape = "\N{BYTE ORDER MARK}jobs: {{🚀: {{uses: 'acme/checkout@{}'}}, b: {{uses: acme/checkout@{}}}, # hi{}" + line_end
-    shape += line_end + "  c: {{uses: acme/checkout@{}}}}}{}"
+    shape = "\N{BYTE ORDER MARK}jobs: {{🚀: {{uses: 'acme/checkout@{}'}}, b: {{uses: acme/checkout@{}}}, # hi{}"
+    shape += 2 * line_end + "  c: {{uses: acme/checkout@{}}}}}{}"
     audit = audit_of(shape.format("v3", "v2", "", "v2", ""))
 
     assert rewritten(audit, Mode.PIN) == [(3, shape.format("SHA", "OLD", " #v3 #v2", "OLD", " #v2"))]
@@ -144,15 +145,16 @@ def test_versions_are_read_strictly_in_releases_and_leniently_in_workflows(spark
         "3.1": ("v3", False),
         "vv2": (None, True),
         "v2.1-beta": (None, True),
-        **dict.fromkeys(["v2-beta", "v1_0", "v-1", "v 1", "v٣", "v3\n", "vnext", "v", "V3", "main", ""], (None, False)),
+        **dict.fromkeys(["v2-beta", "v1_0", "v-1", "v 1", "v٣", "v3\n"], (None, False)),
+        **dict.fromkeys(["vnext", "v", "V3", "main", ""], (None, False)),
     }
     rows = spark.createDataFrame([(version,) for version in release_major_and_whether_behind_v4], "v STRING")
-    judged = rows.select("v", versions.release_major("v").alias("major"), versions.is_behind("v", F.lit("v4")).alias("behind"))
+    judged = rows.withColumns({"major": versions.release_major("v"), "behind": versions.is_behind("v", F.lit("v4"))})
     assert {version: tuple(rest) for version, *rest in tuples(judged)} == release_major_and_whether_behind_v4
 
 
 def test_content_that_is_not_utf8_is_unreadable(spark):
-    files = spark.createDataFrame([("a/b", CI, b"jobs: \xff")], "repo_full_name STRING, file_path STRING, content BINARY")
+    files = spark.createDataFrame([("a/b", CI, b"jobs: \xff")], ["repo_full_name", "file_path", "content"])
     found = scan.findings(files.withColumn("content", F.col("content").cast("string")))
     assert tuples(found, "status") == [("unreadable",)]
 

@@ -31,7 +31,8 @@ def test_a_checkout_tree_is_read_whole_and_unchanged(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
 
     assert ingest.ingest_checkouts(root, landing).counts == {"files": 5, "unreadable": 1}
-    assert tuples(landing.read("repo_files")) == [("_c/d", "bad", None), *sorted(("a/.b", *file) for file in texts.items())]
+    readable = sorted(("a/.b", *file) for file in texts.items())
+    assert tuples(landing.read("repo_files")) == [("_c/d", "bad", None), *readable]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         ingest.ingest_checkouts(root, landing)
 
@@ -48,12 +49,12 @@ def test_the_flat_layout_leaves_out_folders_that_fit_no_repository_or_two(spark,
 
 def test_json_lines_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path):
     good = json.dumps({"check_id": 1, "observed_at": "2026-01-01T01:00:00.000036+01:00", "pr_url": "u", "new": [1]})
-    # Made up for the test: a line cut short, one of the wrong type, and one that is not JSON.
-    bad = [good[:-1], '{"check_id": "one"}', "<html>"]
+    # Made up for the test: a line cut short, one of the wrong type, one without an id, and non-objects.
+    bad = [good[:-1], '{"check_id": "one"}', "{}", "null", "<html>"]
     root = write_files(tmp_path / "json", {"pr_status_checks/day=1/a.json": "\n".join([good, "", *bad, good]).encode()})
     landing = Landing(spark, str(tmp_path / "landing"))
 
-    assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 2, "quarantined": 3}
+    assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 2, "quarantined": 5}
     assert tuples(landing.read("pr_status_checks")) == [(1, at(1e-8), "u", None, None)] * 2
     assert tuples(spark.read.parquet(f"{landing.root}/quarantine/pr_status_checks"), "raw") == sorted(zip(bad))
     with pytest.raises(MissingInput, match="no subfolder named after a feed"):

@@ -71,7 +71,8 @@ def test_an_archived_repository_leaves_the_list_for_good(deliver, store):
     assert deliver(stream, repo_search_pages=[search_page(1, repo("a/a"), repo("a/b"))]).count() == 2
 
     deliver(stream, repo_search_pages=[search_page(2, repo("a/a", archived=True), repo("a/b", fork=None), hour=9)])
-    assert tuples(deliver(stream, repo_search_pages=[search_page(3, repo("a/a"), hour=5)]), "repo_full_name") == [("a/b",)]
+    after_late_page = deliver(stream, repo_search_pages=[search_page(3, repo("a/a"), hour=5)])
+    assert tuples(after_late_page, "repo_full_name") == [("a/b",)]
     assert tuples(store.read(tables.LIVE_QUARANTINE), "record_id", "position", "reason") == [(2, 2, "fork")]
 
 

@@ -18,7 +18,8 @@ def fill(spark, templates: list[str | None], load_model=None) -> list[tuple]:
 
 def test_rules_answer_the_headings_that_ask_and_tick_nothing(spark):
     hidden = "<!--\n# Summary\n-->\n```\n# what\n```\nThanks!"
-    answered = f"## Summary\n<!-- be brief -->\n\n{BODY}\n\n## How was it tested?\n\n{TESTING_NOTE}\n\n- [ ] I added tests\n"
+    answered = f"## Summary\n<!-- be brief -->\n\n{BODY}\n\n"
+    answered += f"## How was it tested?\n\n{TESTING_NOTE}\n\n- [ ] I added tests\n"
 
     assert fill(spark, [TEMPLATE, hidden, "# Changes", None]) == [
         ("rules", answered),
@@ -54,8 +55,8 @@ def test_a_models_answer_is_used_only_if_it_keeps_the_template_and_adds_no_facts
     assert fill(spark, [None, TEMPLATE], load_model) == [("no_template", BODY), expected]
 
 
-def test_taking_the_insertions_out_gives_the_template_back(spark, landing_dir):
-    filled = records(changes.template_filled_bodies(spark, landing_dir))
+def test_taking_the_insertions_out_gives_the_template_back(run_query):
+    filled = records(run_query(changes.template_filled_bodies))
 
     assert {row["filled_by"] for row in filled} == {"rules", "no_template"}
     for row in filled:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import replace
-from functools import wraps
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,24 +23,11 @@ class MissingInput(RuntimeError):
     """A stage was started before the one that produces its input."""
 
 
-def _built_once(build: Callable[[Audit], DataFrame]) -> property:
-    """A cached property that steps running side by side may share: the second to ask waits for the first."""
-
-    @wraps(build)
-    def get(audit: Audit) -> DataFrame:
-        with audit._locks.setdefault(build, threading.Lock()):
-            if build not in audit._built:
-                audit._built[build] = build(audit)
-        return audit._built[build]
-
-    return property(get)
-
-
 class Audit:
     """Hands jobs and reports their inputs.
 
     With ``settings.store_dir``, catalogs, usages and flags are what earlier stages stored there, and asking for one
-    that is missing names the stage to run. Without it they are derived from the landed feeds, the costly ones once.
+    that is missing names the stage to run. Without it they are derived from the landed feeds, once each.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, settings: Settings):
@@ -48,19 +35,19 @@ class Audit:
         self.landing = Landing(spark, str(landing_dir))
         self.settings = settings
         self.store = Store(spark, settings.store_dir) if settings.store_dir else None
-        self._built: dict[Callable, DataFrame] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        self._derived: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def with_scratch_store(cls, spark: SparkSession, landing_dir: str, settings: Settings) -> Audit:
         """An audit whose stages hand their tables on through a new, temporary store."""
         return cls(spark, landing_dir, replace(settings, store_dir=scratch_dir(spark, "store")))
 
-    @_built_once
+    @cached_property
     def search_entries(self) -> DataFrame:
         return repos.search_entries(self.landing.read("repo_search_pages"))
 
-    @_built_once
+    @property
     def repos(self) -> DataFrame:
         return self._stored_or(tables.REPOS, lambda: materialize(self.landed_repos))
 
@@ -72,15 +59,15 @@ class Audit:
     def eligible_repos(self) -> DataFrame:
         return self.repos.where(repos.is_eligible(self.settings))
 
-    @_built_once
+    @cached_property
     def listings(self) -> DataFrame:
         return actions.listings(self.landing.read("marketplace_pages"))
 
-    @_built_once
+    @cached_property
     def details(self) -> DataFrame:
         return actions.parsed_details(self.landing.read("marketplace_details"))
 
-    @_built_once
+    @cached_property
     def landed_actions(self) -> DataFrame:
         return actions.catalog(self.listings, self.details, self.settings.run_time)
 
@@ -88,18 +75,18 @@ class Audit:
     def actions(self) -> DataFrame:
         return self._stored_or(tables.ACTIONS, lambda: self.landed_actions)
 
-    @_built_once
+    @property
     def versioned_actions(self) -> DataFrame:
-        return materialize(actions.versioned(self.actions))
+        return self._stored_or(tables.VERSIONED_ACTIONS, lambda: materialize(actions.versioned(self.actions)))
 
-    @_built_once
+    @property
     def tags(self) -> DataFrame:
         def derive() -> DataFrame:
             return materialize(tags.catalog(self.landing.read("tag_responses"), self.versioned_actions))
 
         return self._stored_or(tables.ACTION_TAGS, derive)
 
-    @_built_once
+    @cached_property
     def files(self) -> DataFrame:
         return self.landing.read("repo_files")
 
@@ -115,15 +102,15 @@ class Audit:
             return lookup(scanner(spread(files)), eligible.select(REPO), REPO, "inner")
         return scan.within(self.eligible_repos.select(REPO), spread(files), scanner)
 
-    @_built_once
+    @property
     def findings(self) -> DataFrame:
         return self._stored_or_scanned(tables.FINDINGS, scan.findings)
 
-    @_built_once
+    @property
     def usages(self) -> DataFrame:
         return self._stored_or(tables.USAGES, lambda: scan.usages(self.findings).select(*scan.USAGE_COLUMNS))
 
-    @_built_once
+    @property
     def first_line_usages(self) -> DataFrame:
         return self._stored_or_scanned(tables.FIRST_LINE_USAGES, scan.first_line_usages)
 
@@ -160,12 +147,12 @@ class Audit:
     def pull_request_feeds(self) -> tuple[DataFrame, DataFrame]:
         return self.landing.read("pull_requests"), self.landing.read("pull_request_files")
 
-    @_built_once
+    @cached_property
     def blocked_repos(self) -> DataFrame:
         judged = pull_requests.competition(*self.pull_request_feeds, self.settings.operator_login)
         return pull_requests.blocked_repos(judged)
 
-    @_built_once
+    @cached_property
     def snapshots(self) -> DataFrame:
         return self.landing.read("repo_snapshots")
 
@@ -173,7 +160,7 @@ class Audit:
     def snapshot_usages(self) -> DataFrame:
         return scan.snapshot_usages(self.snapshots)
 
-    @_built_once
+    @cached_property
     def checks(self) -> DataFrame:
         return self.landing.read("pr_status_checks")
 
@@ -198,7 +185,13 @@ class Audit:
         return self.store.read(table)
 
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        return derive() if self.store is None else self.stored(table)
+        """Derive a table once at most: of two steps that run side by side, the second to ask waits for the first."""
+        if self.store is not None:
+            return self.stored(table)
+        with self._locks.setdefault(table.name, threading.Lock()):
+            if table.name not in self._derived:
+                self._derived[table.name] = derive()
+        return self._derived[table.name]
 
     def _stored_or_scanned(self, table: Table, scanner: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self._stored_or(table, lambda: materialize(self.scan_eligible(scanner)))

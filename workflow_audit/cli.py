@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from workflow_audit.audit import Audit, MissingInput
@@ -173,6 +174,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (MissingInput, DuplicateKey) as refusal:
         print(refusal, file=sys.stderr)
         return 2
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(f"{error.getCondition()}: {', '.join(error.getMessageParameters().values())}", file=sys.stderr)
+        return 2
     print(json.dumps(result.counts if isinstance(result, Result) else result))
     return 0
 

@@ -32,7 +32,10 @@ def load_actions(audit: Audit, store: Store, limit: int | None = None) -> Result
     """Replace the action catalog, optionally by its most starred part, and quarantine what cannot be used."""
     catalog = audit.landed_actions if limit is None else repos.most_starred(audit.landed_actions, "name", limit)
     rejects = actions.rejects(audit.listings, audit.details)
-    return _load(store, tables.ACTIONS, catalog, tables.ACTION_QUARANTINE, rejects)
+    with store.atomic():
+        loaded = _load(store, tables.ACTIONS, catalog, tables.ACTION_QUARANTINE, rejects)
+        versioned = store.replace(tables.VERSIONED_ACTIONS, actions.versioned(loaded.rows))
+    return Result(loaded.rows, loaded.counts | {"versioned": versioned.row_count})
 
 
 def validate(audit: Audit, store: Store) -> Result:

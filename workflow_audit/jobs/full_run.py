@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from workflow_audit.audit import Audit
 from workflow_audit.jobs import catalogs, proposing, scanning
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators import summary
+from workflow_audit.session import concurrently
 from workflow_audit.settings import Method, Mode
 from workflow_audit.sources import tables
+from workflow_audit.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -22,42 +25,41 @@ def run_audit(
 ) -> Result:
     """Run the stages in order on the audit's store. Returns what became of each repository, and every stage's counts.
 
-    A stage's tables and the note that it finished are one commit. Started again with the same run time, mode and
-    method, the run goes on after its last finished stage.
+    Started again with the same run time, mode and method, the run skips the stages that it has finished.
     """
-    store = audit.store
-    if store is None:
+    if audit.store is None:
         raise ValueError("A full run needs settings.store_dir: each stage reads what the earlier ones stored.")
-    stages = {
-        "load-repos": catalogs.load_repos,
-        "load-actions": catalogs.load_actions,
-        "load-tags": partial(catalogs.load_tags, refresh=True),
-        "scan": partial(scanning.scan_checkouts, method=method, allow_empty=allow_empty),
-        "flag": partial(scanning.flag_outdated, method=method),
-        "propose": partial(proposing.propose, mode=mode, method=method),
-    }
+    scan = partial(scanning.scan_checkouts, method=method, allow_empty=allow_empty)
+    # The stages of one step do not need each other.
+    steps = [
+        {"load-repos": catalogs.load_repos, "load-actions": catalogs.load_actions},
+        {"load-tags": partial(catalogs.load_tags, refresh=True), "scan": scan},
+        {"flag": partial(scanning.flag_outdated, method=method)},
+        {"propose": partial(proposing.propose, mode=mode, method=method)},
+    ]
     run = f"{audit.settings.run_time.isoformat()} {mode} {method}"
-    progress = store.note("progress")
-    finished = progress["finished"] if progress and progress["run"] == run else {}
-
-    catalogs.init_store(store)
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("%s: finished earlier, skipped", name)
-            continue
-        with store.atomic():
-            finished = finished | {name: stage(audit, store).counts}
-            store.set_note("progress", {"run": run, "finished": finished})
-        log.info("%s: %s", name, finished[name])
+
+    catalogs.init_store(audit.store)
+    counts = {}
+    for stages in steps:
+        finished = concurrently(audit.spark, *(partial(_run_stage, audit, run, *stage) for stage in stages.items()))
+        counts |= {f"{name}.{what}": count for name, found in zip(stages, finished) for what, count in found.items()}
 
     of_this_run = (F.col("run_time") == F.lit(audit.settings.run_time)) & (F.col("mode") == mode.value)
-    fates = summary.repo_fates(
-        audit.repos,
-        audit.files,
-        store.read(tables.USAGES_BY[method]),
-        audit.flags(method),
-        store.read(tables.OUTCOMES).where(of_this_run),
-        audit.settings,
-    )
-    all_counts = {f"{name}.{what}": count for name, counts in finished.items() for what, count in counts.items()}
-    return Result(fates, all_counts)
+    outcomes = audit.stored(tables.OUTCOMES).where(of_this_run)
+    usages, flags = audit.usages_by(method), audit.flags(method)
+    return Result(summary.repo_fates(audit.repos, audit.files, usages, flags, outcomes, audit.settings), counts)
+
+
+def _run_stage(audit: Audit, run: str, name: str, job: Callable[[Audit, Store], Result]) -> dict[str, int]:
+    """Run a stage unless this run has. Its tables and the note that it finished are one commit."""
+    store, note = audit.store.reopened(), f"finished {name}"
+    finished = store.note(note)
+    if finished and finished["run"] == run:
+        log.info("%s: finished earlier, skipped", name)
+        return finished["counts"]
+    with store.atomic():
+        counts = job(audit, store).counts
+        store.set_note(note, {"run": run, "counts": counts})
+    log.info("%s: %s", name, counts)
+    return counts

@@ -30,7 +30,7 @@ def propose(
     and one that finished keeps every later run from proposing the same repository again.
     """
     mentions, repos = concurrently(store.spark, lambda: audit.mentions(mode, method), lambda: audit.repos)
-    if store is not audit.store and store.is_loaded(tables.EXCLUSIONS):
+    if audit.store is None or audit.store.root != store.root:
         mentions = mentions.join(store.read(tables.EXCLUSIONS), REPO, "anti")
     mentions = materialize(mentions)
 

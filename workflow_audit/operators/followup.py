@@ -10,7 +10,7 @@ from workflow_audit.functions.names import REPO
 from workflow_audit.functions.times import utc_day, utc_week
 from workflow_audit.operators import outdated, scan
 from workflow_audit.operators.history import SNAPSHOT
-from workflow_audit.operators.keyed import latest, lookup, union_all
+from workflow_audit.operators.keyed import latest, union_all
 from workflow_audit.operators.ledger import CHECK, observed_statuses
 from workflow_audit.operators.ordered import after, before, rows_before, with_running
 from workflow_audit.session import checkpoint, materialize

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with its component's smallest node and ``size``. Direction is ignored.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the member of its neighbourhood with
-    the lowest hash, and the merged graph is contracted again. A constant share of the nodes is expected to vanish
+    the lowest hash, and the same is done to the merged graph. A constant share of the nodes is expected to vanish
     each time, whatever the graph's shape.
     """
     links = checkpoint(_undirected(edges))
@@ -47,10 +47,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in _EDGE]
         neighbours = links.rows.select(F.explode(F.array(*_EDGE)).alias("node"), F.least(*ranked).alias("best"))
         merges.append(materialize(neighbours.groupBy("node").agg(F.min("best")["node"].alias("group"))))
-        contracted = links.rows
+        merged = links.rows
         for end in _EDGE:
-            contracted = contracted.join(merges[-1].toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
-        links = checkpoint(_undirected(contracted))
+            merged = merged.join(merges[-1].toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
+        links = checkpoint(_undirected(merged))
 
     labels = links.rows.toDF("node", "label")
     for merge in reversed(merges):

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workflow_audit.functions.names import FILE, is_yaml
+from workflow_audit.functions.names import FILE
 from workflow_audit.functions.text import let
+from workflow_audit.operators.keyed import lookup
+from workflow_audit.operators.scan import yaml_files
 from workflow_audit.settings import Method, Mode
 
 # The characters that end a line in YAML. Java's patterns know the same ones, so a split there keeps each ending.
@@ -31,7 +33,7 @@ def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Met
     else:
         edits, result = _replacements(editable, mode), _replace_in_turn(F.col("content"), F.col("edits"))
 
-    matched = files.where(is_yaml(F.col("file_path"))).join(edits, FILE).distinct()
+    matched = lookup(yaml_files(files), edits, FILE, "inner").distinct()
     # Filtering inside a generator rewrites each file once; a WHERE clause would do it a second time.
     changed = F.filter(F.array(result), lambda patched: patched["new_content"] != F.col("content"))
     return matched.select(*FILE, F.col("content").alias("old_content"), F.inline(changed))

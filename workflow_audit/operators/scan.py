@@ -158,12 +158,12 @@ def first_line_usages(files: DataFrame) -> DataFrame:
             F.when(line.contains("uses:"), F.regexp_extract(line, USES_LINE, 1)).alias("text"),
         ),
     )
-    workflows = with_outline(files.withColumn("hits", F.filter(searched, lambda hit: hit["text"] != "")))
+    outlined = with_outline(files.withColumn("hits", F.filter(searched, lambda hit: hit["text"] != "")))
     values = F.transform(
         F.filter("uses", lambda use: ~use["after_non_string"]),
         lambda use: F.struct(F.lit(None).cast("int").alias("line_number"), use["action_raw"].alias("text")),
     )
-    both = workflows.where(F.col("status") == "workflow").select(*FILE, F.inline(F.concat("hits", values)))
+    both = outlined.where(F.col("status") == "workflow").select(*FILE, F.inline(F.concat("hits", values)))
 
     text, is_hit = F.col("text"), F.isnotnull("line_number")
     name = F.when(text.contains("@"), names.before_version(text)).otherwise(F.left(text, F.length(text) - 1))

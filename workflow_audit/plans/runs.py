@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.audit import Audit
 from workflow_audit.jobs.full_run import run_audit
-from workflow_audit.operators import actions, proposals, repos, rewrite, summary, tags
+from workflow_audit.operators import actions, proposals, repos, rewrite, scan, summary, tags
 from workflow_audit.session import materialize
 from workflow_audit.settings import EXAMPLE, Mode, Settings
 
@@ -36,7 +36,7 @@ def run_summary(spark: SparkSession, landing_dir: str, settings: Settings = EXAM
         tag_catalog=audit.tags,
         pending_tag_lookups=pending,
         validate_records=rejects,
-        workflow_files=audit.findings,
+        workflow_files=scan.scanned_files(audit.findings),
         action_usages=audit.usages,
         outdated_usages=audit.flags().where("is_outdated"),
         outdated_mentions=mentions,

@@ -90,6 +90,11 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Saved:
     return _saved(observed.checkpoint(), observation)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether a table is too small to keep all cores busy.
 

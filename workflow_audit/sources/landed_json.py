@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workflow_audit.functions.text import computed_once, strip
 from workflow_audit.sources.landing import FEED_SCHEMAS
@@ -14,13 +15,15 @@ _CORRUPT = "_corrupt_line"
 def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One row per non-blank line: its typed ``record``, or null if it does not fit the feed, and its ``raw`` text.
 
-    Fields that the feed does not declare are ignored.
+    A record must have the feed's first field, which identifies it. Fields that the feed does not declare are ignored.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where(strip(F.col("value")) != "")
     parsed = F.from_json("value", f"{FEED_SCHEMAS[feed]}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
     rows = lines.select("value", "_metadata.file_path", computed_once(parsed=parsed))
+    record, first_field = F.col("parsed"), StructType.fromDDL(FEED_SCHEMAS[feed]).names[0]
+    fits = record[_CORRUPT].isNull() & record[first_field].isNotNull()
     return rows.select(
-        F.when(F.col("parsed")[_CORRUPT].isNull(), F.col("parsed").dropFields(_CORRUPT)).alias("record"),
+        F.when(fits, record.dropFields(_CORRUPT)).alias("record"),
         F.col("value").alias("raw"),
         F.col("file_path").alias("source_file"),
     )

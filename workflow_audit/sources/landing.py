@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workflow_audit.session import no_rows
 from workflow_audit.sources.folders import Folder
 
 FEED_SCHEMAS = {
@@ -55,7 +56,7 @@ class Landing:
         """Read a feed that a new installation does not have yet, such as the exclusions of earlier runs."""
         if Folder(self.spark, self.root).exists(f"{feed}.parquet"):
             return self.read(feed)
-        return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet()
+        return no_rows(self.spark, FEED_SCHEMAS[feed])
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])

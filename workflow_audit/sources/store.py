@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflow_audit.operators.keyed import require_unique, union_all
-from workflow_audit.session import Saved, save, scratch_dir
+from workflow_audit.session import Saved, no_rows, save, scratch_dir
 from workflow_audit.sources.folders import Folder
 
 MAX_PARTS = 16
@@ -63,6 +63,10 @@ class Store:
         """An empty store on shared storage that lasts as long as the application."""
         return cls(spark, scratch_dir(spark, "store"))
 
+    def reopened(self) -> Store:
+        """Another handle on the same folder, for a thread that commits on its own."""
+        return Store(self.spark, self.root)
+
     def table_names(self) -> list[str]:
         """The tables that have been declared or written."""
         return sorted(self._newest_manifest()[1]["tables"])
@@ -75,6 +79,8 @@ class Store:
         """The table's current rows; none if it was never written."""
         entry = self._entry(table)
         parts = list(enumerate(entry["parts"]))
+        if not parts:
+            return no_rows(self.spark, _schema(entry["columns"]))
         reader = self.spark.read.schema(_schema(entry["columns"]))
         scope = table.replaced_by or table.key
         replacements = [

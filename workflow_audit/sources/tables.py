@@ -52,6 +52,12 @@ ACTIONS = Table(
     key=("name",),
     stage="load-actions",
 )
+VERSIONED_ACTIONS = Table(
+    "versioned_actions",
+    {"action_name": STRING, "name": STRING, "stars": INT, **_RELEASE, "listing_count": BIGINT},
+    key=("action_name",),
+    stage="load-actions",
+)
 ACTION_QUARANTINE = Table("action_quarantine", _REJECT, key=tuple(_RECORD), stage="load-actions")
 ACTION_TAGS = Table("action_tags", _TAG | {"commit_sha": STRING}, key=tuple(_TAG), stage="load-tags")
 FETCH_LIST = Table(

@@ -25,14 +25,12 @@ def follow_eligible_repos(audit: Audit, store: Store, pace: Pace = CATCH_UP) ->
     The state remembers ineligible repositories too, so that an older page arriving late cannot bring one back.
     """
     entries = repos.search_entries(audit.landing.stream("repo_search_pages", pace.files_per_batch))
+    quarantine = store.reopened()
 
     def update_list(batch: DataFrame) -> None:
         with held(batch.withColumnRenamed("fetched_at", "seen_at")) as seen:
             store.upsert(tables.LIVE_ELIGIBLE, seen.where(repos.is_eligible(audit.settings)), replacing=seen)
 
-    # Each stream commits on its own, so each needs its own handle on the store.
-    quarantine = Store(store.spark, store.root)
-
     def set_aside(batch: DataFrame) -> None:
         quarantine.upsert(tables.LIVE_QUARANTINE, repos.rejects(batch))
 

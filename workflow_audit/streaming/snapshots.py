@@ -12,7 +12,7 @@ from workflow_audit.operators.history import SNAPSHOT
 from workflow_audit.operators.keyed import latest
 from workflow_audit.sources import tables
 from workflow_audit.sources.store import Store
-from workflow_audit.streaming.runner import CATCH_UP, Pace, held, start, wait_for
+from workflow_audit.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 
 def follow_usages(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
@@ -38,11 +38,11 @@ def follow_usages(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFram
 
 def raise_alerts(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Append one alert the first time that any snapshot shows a repository using an outdated action version."""
-    releases, exclusions = audit.versioned_actions, audit.exclusions
 
     def apply(batch: DataFrame) -> None:
-        flagged = outdated.flags(scan.snapshot_usages(batch), releases)
-        per_alert = outdated.mentions(flagged, exclusions, audit.settings).groupBy(*tables.ALERTS.key, "latest_version")
+        flagged = outdated.flags(scan.snapshot_usages(batch), audit.versioned_actions)
+        mentions = outdated.mentions(flagged, audit.exclusions, audit.settings)
+        per_alert = mentions.groupBy(*tables.ALERTS.key, "latest_version")
         store.insert_missing(tables.ALERTS, per_alert.agg(F.min("snapshot_id").alias("snapshot_id")))
 
     wait_for(start(audit.landing.stream("repo_snapshots", pace.files_per_batch), store, "alerts", apply, pace))
