@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import feeds, odd_landing
 from workflow_audit import Audit, Method, Settings, Store
 from workflow_audit.jobs import catalogs, scanning
-from workflow_audit.session import create_session
+from workflow_audit.session import checkpoint, create_session
 from workflow_audit.settings import EXAMPLE
 from workflow_audit.sources import tables
 
@@ -25,8 +27,6 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries end before the JVM's optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -67,10 +67,36 @@ def sample_settings(spark, sample_dir) -> Settings:
 
 
 @pytest.fixture
-def run_query(request, spark, landing_dir, odd_dir) -> Callable[[Callable], DataFrame]:
-    """Run a named query in one of its two ways: on the odd feeds as they landed, or on the sample's store."""
-    settings = EXAMPLE if landing_dir == odd_dir else request.getfixturevalue("sample_settings")
-    return lambda query: query(spark, landing_dir, settings)
+def query_settings(request, landing_dir, odd_dir) -> Settings:
+    """Queries run in both of their ways: on the odd feeds as they landed, and on the sample's store."""
+    return EXAMPLE if landing_dir == odd_dir else request.getfixturevalue("sample_settings")
+
+
+@pytest.fixture
+def run_query(spark, landing_dir, query_settings) -> Callable[[Callable], DataFrame]:
+    return lambda query: query(spark, landing_dir, query_settings)
+
+
+@pytest.fixture(scope="session")
+def run_selected_queries(request, spark) -> Callable[[str, Settings], dict[Callable, Future]]:
+    """Run the queries of all selected tests that ask for ``result``, a few at a time: one alone leaves cores idle."""
+    queries = {test.callspec.params["query"] for test in request.session.items if "result" in test.fixturenames}
+
+    @cache
+    def run_all(landing_dir: str, settings: Settings) -> dict[Callable, Future]:
+        def run(query: Callable) -> DataFrame:
+            return checkpoint(query(spark, landing_dir, settings)).rows
+
+        with ThreadPoolExecutor(5) as pool:
+            return {query: pool.submit(run, query) for query in queries}
+
+    return run_all
+
+
+@pytest.fixture
+def result(run_selected_queries, landing_dir, query_settings, query) -> DataFrame:
+    """The rows of the test's ``query`` parameter."""
+    return run_selected_queries(landing_dir, query_settings)[query].result()
 
 
 @pytest.fixture

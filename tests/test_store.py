@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ OTHERS = replace(PAIRS, name="others")
 
 @pytest.fixture
 def pairs(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), PAIRS.schema).coalesce(1)
+    row_type = pa.struct({"key": pa.int32(), "value": pa.string()})
+    return lambda *rows: spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, row_type))).coalesce(1)
 
 
 def test_a_table_that_was_never_written_is_empty_and_not_loaded(store, pairs):
