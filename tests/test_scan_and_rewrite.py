@@ -1,5 +1,7 @@
 """Scanning, judging and rewriting, on cases that were worked out by hand."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,20 @@ def test_a_long_file_is_rewritten_to_its_end(audit_of):
     assert rewritten(audit, Mode.UPGRADE) == [(3_000, workflow(*["acme/checkout@v4.0.1", "./local"] * 3_000))]
 
 
+def test_a_long_line_is_rewritten_to_its_end(audit_of):
+    def one_line(version: str) -> str:
+        return json.dumps({"jobs": {"all": {"steps": [{"uses": f"acme/checkout@{version}"}] * 10_000}}})
+
+    assert rewritten(audit_of(one_line("v3")), Mode.PIN) == [(10_000, one_line("SHA") + " #v3" * 10_000)]
+
+
+@pytest.mark.parametrize("content", [None, "", "jobs: {}\n", workflow("x"), workflow("acme/checkout@main")])
+def test_a_file_that_changed_since_the_scan_is_left_alone(audit_of, content):
+    audit = audit_of(workflow("acme/checkout@v3"))
+    files = audit.files.withColumn("content", F.lit(content).cast("string"))
+    assert rewrite.patched_files(files, audit.mentions(), Mode.UPGRADE).isEmpty()
+
+
 @pytest.mark.parametrize("mode", Mode)
 def test_rewriting_the_result_again_changes_nothing(spark, odd_dir, mode):
     audit = Audit(spark, odd_dir, EXAMPLE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from workflow_audit.operators.keyed import lookup
 from workflow_audit.operators.scan import yaml_files
 from workflow_audit.settings import Method, Mode
 
-# The characters that end a line in YAML. Java's patterns know the same ones, so a split there keeps each ending.
-_BREAKS = "\r\n\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
-_LINE_START = "(?m)^"
+# Java's patterns end a line at the same characters as YAML, so these agree with the parser's line numbers.
+_BEFORE_EACH_LINE = "(?m)^"
+_BEFORE_EACH_CHARACTER = ""
+_FIRST_LINE = ".*"
 
 
 def target(mode: Mode) -> Column:
@@ -29,7 +32,7 @@ def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Met
     """
     editable = mentions.where(target(mode) != "")
     if method == Method.EXACT:
-        edits, result = _edits_by_line(editable, mode), _edit_lines(F.col("content"), F.col("edits"))
+        edits, result = _edits_by_line(editable, mode), _edit_in_place(F.col("content"), F.col("edits"))
     else:
         edits, result = _replacements(editable, mode), _replace_in_turn(F.col("content"), F.col("edits"))
 
@@ -68,72 +71,72 @@ def _replace_in_turn(content: Column, edits: Column) -> Column:
 
 
 def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
-    """Per file, its edited lines from top to bottom, each with its edits from right to left."""
+    """Per file, its edited lines in order, each with its edits in order. ``start`` is the line, or the column."""
     edit = F.struct(
-        "start_column",
+        F.col("start_column").alias("start"),
         F.col("detected_version").alias("old"),
         target(mode).alias("new"),
         _comment(mode).alias("comment"),
     )
     return (
-        mentions.select(*FILE, "line_number", edit.alias("edit"))
+        mentions.select(*FILE, F.col("line_number").alias("start"), edit.alias("edit"))
         .repartition(*FILE)
-        .groupBy(*FILE, "line_number")
-        .agg(F.sort_array(F.collect_list("edit"), asc=False).alias("on_line"))
+        .groupBy(*FILE, "start")
+        .agg(F.sort_array(F.collect_list("edit")).alias("on_line"))
         .groupBy(*FILE)
-        .agg(F.sort_array(F.collect_list(F.struct("line_number", "on_line"))).alias("edits"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "on_line"))).alias("edits"))
     )
 
 
-def _edit_lines(content: Column, edits: Column) -> Column:
-    """Split the file once and copy the stretches between edited lines, instead of copying it all for each edit."""
+def _edit_in_place(content: Column, edits: Column) -> Column:
+    """Cut the file at its edited lines and those lines at their edits, so that the work is linear in its size."""
+    edited = _edit_stretches(content, _BEFORE_EACH_LINE, edits, _edit_first_line)
+    return let(edited, lambda file: _patched(file["count"], file["text"]))
 
-    def edit_file(lines: Column) -> Column:
-        def between(after: Column, before: Column) -> Column:
-            # Not ``slice``, which copies the whole array on every call.
-            stretch = F.transform(F.sequence(after, before - 2), lambda index: F.get(lines, index))
-            return F.when(before - after > 1, F.array_join(stretch, "")).otherwise("")
 
-        def piece(edit: Column, index: Column) -> Column:
-            number = edit["line_number"]
-            untouched = between(F.coalesce(F.get(edits, index - 1)["line_number"], F.lit(0)), number)
-            return _edit_line(untouched, F.coalesce(F.get(lines, number - 1), F.lit("")), edit["on_line"])
+def _edit_first_line(stretch: Column, edit: Column) -> Column:
+    def rebuild(line: Column) -> Column:
+        rest = F.substr(stretch, F.length(line) + 1)
+        edited = _edit_stretches(line, _BEFORE_EACH_CHARACTER, edit["on_line"], _edit_first_version)
+        return let(edited, lambda done: _piece(done["count"], F.concat(done["text"], done["comments"], rest)))
 
-        def assemble(pieces: Column) -> Column:
-            rest = between(F.element_at(edits, -1)["line_number"], F.size(lines) + 1)
-            edit_count = F.aggregate(pieces["edit_count"], F.lit(0), lambda total, count: total + count)
-            return _patched(edit_count, F.concat(F.array_join(pieces["new_content"], ""), rest))
+    return let(F.regexp_extract(stretch, _FIRST_LINE, 0), rebuild)
 
-        return let(F.transform(edits, piece), assemble)
 
-    return let(F.split(content, _LINE_START), edit_file)
+def _edit_first_version(stretch: Column, edit: Column) -> Column:
+    """A version that does not stand literally after the first @, as in an escaped string, is left alone."""
+    at = F.instr(stretch, "@")
+    edited = F.concat(F.left(stretch, at), edit["new"], F.substr(stretch, at + F.length(edit["old"]) + 1))
+    applies = (at > 0) & F.substr(stretch, at + 1).startswith(edit["old"])
+    return F.when(applies, _piece(F.lit(1), edited, edit["comment"])).otherwise(_piece(F.lit(0), stretch))
 
 
-def _edit_line(prefix: Column, line: Column, edits: Column) -> Column:
-    """Apply a line's edits from the right, moving text from ``head`` to ``tail``, so that columns stay valid.
+def _edit_stretches(text: Column, unit: str, edits: Column, apply: Callable[[Column, Column], Column]) -> Column:
+    """Apply each edit to the stretch of text from its start to the next edit's, and put the pieces together."""
 
-    An edit whose version does not stand literally after its @, as in an escaped string, is skipped.
-    """
+    def edit_or_keep(stretch: Column, edit: Column) -> Column:
+        return F.when(edit.isNull(), _piece(F.lit(0), stretch)).otherwise(apply(stretch, edit))
 
-    def state(count: Column, head: Column, tail: Column, comments: Column) -> Column:
-        return F.struct(count.alias("count"), head.alias("head"), tail.alias("tail"), comments.alias("comments"))
-
-    def apply(so_far: Column, edit: Column) -> Column:
-        head = so_far["head"]
-        at = F.position(F.lit("@"), head, edit["start_column"])
-        edited = state(
-            so_far["count"] + 1,
-            F.left(head, at),
-            F.concat(edit["new"], F.substr(head, at + F.length(edit["old"]) + 1), so_far["tail"]),
-            F.concat(edit["comment"], so_far["comments"]),
-        )
-        return F.when((at > 0) & F.substr(head, at + 1).startswith(edit["old"]), edited).otherwise(so_far)
-
-    text = F.rtrim(line, F.lit(_BREAKS))
-    ending = F.substr(line, F.length(text) + 1)
-    return F.aggregate(
-        edits,
-        state(F.lit(0), text, F.lit(""), F.lit("")),
-        apply,
-        lambda done: _patched(done["count"], F.concat(prefix, done["head"], done["tail"], done["comments"], ending)),
-    )
+    def assemble(pieces: Column) -> Column:
+        count = F.aggregate(pieces["count"], F.lit(0), lambda total, more: total + more)
+        return _piece(count, F.array_join(pieces["text"], ""), F.array_join(pieces["comments"], ""))
+
+    stretches = let(F.split(text, unit), lambda units: _regroup(units, edits["start"]))
+    return let(F.zip_with(stretches, F.array_prepend(edits, F.lit(None)), edit_or_keep), assemble)
+
+
+def _regroup(units: Column, starts: Column) -> Column:
+    """Join lines or characters into the stretch before the first start and one stretch per start, counted from 1."""
+
+    def stretch(first: Column, end: Column) -> Column:
+        # Not ``slice``, which copies the whole array on every call.
+        taken = F.transform(F.sequence(first - 1, end - 2), lambda index: F.get(units, index))
+        return F.when(end > first, F.array_join(taken, "")).otherwise("")
+
+    return F.zip_with(F.array_prepend(starts, 1), F.array_append(starts, F.size(units) + 1), stretch)
+
+
+def _piece(count: Column, text: Column, comments: Column | None = None) -> Column:
+    """Edited text, with the number of edits in it and the comments that they still owe to the end of their line."""
+    owed = F.lit("") if comments is None else comments
+    return F.struct(count.alias("count"), text.alias("text"), owed.alias("comments"))
