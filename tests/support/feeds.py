@@ -27,10 +27,11 @@ def land(root: Path, **rows: list[tuple]) -> str:
             folder.mkdir(parents=True, exist_ok=True)
             records = pa.array(rows.get(feed, []), pa.struct(to_arrow_schema(StructType.fromDDL(ddl))))
             number = len(list(folder.iterdir()))
-            file = folder / f"{number:04d}.parquet"
-            pq.write_table(pa.Table.from_struct_array(records), file)
-            # Streams take files in order of modification, which must not tie.
-            os.utime(file, (at(0).timestamp() + number,) * 2)
+            hidden = folder / "_arriving"
+            pq.write_table(pa.Table.from_struct_array(records), hidden)
+            # Streams take files in order of modification, which must not tie, and must never see half of one.
+            os.utime(hidden, (at(0).timestamp() + number,) * 2)
+            hidden.rename(folder / f"{number:04d}.parquet")
     return str(root)
 
 

@@ -1,11 +1,14 @@
 """The streams end in the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import odd_landing
 from tests.support.compare import assert_same_rows, records, tuples
-from tests.support.feeds import CI, at, repo, search_page, sighting, workflow
+from tests.support.feeds import CI, at, repo, search_page, sighting, tag_page, workflow
 from workflow_audit import Audit, Store
 from workflow_audit.operators import scan
 from workflow_audit.settings import EXAMPLE
@@ -55,6 +58,27 @@ def test_batches_restarts_and_replays_do_not_matter(spark, odd_dir, land, store,
     assert_same_rows(in_pieces.drop(*depends_on_arrival), records(at_once))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, land, store):
+    def wait_for_commit(commit: str) -> None:
+        deadline = time.monotonic() + 120
+        while tuples(store.read(tables.LIVE_TAGS), "commit_sha") != [(commit,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    audit = Audit(spark, land(tag_responses=[tag_page(1, "x/y", {"v1": "old"})]), EXAMPLE)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(catalogs.follow_tags, audit, store.reopened(), Pace(interval="200 milliseconds"))
+        try:
+            wait_for_commit("old")
+            land(tag_responses=[tag_page(2, "x/y", {"v1": "new"})])
+            wait_for_commit("new")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "has_moved") == [(True,)]
+
+
 def test_an_empty_snapshot_clears_a_repository_and_a_late_one_is_not_even_parsed(deliver, monkeypatch):
     files = [(CI, workflow("x/y@v1"))]
     first = deliver(snapshots.follow_usages, repo_snapshots=[(1, at(1), "a/a", files), (2, at(1), "a/b", files)])

@@ -60,11 +60,14 @@ def merge_repos(batch: DataFrame, store: Store) -> Result:
 
 def load_tags(audit: Audit, store: Store, refresh: bool = False) -> Result:
     """Store the tags of the versioned actions. Those that have a stored tag are skipped, unless refreshing."""
-    stored = store.read(tables.ACTION_TAGS).select("action_name", F.lit(not refresh).alias("skip")).distinct()
-    skip = F.col("skip").eqNullSafe(True)
+    stored, skip = store.read(tables.ACTION_TAGS), F.col("skip").eqNullSafe(True)
+    done = stored.select("action_name", F.lit(not refresh).alias("skip")).distinct()
     wanted = audit.versioned_actions.select("action_name")
-    plan = save(wanted.join(stored, "action_name", "left"), skipped=F.count_if(skip))
-    saved = store.upsert(tables.ACTION_TAGS, tags.catalog(audit.landing.read("tag_responses"), plan.rows.where(~skip)))
+    plan = save(wanted.join(done, "action_name", "left"), skipped=F.count_if(skip))
+
+    landed = tags.catalog(audit.landing.read("tag_responses"), plan.rows.where(~skip))
+    new_or_moved = landed.join(stored, landed.columns, "anti")
+    saved = store.upsert(tables.ACTION_TAGS, new_or_moved)
     counts = {"processed": plan.row_count - plan.metrics["skipped"], **plan.metrics, "tags": saved.row_count}
     return Result(store.read(tables.ACTION_TAGS), counts)
 

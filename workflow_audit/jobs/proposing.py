@@ -17,7 +17,8 @@ from workflow_audit.sources.store import Store
 
 def patch_files(audit: Audit, store: Store, mode: Mode, method: Method = Method.EXACT) -> Result:
     """Store the patched files alone, as a preview that closes no repository to proposals."""
-    saved = _store_patches(audit, store, audit.mentions(mode, method), mode, method)
+    patched = rewrite.patched_files(audit.files, audit.mentions(mode, method), mode, method)
+    saved = store.replace(tables.PATCH_PREVIEW, patched)
     return Result(saved.rows, {"patched_files": saved.row_count})
 
 
@@ -26,16 +27,18 @@ def propose(
 ) -> Result:
     """Draft one pull request per repository that has something to change and no competitor. Returns the new drafts.
 
-    Patches, outcomes, drafts and exclusions are committed together. So a run that is stopped leaves nothing behind,
+    Patches, outcomes, drafts and exclusions are committed together. So a run that is stopped changes no table,
     and one that finished keeps every later run from proposing the same repository again.
     """
     mentions, repos = concurrently(store.spark, lambda: audit.mentions(mode, method), lambda: audit.repos)
+    # An audit that reads its inputs from elsewhere does not know what this store has already handled.
     if audit.store is None or audit.store.root != store.root:
         mentions = mentions.join(store.read(tables.EXCLUSIONS), REPO, "anti")
     mentions = materialize(mentions)
 
     with store.atomic():
-        patched = _store_patches(audit, store, mentions, mode, method)
+        patches = rewrite.patched_files(audit.files, mentions, mode, method)
+        patched = store.append(tables.PATCHED_FILES, _stamped(patches, audit, mode))
         outcomes = proposals.outcomes(mentions, patched.rows, audit.blocked_repos, mode, declined)
         handled = store.append(tables.OUTCOMES, _stamped(outcomes, audit, mode))
 
@@ -55,10 +58,5 @@ def exclude(audit: Audit, store: Store, repos: DataFrame) -> Saved:
     return store.insert_missing(tables.EXCLUSIONS, earlier.unionByName(repos.join(earlier, REPO, "anti")))
 
 
-def _store_patches(audit: Audit, store: Store, mentions: DataFrame, mode: Mode, method: Method) -> Saved:
-    patched = rewrite.patched_files(audit.files, mentions, mode, method)
-    return store.upsert(tables.PATCHED_FILES, _stamped(patched, audit, mode))
-
-
 def _stamped(rows: DataFrame, audit: Audit, mode: Mode) -> DataFrame:
     return rows.withColumns({"run_time": F.lit(audit.settings.run_time), "mode": F.lit(mode.value)})

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions import versions
+from workflow_audit.functions.control import computed_once, first_that_applies
 from workflow_audit.functions.names import full_name
-from workflow_audit.functions.text import computed_once, first_that_applies
 from workflow_audit.operators import quarantine
 from workflow_audit.operators.keyed import latest, lookup
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workflow_audit.functions import names, versions
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
-from workflow_audit.functions.text import ascii_lower, first_that_applies
+from workflow_audit.functions.text import ascii_lower
 from workflow_audit.operators import scan
 
 

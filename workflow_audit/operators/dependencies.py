@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions.names import FILE, MANIFEST_NAMES, REPO
 from workflow_audit.operators import graph, scan
-from workflow_audit.operators.keyed import lookup, union_all
+from workflow_audit.operators.keyed import union_all
+from workflow_audit.session import materialize
 
 RANK_ITERATIONS = 20
 _CALLED = ["called_repo", "called_path"]
@@ -28,18 +29,20 @@ def calls(findings: DataFrame) -> DataFrame:
 
 def call_closure(direct_calls: DataFrame) -> DataFrame:
     """Which workflow ends up running which, and through how few calls."""
-    edges = direct_calls.select(
-        F.struct(F.col(REPO).alias("repo"), F.col("file_path").alias("path")).alias("source"),
-        F.struct(F.col("called_repo").alias("repo"), F.col("called_path").alias("path")).alias("target"),
-    )
-    return graph.shortest_paths(edges).select("source.*", "target.*", "depth").toDF(*FILE, *_CALLED, "depth")
+    paths = graph.shortest_paths(_call_edges(direct_calls))
+    return paths.select("source.*", "target.*", "depth").toDF(*FILE, *_CALLED, "depth")
 
 
-def inherited_outdated(closure: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The outdated versions that a repository runs through other repositories' workflows, and the nearest of those."""
+def inherited_outdated(direct_calls: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The outdated versions that a repository runs through other repositories' workflows, and the nearest of those.
+
+    Calls are followed per repository, so the thousands of a monorepo's workflows that call the same one count once.
+    """
     version = ["action_name", "action_version"]
-    foreign = closure.where(F.col(REPO) != F.col("called_repo"))
-    sources = foreign.groupBy(REPO, *_CALLED).agg(F.min("depth").alias("depth"))
+    edges = materialize(_call_edges(direct_calls))
+    reached = graph.reach(edges.select(F.col("source.repo").alias("source"), "target"), edges)
+    foreign = reached.where(F.col("source") != F.col("target.repo"))
+    sources = foreign.select("source", "target.*", "depth").toDF(REPO, *_CALLED, "depth")
     stale = flagged.where("is_outdated").select(*FILE, *version).distinct().toDF(*_CALLED, *version)
     return (
         sources.join(stale, _CALLED)
@@ -53,19 +56,11 @@ def inherited_outdated(closure: DataFrame, flagged: DataFrame) -> DataFrame:
 
 
 def blast_radius(findings: DataFrame) -> DataFrame:
-    """How many repositories run each action, directly or inside composite actions.
-
-    Paths are followed among the actions alone, which are few, and only then joined to their users.
-    """
+    """How many repositories run each action, directly or inside composite actions."""
     root_manifests = findings.where(F.col("file_path").isin(*MANIFEST_NAMES))
-    includes = graph.shortest_paths(_depends_on(scan.composite_usages(root_manifests))).toDF("via", "target", "depth")
-    direct = _depends_on(scan.usages(findings)).distinct()
-    nested = lookup(direct.toDF("source", "via"), includes, "via", "inner")
-    reach = union_all([direct.withColumn("depth", F.lit(0)), nested])
     return (
-        reach.groupBy("source", F.col("target").alias("action_name"))
-        .agg((F.min("depth") + 1).alias("depth"))
-        .groupBy("action_name")
+        graph.reach(_depends_on(scan.usages(findings)), _depends_on(scan.composite_usages(root_manifests)))
+        .groupBy(F.col("target").alias("action_name"))
         .agg(
             F.count_if(F.col("depth") == 1).alias("direct_repos"),
             F.count("*").alias("total_repos"),
@@ -87,5 +82,12 @@ def dependency_rank(findings: DataFrame) -> DataFrame:
     return ranks.toDF("name", "dependents", "score")
 
 
+def _call_edges(direct_calls: DataFrame) -> DataFrame:
+    return direct_calls.select(
+        F.struct(F.col(REPO).alias("repo"), F.col("file_path").alias("path")).alias("source"),
+        F.struct(F.col("called_repo").alias("repo"), F.col("called_path").alias("path")).alias("target"),
+    )
+
+
 def _depends_on(usages: DataFrame) -> DataFrame:
     return usages.select(F.col(REPO).alias("source"), F.col("action_name").alias("target")).dropna()

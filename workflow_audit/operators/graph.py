@@ -34,6 +34,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return known
 
 
+def reach(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
+    """What each ``source`` outside the graph reaches by one of its first steps and then along edges, with ``depth``.
+
+    Paths are followed once per node that something leads to, and only then joined to the sources, which are many.
+    """
+    starts = first_steps.select(*_EDGE).distinct()
+    entered = union_all([starts.select("target"), edges.select("target")]).distinct().toDF("source")
+    onward = shortest_paths(lookup(edges, entered, "source", "inner")).toDF("via", "target", "depth")
+    further = lookup(starts.toDF("source", "via"), onward, "via", "inner")
+    paths = union_all([starts.withColumn("depth", F.lit(0)), further])
+    return paths.groupBy(*_EDGE).agg((F.min("depth") + 1).alias("depth"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with its component's smallest node and ``size``. Direction is ignored.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
-from workflow_audit.functions.text import first_that_applies, non_empty
+from workflow_audit.functions.text import non_empty
 from workflow_audit.operators.keyed import lookup
 from workflow_audit.operators.ordered import after, numbered, rows_before, with_running
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO, is_workflow_path
-from workflow_audit.functions.text import first_that_applies
 from workflow_audit.operators import outdated, proposals, rewrite, scan
 from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.session import materialize

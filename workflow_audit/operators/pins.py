@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions import versions
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import POSITION
-from workflow_audit.functions.text import ascii_lower, first_that_applies
+from workflow_audit.functions.text import ascii_lower
 from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.operators.ordered import after, with_running
 

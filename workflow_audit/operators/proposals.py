@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO, last_segment
-from workflow_audit.functions.text import first_that_applies
 from workflow_audit.operators import ordered
 from workflow_audit.operators.keyed import union_all
 from workflow_audit.operators.rewrite import target

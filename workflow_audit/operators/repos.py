@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import computed_once, first_that_applies
 from workflow_audit.functions.names import REPO, checkout_folder, owner_of
-from workflow_audit.functions.text import computed_once, first_that_applies
 from workflow_audit.functions.times import parse_instant
 from workflow_audit.operators import quarantine
 from workflow_audit.operators.keyed import latest

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import let
 from workflow_audit.functions.names import FILE
-from workflow_audit.functions.text import let
 from workflow_audit.operators.keyed import lookup
 from workflow_audit.operators.scan import yaml_files
 from workflow_audit.settings import Method, Mode

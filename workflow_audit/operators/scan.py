@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from workflow_audit.functions import names
+from workflow_audit.functions.control import computed_once
 from workflow_audit.functions.names import FILE, REPO
-from workflow_audit.functions.text import computed_once
 from workflow_audit.operators.keyed import latest
 from workflow_audit.session import spread
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions import names
-from workflow_audit.functions.text import first_that_applies
+from workflow_audit.functions.control import first_that_applies
 
 # 2^14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8 %.
 PRECISION_BITS = 14

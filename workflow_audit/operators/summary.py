@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import FILE, REPO
-from workflow_audit.functions.text import first_that_applies
 from workflow_audit.operators.keyed import union_all
 from workflow_audit.operators.repos import is_eligible
 from workflow_audit.settings import Settings

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions import versions
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
-from workflow_audit.functions.text import first_that_applies, non_empty
+from workflow_audit.functions.text import non_empty
 from workflow_audit.operators.keyed import latest, lookup
 from workflow_audit.operators.ordered import before, with_running
 

@@ -8,8 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies, let
 from workflow_audit.functions.names import FILE, REPO
-from workflow_audit.functions.text import first_that_applies, let, non_empty, strip
+from workflow_audit.functions.text import non_empty, strip
 from workflow_audit.session import materialize
 
 # Called once per task. Returns a function from prompts to the model's answers, None where it has none.

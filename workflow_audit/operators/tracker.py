@@ -7,8 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
-from workflow_audit.functions.text import first_that_applies, non_empty, strip
+from workflow_audit.functions.text import non_empty, strip
 from workflow_audit.functions.times import parse_date, utc_day
 from workflow_audit.operators import ordered
 from workflow_audit.operators.keyed import lookup

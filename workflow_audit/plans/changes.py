@@ -122,7 +122,7 @@ def template_filled_bodies(
 
 
 def _patched(audit: Audit, mode: Mode, method: Method) -> DataFrame:
-    return proposing.patch_files(audit, Store.scratch(audit.spark), mode, method).rows.drop(*_RUN_COLUMNS)
+    return proposing.patch_files(audit, Store.scratch(audit.spark), mode, method).rows
 
 
 def _after_each_mode(audit: Audit, method: Method, read: Callable[[Mode, Store], DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ def inherited_outdated_actions(spark: SparkSession, landing_dir: str, settings:
     """The outdated actions that a repository runs through others' workflows and cannot fix itself."""
     audit = Audit(spark, landing_dir, settings)
     flagged = audit.flags()
-    return dependencies.inherited_outdated(dependencies.call_closure(dependencies.calls(audit.findings)), flagged)
+    return dependencies.inherited_outdated(dependencies.calls(audit.findings), flagged)
 
 
 def action_blast_radius(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from workflow_audit.functions.text import computed_once, strip
+from workflow_audit.functions.control import computed_once
+from workflow_audit.functions.text import strip
 from workflow_audit.sources.landing import FEED_SCHEMAS
 
 _CORRUPT = "_corrupt_line"

@@ -17,6 +17,7 @@ _FLAG = {"action_name": STRING, "action_version": STRING} | _RELEASE | {"is_outd
 _RECORD = {"source": STRING, "record_id": BIGINT, "position": INT}
 _REJECT = _RECORD | {"reason": STRING, "raw": STRING}
 _TAG = {"action_name": STRING, "tag": STRING}
+_PATCH = _FILE | {"edit_count": INT, "new_content": STRING}
 _RUN = {"run_time": TIMESTAMP, "mode": STRING}
 
 # Catalogs
@@ -129,9 +130,8 @@ REACH_SKETCHES = Table(
 
 # Proposals
 
-PATCHED_FILES = Table(
-    "patched_files", _RUN | _FILE | {"edit_count": INT, "new_content": STRING}, key=("mode", *_FILE), stage="propose"
-)
+PATCH_PREVIEW = Table("patch_preview", _PATCH, key=tuple(_FILE), stage="patch")
+PATCHED_FILES = Table("patched_files", _RUN | _PATCH, key=tuple(_FILE), stage="propose")
 OUTCOMES = Table(
     "outcomes",
     _RUN | _REPO | {"mention_count": BIGINT, "file_count": BIGINT, "outcome": STRING},
