@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from workflow_audit.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Applied only where the session has no value of its own.
 SQL_DEFAULTS = {
     # Split the partitions of a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts vary widely in length, so a limit on rows alone would not bound a Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state grows with the number of keys, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,6 +88,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a long job, whose tables last only as long as the block.
+
+    Each step ends in a table on shared storage, so its shuffle files are dropped as soon as it is done.
+    """
+    numbers, earlier = itertools.count(), spark.conf.get(_DROP_SHUFFLE_FILES)
+    with Folder(spark, shared_dir(spark)).temporary(label) as folder:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            yield lambda rows: save(rows, f"{folder}/{next(numbers)}").rows
+        finally:
+            spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+
+
 def checkpoint(rows: DataFrame, **metrics: Column) -> Saved:
     """Cut the lineage of narrow rows with a reliable checkpoint, which starts faster than a written table."""
     shared_dir(rows.sparkSession)

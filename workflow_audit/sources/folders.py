@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. False if the name is taken."""
         draft = self._child(f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._child(name))

@@ -201,7 +201,7 @@ class Store:
             with _COMMIT_LOCK:
                 number, current = self._newest_manifest()
                 merged = {section: current[section] | changes[section] for section in current}
-                if merged == current or self._manifests.publish_text(f"{number + 1:010d}.json", json.dumps(merged)):
+                if merged == current or self._manifests.publish(f"{number + 1:010d}.json", json.dumps(merged).encode()):
                     return
         raise RuntimeError(f"Could not commit to {self.root}: other writers kept getting there first.")
 
