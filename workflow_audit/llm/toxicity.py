@@ -28,11 +28,11 @@ from workflow_audit.operators.prefilter import sparse_join
 from workflow_audit.session import workspace
 
 # A cue is a word, or a stem of one of these lengths followed by a star.
-_STEM_LENGTHS = (6, 5, 4)
+_STEM_LENGTHS = range(3, 9)
 # A learned cue must be this many times as common in toxic texts as in clean ones.
 _LEAST_LIFT = 10
 # Each toxic text vouches for so many of its words. Cues that merely accompany stronger ones get no voice.
-_VOICES_PER_TEXT = 2
+_VOICES_PER_TEXT = 4
 # A seed word counts as having been seen in so many toxic texts, and a learned cue in one ordinary text.
 _SEED_SIGHTINGS = 2
 
@@ -65,13 +65,17 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A text is toxic by the ``odds`` of its matched clauses, or else with the chance ``unexplained``."""
+
     lexicon: Lexicon
     grammar: ClauseGrammar
     odds: np.ndarray
+    unexplained: float = 0.0
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         clause_counts, measures = self.measure(texts)
-        return struct_of(score=sigmoid(measures @ self.odds), n_clauses=clause_counts)
+        scores = 1 - (1 - self.unexplained) * sigmoid(-measures @ self.odds)
+        return struct_of(score=scores, n_clauses=clause_counts)
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many clauses of each text match, and the row of measures from which its odds follow."""
@@ -125,9 +129,7 @@ def fit_toxicity_model(
             for cue, in_toxic, in_clean in candidates
         }
         learned = {cue: entry for cue, entry in _vouched_for(learned, examples).items() if cue not in seeds}
-
-        model = ToxicityModel(Lexicon.of(seeds | learned), ClauseGrammar(), _DEFAULT_ODDS)
-        return replace(model, odds=_fit_odds(model, examples))
+        return _calibrated(ToxicityModel(Lexicon.of(seeds | learned), ClauseGrammar(), _DEFAULT_ODDS), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -196,15 +198,19 @@ def _voices(candidates: Lexicon, batch: pa.RecordBatch) -> dict:
     return {"entry": np.unique(best_first.values[places.values])}
 
 
-def _fit_odds(model: ToxicityModel, examples: DataFrame) -> np.ndarray:
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """The measures are logarithms, so on a grid of ``1 / _GRID`` they make a small table for any number of texts."""
     cells = map_batches(examples, partial(_grid_cells, model), "cell ARRAY<LONG>, toxic LONG")
     tally = cells.groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toArrow()
     measures = Ragged.from_arrow(tally["cell"]).values.reshape(len(tally), -1) / _GRID
     order = np.lexsort(measures.T)
-    columns = Ragged.ranges(0, np.full(len(tally), len(model.odds)))
-    toxic, texts = (tally[name].to_numpy()[order] for name in ("toxic", "texts"))
-    return fit_logistic(columns, measures[order].ravel(), toxic, texts, model.odds, penalty=0.1)
+    measures, toxic, texts = measures[order], tally["toxic"].to_numpy()[order], tally["texts"].to_numpy()[order]
+
+    # Toxic texts in which nothing matches say how much the grammar misses, not how much a match weighs.
+    unmatched = ~measures[:, 1:].any(axis=1)
+    columns = Ragged.ranges(0, np.full(*measures.shape))
+    odds = fit_logistic(columns, measures.ravel(), toxic * ~unmatched, texts, model.odds, penalty=0.1)
+    return replace(model, odds=odds, unexplained=toxic[unmatched].sum() / (texts[unmatched].sum() + 1))
 
 
 def _grid_cells(model: ToxicityModel, batch: pa.RecordBatch) -> dict:
