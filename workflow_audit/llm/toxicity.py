@@ -31,8 +31,9 @@ from workflow_audit.session import workspace
 _STEM_LENGTHS = range(3, 9)
 # A learned cue must be this many times as common in toxic texts as in clean ones.
 _LEAST_LIFT = 10
-# Each toxic text vouches for so many of its words. Cues that merely accompany stronger ones get no voice.
-_VOICES_PER_TEXT = 4
+# Each toxic text vouches for so many of its words, so cues that merely accompany stronger ones get no voice. A cue
+# needs the voices of two texts that are not near copies, as told by a MinHash of shingles of this many words.
+_VOICES_PER_TEXT, _SHINGLE_WORDS = 4, 5
 # A seed word counts as having been seen in so many toxic texts, and a learned cue in one ordinary text.
 _SEED_SIGHTINGS = 2
 
@@ -186,8 +187,9 @@ def _telling_cues(by_word: DataFrame, base_rate: float, least_evidence: float) -
 
 
 def _vouched_for(candidates: dict[str, tuple[Symbol, float]], examples: DataFrame) -> dict[str, tuple[Symbol, float]]:
-    voices = map_batches(examples.where("toxic = 1"), partial(_voices, Lexicon.of(candidates)), "entry INT")
-    chosen = {row["entry"] for row in voices.distinct().collect()}
+    voices = map_batches(examples.where("toxic = 1"), partial(_voices, Lexicon.of(candidates)), "entry INT, family LONG")
+    independent = voices.groupBy("entry").agg((F.min("family") < F.max("family")).alias("enough")).where("enough")
+    chosen = {row["entry"] for row in independent.collect()}
     return {cue: entry for number, (cue, entry) in enumerate(candidates.items()) if number in chosen}
 
 
@@ -195,7 +197,9 @@ def _voices(candidates: Lexicon, batch: pa.RecordBatch) -> dict:
     words = Words.of_letters(batch["text"])
     best_first = words.by_text.holding(candidates.entries(words)).sorted()
     places = Ragged.ranges(best_first.bounds[:-1], np.minimum(best_first.lengths, _VOICES_PER_TEXT))
-    return {"entry": np.unique(best_first.values[places.values])}
+    shingles = words.shingle_sets(words.by_text, _SHINGLE_WORDS)
+    family = shingles.values[shingles.bounds[places.owners]].view(np.int64)
+    return {"entry": best_first.values[places.values], "family": family}
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
