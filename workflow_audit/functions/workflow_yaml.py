@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Hashable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import yaml
@@ -23,8 +24,8 @@ OUTLINE = pa.struct(
     {"status": pa.string(), "job_count": pa.int32(), "update_ecosystems": pa.list_(pa.string()), "uses": pa.list_(USES)}
 )
 
-# libyaml builds its tree on the C stack, so deeper files would crash the worker instead of raising an error.
-MAX_DEPTH = 5_000
+# The fast composer recurses on the C stack, so it gets only texts that cannot be nested deeper than this.
+_RECURSION_ALLOWANCE = 2_000
 
 _STRING_TAG = "tag:yaml.org,2002:str"
 _MERGE_TAG = "tag:yaml.org,2002:merge"
@@ -66,7 +67,7 @@ def outline(content: str | None) -> tuple:
     text = content.lstrip("\N{BYTE ORDER MARK}")
     try:
         root = _compose(text)
-    except (yaml.YAMLError, ValueError, RecursionError):
+    except (yaml.YAMLError, ValueError):
         return "invalid", None, [], []
     if not isinstance(root, MappingNode):
         return "not_mapping", None, [], []
@@ -86,38 +87,83 @@ def outline(content: str | None) -> tuple:
 
 
 def _compose(text: str) -> Node | None:
-    if len(text) > MAX_DEPTH and sum(map(text.count, "[{-?:")) > MAX_DEPTH:
-        depth = 0
-        for event in yaml.parse(text, _Composer):
-            depth += isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
-            if depth > MAX_DEPTH:
-                raise yaml.YAMLError("nested too deeply")
-    root = _Composer(text).get_single_node()
+    may_be_deep = len(text) > _RECURSION_ALLOWANCE and sum(map(text.count, "[{-?:")) > _RECURSION_ALLOWANCE
+    root = _compose_from_events(text) if may_be_deep else _Composer(text).get_single_node()
     if root is not None and ("!" in text or "<<" in text):
-        _check_tags_and_merge(root, set())
+        for node in _bottom_up(root):
+            if node.tag not in _KNOWN_TAGS:
+                raise yaml.YAMLError(f"unknown tag {node.tag}")
+            if isinstance(node, MappingNode) and any(key.value == "<<" for key, _ in node.value):
+                _fold_merges(node)
     return root
 
 
-def _check_tags_and_merge(node: Node, seen: set[Node]) -> None:
-    """Reject unknown tags and fold merge keys into their mappings, visiting a node once however often it is aliased."""
-    if node.tag not in _KNOWN_TAGS:
-        raise yaml.YAMLError(f"unknown tag {node.tag}")
-    if isinstance(node, ScalarNode) or node in seen:
-        return
-    seen.add(node)
-    for child in _items(node) or [child for pair in node.value for child in pair]:
-        _check_tags_and_merge(child, seen)
-    if isinstance(node, MappingNode) and any(key.value == "<<" for key, _ in node.value):
-        inherited, own = [], []
-        for key, value in node.value:
-            if _tag(key) != _MERGE_TAG:
-                own.append((key, value))
-                continue
-            for source in reversed(value.value) if isinstance(value, SequenceNode) else [value]:
-                if not isinstance(source, MappingNode):
-                    raise yaml.YAMLError("only mappings can be merged")
-                inherited += source.value
-        node.value = _last_per_key(inherited + own)
+def _compose_from_events(text: str) -> Node | None:
+    """The same tree as the fast composer's, at any depth: the collections that are open are kept in a list."""
+    documents, anchors = SequenceNode(None, []), {}
+    unclosed, closing_brackets = [documents], text.count("]")
+    for event in yaml.parse(text, _Composer):
+        if isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise yaml.YAMLError(f"undefined alias {event.anchor}")
+            unclosed[-1].value.append(anchors[event.anchor])
+        elif isinstance(event, yaml.NodeEvent):
+            node = _new_node(event)
+            if event.anchor is not None and anchors.setdefault(event.anchor, node) is not node:
+                raise yaml.YAMLError(f"repeated anchor {event.anchor}")
+            unclosed[-1].value.append(node)
+            if not isinstance(node, ScalarNode):
+                unclosed.append(node)
+                # The parser slows down with every open bracket, so do not wait for it to find that they cannot close.
+                closing_brackets -= event.flow_style and isinstance(node, SequenceNode)
+                if closing_brackets < 0:
+                    raise yaml.YAMLError("unclosed bracket")
+        elif isinstance(event, yaml.CollectionEndEvent):
+            closed = unclosed.pop()
+            if isinstance(closed, MappingNode):
+                closed.value = list(zip(closed.value[::2], closed.value[1::2]))
+    if len(documents.value) > 1:
+        raise yaml.YAMLError("several documents")
+    return next(iter(documents.value), None)
+
+
+def _new_node(event: yaml.NodeEvent) -> Node:
+    tag = None if event.tag == "!" else event.tag
+    if isinstance(event, yaml.ScalarEvent):
+        return ScalarNode(tag, event.value, event.start_mark, event.end_mark, event.style)
+    return (MappingNode if isinstance(event, yaml.MappingStartEvent) else SequenceNode)(tag, [])
+
+
+def _bottom_up(root: Node) -> Iterator[Node]:
+    """Each node after its children, and a collection only once however often it is aliased."""
+
+    def children(node: Node) -> Iterator[Node]:
+        return chain.from_iterable(node.value) if isinstance(node, MappingNode) else iter(_items(node))
+
+    seen, path = {root}, [(root, children(root))]
+    while path:
+        for child in path[-1][1]:
+            if isinstance(child, ScalarNode):
+                yield child
+            elif child not in seen:
+                seen.add(child)
+                path.append((child, children(child)))
+                break
+        else:
+            yield path.pop()[0]
+
+
+def _fold_merges(node: MappingNode) -> None:
+    inherited, own = [], []
+    for key, value in node.value:
+        if _tag(key) != _MERGE_TAG:
+            own.append((key, value))
+            continue
+        for source in reversed(value.value) if isinstance(value, SequenceNode) else [value]:
+            if not isinstance(source, MappingNode):
+                raise yaml.YAMLError("only mappings can be merged")
+            inherited += source.value
+    node.value = _last_per_key(inherited + own)
 
 
 def _uses(text: str, holders: list[Node]) -> list[tuple]:
