@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workflow_audit.functions.names import REPO
 from workflow_audit.operators import actions, ledger, outdated, pull_requests, repos, scan, tags
-from workflow_audit.operators.keyed import lookup
-from workflow_audit.session import concurrently, has_few_splits, materialize, scratch_dir, spread, with_defaults
+from workflow_audit.session import concurrently, materialize, scratch_dir, with_defaults
 from workflow_audit.settings import Method, Mode, Settings
 from workflow_audit.sources import tables
 from workflow_audit.sources.landing import Landing
@@ -91,16 +90,8 @@ class Audit:
         return self.landing.read("repo_files")
 
     def scan_eligible(self, scanner: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run one of the scan operators over the YAML files of the eligible repositories.
-
-        A large corpus is cut down first. A small one is parsed whole in the time that it takes to work out which
-        repositories are eligible, so there the two run side by side.
-        """
-        files = scan.yaml_files(self.files)
-        if self.store is None and has_few_splits(files):
-            eligible = self.landed_repos.where(repos.is_eligible(self.settings))
-            return lookup(scanner(spread(files)), eligible.select(REPO), REPO, "inner")
-        return scan.within(self.eligible_repos.select(REPO), spread(files), scanner)
+        """Run one of the scan operators over the YAML files of the eligible repositories."""
+        return scan.within(self.eligible_repos.select(REPO), scan.yaml_files(self.files), scanner)
 
     @property
     def findings(self) -> DataFrame:

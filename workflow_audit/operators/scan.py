@@ -18,6 +18,7 @@ from workflow_audit.functions import names
 from workflow_audit.functions.control import computed_once
 from workflow_audit.functions.names import FILE, REPO
 from workflow_audit.operators.keyed import latest
+from workflow_audit.operators.prefilter import likely_matches
 from workflow_audit.session import spread
 
 USAGE_COLUMNS = [*names.POSITION, "action_raw", "action_name", "action_path", "action_version"]
@@ -46,15 +47,15 @@ def within(
 ) -> DataFrame:
     """Scan the part of a corpus that ``keys``, one column of distinct repositories or snapshots, selects.
 
-    If the keys are measured to fit a broadcast, the rest is dropped before the scan. If not, everything is scanned
-    and the much smaller result is joined instead.
+    The rest is dropped before the scan, where it is read: by the keys if they are measured to fit a broadcast, and
+    else by a Bloom filter of them, whose few mistakes are taken out of the much smaller result.
     """
     (key,) = keys.columns
     size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _HASH_ENTRY_BYTES)).head()[0] or 0
     if size <= broadcast_limit:
-        return scan(corpus.join(F.broadcast(keys), key, "semi"))
+        return scan(spread(corpus.join(F.broadcast(keys), key, "semi")))
     # An inner join, because the optimizer would push a semi join back down to the contents.
-    return scan(corpus).join(keys, key)
+    return scan(likely_matches(corpus, keys, [key])).join(keys, key)
 
 
 def with_outline(files: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def composite_usages(found: DataFrame) -> DataFrame:
 
 def snapshot_usages(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The usages of each distinct snapshot, or of those whose distinct ids ``only`` lists."""
-    files = spread(_snapshot_files(snapshots))
+    files = _snapshot_files(snapshots)
     return usages(_snapshot_findings(files) if only is None else within(only, files, _snapshot_findings))
 
 

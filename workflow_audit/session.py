@@ -18,6 +18,9 @@ from workflow_audit.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The usual size of one Parquet row group, which Spark cannot split.
+SPREAD_BYTES = 2**27
+
 # Applied only where the session has no value of its own.
 SQL_DEFAULTS = {
     # Split the partitions of a hot join key even if the next step then needs a shuffle of its own.
@@ -115,17 +118,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Whether a table is too small to keep all cores busy.
-
-    Spark cuts even a small table into a split per core, but only those that hold a row group get any rows.
-    """
-    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores before costly work on each row. A large one is left where it lies."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly work on each, if they are so few that one task might read them all."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if size <= SPREAD_BYTES else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
