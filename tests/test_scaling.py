@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.compare import tuples
 from tests.support.feeds import CI, workflow
-from workflow_audit import Audit, Mode
-from workflow_audit.operators import ordered, outdated, repos, rewrite, scan
+from workflow_audit import Audit, Mode, session
+from workflow_audit.operators import ordered, outdated, prefilter, repos, rewrite, scan
 from workflow_audit.operators.keyed import lookup
+from workflow_audit.plans import scans
 from workflow_audit.session import materialize, shared_dir, spread, with_defaults
 from workflow_audit.settings import EXAMPLE
 
@@ -21,6 +23,7 @@ NOTHING_IS_SMALL = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
 }
 ROWS = 80_000
+MENTION = {"line_number": 4, "start_column": 15, "detected_version": "v1", "latest_version": "v2"}
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -28,6 +31,14 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(node) -> list[int]:
+    """How many rows each shuffle below a node of an executed plan wrote."""
+    name, children = node.nodeName(), node.children()
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    below = [node.plan()] if "QueryStage" in name else map(children.apply, range(children.size()))
+    return own + [rows for child in below for rows in shuffled_rows(child)]
+
+
 def largest_task_share(frame: DataFrame) -> float:
     tasks = frame.select("*", F.spark_partition_id().alias("task")).toPandas()["task"]
     return tasks.value_counts(normalize=True).max()
@@ -44,14 +55,45 @@ def usages_of_one_action(spark) -> DataFrame:
 
 @pytest.mark.parametrize("broadcast_limit", [scan.BROADCAST_LIMIT_BYTES, 0])
 @pytest.mark.parametrize("scanner", [scan.findings, scan.first_line_usages])
-def test_contents_are_parsed_once_where_they_are_read(spark, odd_dir, sql_conf, scanner, broadcast_limit):
+def test_contents_are_parsed_once_where_they_are_read(spark, odd_dir, sql_conf, monkeypatch, scanner, broadcast_limit):
     audit = Audit(spark, odd_dir, EXAMPLE)
+    monkeypatch.setattr(session, "SPREAD_BYTES", 0)
     sql_conf(NOTHING_IS_SMALL)
     names = audit.eligible_repos.select("repo_full_name")
     plan = executed_plan(scan.within(names, scan.yaml_files(audit.files), scanner, broadcast_limit))
 
     assert plan.count("MapInArrow") == 1
-    assert "Exchange" not in plan.split("MapInArrow")[1].split("FileScan")[0]
+    before_the_parse = plan.split("MapInArrow")[1].split("FileScan")[0]
+    assert "BroadcastHashJoin" in before_the_parse and "Exchange" not in before_the_parse
+
+
+def test_a_query_on_a_small_corpus_also_drops_ineligible_files_before_the_parse(spark, odd_dir, monkeypatch):
+    parse, parsed = scan.with_outline, []
+    monkeypatch.setattr(scan, "with_outline", lambda files: parsed.append(files) or parse(files))
+    scans.action_usages(spark, odd_dir)
+
+    [files], audit = parsed, Audit(spark, odd_dir, EXAMPLE)
+    assert "LeftSemi" in executed_plan(files) and files.count() < scan.yaml_files(audit.files).count()
+    assert files.join(audit.eligible_repos, "repo_full_name", "anti").isEmpty()
+
+
+def test_few_unedited_files_reach_the_shuffle_of_a_rewrite(spark, sql_conf):
+    columns = {"repo_full_name": F.hex("id"), "file_path": F.lit(CI), "content": F.lit(workflow("x/y@v1"))}
+    files = materialize(spark.range(ROWS).withColumns(columns))
+    mentions = files.where("id < 500").withColumns({name: F.lit(value) for name, value in MENTION.items()})
+    sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    patched = rewrite.patched_files(files.drop("id"), mentions, Mode.UPGRADE)
+
+    assert len(patched.collect()) == 500
+    assert 500 <= max(shuffled_rows(patched._jdf.queryExecution().executedPlan().executedPlan())) < 500 + ROWS / 100
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_a_prefiltered_join_is_exact_even_if_its_filter_is_overfull(spark, monkeypatch, how):
+    wide = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key", "id AS payload")
+    narrow = spark.range(200).selectExpr("nullif(id % 150 * 7, 0) AS key", "id AS note")
+    monkeypatch.setattr(prefilter, "MAX_WORDS", 8)
+    assert tuples(prefilter.sparse_join(wide, narrow, ["key"], how)) == tuples(wide.join(narrow, "key", how))
 
 
 def test_planning_a_fetch_reads_no_contents(spark, odd_dir):
@@ -60,11 +102,10 @@ def test_planning_a_fetch_reads_no_contents(spark, odd_dir):
     assert schemas and not any("content" in schema for schema in schemas)
 
 
-def test_a_table_with_enough_splits_is_not_dealt_out_again(spark):
-    cores = spark.sparkContext.defaultParallelism
-    large = spark.range(100, numPartitions=2 * cores)
+def test_only_a_table_that_one_task_might_read_is_dealt_out_again(spark):
+    large, small = (spark.range(rows, numPartitions=1) for rows in (10**9, 100))
     assert spread(large) is large
-    assert spread(large.coalesce(1)).rdd.getNumPartitions() == cores
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_a_hot_action_is_split_when_the_catalog_is_too_large_to_broadcast(usages_of_one_action, sql_conf):
@@ -82,8 +123,7 @@ def test_a_hot_action_is_split_when_the_catalog_is_too_large_to_broadcast(usages
 def test_the_copies_of_one_file_are_split_on_their_way_to_its_edits(spark, usages_of_one_action, sql_conf):
     columns = {"repo_full_name": F.col("action_name"), "file_path": F.lit(CI), "content": F.lit(workflow("x/y@v1"))}
     files = usages_of_one_action.where("action_name = 'hot/action'").withColumns(columns).select(*columns)
-    mention = {"line_number": 4, "start_column": 15, "detected_version": "v1", "latest_version": "v2"}
-    mentions = materialize(files.distinct().withColumns({name: F.lit(value) for name, value in mention.items()}))
+    mentions = materialize(files.distinct().withColumns({name: F.lit(value) for name, value in MENTION.items()}))
     sql_conf(NOTHING_IS_SMALL)
 
     assert "skew=true" in executed_plan(rewrite.patched_files(materialize(files), mentions, Mode.UPGRADE))

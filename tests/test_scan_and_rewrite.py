@@ -1,6 +1,9 @@
 """Scanning, judging and rewriting, on cases that were worked out by hand."""
 
 import json
+import random
+import time
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +186,38 @@ def test_keys_too_large_to_broadcast_select_the_same_files(spark, scanner):
 
     assert tuples(scan.within(keys, files, scanner)) == expected
     assert tuples(scan.within(keys, files, scanner, broadcast_limit=0)) == expected
+
+
+def replace_as_text(spark, files: dict[str, tuple[str, list[tuple]]]) -> dict[str, tuple]:
+    """Upgrade by plain replacement. Each file comes with its edits in order: action, old version and new version."""
+    rows = [("a/b", path, content) for path, (content, _) in files.items()]
+    edits = [("a/b", path, line, *edit) for path, (_, own) in files.items() for line, edit in enumerate(own)]
+    columns = "line_number INT, action_name STRING, detected_version STRING, latest_version STRING"
+    mentions = spark.createDataFrame(edits, f"repo_full_name STRING, file_path STRING, {columns}")
+    corpus = spark.createDataFrame(rows, FEED_SCHEMAS["repo_files"])
+    patched = rewrite.patched_files(corpus, mentions, Mode.UPGRADE, Method.TEXTUAL)
+    return {path: (count, text) for path, count, text in tuples(patched, "file_path", "edit_count", "new_content")}
+
+
+def test_replacing_piece_by_piece_equals_replacing_in_the_whole_text(spark):
+    rng, files, expected = random.Random(0), {}, {}
+    pieces = ["uses: a/b@v3", "uses: a/bc@v3", "uses: z/z@v3", ".1", ".", "uses: ", "a/b@", "v4", " ", "\n", "é"]
+    edits = list(product(["a/b", "a/bc", "z/z"], ["v3", "v3.1", "v4", "v3.uses"], ["v4.0.1", "v3"]))
+    for number in range(400):
+        text, own = files[f"{number}.yml"] = "".join(rng.choices(pieces, k=12)), rng.choices(edits, k=5)
+        count = 0
+        for name, old, new in own:
+            changed = text.replace(f"uses: {name}@{old}", f"uses: {name}@{new}")
+            text, count = changed, count + (changed != text)
+        if text != files[f"{number}.yml"][0]:
+            expected[f"{number}.yml"] = count, text
+    assert replace_as_text(spark, files) == expected
+
+
+def test_replacing_thousands_of_actions_in_a_large_file_takes_seconds(spark):
+    names = [f"owner/action-{number}" for number in range(3000)]
+    content, started = workflow(*[f"{name}@v3.1" for name in names] * 33), time.monotonic()
+    patched = replace_as_text(spark, {CI: (content, [(name, "v3", "v4.0.1") for name in names])})
+
+    assert len(content) > 3_500_000 and time.monotonic() - started < 40
+    assert patched == {CI: (3000, content.replace("@v3.1", "@v4.0.1.1"))}

@@ -1,4 +1,8 @@
-"""Patched workflow files. Edits are gathered per file, so a group is never larger than the file that it belongs to."""
+"""Patched workflow files.
+
+Edits are gathered per file, so a group is never larger than the file that it belongs to. Files without edits are
+dropped where they are read; only the others are shuffled to meet their edits.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,9 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import let
 from workflow_audit.functions.names import FILE
-from workflow_audit.operators.keyed import lookup
+from workflow_audit.operators.prefilter import sparse_join
 from workflow_audit.operators.scan import yaml_files
+from workflow_audit.session import materialize
 from workflow_audit.settings import Method, Mode
 
 # Java's patterns end a line at the same characters as YAML, so these agree with the parser's line numbers.
@@ -18,6 +23,10 @@ _BEFORE_EACH_LINE = "(?m)^"
 _BEFORE_EACH_CHARACTER = ""
 _FIRST_LINE = ".*"
 
+# Where a text can be cut without cutting a `uses: name@version`, and the names in a piece.
+_BEFORE_EACH_USE = r"(?<![\w.@-])(?=uses: )"
+_NAME = r"(?<=uses: )(?=([^@\s]*)@)"
+
 
 def target(mode: Mode) -> Column:
     """What a mention's version is to become."""
@@ -36,7 +45,7 @@ def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Met
     else:
         edits, result = _replacements(editable, mode), _replace_in_turn(F.col("content"), F.col("edits"))
 
-    matched = lookup(yaml_files(files), edits, FILE, "inner").distinct()
+    matched = sparse_join(yaml_files(files), materialize(edits), FILE).distinct()
     # Filtering inside a generator rewrites each file once; a WHERE clause would do it a second time.
     changed = F.filter(F.array(result), lambda patched: patched["new_content"] != F.col("content"))
     return matched.select(*FILE, F.col("content").alias("old_content"), F.inline(changed))
@@ -52,22 +61,50 @@ def _comment(mode: Mode) -> Column:
 
 
 def _replacements(mentions: DataFrame, mode: Mode) -> DataFrame:
+    """Per file, the mentioned actions in order of their names, each with its replacements."""
     uses = F.concat(F.lit("uses: "), "action_name", F.lit("@"))
     edit = F.struct(
         "line_number",
         F.concat(uses, "detected_version").alias("old"),
         F.concat(uses, target(mode), _comment(mode)).alias("new"),
     )
-    return mentions.groupBy(*FILE).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    return _gathered(mentions.select(*FILE, "action_name", edit.alias("edit")), "action_name", "of_action")
 
 
 def _replace_in_turn(content: Column, edits: Column) -> Column:
+    """Replace piece by piece, each by just the edits of the actions in it. An edit counts if it changed any piece."""
+
+    def replaced(changed_by: Column, text: Column) -> Column:
+        return F.struct(changed_by.alias("changed_by"), text.alias("text"))
+
     def replace(so_far: Column, edit: Column) -> Column:
-        text = so_far["new_content"]
+        text, earlier = so_far["text"], so_far["changed_by"]
         applies = text.contains(edit["old"]) & (edit["old"] != edit["new"])
-        return _patched(so_far["edit_count"] + applies.cast("int"), F.replace(text, edit["old"], edit["new"]))
+        changed_by = F.when(applies, F.array_append(earlier, edit["line_number"])).otherwise(earlier)
+        return replaced(changed_by, F.replace(text, edit["old"], edit["new"]))
+
+    def replace_in(piece: Column) -> Column:
+        names = F.array_distinct(F.regexp_extract_all(piece, F.lit(_NAME), 1))
+        found = F.transform(names, lambda name: _search(edits, "action_name", name)["of_action"])
+        in_turn = F.sort_array(F.flatten(F.array_compact(found)))
+        return F.aggregate(in_turn, replaced(F.array().cast("array<int>"), piece), replace)
+
+    def assemble(pieces: Column) -> Column:
+        return _patched(F.size(F.array_distinct(F.flatten(pieces["changed_by"]))), F.array_join(pieces["text"], ""))
+
+    return let(F.transform(F.split(content, _BEFORE_EACH_USE), replace_in), assemble)
 
-    return F.aggregate(edits, _patched(F.lit(0), content), replace)
+
+def _search(entries: Column, field: str, value: Column) -> Column:
+    """Binary search in an array that is sorted by a field: the entry that has this value there, or null."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(entries, place + stride)[field] <= value, place + stride).otherwise(place)
+
+    def entry_at(place: Column) -> Column:
+        return F.when(F.get(entries, place)[field] == value, F.get(entries, place))
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(27))]), F.lit(0), advance, entry_at)
 
 
 def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
@@ -78,14 +115,13 @@ def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
         target(mode).alias("new"),
         _comment(mode).alias("comment"),
     )
-    return (
-        mentions.select(*FILE, F.col("line_number").alias("start"), edit.alias("edit"))
-        .repartition(*FILE)
-        .groupBy(*FILE, "start")
-        .agg(F.sort_array(F.collect_list("edit")).alias("on_line"))
-        .groupBy(*FILE)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "on_line"))).alias("edits"))
-    )
+    return _gathered(mentions.select(*FILE, F.col("line_number").alias("start"), edit.alias("edit")), "start", "on_line")
+
+
+def _gathered(edits: DataFrame, place: str, name: str) -> DataFrame:
+    """Per file, the sorted array ``edits`` of each place with its sorted array of ``edit``, in one shuffle."""
+    by_place = edits.repartition(*FILE).groupBy(*FILE, place).agg(F.sort_array(F.collect_list("edit")).alias(name))
+    return by_place.groupBy(*FILE).agg(F.sort_array(F.collect_list(F.struct(place, name))).alias("edits"))
 
 
 def _edit_in_place(content: Column, edits: Column) -> Column:
