@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions import versions
 from workflow_audit.functions.control import computed_once, first_that_applies
+from workflow_audit.functions.json_text import STRICT_JSON, object_keys
 from workflow_audit.functions.names import full_name
 from workflow_audit.operators import quarantine
 from workflow_audit.operators.keyed import latest, lookup
@@ -19,23 +20,18 @@ BODY_SCHEMA = """
         action: STRUCT<stars: VARIANT>,
         repository: STRUCT<owner: VARIANT, name: VARIANT>,
         releaseData: STRUCT<latestRelease: STRUCT<tagName: VARIANT>>>"""
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_details(details: DataFrame) -> DataFrame:
     """One typed row per detail response. ``reason`` says why it cannot be used, or is null."""
-    # from_json stops after the first value and cannot tell a null from a missing key. Read as the only element of
-    # an array of maps, a body must be well-formed to its end and shows which keys it has.
-    as_array = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
-    parsed = computed_once(objects=as_array, document=F.from_json("body", BODY_SCHEMA, STRICT_JSON))
+    parsed = computed_once(keys=object_keys("body"), document=F.from_json("body", BODY_SCHEMA, STRICT_JSON))
     typed = computed_once(
-        keys=F.when(F.size("objects") == 1, F.map_keys(F.get("objects", 0))),
         owner=_leaf("repository.owner", "STRING", "string"),
         repo=_leaf("repository.name", "STRING", "string"),
         stars=_leaf("action.stars", "BIGINT", "int"),
         latest_version=_leaf("releaseData.latestRelease.tagName", "STRING", "string"),
     )
-    rows = details.select("*", parsed).select(*details.columns, typed)
+    rows = details.select("*", parsed).select(*details.columns, "keys", typed)
     reason = first_that_applies(
         malformed=F.isnull("keys"),
         error=F.array_contains("keys", "error"),
