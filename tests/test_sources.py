@@ -1,16 +1,20 @@
 """Reading and writing real files: checkout trees, JSON folders and Markdown."""
 
+import errno
 import json
+import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from tests.support.feeds import CI, at
 from workflow_audit import MissingInput
 from workflow_audit.jobs import ingest
 from workflow_audit.sources import checkout_tree, markdown, tables, usage_json
+from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.landing import Landing
 
 
@@ -21,6 +25,10 @@ def write_files(root: Path, files: dict[str, bytes]) -> str:
     return str(root)
 
 
+def stop():
+    raise InterruptedError
+
+
 def test_a_checkout_tree_is_read_whole_and_unchanged(spark, tmp_path):
     texts = {CI: "a: 1\r\n", ".github/_b.yml": "\N{BYTE ORDER MARK}é", "x/y/z/.c": "", "a b%20[1]:*.gz": "plain"}
     files = {f"a/.b/{path}": text.encode() for path, text in texts.items()}
@@ -28,35 +36,98 @@ def test_a_checkout_tree_is_read_whole_and_unchanged(spark, tmp_path):
     (Path(root) / "a/.b/loop").symlink_to(root)
     (Path(root) / "a/.b/outside").symlink_to(__file__)
     (Path(root) / "a/empty").mkdir()
+    os.mkfifo(f"{root}/a/.b/pipe")
+    open(root.encode() + b"/a/.b/\xff", "w").close()
     landing = Landing(spark, str(tmp_path / "landing"))
 
-    assert ingest.ingest_checkouts(root, landing).counts == {"files": 5, "unreadable": 1}
+    assert ingest.ingest_checkouts(root, landing).counts == {"files": 5, "unreadable": 1, "skipped": 6}
     readable = sorted(("a/.b", *file) for file in texts.items())
     assert tuples(landing.read("repo_files")) == [("_c/d", "bad", None), *readable]
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        ingest.ingest_checkouts(root, landing)
+    assert dict(tuples(landing.quarantine("repo_files").read("path STRING, reason STRING"))) == {
+        "a/.b/loop": "link",
+        "a/.b/outside": "link",
+        "a/.b/pipe": "special",
+        "a/.b/\N{REPLACEMENT CHARACTER}": "bad_name",
+        "a/stray": "stray",
+        "stray": "stray",
+    }
 
 
 def test_an_empty_tree_has_no_files(spark, tmp_path):
-    assert tuples(checkout_tree.read(spark, str(tmp_path))) == []
+    assert tuples(checkout_tree.read(spark, str(tmp_path)).files) == []
 
 
-def test_the_flat_layout_leaves_out_folders_that_fit_no_repository_or_two(spark, tmp_path):
+def test_the_flat_layout_reports_folders_that_fit_no_repository_or_two(spark, tmp_path):
     root = write_files(tmp_path, {f"{folder}/{CI}": b"x" for folder in ("a_b_c", "d_e_f", "unknown")})
     repos = spark.createDataFrame([("a_b/c",), ("a/b_c",), ("d/e_f",)], "repo_full_name STRING")
-    assert tuples(checkout_tree.read_flat(spark, root, repos)) == [("d/e_f", CI, "x")]
+    tree = checkout_tree.read(spark, root, repos)
+
+    assert tuples(tree.files) == [("d/e_f", CI, "x")] and tuples(tree.repos) == [("d/e_f",)]
+    assert tuples(tree.skipped) == [(f"a_b_c/{CI}", "ambiguous_folder"), (f"unknown/{CI}", "unknown_folder")]
+
+
+def test_one_large_repository_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path, {f"a/b/{number}/x": b"" for number in range(40)})
+    deal_out, tasks = checkout_tree._dealt_out, []
+
+    def counting(paths, count):
+        tasks.append(deal_out(paths, count).select(F.spark_partition_id()).distinct().count())
+        return deal_out(paths, count)
+
+    monkeypatch.setattr(checkout_tree, "_PATHS_PER_TASK", 10)
+    monkeypatch.setattr(checkout_tree, "_dealt_out", counting)
+    assert checkout_tree.read(spark, root).files.count() == 40
+    assert tasks[:3] == [1, 1, 1] and min(tasks[3:]) >= 4
+
+
+def test_a_passing_storage_fault_fails_the_task_instead_of_losing_the_file():
+    assert checkout_tree.file_content(Mock(open_input_file=Mock(side_effect=PermissionError)), "a") is None
+    with pytest.raises(OSError):
+        checkout_tree.file_content(Mock(open_input_file=Mock(side_effect=OSError(errno.EIO, "made up"))), "a")
+
+
+def test_a_refetched_repository_replaces_its_files_and_a_stopped_ingest_changes_nothing(spark, land, tmp_path):
+    landing = Landing(spark, land(repo_files=[(name, "old", "1") for name in ("a/kept", "a/again", "a/emptied")]))
+    tree = write_files(tmp_path / "tree", {"a/again/x": b"2", "a/new/x": b"2"})
+    (Path(tree) / "a/emptied").mkdir()
+    before = tuples(landing.read("repo_files"))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        move = Folder.move
+        patch.setattr(Folder, "move", lambda *given: move(*given) if "quarantine" in given[2] else stop())
+        ingest.ingest_checkouts(tree, landing)
+    assert tuples(landing.read("repo_files")) == before
+
+    after = [("a/again", "x", "2"), ("a/kept", "old", "1"), ("a/new", "x", "2")]
+    for _ in range(2):
+        ingest.ingest_checkouts(tree, landing)
+        assert tuples(landing.read("repo_files")) == after
+
+
+def test_a_second_json_delivery_adds_only_the_new_files_and_reaches_the_streams(spark, tmp_path):
+    landing, streamed = Landing(spark, str(tmp_path / "landing")), []
+    for number in (1, 2):
+        lines = f'{{"check_id": {number}}}\nbroken'.encode()
+        root = write_files(tmp_path / "json", {f"pr_status_checks/{number}.json": lines})
+        assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 1, "quarantined": 1}
+    assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 0, "quarantined": 0}
+
+    writer = landing.stream("pr_status_checks").writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.foreachBatch(lambda batch, _: streamed.extend(tuples(batch, "check_id")))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(streamed) == tuples(landing.read("pr_status_checks"), "check_id") == [(1,), (2,)]
 
 
 def test_json_lines_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path):
     good = json.dumps({"check_id": 1, "observed_at": "2026-01-01T01:00:00.000036+01:00", "pr_url": "u", "new": [1]})
-    # Made up for the test: a line cut short, one of the wrong type, one without an id, and non-objects.
-    bad = [good[:-1], '{"check_id": "one"}', "{}", "null", "<html>"]
+    # Made up for the test: a line cut short, one of the wrong type, one without an id, non-objects, and run-ons.
+    bad = [good[:-1], '{"check_id": "one"}', "{}", "null", "<html>", good + good, f"{good} junk", f"{good}]"]
     root = write_files(tmp_path / "json", {"pr_status_checks/day=1/a.json": "\n".join([good, "", *bad, good]).encode()})
     landing = Landing(spark, str(tmp_path / "landing"))
 
-    assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 2, "quarantined": 5}
+    assert ingest.ingest_json(root, landing)["pr_status_checks"].counts == {"loaded": 2, "quarantined": 8}
     assert tuples(landing.read("pr_status_checks")) == [(1, at(1e-8), "u", None, None)] * 2
-    assert tuples(spark.read.parquet(f"{landing.root}/quarantine/pr_status_checks"), "raw") == sorted(zip(bad))
+    assert tuples(landing.quarantine("pr_status_checks").read("raw STRING")) == sorted(zip(bad))
     with pytest.raises(MissingInput, match="no subfolder named after a feed"):
         ingest.ingest_json(str(tmp_path), landing)
 

@@ -64,12 +64,12 @@ def _init(audit: Audit, store: Store) -> dict:
 
 
 def _ingest_json(audit: Audit, store: Store, source: str) -> dict:
-    """Turn folders of JSON Lines into feeds."""
+    """Add the new files in folders of JSON Lines to the feeds."""
     return {feed: result.counts for feed, result in ingest.ingest_json(source, audit.landing).items()}
 
 
 def _ingest_checkouts(audit: Audit, store: Store, source: str, flat: bool) -> Result:
-    """Turn a tree of checkouts into the file feed."""
+    """Add a tree of checkouts to the file feed, replacing those repositories' earlier files."""
     return ingest.ingest_checkouts(source, audit.landing, audit.repos if flat else None)
 
 

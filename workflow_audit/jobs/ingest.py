@@ -1,4 +1,4 @@
-"""Jobs that turn what the crawlers left behind into feeds. They refuse to overwrite a feed that exists."""
+"""Jobs that add what the crawlers left behind to the feeds. Each run is a delivery that appears whole or not at all."""
 
 from __future__ import annotations
 
@@ -9,20 +9,32 @@ from pyspark.sql import functions as F
 
 from workflow_audit.audit import MissingInput
 from workflow_audit.jobs.result import Result
-from workflow_audit.session import concurrently, save
+from workflow_audit.operators.prefilter import sparse_join
+from workflow_audit.session import Saved, concurrently, materialize
 from workflow_audit.sources import checkout_tree, landed_json
+from workflow_audit.sources.deliveries import Deliveries
 from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.landing import FEED_SCHEMAS, Landing
 
 
 def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
-    """Load each subfolder that is named after a feed. Lines that do not parse go to ``quarantine/<feed>``."""
+    """Load the files that are new in each subfolder named after a feed. Bad lines go to ``quarantine/<feed>``.
+
+    Rows remember the file that they came from, so a second run skips it unless its size or time has changed.
+    """
+
+    def add_new(table: Deliveries, rows: DataFrame) -> Saved:
+        if table.exists():
+            known = materialize(table.read(f"{landed_json.SOURCE} STRING").distinct())
+            rows = sparse_join(rows, known, [landed_json.SOURCE], "anti").select(*rows.columns)
+        return table.add(rows)
 
     def ingest(feed: str) -> Result:
         lines = landed_json.read_lines(landing.spark, f"{json_dir}/{feed}", feed)
-        loaded = save(landed_json.records(lines), landing.path(feed))
-        rejected = save(landed_json.rejects(lines), f"{landing.root}/quarantine/{feed}")
-        return Result(loaded.rows, {"loaded": loaded.row_count, "quarantined": rejected.row_count})
+        rejected = add_new(landing.quarantine(feed), landed_json.rejects(lines))
+        loaded = add_new(landing.deliveries(feed), landed_json.records(lines))
+        counts = {"loaded": loaded.row_count, "quarantined": rejected.row_count}
+        return Result(loaded.rows.drop(landed_json.SOURCE), counts)
 
     feeds = list(filter(Folder(landing.spark, json_dir).exists, FEED_SCHEMAS))
     if not feeds:
@@ -31,10 +43,12 @@ def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
 
 
 def ingest_checkouts(tree_dir: str, landing: Landing, flat_layout_of: DataFrame | None = None) -> Result:
-    """Pack a tree of checkouts into the file feed. For the flat layout, pass the repositories that it holds."""
-    if flat_layout_of is None:
-        files = checkout_tree.read(landing.spark, tree_dir)
-    else:
-        files = checkout_tree.read_flat(landing.spark, tree_dir, flat_layout_of)
-    saved = save(files, landing.path("repo_files"), readable=F.count("content"))
-    return Result(saved.rows, {"files": saved.row_count, "unreadable": saved.row_count - saved.metrics["readable"]})
+    """Add a tree of checkouts to the file feed, where each replaces all earlier files of its repository.
+
+    For the flat layout, pass the repositories that it holds. What is left out goes to ``quarantine/repo_files``.
+    """
+    tree = checkout_tree.read(landing.spark, tree_dir, flat_layout_of)
+    skipped = landing.quarantine("repo_files").add(tree.skipped)
+    saved = landing.deliveries("repo_files").add(tree.files, replacing=tree.repos, readable=F.count("content"))
+    unreadable = saved.row_count - saved.metrics["readable"]
+    return Result(saved.rows, {"files": saved.row_count, "unreadable": unreadable, "skipped": skipped.row_count})

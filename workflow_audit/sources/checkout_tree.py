@@ -1,8 +1,8 @@
 """A folder tree of checkouts as rows of ``repo_full_name``, ``file_path`` and ``content``.
 
 Spark's file sources skip names that start with a dot or an underscore, and so all of ``.github``. Here the executors
-list the tree themselves. Listing and reading are separate steps with a shuffle of the paths between them, so that a
-monorepo's files are read by all tasks. Symbolic links are not followed: a checkout is somebody else's content.
+list the tree themselves, one level at a time, and the folders of each level are dealt out anew. So a monorepo is
+listed and read by all tasks. Symbolic links are not followed: a checkout is somebody else's content.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import os
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,67 +20,119 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
-from workflow_audit.operators.keyed import lookup
+from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.operators.repos import folder_owners
+from workflow_audit.session import save
 from workflow_audit.sources.folders import Folder
 
-_ENTRY = "path STRING, is_folder BOOLEAN"
+_PATHS_PER_TASK = 2_000
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 32 * 2**20
 
+# Trying again would not help with these. Any other error fails the task, which Spark then repeats.
+_LASTING_ERRORS = (PermissionError, FileNotFoundError)
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """Read a tree laid out as owner/repo/path. A file that cannot be read as UTF-8 has null content."""
-    return _read_files(spark, root, repo_depth=2).withColumnRenamed("folder", REPO)
 
+class Tree(NamedTuple):
+    """What a tree holds. Every entry but the folders that were entered is among the files or the skipped.
 
-def read_flat(spark: SparkSession, root: str, repos: DataFrame) -> DataFrame:
-    """Read a tree laid out as owner_repo/path. A folder that fits no repository, or several, is left out."""
-    owners = folder_owners(repos).where("sharing_repos = 1").select(F.col("checkout_folder").alias("folder"), REPO)
-    return _read_files(spark, root, repo_depth=1, folders=owners).select(REPO, "file_path", "content")
+    Attributes:
+        repos: The repositories that have a checkout, be it empty.
+        files: Their files. One that cannot be read as UTF-8 has null content.
+        skipped: A ``path`` and a ``reason``: link, bad_name (not UTF-8), special (such as a pipe), unlisted (a folder
+            that is closed or gone), stray (a file outside any checkout), unknown_folder or ambiguous_folder.
+    """
 
+    repos: DataFrame
+    files: DataFrame
+    skipped: DataFrame
 
-def _read_files(spark: SparkSession, root: str, repo_depth: int, folders: DataFrame | None = None) -> DataFrame:
+
+def read(spark: SparkSession, root: str, flat_layout_of: DataFrame | None = None) -> Tree:
+    """Read a tree laid out as owner/repo/path or, given the repositories that it may hold, as owner_repo/path."""
     # Sent along with the tasks, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    uri, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
+    uri, repo_depth = Folder(spark, root).uri, 2 if flat_layout_of is None else 1
+    entries, entry_count = _walk(spark, uri)
+
+    entries = entries.withColumn("folder", F.substring_index("path", "/", repo_depth))
+    if flat_layout_of is None:
+        entries = entries.withColumns({REPO: F.col("folder"), "sharing_repos": F.lit(1)})
+    else:
+        owners = folder_owners(flat_layout_of).groupBy(F.col("checkout_folder").alias("folder"), "sharing_repos")
+        entries = lookup(entries, owners.agg(F.min(REPO).alias(REPO)), "folder")
+
+    kind, depth = F.col("kind"), F.col("depth")
+    misplaced = first_that_applies(
+        stray=depth <= repo_depth,
+        unknown_folder=F.isnull("sharing_repos"),
+        ambiguous_folder=F.col("sharing_repos") > 1,
+    )
+    leaves = entries.where(kind != "folder").withColumn("reason", F.when(kind != "file", kind).otherwise(misplaced))
+    file_path = F.substr("path", F.length("folder") + 2).alias("file_path")
+    files = _dealt_out(leaves.where(F.isnull("reason")).select("path", REPO, file_path), entry_count)
+    loaded = files.mapInArrow(partial(_load, uri), f"{files.schema.toDDL()}, content BINARY")
+    return Tree(
+        entries.where((kind == "folder") & (depth == repo_depth) & (F.col("sharing_repos") == 1)).select(REPO),
+        loaded.withColumn("content", F.try_validate_utf8(F.col("content").cast("string"))).drop("path"),
+        leaves.where(F.isnotnull("reason")).select("path", "reason"),
+    )
 
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    for depth in range(repo_depth + 1):
-        listing = partial(_list, uri, depth == repo_depth)
-        entries = entries.where("is_folder").mapInArrow(listing, _ENTRY).repartition(tasks, "path")
 
-    folder = F.substring_index("path", "/", repo_depth)
-    files = entries.select("path", folder.alias("folder"), F.substr("path", F.length(folder) + 2).alias("file_path"))
-    if folders is not None:
-        files = lookup(files, folders, "folder", "inner").repartition(tasks, "path")
-    loaded = files.mapInArrow(partial(_load, uri), f"{files.schema.toDDL()}, content BINARY")
-    return loaded.withColumn("content", F.try_validate_utf8(F.col("content").cast("string"))).drop("path")
+def _walk(spark: SparkSession, uri: str) -> tuple[DataFrame, int]:
+    """Every entry's ``path``, ``kind`` and ``depth``, and their number."""
+    folders, folder_count, levels = spark.range(1).select(F.lit("").alias("path")), 1, []
+    while folder_count:
+        listed = _dealt_out(folders, folder_count).mapInArrow(partial(_list, uri), "path STRING, kind STRING")
+        is_folder = F.col("kind") == "folder"
+        levels.append(save(listed.withColumn("depth", F.lit(len(levels) + 1)), folders=F.count_if(is_folder)))
+        folders, folder_count = levels[-1].rows.where(is_folder), levels[-1].metrics["folders"]
+    return union_all(level.rows for level in levels), sum(level.row_count for level in levels)
+
 
+def _dealt_out(paths: DataFrame, count: int) -> DataFrame:
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(min(count, cores), count // _PATHS_PER_TASK, 1), "path")
 
-def _list(uri: str, descend: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of each folder or, when descending, all files below it."""
+
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = fs.FileSystem.from_uri(uri)
-    is_local = isinstance(storage, fs.LocalFileSystem)
-    for batch in batches:
-        to_visit, found = [f"{root}/{path}" for path in batch.column("path").to_pylist()], []
-        while to_visit:
-            for entry in storage.get_file_info(fs.FileSelector(to_visit.pop())):
-                try:
-                    path = entry.path
-                except UnicodeDecodeError:
-                    continue
-                is_folder = entry.type == fs.FileType.Directory
-                if not (is_folder or entry.is_file) or (is_local and os.path.islink(path)):
-                    continue
-                if is_folder and descend:
-                    to_visit.append(path)
-                else:
-                    found.append({"path": path[len(root) + 1 :], "is_folder": is_folder})
-            if found and (len(found) >= _BATCH_ENTRIES or not to_visit):
-                yield pa.RecordBatch.from_pylist(found)
-                found = []
+    entries_of = _local_entries if isinstance(storage, fs.LocalFileSystem) else partial(_stored_entries, storage)
+
+    def entries() -> Iterator[dict[str, str]]:
+        for folder in (path for batch in batches for path in batch.column("path").to_pylist()):
+            try:
+                for name, kind in entries_of(f"{root}/{folder}"):
+                    yield {"path": f"{folder}/{name}" if folder else name, "kind": kind}
+            except _LASTING_ERRORS:
+                if not folder:
+                    raise
+                yield {"path": folder, "kind": "unlisted"}
+
+    found = entries()
+    while part := list(islice(found, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(part)
+
+
+def _local_entries(folder: str) -> Iterator[tuple[str, str]]:
+    """On a mounted file system, which alone has links, pipes and names that are not UTF-8."""
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            name = entry.name.decode(errors="replace")
+            if name.encode() != entry.name:
+                yield name, "bad_name"
+            elif entry.is_symlink():
+                yield name, "link"
+            else:
+                yield name, "folder" if entry.is_dir() else "file" if entry.is_file() else "special"
+
+
+def _stored_entries(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, str]]:
+    kinds = {fs.FileType.Directory: "folder", fs.FileType.File: "file"}
+    for entry in storage.get_file_info(fs.FileSelector(folder)):
+        yield entry.base_name, kinds.get(entry.type, "special")
 
 
 def _load(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +140,17 @@ def _load(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         contents, size = [], 0
         for done, path in enumerate(batch.column("path").to_pylist(), start=1):
-            try:
-                with storage.open_input_file(f"{root}/{path}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-            except OSError:
-                contents.append(None)
+            contents.append(file_content(storage, f"{root}/{path}"))
+            size += len(contents[-1] or b"")
             if size >= _BATCH_BYTES or done == len(batch):
                 yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
+
+
+def file_content(storage: fs.FileSystem, path: str) -> bytes | None:
+    """A file's bytes, or None if it is closed or gone. A passing fault of the storage is raised."""
+    try:
+        with storage.open_input_file(path) as file:
+            return file.read()
+    except _LASTING_ERRORS:
+        return None

@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or []]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))
@@ -47,6 +51,11 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        target = self._child(new_name)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._child(name), target)):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
+
     def make_temporary(self, label: str) -> str:
         """Make a subfolder under a new name and have it removed when the application ends."""
         path = f"{self.path}/{label}-{uuid.uuid4().hex}"

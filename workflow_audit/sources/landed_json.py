@@ -7,32 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from workflow_audit.functions.control import computed_once
+from workflow_audit.functions.json_text import object_keys
 from workflow_audit.functions.text import strip
 from workflow_audit.sources.landing import FEED_SCHEMAS
 
+# The column that says which state of which file a row came from.
+SOURCE = "source_version"
+
 _CORRUPT = "_corrupt_line"
 
 
 def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One row per non-blank line: its typed ``record``, or null if it does not fit the feed, and its ``raw`` text.
 
-    A record must have the feed's first field, which identifies it. Fields that the feed does not declare are ignored.
+    A line must be one object and nothing more, and have the feed's first field, which identifies a record. Fields that
+    the feed does not declare are ignored.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).where(strip(F.col("value")) != "")
     parsed = F.from_json("value", f"{FEED_SCHEMAS[feed]}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
-    rows = lines.select("value", "_metadata.file_path", computed_once(parsed=parsed))
+    file = F.col("_metadata")
+    version = F.concat_ws(" ", file["file_path"], file["file_size"], F.unix_millis(file["file_modification_time"]))
+    both_parses = computed_once(parsed=parsed, keys=object_keys("value"))
+    rows = lines.select("value", "_metadata.file_path", version.alias(SOURCE), both_parses)
     record, first_field = F.col("parsed"), StructType.fromDDL(FEED_SCHEMAS[feed]).names[0]
-    fits = record[_CORRUPT].isNull() & record[first_field].isNotNull()
+    fits = F.isnotnull("keys") & record[_CORRUPT].isNull() & record[first_field].isNotNull()
     return rows.select(
         F.when(fits, record.dropFields(_CORRUPT)).alias("record"),
         F.col("value").alias("raw"),
         F.col("file_path").alias("source_file"),
+        SOURCE,
     )
 
 
 def records(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnotnull("record")).select("record.*")
+    return lines.where(F.isnotnull("record")).select("record.*", SOURCE)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnull("record")).select("source_file", "raw")
+    return lines.where(F.isnull("record")).select("source_file", "raw", SOURCE)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from workflow_audit.session import no_rows
-from workflow_audit.sources.folders import Folder
+from workflow_audit.sources.deliveries import Deliveries
 
 FEED_SCHEMAS = {
     "repo_search_pages": """
@@ -46,20 +46,24 @@ class Landing:
     spark: SparkSession
     root: str
 
-    def path(self, feed: str) -> str:
-        return f"{self.root}/{feed}.parquet"
+    def deliveries(self, feed: str) -> Deliveries:
+        return Deliveries(self.spark, self.root, f"{feed}.parquet")
+
+    def quarantine(self, feed: str) -> Deliveries:
+        """What could not be taken into a feed."""
+        return Deliveries(self.spark, self.root, f"quarantine/{feed}")
 
     def read(self, feed: str) -> DataFrame:
-        return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self.path(feed))
+        return self.deliveries(feed).read(FEED_SCHEMAS[feed])
 
     def read_if_landed(self, feed: str) -> DataFrame:
         """Read a feed that a new installation does not have yet, such as the exclusions of earlier runs."""
-        if Folder(self.spark, self.root).exists(f"{feed}.parquet"):
+        if self.deliveries(feed).exists():
             return self.read(feed)
         return no_rows(self.spark, FEED_SCHEMAS[feed])
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])
+        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file that is moved in keeps its old modification time, and by default one a week old would be ignored.
