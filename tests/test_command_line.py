@@ -11,7 +11,8 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.feeds import CI, repo, search_page, workflow
 from tests.support.plain_reports import PlainReports
 from workflow_audit import Settings, cli
-from workflow_audit.settings import EXAMPLE
+from workflow_audit.operators import proposals
+from workflow_audit.settings import EXAMPLE, Mode
 from workflow_audit.sources import tables
 
 EXAMPLE_FILE = Path(__file__).parents[1] / "example-settings.toml"
@@ -47,7 +48,8 @@ def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, command, tmp
     (tmp_path / "declined.txt").write_text(declined.repo_full_name + "\n")
     command(f"propose --mode pin --declined {tmp_path}/declined.txt")
     command(f"export proposals --target {tmp_path}/proposals")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/proposals").drop("run_time", "body"), accepted)
+    exported = proposals.with_parts(spark.read.parquet(f"{tmp_path}/proposals"), Mode.PIN)
+    assert_same_rows(exported.drop("run_time", "body"), accepted)
     assert command("propose")["handled"] == 0
 
     assert command("record")["saved"] == command("refresh-ledger")["pull_requests"]
@@ -62,9 +64,11 @@ def test_a_tree_of_checkouts_is_ingested_and_scanned(land, store, command, tmp_p
     fresh = str(tmp_path / "fresh")
 
     assert command("plan-fetch", fresh) == {"to_fetch": 1}
-    assert command(f"ingest-checkouts --flat --source {tmp_path}/tree", fresh) == {"files": 1, "unreadable": 0}
-    assert command("plan-fetch", fresh) == {"to_fetch": 0}
-    assert "PATH_ALREADY_EXISTS" in command(f"ingest-checkouts --source {tmp_path}/tree", fresh)
+    for _ in range(2):
+        counts = command(f"ingest-checkouts --flat --source {tmp_path}/tree", fresh)
+        assert counts == {"files": 1, "unreadable": 0, "skipped": 0}
+        assert command("plan-fetch", fresh) == {"to_fetch": 0}
+    assert "PATH_ALREADY_EXISTS" in command(f"export repos --target {tmp_path}/tree", fresh)
     assert "PATH_NOT_FOUND" in command("load-actions", fresh)
     assert command("scan --method textual", fresh) == {"usages": 1}
     assert tuples(store.read(tables.FIRST_LINE_USAGES)) == [("a/b", CI, "x/y@v1", "x/y", "v1", 4)]

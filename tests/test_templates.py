@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import records, tuples
-from workflow_audit.operators.templates import TESTING_NOTE, filled_bodies
+from workflow_audit.operators.templates import filled_bodies
 from workflow_audit.plans import changes
 
 BODY = "Why.\n\n- Updated `a/b` from `v1` to `v2` in `$1\\.yml`\n"
@@ -16,10 +16,10 @@ def fill(spark, templates: list[str | None], load_model=None) -> list[tuple]:
     return [row[1:] for row in tuples(filled, "number", "filled_by", "filled_body")]
 
 
-def test_rules_answer_the_headings_that_ask_and_tick_nothing(spark):
+def test_rules_place_the_description_and_claim_or_tick_nothing(spark):
     hidden = "<!--\n# Summary\n-->\n```\n# what\n```\nThanks!"
     answered = f"## Summary\n<!-- be brief -->\n\n{BODY}\n\n"
-    answered += f"## How was it tested?\n\n{TESTING_NOTE}\n\n- [ ] I added tests\n"
+    answered += "## How was it tested?\n\n- [ ] I added tests\n"
 
     assert fill(spark, [TEMPLATE, hidden, "# Changes", None]) == [
         ("rules", answered),
@@ -29,7 +29,7 @@ def test_rules_answer_the_headings_that_ask_and_tick_nothing(spark):
     ]
 
 
-FAITHFUL = f"## Summary\n{BODY}\n## How was it tested?\nIn CI.\n- [ ] I added tests\n"
+FAITHFUL = f"## Summary\n{BODY}\n## How was it tested?\n- [ ] I added tests\n"
 
 
 @pytest.mark.parametrize(
@@ -55,11 +55,11 @@ def test_a_models_answer_is_used_only_if_it_keeps_the_template_and_adds_no_facts
     assert fill(spark, [None, TEMPLATE], load_model) == [("no_template", BODY), expected]
 
 
-def test_taking_the_insertions_out_gives_the_template_back(run_query):
+def test_taking_the_description_out_gives_the_template_back(run_query):
     filled = records(run_query(changes.template_filled_bodies))
 
     assert {row["filled_by"] for row in filled} == {"rules", "no_template"}
     for row in filled:
         assert row["filled_body"].count(row["body"]) == 1
-        rest = row["filled_body"].replace(row["body"], "").replace(TESTING_NOTE, "")
+        rest = row["filled_body"].replace(row["body"], "")
         assert rest.split() == (row["template"] or "").split()

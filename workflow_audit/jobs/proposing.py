@@ -30,12 +30,7 @@ def propose(
     Patches, outcomes, drafts and exclusions are committed together. So a run that is stopped changes no table,
     and one that finished keeps every later run from proposing the same repository again.
     """
-    mentions, repos = concurrently(store.spark, lambda: audit.mentions(mode, method), lambda: audit.repos)
-    # An audit that reads its inputs from elsewhere does not know what this store has already handled.
-    if audit.store is None or audit.store.root != store.root:
-        mentions = mentions.join(store.read(tables.EXCLUSIONS), REPO, "anti")
-    mentions = materialize(mentions)
-
+    mentions = _unhandled_mentions(audit, store, mode, method)
     with store.atomic():
         patches = rewrite.patched_files(audit.files, mentions, mode, method)
         patched = store.append(tables.PATCHED_FILES, _stamped(patches, audit, mode))
@@ -44,7 +39,7 @@ def propose(
 
         def draft() -> Saved:
             found = templates.repo_templates(audit.files)
-            drafts = proposals.drafts(handled.rows, mentions, patched.rows, repos, found, mode, audit.settings)
+            drafts = proposals.drafts(handled.rows, mentions, patched.rows, audit.repos, found, mode, audit.settings)
             return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode))
 
         drafted, _ = concurrently(store.spark, draft, lambda: exclude(audit, store, proposals.exclusions(handled.rows)))
@@ -52,11 +47,30 @@ def propose(
     return Result(drafted.rows, counts)
 
 
+def close_handled(audit: Audit, store: Store, mode: Mode, method: Method = Method.EXACT) -> Result:
+    """Store the outcomes and exclusions that ``propose`` would, without keeping a patch or writing any text."""
+    mentions = _unhandled_mentions(audit, store, mode, method)
+    patched = rewrite.patched_files(audit.files, mentions, mode, method)
+    outcomes = proposals.outcomes(mentions, patched, audit.blocked_repos, mode)
+    with store.atomic():
+        handled = store.append(tables.OUTCOMES, _stamped(outcomes, audit, mode))
+        exclude(audit, store, proposals.exclusions(handled.rows))
+    return Result(handled.rows, {"handled": handled.row_count})
+
+
 def exclude(audit: Audit, store: Store, repos: DataFrame) -> Saved:
     """Close repositories to proposals. The first reason stays: a stored one, else one landed from earlier runs."""
     earlier = audit.exclusions
     return store.insert_missing(tables.EXCLUSIONS, earlier.unionByName(repos.join(earlier, REPO, "anti")))
 
 
+def _unhandled_mentions(audit: Audit, store: Store, mode: Mode, method: Method) -> DataFrame:
+    mentions = audit.mentions(mode, method)
+    # An audit that reads its inputs from elsewhere does not know what this store has already handled.
+    if audit.store is None or audit.store.root != store.root:
+        mentions = mentions.join(store.read(tables.EXCLUSIONS), REPO, "anti")
+    return materialize(mentions)
+
+
 def _stamped(rows: DataFrame, audit: Audit, mode: Mode) -> DataFrame:
     return rows.withColumns({"run_time": F.lit(audit.settings.run_time), "mode": F.lit(mode.value)})

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workflow_audit.functions.control import first_that_applies
+from workflow_audit.functions.control import computed_once, first_that_applies
 from workflow_audit.functions.names import REPO, last_segment
 from workflow_audit.operators import ordered
 from workflow_audit.operators.keyed import union_all
 from workflow_audit.operators.rewrite import target
+from workflow_audit.operators.templates import around_description
 from workflow_audit.settings import Mode, Settings
 
 SHORT_SHA = 7
@@ -111,7 +112,11 @@ def drafts(
     mode: Mode,
     settings: Settings,
 ) -> DataFrame:
-    """One draft pull request per proposed repository: all that a client needs to open it."""
+    """One draft pull request per proposed repository: all that a client needs to open it.
+
+    ``text`` is what to send: the body inside the repository's template. It can be long and so is held only once;
+    ``body_start`` and ``body_length`` let ``with_parts`` take it apart.
+    """
     proposed = decided.where(F.col("outcome") == "proposed").select(REPO, "mention_count")
     paths = patched.select(REPO, "file_path", F.col("file_path").alias("files"))
     listed = union_all([change_lines(mentions, mode).drop("mode"), paths])
@@ -120,11 +125,12 @@ def drafts(
     wording = WORDING[mode]
     branch = f"{settings.branch_prefix}/{wording.branch}-{int(settings.run_time.timestamp())}"
     base = F.coalesce("default_branch", F.lit("main"))
-    changes = F.concat("line", F.lit("\n"))
+    body = F.concat(F.lit(wording.introduction), "line", F.lit("\n"))
     return (
         texts.join(proposed, REPO)
         .join(repos.select(REPO, "default_branch"), REPO, "left")
         .join(templates.select(REPO, "template"), REPO, "left")
+        .select("*", computed_once(around=around_description(F.col("template"))))
         .select(
             REPO,
             "mention_count",
@@ -136,13 +142,22 @@ def drafts(
             _compare_url(base, branch, settings).alias("compare_url"),
             F.lit(True).alias("draft"),
             "files",
-            changes.alias("changes"),
-            F.concat(F.lit(wording.introduction), changes).alias("body"),
+            F.concat("around.before", body, "around.after").alias("text"),
+            (F.length("around.before") + 1).alias("body_start"),
+            (F.length("line") + len(wording.introduction) + 1).alias("body_length"),
             "template",
         )
     )
 
 
+def with_parts(drafted: DataFrame, mode: Mode) -> DataFrame:
+    """Drafts with, in place of their text, its ``body`` and the list of ``changes`` that ends the body."""
+    body = F.substr("text", "body_start", "body_length")
+    changes = F.substr(body, F.lit(len(WORDING[mode].introduction) + 1))
+    others = drafted.drop("text", "body_start", "body_length", "template").columns
+    return drafted.select(*others, changes.alias("changes"), body.alias("body"), "template")
+
+
 def _compare_url(base: Column, branch: str, settings: Settings) -> Column:
     """Where the operator can look at the change, pushed to a fork, before the pull request is opened."""
     return F.format_string(

@@ -19,16 +19,15 @@ ModelLoader = Callable[[], Callable[[list[str]], list[str | None]]]
 TEMPLATE_FOLDER = ".github/"
 TEMPLATE_PATH = r"\A\.github/(?i:pull_request_template\.md)\z"
 
-TESTING_NOTE = "Only workflow files change, so this pull request's own CI run will exercise them.\n"
 PROMPT = (
     "Fill in the pull request template below for the change described after it. Answer with the filled template "
     "alone, as Markdown without a code fence. Keep every heading and checklist item. Copy every bullet of the "
-    "description word for word. State only what the description says: the change adds no tests and no "
-    "documentation, and is tried by the pull request's own CI run. Tick a box only if that makes it true.\n\n"
+    "description word for word. State only what the description says, and leave open what it does not answer, "
+    "such as how the change was tested. Tick a box only if the description makes it true.\n\n"
     "<template>\n%s\n</template>\n\n<description>\n%s\n</description>\n"
 )
 
-# Words by which a heading asks how the change was tested, and what the change is.
+# Words by which a heading asks how the change was tested, which is left open, and what the change is.
 _ASKS_TESTING = r"(?i)\b(test(s|ed|ing)?|tried|verif(y|ied|ication))\b"
 _ASKS_DESCRIPTION = r"(?i)\b(description|describe|summary|overview|what|changes|motivation|purpose)\b"
 
@@ -71,11 +70,32 @@ def filled_bodies(proposals: DataFrame, load_model: ModelLoader | None = None) -
         rows = materialize(proposals.withColumn("answer", _ask(load_model)(prompt)))
 
     filled_by = first_that_applies(no_template=template.isNull(), model=_is_faithful(answer, template, body))
-    by = F.col("filled_by")
-    filled = F.when(by == "no_template", body).when(by == "model", answer).otherwise(_fill_by_rules(template, body))
+    by_rules = let(around_description(template), lambda around: F.concat(around["before"], body, around["after"]))
+    filled = F.when(F.col("filled_by") == "model", answer).otherwise(by_rules)
     return rows.withColumn("filled_by", filled_by.otherwise("rules")).withColumn("filled_body", filled).drop("answer")
 
 
+def around_description(template: Column) -> Column:
+    """The text ``before`` and ``after`` a description: under the heading that asks for it, or else above it all."""
+
+    def around(before: Column, after: Column) -> Column:
+        return F.struct(before.alias("before"), after.alias("after"))
+
+    def asks(block: Column) -> Column:
+        heading = F.regexp_extract(block, _HEADING, 0)
+        return heading.rlike(_ASKS_DESCRIPTION) & ~heading.rlike(_ASKS_TESTING)
+
+    def through_heading(blocks: Column) -> Column:
+        return F.array_join(F.slice(blocks, 1, F.array_position(F.transform(blocks, asks), True).cast("int")), "")
+
+    def cut_after(head: Column) -> Column:
+        placed = around(F.concat(head, F.lit("\n\n")), F.substr(template, F.length(head) + 1))
+        above = around(F.lit(""), F.coalesce(F.concat(F.lit("\n"), template), F.lit("")))
+        return F.when(head != "", placed).otherwise(above)
+
+    return let(let(F.regexp_extract_all(template, F.lit(_BLOCK), 0), through_heading), cut_after)
+
+
 def _ask(load_model: ModelLoader) -> Callable[[Column], Column]:
     @F.pandas_udf("string")
     def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -100,25 +120,3 @@ def _is_faithful(answer: Column, template: Column, body: Column) -> Column:
         & F.forall(required, lambda text: answer.contains(strip(text)))
         & (F.size(invented) == 0)
     )
-
-
-def _fill_by_rules(template: Column, body: Column) -> Column:
-    def question(block: Column) -> Column:
-        heading = F.regexp_extract(block, _HEADING, 0)
-        return first_that_applies(testing=heading.rlike(_ASKS_TESTING), description=heading.rlike(_ASKS_DESCRIPTION))
-
-    def fill(blocks: Column) -> Column:
-        questions = F.transform(blocks, question)
-        places = F.struct(*(F.array_position(questions, kind).alias(kind) for kind in ("description", "testing")))
-
-        def insert(at: Column) -> Column:
-            def answered(block: Column, index: Column) -> Column:
-                reply = F.when(index + 1 == at["description"], body).when(index + 1 == at["testing"], TESTING_NOTE)
-                return F.concat_ws("\n\n", block, reply)
-
-            unplaced = F.when(at["description"] == 0, body)
-            return F.concat_ws("\n", unplaced, F.array_join(F.transform(blocks, answered), ""))
-
-        return let(places, insert)
-
-    return let(F.regexp_extract_all(template, F.lit(_BLOCK), 0), fill)

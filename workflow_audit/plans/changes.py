@@ -81,24 +81,25 @@ def proposal_change_lines(spark: SparkSession, landing_dir: str, settings: Setti
 def upgrade_proposals(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One draft pull request per repository that upgrades its outdated actions."""
     drafts = proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.UPGRADE).rows
-    return drafts.drop(*_RUN_COLUMNS, "changes")
+    return proposals.with_parts(drafts, Mode.UPGRADE).drop(*_RUN_COLUMNS, "changes")
 
 
 def pin_proposals(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One draft pull request per repository that pins its outdated actions to commits."""
     drafts = proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.PIN).rows
-    return drafts.drop(*_RUN_COLUMNS)
+    return proposals.with_parts(drafts, Mode.PIN).drop(*_RUN_COLUMNS)
 
 
 def proposals_substring(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """What a run of the textual method makes of each repository with a mention, in either mode."""
+    audit = Audit(spark, landing_dir, settings)
 
-    def outcomes(_: Mode, store: Store) -> DataFrame:
+    def outcomes(mode: Mode, store: Store) -> DataFrame:
+        drafts = proposals.with_parts(proposing.propose(audit, store, mode, Method.TEXTUAL).rows, mode)
         handled = store.read(tables.OUTCOMES).select(REPO, "mode", "mention_count", "file_count", "outcome")
-        drafts = store.read(tables.PROPOSALS).select(REPO, "title", "branch_name", "base", "changes")
-        return handled.join(drafts, REPO, "left")
+        return handled.join(drafts.select(REPO, "title", "branch_name", "base", "changes"), REPO, "left")
 
-    return _after_each_mode(Audit(spark, landing_dir, settings), Method.TEXTUAL, outcomes)
+    return _in_each_mode(spark, outcomes)
 
 
 def exclusion_ledger(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -106,10 +107,11 @@ def exclusion_ledger(spark: SparkSession, landing_dir: str, settings: Settings =
     audit = Audit(spark, landing_dir, settings)
 
     def exclusions(mode: Mode, store: Store) -> DataFrame:
-        closed = store.read(tables.EXCLUSIONS).join(store.read(tables.OUTCOMES), REPO, "left")
+        handled = proposing.close_handled(audit, store, mode).rows
+        closed = store.read(tables.EXCLUSIONS).join(handled, REPO, "left")
         return closed.select(F.lit(mode.value).alias("mode"), REPO, "reason", F.isnotnull("outcome").alias("added"))
 
-    return _after_each_mode(audit, Method.EXACT, exclusions)
+    return _in_each_mode(spark, exclusions)
 
 
 def template_filled_bodies(
@@ -117,20 +119,18 @@ def template_filled_bodies(
 ) -> DataFrame:
     """Each proposal's description inside its repository's template: by a language model if given one, else by rules."""
     audit = Audit(spark, landing_dir, settings)
-    drafts = _after_each_mode(audit, Method.EXACT, lambda _, store: store.read(tables.PROPOSALS))
-    return templates.filled_bodies(drafts.select(REPO, "mode", "title", "body", "template"), load_model)
 
+    def drafts(mode: Mode, store: Store) -> DataFrame:
+        drafted = proposals.with_parts(proposing.propose(audit, store, mode).rows, mode)
+        return drafted.select(REPO, "mode", "title", "body", "template")
 
-def _patched(audit: Audit, mode: Mode, method: Method) -> DataFrame:
-    return proposing.patch_files(audit, Store.scratch(audit.spark), mode, method).rows
+    return templates.filled_bodies(_in_each_mode(spark, drafts), load_model)
 
 
-def _after_each_mode(audit: Audit, method: Method, read: Callable[[Mode, Store], DataFrame]) -> DataFrame:
-    """Propose once per mode from one scan, each time into an empty store, and read something from each store."""
+def _patched(audit: Audit, mode: Mode, method: Method) -> DataFrame:
+    return proposing.patch_files(audit, Store.scratch(audit.spark), mode, method).rows
 
-    def run(mode: Mode) -> DataFrame:
-        store = Store.scratch(audit.spark)
-        proposing.propose(audit, store, mode, method)
-        return read(mode, store)
 
-    return union_all(concurrently(audit.spark, *(partial(run, mode) for mode in Mode)))
+def _in_each_mode(spark: SparkSession, run: Callable[[Mode, Store], DataFrame]) -> DataFrame:
+    """The rows of one run per mode, each on an empty store."""
+    return union_all(concurrently(spark, *(partial(run, mode, Store.scratch(spark)) for mode in Mode)))

@@ -152,8 +152,9 @@ PROPOSALS = Table(
         "compare_url": STRING,
         "draft": BOOLEAN,
         "files": STRING,
-        "changes": STRING,
-        "body": STRING,
+        "text": STRING,
+        "body_start": INT,
+        "body_length": INT,
         "template": STRING,
     },
     key=tuple(_REPO),
