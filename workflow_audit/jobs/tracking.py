@@ -21,11 +21,16 @@ from workflow_audit.sources.store import Store
 MARKDOWN_NOTE = "tracker_markdown"
 
 
-def record(audit: Audit, store: Store) -> Result:
-    """Enter the landed records of opened pull requests in the ledger, the exclusions and the tracker."""
+def record(audit: Audit, store: Store, adopt_tracker: bool = True) -> Result:
+    """Enter the landed records of opened pull requests in the ledger, the exclusions and the tracker.
+
+    A store that has no tracker yet takes over the landed one and appends to that, unless ``adopt_tracker`` is off.
+    """
     records = audit.landing.read("pr_records")
     known = store.read(tables.PR_LEDGER)
     with store.atomic():
+        if adopt_tracker and not store.is_loaded(tables.TRACKER):
+            _replace_tracker(store, audit.landing.read_if_landed("tracker_lines").distinct())
         saved, excluded = concurrently(
             store.spark,
             lambda: store.upsert(tables.PR_LEDGER, ledger.unapplied_saves(records, known)),

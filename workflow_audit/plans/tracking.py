@@ -16,7 +16,7 @@ from workflow_audit.sources.store import Store
 def record_pull_requests(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The ledger after recording all landed saves, and which repositories that newly closes to proposals."""
     audit = Audit(spark, landing_dir, settings)
-    recorded = tracking.record(audit, Store.scratch(spark)).rows
+    recorded = tracking.record(audit, Store.scratch(spark), adopt_tracker=False).rows
     closed_before = audit.exclusions.select(REPO, F.lit(True).alias("closed_before"))
     return recorded.join(closed_before, REPO, "left").select(
         "pr_url", REPO, "branch_name", "created_at", "status", F.isnull("closed_before").alias("newly_excluded")
@@ -76,7 +76,7 @@ def merged_pr_followup(spark: SparkSession, landing_dir: str, settings: Settings
 
 
 def obsolete_pull_requests(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
-    """The operator's open pull requests that no longer have a purpose and should be withdrawn."""
+    """The operator's open pull requests that no longer have a purpose, or whose purpose cannot be judged."""
     audit = Audit(spark, landing_dir, settings)
     flagged = audit.flags()
     return housekeeping.obsolete_pull_requests(audit.refreshed_ledger, audit.repos, audit.findings, flagged)
