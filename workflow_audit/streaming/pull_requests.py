@@ -61,7 +61,7 @@ def follow_blocked_repos(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> D
         with held(batch) as judged, store.atomic():
             store.upsert(tables.LIVE_COMPETITORS, pull_requests.competitors(judged), replacing=judged)
             touched = judged.select(REPO).distinct()
-            blocked = pull_requests.blocked_repos(store.read(tables.LIVE_COMPETITORS)).join(touched, REPO)
+            blocked = pull_requests.blocked_repos(store.read(tables.LIVE_COMPETITORS).join(touched, REPO, "semi"))
             store.upsert(tables.LIVE_BLOCKED, blocked, replacing=touched)
 
     wait_for(start(changes, store, "blocked", apply, pace))
