@@ -44,18 +44,19 @@ def test_a_diff_escapes_its_path_and_does_not_fit_a_file_that_moved_on(spark, tm
 
 
 def test_open_pull_requests_are_obsolete_in_archived_and_up_to_date_repositories(spark, land):
-    names = ["a/archived", "a/current", "a/merged", "a/stale", "a/unfetched", "a/unread"]
+    names = ["a/archived", "a/current", "a/merged", "a/stale", "a/unfetched", "a/unread", "a/waiting"]
     contents = {"a/current": CURRENT, "a/merged": CURRENT, "a/stale": STALE, "a/unread": CURRENT}
+    contents["a/waiting"] = workflow("acme/cache@v2", "acme/beta@v1")
     broken = [("a/unread", ".github/workflows/b.yml", None), ("a/current", "docs/b.yml", "[")]
     landing = land(
         repo_search_pages=[search_page(1, *(repo(name, archived=name == "a/archived") for name in names))],
         repo_files=[(name, CI, content) for name, content in contents.items()] * 2 + broken,
         pr_records=[pr_record(number, name) for number, name in enumerate([*names, "not/catalogued"])],
         pr_status_checks=[(1, at(1), pr_url("a/merged"), True, None)],
-        **marketplace({"acme/cache": "v2"}),
+        **marketplace({"acme/cache": "v2", "acme/beta": "v3.0.0-beta"}),
     )
-    obsolete = tracking.obsolete_pull_requests(spark, landing)
-    assert tuples(obsolete, "repo_full_name", "reason") == [("a/archived", "archived"), ("a/current", "up_to_date")]
+    obsolete = dict(tuples(tracking.obsolete_pull_requests(spark, landing), "repo_full_name", "reason"))
+    assert obsolete == {"a/archived": "archived", "a/current": "up_to_date", "a/waiting": "unjudged"}
 
 
 def test_an_exclusion_lapses_once_nothing_else_stands_in_the_way(spark, land):

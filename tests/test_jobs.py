@@ -7,13 +7,26 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import tuples
-from tests.support.feeds import CI, at, marketplace, pr_record, pr_url, repo, search_page, sighting, tag_page, workflow
+from tests.support.feeds import (
+    CI,
+    at,
+    detail_body,
+    marketplace,
+    pr_record,
+    pr_url,
+    repo,
+    search_page,
+    sighting,
+    tag_page,
+    workflow,
+)
 from workflow_audit import Audit, Method, MissingInput, Mode
 from workflow_audit.jobs import catalogs, full_run, proposing, scanning, tracking
 from workflow_audit.operators import proposals, tracker
 from workflow_audit.operators.keyed import DuplicateKey
+from workflow_audit.plans import changes
 from workflow_audit.settings import EXAMPLE
-from workflow_audit.sources import tables
+from workflow_audit.sources import tables, usage_json
 
 STALE = workflow("acme/cache@v1")
 FATES = [
@@ -244,3 +257,62 @@ def test_a_hand_edited_tracker_keeps_its_text_and_is_written_only_on_change(run_
     written = store.note(tracking.MARKDOWN_NOTE)
     assert run_job(tracking.refresh_tracker).counts["changed"] == 0
     assert store.note(tracking.MARKDOWN_NOTE) == written
+
+
+def test_a_detail_must_be_json_to_its_end(run_job, store):
+    # Made up for the test: good objects with something after them.
+    endings = [" \n", "]", "] <html>", ",{}", ',{"end":"0"}]', "{}"]
+    slugs = [f"acme/{number}" for number in range(len(endings))]
+    details = [(n, at(0), slug, detail_body(slug, "v1") + endings[n]) for n, slug in enumerate(slugs)]
+    run_job(catalogs.load_actions, landed=marketplace(dict.fromkeys(slugs, "v1")) | {"marketplace_details": details})
+
+    assert tuples(store.read(tables.ACTIONS), "name") == [("acme/0",)]
+    assert store.read(tables.ACTION_QUARANTINE).where("reason = 'malformed'").count() == len(endings) - 1
+
+
+def test_a_proposal_holds_the_text_to_send_and_holds_it_once(open_audit, one_repo_per_fate, store):
+    full_run.run_audit(open_audit(repo_files=[("a/stale", ".github/pull_request_template.md", "é\n# Summary\nBye")]))
+    body = "This PR updates outdated GitHub Action versions.\n\n"
+    body += f"- Updated `acme/cache` from `v1` to `v2.0.0` in `{CI}`\n"
+    stored = store.read(tables.PROPOSALS)
+
+    assert [value for value in stored.head() if "Updated" in str(value)] == [f"é\n# Summary\n\n{body}\nBye"]
+    assert tuples(proposals.with_parts(stored, Mode.UPGRADE), "body") == [(body,)]
+
+
+def test_the_exclusion_ledger_drafts_no_text(spark, land, one_repo_per_fate, monkeypatch):
+    monkeypatch.setattr(proposals, "drafts", stop)
+    assert changes.exclusion_ledger(spark, land()).where("added").count() == 6
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_landed_tracker_survives_recording_and_refreshing_in_either_order(land, run_job, store, order):
+    old, new = pr_url("a/old"), pr_url("a/new")
+    by_hand = ["# Our tracker", "", "Ask before closing any.", f"| 2026-01-01 | a/old | [#1]({old}) | open |"]
+    land(
+        tracker_lines=list(enumerate(by_hand, 1)),
+        pr_records=[pr_record(1, "a/old"), pr_record(2, "a/new")],
+        pr_status_checks=[(1, at(1), old, True, None)],
+    )
+    for job in [tracking.record, tracking.refresh_tracker][::order]:
+        run_job(job)
+
+    rows = [by_hand[-1].replace("open", "merged"), f"| 2026-01-01 | a/new | [{new}]({new}) | open |"]
+    assert markdown_of(store) == by_hand[:-1] + rows
+
+
+def test_a_run_without_any_known_release_is_refused(open_audit):
+    audit = open_audit(repo_search_pages=[search_page(1, repo("a/b"))], repo_files=[("a/b", CI, STALE)])
+    with pytest.raises(MissingInput, match="load-actions"):
+        full_run.run_audit(audit)
+
+
+def test_imported_usages_withdraw_the_findings_of_the_earlier_scan(run_job, open_audit, one_repo_per_fate, tmp_path):
+    run_job(catalogs.load_repos)
+    usage_json.write_lines(run_job(scanning.scan_checkouts).rows.limit(1), str(tmp_path / "usages"))
+    audit = open_audit()
+    scanning.import_usages(str(tmp_path / "usages"), audit.store)
+
+    assert audit.usages.count() == 1
+    with pytest.raises(MissingInput, match="`scan`"):
+        audit.findings.count()

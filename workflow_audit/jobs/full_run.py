@@ -34,7 +34,7 @@ def run_audit(
     steps = [
         {"load-repos": catalogs.load_repos, "load-actions": catalogs.load_actions},
         {"load-tags": partial(catalogs.load_tags, refresh=True), "scan": scan},
-        {"flag": partial(scanning.flag_outdated, method=method)},
+        {"flag": partial(scanning.flag_outdated, method=method, allow_empty=allow_empty)},
         {"propose": partial(proposing.propose, mode=mode, method=method)},
     ]
     run = f"{audit.settings.run_time.isoformat()} {mode} {method}"

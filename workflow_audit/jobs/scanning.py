@@ -36,16 +36,30 @@ def scan_checkouts(audit: Audit, store: Store, method: Method = Method.EXACT, al
 
 
 def import_usages(json_dir: str, store: Store, method: Method = Method.EXACT) -> Result:
-    """Replace the stored usages by the distinct rows of the JSON files under a folder."""
+    """Replace the stored usages by the distinct rows of the JSON files under a folder.
+
+    The other findings of an earlier exact scan would not fit these usages, so they are withdrawn.
+    """
     table = tables.USAGES_BY[method]
-    saved = store.replace(table, usage_json.read(store.spark, json_dir, table))
+    with store.atomic():
+        saved = store.replace(table, usage_json.read(store.spark, json_dir, table))
+        if method == Method.EXACT:
+            store.unload(tables.FINDINGS)
     return Result(saved.rows, {"usages": saved.row_count})
 
 
-def flag_outdated(audit: Audit, store: Store, method: Method = Method.EXACT) -> Result:
-    """Replace the stored flags. Usages may have been imported, so their positions are checked to be unique."""
-    flags = outdated.flags(*audit.usages_and_releases(method), method)
-    saved = store.replace(tables.FLAGS_BY[method], flags, check_key=True, outdated=F.count_if("is_outdated"))
+def flag_outdated(audit: Audit, store: Store, method: Method = Method.EXACT, allow_empty: bool = False) -> Result:
+    """Replace the stored flags.
+
+    Without a single known release, every usage would pass for current, so that is refused. Positions are checked to
+    be unique unless the exact scan found them.
+    """
+    usages, releases = audit.usages_and_releases(method)
+    if not allow_empty and releases.isEmpty():
+        raise MissingInput("No action has a known release. Land the marketplace's details and run `load-actions`.")
+    is_scanned = method == Method.EXACT and (audit.store is None or audit.store.is_loaded(tables.FINDINGS))
+    flags = outdated.flags(usages, releases, method)
+    saved = store.replace(tables.FLAGS_BY[method], flags, check_key=not is_scanned, outdated=F.count_if("is_outdated"))
     return Result(saved.rows, {"comparable": saved.row_count, **saved.metrics})
 
 

@@ -16,16 +16,19 @@ from workflow_audit.settings import Mode, Settings
 def obsolete_pull_requests(ledger: DataFrame, repos: DataFrame, findings: DataFrame, flagged: DataFrame) -> DataFrame:
     """The open pull requests whose repository is archived, or has workflows of which none is outdated any more.
 
-    A repository with a workflow that could not be read does not count as up to date.
+    The reason is archived, up_to_date, or unjudged if a versioned action has no known stable release to compare with.
+    Only the first two are reasons to withdraw. A repository with a workflow that could not be read is neither.
     """
     status = F.col("status")
     is_unread = status.isin("unreadable", "invalid") & is_workflow_path(F.col("file_path"))
     files = scan.scanned_files(findings).where((status == "workflow") | is_unread)
-    signals = union_all([files.select(REPO, is_unread.alias("is_outdated")), flagged.select(REPO, "is_outdated")])
-    health = signals.groupBy(REPO).agg((~F.bool_or("is_outdated")).alias("up_to_date"))
+    uses = flagged.select(REPO, "is_outdated", F.when(F.isnull("latest_major_version"), True).alias("unjudged"))
+    signals = union_all([files.select(REPO, is_unread.alias("is_outdated")), uses])
+    health = signals.groupBy(REPO).agg((~F.bool_or("is_outdated")).alias("quiet"), F.count("unjudged").alias("unjudged"))
 
     opened = ledger.where(status == "open").join(repos.select(REPO, "archived"), REPO)
-    reason = first_that_applies(archived=F.col("archived"), up_to_date=F.col("up_to_date"))
+    quiet = F.col("quiet")
+    reason = first_that_applies(archived=F.col("archived"), up_to_date=quiet & (F.col("unjudged") == 0), unjudged=quiet)
     judged = lookup(opened, health, REPO).select("pr_url", REPO, "mode", "created_at", reason.alias("reason"))
     return judged.where(F.isnotnull("reason"))
 

@@ -37,7 +37,8 @@ def action_usages_first(spark: SparkSession, landing_dir: str, settings: Setting
 
 def outdated_actions(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every usage that names a version, and whether that is a major behind."""
-    return scanning.flag_outdated(Audit(spark, landing_dir, settings), Store.scratch(spark)).rows.drop("latest_version")
+    audit = Audit(spark, landing_dir, settings)
+    return scanning.flag_outdated(audit, Store.scratch(spark), allow_empty=True).rows.drop("latest_version")
 
 
 def outdated_actions_first(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -50,7 +51,7 @@ def outdated_actions_first(spark: SparkSession, landing_dir: str, settings: Sett
 
     with audit.store.atomic():
         concurrently(spark, load_and_scan, lambda: catalogs.load_actions(audit, audit.store))
-    return scanning.flag_outdated(audit, audit.store, Method.TEXTUAL).rows.drop("latest_version")
+    return scanning.flag_outdated(audit, audit.store, Method.TEXTUAL, allow_empty=True).rows.drop("latest_version")
 
 
 def outdated_mentions(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -57,6 +57,7 @@ class Store:
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/manifests")
         self._pending: dict[str, dict] | None = None
+        self._last_seen: tuple[int, dict[str, dict]] = 0, {"tables": {}, "notes": {}}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -99,6 +100,11 @@ class Store:
         """Create the table if it is missing and add the columns that it lacks. No stored row is rewritten."""
         self._set_parts(table, self._entry(table)["parts"])
 
+    def unload(self, table: Table) -> None:
+        """Make the table count as never written, so that whoever needs it is told which stage to run."""
+        if self.is_loaded(table):
+            self._set_parts(table, [])
+
     def replace(self, table: Table, rows: DataFrame, check_key: bool = False, **metrics: Column) -> Saved:
         """Make these rows the whole table."""
         folder, saved = self._write(table, rows, check_key, metrics)
@@ -191,20 +197,29 @@ class Store:
             self._pending[section][name] = value
 
     def _newest_manifest(self) -> tuple[int, dict[str, dict]]:
-        name = self._manifests.last_name("*.json")
-        if name is None:
-            return 0, {"tables": {}, "notes": {}}
-        return int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))
+        """Manifests are numbered without gaps, so after the first listing it is enough to ask for the next one."""
+        known = self._last_seen
+        number = known[0] or int((self._manifests.last_name("*.json") or "0").removesuffix(".json"))
+        while self._manifests.exists(_manifest_name(number + 1)):
+            number += 1
+        if number != known[0]:
+            self._last_seen = known = number, json.loads(self._manifests.read_text(_manifest_name(number)))
+        return known
 
     def _commit(self, changes: dict[str, dict]) -> None:
         for _ in range(COMMIT_ATTEMPTS):
             with _COMMIT_LOCK:
                 number, current = self._newest_manifest()
                 merged = {section: current[section] | changes[section] for section in current}
-                if merged == current or self._manifests.publish(f"{number + 1:010d}.json", json.dumps(merged).encode()):
+                content = json.dumps(merged).encode()
+                if merged == current or self._manifests.publish(_manifest_name(number + 1), content):
                     return
         raise RuntimeError(f"Could not commit to {self.root}: other writers kept getting there first.")
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _schema(columns: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
