@@ -27,7 +27,8 @@ def labelled_rows(seed: int, count: int) -> list[tuple]:
     """Every fifth text holds forms of an invented insult. A seed word is a harmless article in all of them."""
     rng, rows = random.Random(seed), []
     for doc_id in range(count):
-        words = prose(rng, 100).split(" ")
+        # No word may happen to be the negator "no", which would rightly cancel an insult after it.
+        words = prose(rng, 100, "ba ko mi su te ra vi lu pe é".split()).split(" ")
         for word in ["dumb"] * 3 + [f"zorx{rng.choice('abcdefgh')}{'abc'[seed]}" for _ in range(3 * (doc_id % 5 == 0))]:
             words.insert(rng.randrange(len(words)), word)
         rows.append((doc_id, " ".join(words)))
@@ -73,15 +74,17 @@ def test_clauses_weigh_more_or_less_than_their_words(untrained, text, weight):
 
 def test_labels_teach_new_stems_and_overrule_a_seed_word(spark):
     rows = labelled_rows(1, 300)
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows] + [(0, 0), (1, None), (None, 1), (999, 1), (9000, 0)]
-    model = fit_toxicity_model(documents(spark, rows + rows[:1] * 30 + odd_rows()), spark.createDataFrame(labels, LABELS))
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
+    labels += [(0, 0), (1, None), (None, 1), (999, 1), (9000, 0)]
+    docs = documents(spark, rows + rows[:1] * 30 + odd_rows())
+    model = fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
     scored = score_toxicity(documents(spark, labelled_rows(2, 200)), model)
     assert bag(scored.where("score >= 0.7"), "doc_id") == bag(zip(range(0, 200, 5)))
 
 
 def test_odd_rows_each_get_the_base_score(spark, untrained):
-    scored = score_toxicity(documents(spark, odd_rows()), untrained)
-    assert bag(scored.where("score BETWEEN 0 AND 0.1 AND n_clauses = 0"), "doc_id") == bag(row[:1] for row in odd_rows())
+    scored = score_toxicity(documents(spark, odd_rows()), untrained).where("score BETWEEN 0 AND 0.1 AND n_clauses = 0")
+    assert bag(scored, "doc_id") == bag(row[:1] for row in odd_rows())
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
 
 

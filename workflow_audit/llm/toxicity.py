@@ -60,8 +60,8 @@ class Lexicon:
     def entries(self, words: Words) -> np.ndarray:
         """For each word, the first cue that it has; if none, the entry after the last, which is a plain word's."""
         encoded = words.strings().dictionary_encode()
-        found = [pc.index_in(cues, self.cues).fill_null(len(self.cues)).to_numpy() for cues in _cues(encoded.dictionary)]
-        return np.minimum.reduce(found)[encoded.indices.to_numpy()]
+        found = (pc.index_in(cues, self.cues) for cues in _cues(encoded.dictionary))
+        return pc.min_element_wise(*found).fill_null(len(self.cues)).take(encoded.indices).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -106,15 +106,15 @@ def fit_toxicity_model(
     """Learn from all documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     The lexicon takes at most ``max_cues`` learned cues, the most significant. Null ids and null labels teach nothing,
-    and a document with conflicting labels is toxic. Unless texts of both kinds are labelled, the model is the grammar
-    with the seed words and default odds.
+    copies of a text count once, and a document with conflicting labels is toxic. Unless texts of both kinds are
+    labelled, the model is the grammar with the seed words and default odds.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     seeds = {word: (symbol, 1.0) for word, symbol in (MARKS | dict(seed_words)).items()}
     with workspace(docs.sparkSession, "toxicity") as keep:
         marks = keep(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        examples = keep(sparse_join(texts, marks, ["doc_id"]).drop("doc_id"))
+        examples = keep(sparse_join(texts, marks, ["doc_id"]).drop("doc_id").distinct())
         sightings = map_batches(examples, _count_sightings, "word STRING, toxic LONG, clean LONG")
         by_word = keep(sightings.groupBy("word").agg(*_both_sums()))
         toxic, clean, word_count = by_word.agg(*_both_sums(), F.count("*")).head()
@@ -187,7 +187,8 @@ def _telling_cues(by_word: DataFrame, base_rate: float, least_evidence: float) -
 
 
 def _vouched_for(candidates: dict[str, tuple[Symbol, float]], examples: DataFrame) -> dict[str, tuple[Symbol, float]]:
-    voices = map_batches(examples.where("toxic = 1"), partial(_voices, Lexicon.of(candidates)), "entry INT, family LONG")
+    toxic_texts = examples.where("toxic = 1")
+    voices = map_batches(toxic_texts, partial(_voices, Lexicon.of(candidates)), "entry INT, family LONG")
     independent = voices.groupBy("entry").agg((F.min("family") < F.max("family")).alias("enough")).where("enough")
     chosen = {row["entry"] for row in independent.collect()}
     return {cue: entry for number, (cue, entry) in enumerate(candidates.items()) if number in chosen}
