@@ -38,7 +38,7 @@ def prose(rng: random.Random, count: int, syllables: list[str] = _SYLLABLES) ->
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, tiny and very long texts; repeated rows; ids that are null, shared, negative or extreme."""
     rng = random.Random(first_id)
-    texts = [None, "", " \t\r\n\x0b\x0c", "x", "?! 42", "🚀 漢字 İß\x00ǅ", "a" * 70_000, prose(rng, 30_000)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "x", "?! 42", "🚀 漢字\u00a0İß\x00ǅ", "a" * 70_000, prose(rng, 30_000)]
     twice = (first_id + 50, prose(rng, 60))
     return [
         *enumerate(texts, first_id),
@@ -52,8 +52,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFra
     """Rows of ``doc_id``, ``text`` and further string columns, in three partitions, beside all the clashing columns."""
     schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", *more], pa.string()))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    extra = [F.lit(name).alias(name) for name in CLASHING]
-    return spark.createDataFrame(table).repartition(3).select("*", *extra, F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    extra = [*(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map")]
+    return spark.createDataFrame(table).repartition(3).select("*", *extra)
 
 
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:

@@ -1,7 +1,6 @@
 """Source mixing against resharing by hand and trying all subsets."""
 
 import random
-from collections import Counter
 from itertools import cycle, product
 
 import numpy as np
@@ -27,7 +26,8 @@ def plain_targets(sizes: dict) -> dict:
 
 def check_plan(plan: list, rows: list[tuple]) -> None:
     """Sizes and targets are right, and no choice of whole documents comes nearer to a target."""
-    assert bag((row.doc_id, row.size, row.source) for row in plan) == bag((n, len(split_words(t)), s) for n, t, s in rows)
+    measured = [(doc_id, len(split_words(text)), source) for doc_id, text, source in rows]
+    assert bag((row.doc_id, row.size, row.source) for row in plan) == bag(measured)
     by_source = {source: [row for row in plan if row.source == source] for _, _, source in rows}
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in plain_targets(sizes).items():
@@ -43,7 +43,7 @@ def check_plan(plan: list, rows: list[tuple]) -> None:
 
 def mixed_rows() -> list[tuple]:
     rng = random.Random(4)
-    sources = ["hot"] * 12 + ["B", "a", "", "é", "￿", "🚀", None]
+    sources = ["hot"] * 12 + ["B", "a", "", "é", "\uffff", "🚀", None]
     rows = [(n, prose(rng, rng.randint(1, 300)), rng.choice(sources)) for n in range(400)]
     return [*rows, *[(1, "one of many", "copies")] * 900, (2, "", "void"), *((*row, "hot") for row in odd_rows())]
 
@@ -79,7 +79,7 @@ def test_the_plan_meets_its_targets_and_a_rerun_on_reordered_rows_mixes_by_it(sp
     docs = documents(spark, rows[::-1], "source")
     mixed = mix(docs, weight, 1.5)
     assert mixed.columns == docs.columns
-    assert bag(mixed, "doc_id", "source") == Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    assert bag(mixed, "doc_id", "source") == bag((row.doc_id, row.source) for row in plan for _ in range(row.copies))
 
 
 def test_the_seed_picks_other_documents_and_an_unweighted_source_gets_nothing(spark):

@@ -42,7 +42,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0, -5.0]), (2, [-1.0, 0.0]), (2, [-9.0, 0.0])]
     rows += [(None, [9.0, 9.0]), (5, [9.0, 9.0, 9.0]), *enumerate(unusable, 10)]
-    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS pivots", "2 AS shard", "3 AS score", "4 AS rank")
+    clashing = [f"1 AS {name}" for name in ("pivots", "shard", "score", "rank", "query_id")]
+    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *clashing)
     index, asked = build_index(vectors), vectors.where("vec_id = 1 OR vec_id >= 5")
     found, exact = nearest_neighbours(index, asked), exact_neighbours(index, asked)
 

@@ -94,7 +94,8 @@ def test_tuned_bands_reach_their_recall_on_the_threshold_and_reject_distant_sets
 
     def colliding_share(shared: int, own: int) -> float:
         hashes = np.random.default_rng(0).integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
-        sides = (Ragged.of_lengths(side.ravel(), [shared + own] * pairs) for side in (hashes[:, own:], hashes[:, :-own]))
+        sizes = [shared + own] * pairs
+        sides = (Ragged.of_lengths(side.ravel(), sizes) for side in (hashes[:, own:], hashes[:, :-own]))
         return np.equal(*(banding.keys(side).values for side in sides)).reshape(pairs, -1).any(axis=1).mean()
 
     assert colliding_share(80, 10) > 0.99 and colliding_share(20, 40) < 0.03

@@ -24,7 +24,8 @@ JUNK = [
 def labelled_rows(seed: int, count: int) -> list[tuple]:
     """Every fourth document is junk."""
     rng = random.Random(seed)
-    return [(n, prose(rng, rng.randint(30, 200)) if n % 4 else rng.choice(JUNK)(some_words(rng, 80))) for n in range(count)]
+    texts = (prose(rng, rng.randint(30, 200)) if n % 4 else rng.choice(JUNK)(some_words(rng, 80)) for n in range(count))
+    return list(enumerate(texts))
 
 
 @pytest.fixture(scope="module")

@@ -40,8 +40,11 @@ def file_bytes(ids: np.ndarray) -> bytes:
     return file.getvalue()
 
 
+lengths = st.integers(1, 99) | st.integers(BLOCK_TOKENS - 1, 3 * BLOCK_TOKENS)
+
+
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(1, 99) | st.integers(BLOCK_TOKENS - 1, 3 * BLOCK_TOKENS), st.sampled_from([1, 2, 300, 10**6]), st.data())
+@given(lengths, st.sampled_from([1, 2, 300, 10**6]), st.data())
 def test_any_range_of_any_stream_comes_back(length, vocabulary, data):
     ids = np.random.default_rng(length).zipf(1.2, length) % vocabulary
     file, start = TokenFile(io.BytesIO(file_bytes(ids))), data.draw(st.integers(0, length - 1))
@@ -73,7 +76,7 @@ def test_damage_is_detected_and_stays_within_its_block():
 def test_encoding_by_word_equals_encoding_whole_texts_while_the_memo_fills_and_empties(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
     rng = random.Random(8)
-    pieces = [*"aAsJ'1.! \n\t\x0b\x1c\x85 ́̌İΣ漢🚀", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [*"aAsJ'1.! \n\t\x0b\x1c\x85\u00a0\u0301\u030cİΣ漢🚀", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(2998))]
     encoder = TextEncoder(tokenizer_path(BY_WORD).read_text(), end_id=2, by_word=True)
     batches = [encoder.encode(pa.array(texts[first : first + 100])) for first in range(0, 3000, 100)]

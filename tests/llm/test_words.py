@@ -1,6 +1,7 @@
 """The batch helpers against plain Python."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.words import Words
 
 WORD = r"[^\x20\x09-\x0D]+"
-pieces = st.sampled_from([*"ab \n\t\x00é🚀 ", "abcdefgh", "abcdefghabcdefgh"])
+pieces = st.sampled_from([*"ab \n\t\x00é🚀\u00a0", "abcdefgh", "abcdefghabcdefgh"])
 batches = st.lists(st.none() | st.lists(pieces).map("".join), max_size=6)
 many = settings(max_examples=300, deadline=None, database=None)
 
@@ -41,8 +42,8 @@ def test_hashed_shingle_sets_overlap_like_the_real_ones(texts, width):
     words = Words.split(pa.array(texts, pa.string()))
     hashed = words.shingle_sets(words.by_text, width)
     plain = [shingles(re.findall(WORD, text or ""), width) for text in texts]
-    for one in range(len(texts)):
-        assert [len(set(hashed[one]) & set(hashed[n])) for n in range(len(texts))] == [len(plain[one] & s) for s in plain]
+    for one, other in combinations(range(len(texts)), 2):
+        assert len(set(hashed[one]) & set(hashed[other])) == len(plain[one] & plain[other])
     assert hashed.lengths.tolist() == list(map(len, plain))
 
 

@@ -46,7 +46,7 @@ def find_contamination(
     texts = keyed_texts(docs)
     searches = _searches(texts, benchmark, window, shard_bytes)
     found = texts.select("doc_id", *KEY, F.inline(F.array(next(searches))))
-    for more in _further_hits(texts, searches):
+    if (more := _further_hits(texts, searches)) is not None:
         merged = {
             name: F.sort_array(F.array_union(name, F.coalesce(f"more_{name}", name))) for name in ("hits", "item_ids")
         }
@@ -60,7 +60,7 @@ def drop_contaminated(
     """The rows in which ``find_contamination`` has no hit, with all their columns."""
     searches = _searches(docs, benchmark, window, shard_bytes)
     clean = docs.where(F.size(next(searches)["hits"]) == 0)
-    for more in _further_hits(keyed_texts(docs), searches):
+    if (more := _further_hits(keyed_texts(docs), searches)) is not None:
         clean = sparse_join(keyed_rows(clean), more.select(*KEY), KEY, "anti").select("doc.*")
     return clean
 
@@ -79,11 +79,11 @@ def _searches(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
         yield text_column(docs, _Items(shard.toArrow(), window).find, _FOUND)
 
 
-def _further_hits(texts: DataFrame, searches: Iterator[Column]) -> list[DataFrame]:
+def _further_hits(texts: DataFrame, searches: Iterator[Column]) -> DataFrame | None:
     """The hits of the remaining shards in one table, if there are any. Only one shard is held at a time."""
     parts = [materialize(texts.select(*KEY, F.inline(F.array(found))).where(F.size("hits") > 0)) for found in searches]
     gathered = [F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("hits", "item_ids")]
-    return [materialize(union_all(parts).groupBy(*KEY).agg(*gathered))] if parts else []
+    return materialize(union_all(parts).groupBy(*KEY).agg(*gathered)) if parts else None
 
 
 class _Items:

@@ -55,10 +55,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Among rows that tie, a hash of their contents decides. Rows without words are all kept.
     """
     rows = _components(docs, Shingling(shingle_words), Threshold.of(similarity), count_links=False)
-    grouped = rows.where(F.col("component_rows") > 1)
-    keepers = grouped.where(F.struct(*KEY) == F.col("keeper"))
-    alone = sparse_join(keyed_rows(docs), grouped.select(*KEY), KEY, "anti")
-    tied = sparse_join(keyed_rows(docs), keepers.select(*KEY), KEY, "semi")
+    stays = (F.struct(*KEY) == F.col("keeper")).alias("stays")
+    grouped = materialize(rows.where(F.col("component_rows") > 1).select(*KEY, stays).distinct())
+    alone = sparse_join(keyed_rows(docs), grouped, KEY, "anti")
+    tied = sparse_join(keyed_rows(docs), grouped.where("stays"), KEY, "semi")
     kept = tied.groupBy(*KEY).agg(F.min_by("doc", row_hash(docs, F.col("doc"))).alias("doc"))
     return alone.unionByName(kept).select("doc.*")
 
@@ -69,8 +69,8 @@ def _components(docs: DataFrame, shingling: Shingling, threshold: Threshold, cou
         screened_share = _SCREEN_MARGIN * (1 - threshold.numerator / threshold.denominator)
         rows = keep(shingling.describe(texts, partial(_lowest_hashes, screened_share)))
         classes = keep(_classes(rows, threshold))
-        sets = keep(shingling.with_shingles(classes.where("may_link"), texts).select("id", "size", "copies", "shingles"))
-        paths = keep(_paths(sets, threshold, keep))
+        sets = shingling.with_shingles(classes.where("may_link"), texts).select("id", "size", "copies", "shingles")
+        paths = keep(_paths(keep(sets), threshold, keep))
         distinct_paths = keep(_distinct_paths(paths, threshold))
         linked = linked_sets(distinct_paths.drop("path"), partial(_compare, threshold), keep, count_links)
 

@@ -85,7 +85,8 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_entries: int
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text()).where(F.isnotnull("lang"))
     total = F.sum("count").alias("count")
-    words = map_batches(labelled, _count_words, "lang STRING, word STRING, count LONG").groupBy("lang", "word").agg(total)
+    by_batch = map_batches(labelled, _count_words, "lang STRING, word STRING, count LONG")
+    words = by_batch.groupBy("lang", "word").agg(total)
     schema = "lang STRING, `order` LONG, feature LONG, count LONG"
     with workspace(docs.sparkSession, "language-id") as keep:
         counted = map_batches(words, partial(_count_features, longest_gram), schema)

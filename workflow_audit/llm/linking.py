@@ -89,7 +89,8 @@ def _block_tiles(placed: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     )
-    home, away = F.struct("group", "block"), F.struct(F.col("other").alias("group"), F.col("other_block").alias("block"))
+    home = F.struct("group", "block")
+    away = F.struct(F.col("other").alias("group"), F.col("other_block").alias("block"))
     tile = F.struct(F.least(home, away).alias("left"), F.greatest(home, away).alias("right"))
     return meetings.select(tile.alias("tile"), "id", (home <= away).alias("is_left"), (home >= away).alias("is_right"))
 

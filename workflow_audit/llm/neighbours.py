@@ -24,7 +24,8 @@ from workflow_audit.llm.workers import map_batches
 from workflow_audit.session import Saved, materialize, save
 
 SHARD_ROWS = 2**14
-BLOCK_ROWS = 2**10
+BLOCK_ROWS = 2**13
+_ROWS_PER_PRODUCT = 2**10
 
 # Yields for each query in turn the rows of the shard that were scored, and their scores.
 _Scorer = Callable[[pa.Table, pa.Table, int], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -43,7 +44,7 @@ class Pivots:
 
     def _nearest(self, batch: pa.RecordBatch) -> dict:
         directions = _directions(Ragged.from_arrow(batch["embedding"]), self.directions.shape[1])
-        parts = np.array_split(directions, len(batch) // BLOCK_ROWS + 1)
+        parts = np.array_split(directions, len(batch) // _ROWS_PER_PRODUCT + 1)
         orders = (np.argsort(-part @ self.directions.T, axis=1) for part in parts)
         prefixes = np.vstack([order[:, : self.prefix_length].astype(np.int16) for order in orders])
         pivots = Ragged.of_lengths(prefixes.ravel(), np.full(len(batch), prefixes.shape[1]))
@@ -146,16 +147,16 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, scorer: _Scorer
         return rows.withColumns(places).repartition(max(tasks, counts["shard"]), *tile).groupBy(*tile)
 
     def best_in_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-        if len(block) and len(shard):
-            shard = shard.sort_by("vec_id")
-            ids = shard["vec_id"].to_numpy()
-            for query_id, (rows, scores) in zip(block["vec_id"].to_numpy(), scorer(block, shard, k + 1)):
-                best = _best(rows, scores, k + 1)
-                best = best[ids[rows[best]] != query_id][:k]
-                for column, values in zip(found.values(), (np.full(len(best), query_id), ids[rows[best]], scores[best])):
-                    column.append(values)
-        return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+        if not len(block) or not len(shard):
+            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+        shard, found = shard.sort_by("vec_id"), []
+        ids = shard["vec_id"].to_numpy()
+        # One more than wanted, because one of them may be the query itself.
+        for query_id, (rows, scores) in zip(block["vec_id"].to_numpy(), scorer(block, shard, k + 1)):
+            best = _best(rows, scores, k + 1)
+            best = best[ids[rows[best]] != query_id][:k]
+            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     tiles = tiled(asked.rows, "block", "shard").cogroup(tiled(index.entries.rows, "shard", "block"))
     found = tiles.applyInArrow(best_in_tile, "query_id LONG, vec_id LONG, score DOUBLE")

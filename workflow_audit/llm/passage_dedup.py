@@ -199,14 +199,11 @@ def _without(text: str, spans: list[dict[str, int]]) -> str:
     """Close each gap with a line break if there was one beside it, and else with a space."""
     blank = WHITESPACE.decode()
     starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-    pieces, space_before = [], ""
-    for start, end in zip(starts, ends):
-        piece = text[start:end]
-        if piece.strip(blank):
-            space_after = piece[: len(piece) - len(piece.lstrip(blank))]
-            joint = "" if not pieces else "\n" if "\n" in space_before + space_after else " "
-            piece = piece.lstrip(blank) if start else piece
-            kept = piece.rstrip(blank) if end < len(text) else piece
-            pieces += [joint, kept]
-            space_before = piece[len(kept) :]
+    opening, *rest = (text[start:end] for start, end in zip(starts, ends))
+    pieces = [opening]
+    for piece in rest:
+        before, after = pieces[-1].rstrip(blank), piece.lstrip(blank)
+        space = pieces[-1].removeprefix(before) + piece.removesuffix(after)
+        joint = "\n" if "\n" in space else " "
+        pieces[-1:] = [before, joint if before and after else "", after]
     return "".join(pieces)

@@ -59,7 +59,8 @@ class FrequencyTable:
             states = self._wide_frequencies[found] * (states >> self._precision) + slots - self._first_slots[found]
             is_low = states < _LOWEST_STATE
             places = last_read + is_low.cumsum(axis=1)
-            states, last_read = np.where(is_low, states << 32 | stream.take(places, mode="clip"), states), places[:, -1:]
+            states = np.where(is_low, states << 32 | stream.take(places, mode="clip"), states)
+            last_read = places[:, -1:]
         return self.ids[entries].reshape(len(states), block_length)
 
     @cached_property

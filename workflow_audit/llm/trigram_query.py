@@ -36,10 +36,10 @@ class Query:
     def trigrams(self) -> set[str]:
         return set().union(*({term} if isinstance(term, str) else term.trigrams for term in self.terms))
 
-    def holds_for(self, trigrams: Column) -> Column:
+    def holds_for(self, held: Column) -> Column:
         """Whether an array of trigrams satisfies the query."""
         terms = sorted(self.terms, key=lambda term: [term] if isinstance(term, str) else sorted(term.trigrams))
-        tests = [F.array_contains(trigrams, term) if isinstance(term, str) else term.holds_for(trigrams) for term in terms]
+        tests = [F.array_contains(held, term) if isinstance(term, str) else term.holds_for(held) for term in terms]
         return reduce(Column.__and__ if self.needs_all else Column.__or__, tests, F.lit(self.needs_all))
 
 

@@ -23,7 +23,7 @@ _SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the size of batches and, once per application, send the package along so that executors need not have it."""
+    """Bound the size of batches and, once per application, send the package to the executors."""
     context = with_defaults(spark).sparkContext
     with _SHIPPING:
         if any(path.endswith(_ARCHIVE) for path in context.listFiles):
