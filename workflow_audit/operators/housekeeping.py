@@ -24,7 +24,8 @@ def obsolete_pull_requests(ledger: DataFrame, repos: DataFrame, findings: DataFr
     files = scan.scanned_files(findings).where((status == "workflow") | is_unread)
     uses = flagged.select(REPO, "is_outdated", F.when(F.isnull("latest_major_version"), True).alias("unjudged"))
     signals = union_all([files.select(REPO, is_unread.alias("is_outdated")), uses])
-    health = signals.groupBy(REPO).agg((~F.bool_or("is_outdated")).alias("quiet"), F.count("unjudged").alias("unjudged"))
+    nothing_found = ~F.bool_or("is_outdated")
+    health = signals.groupBy(REPO).agg(nothing_found.alias("quiet"), F.count("unjudged").alias("unjudged"))
 
     opened = ledger.where(status == "open").join(repos.select(REPO, "archived"), REPO)
     quiet = F.col("quiet")

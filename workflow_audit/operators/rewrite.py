@@ -115,7 +115,8 @@ def _edits_by_line(mentions: DataFrame, mode: Mode) -> DataFrame:
         target(mode).alias("new"),
         _comment(mode).alias("comment"),
     )
-    return _gathered(mentions.select(*FILE, F.col("line_number").alias("start"), edit.alias("edit")), "start", "on_line")
+    edits = mentions.select(*FILE, F.col("line_number").alias("start"), edit.alias("edit"))
+    return _gathered(edits, "start", "on_line")
 
 
 def _gathered(edits: DataFrame, place: str, name: str) -> DataFrame:
