@@ -40,6 +40,8 @@ def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, command, tmp
     assert command(f"import-usages --source {tmp_path}/json") == {"usages": len(plain.usages)}
     assert command("flag")["outdated"] == sum(usage.is_outdated for usage in plain.usages)
 
+    assert "Run `scan` first" in command("query repo_scorecard")
+    command("scan")
     command(f"query repo_scorecard --output {tmp_path}/cards")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/cards"), plain.repo_scorecard())
     assert command("patch --mode pin") == {"patched_files": len(plain.pin_files())}

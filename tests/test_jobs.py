@@ -156,7 +156,7 @@ def test_fetching_and_scanning_refuse_to_start_on_nothing(run_job):
 
 
 def test_flagging_refuses_usages_that_disagree_on_a_line(spark, run_job, store):
-    run_job(catalogs.load_actions)
+    run_job(catalogs.load_actions, landed=marketplace({"x/y": "v2"}))
     rows = [("a/b", CI, f"x/y@{version}", "x/y", version, 4) for version in ("v1", "v2")]
     store.replace(tables.FIRST_LINE_USAGES, spark.createDataFrame(rows, tables.FIRST_LINE_USAGES.schema))
     with pytest.raises(DuplicateKey):
