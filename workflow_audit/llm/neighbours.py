@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.workers import map_batches
-from workflow_audit.session import Saved, materialize, save
+from workflow_audit.session import Saved, save
 
 SHARD_ROWS = 2**14
 BLOCK_ROWS = 2**13
@@ -67,22 +67,24 @@ def build_index(
     """
     if not 0 < pivot_count <= 2**15:
         raise ValueError(f"There can be 1 to {2**15} pivots, not {pivot_count}.")
-    usable = materialize(_usable(vectors))
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_size).toArrow()
+    usable, row_count, _ = save(_usable(vectors))
+    # Thinned out first, or every task would send a whole sample of its own to be merged.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(row_count + 1))
+    sample = usable.where(draw <= sample_size).orderBy(draw, "vec_id").limit(sample_size).toArrow()
     pivots = Pivots(_spread_out(Ragged.from_arrow(sample["embedding"]), pivot_count), prefix_length)
     return PermutationIndex(pivots, pivots.represent(usable))
 
 
-def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int = 20, first_round: int = 256) -> DataFrame:
+def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int = 20, first_batch: int = 256) -> DataFrame:
     """The ``k`` best found for each usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    In each shard the ``first_round`` candidates with the least footrule distance are scored, then as many again, and
-    so on, doubling, until a round adds nothing to the best ``k``. So no fixed number of candidates limits the search.
+    In each shard the ``first_batch`` candidates with the least footrule distance are scored, then as many again, and
+    so on, doubling, until a batch adds nothing to the best ``k``. So no fixed number of candidates limits the search.
 
     A query never finds its own id, nor vectors of another dimension. Equal scores go to the smaller id. With fewer
     than ``k`` candidates all are returned, and no queries or an empty index give no rows.
     """
-    return _search(index, queries, k, partial(_score_by_footrule, first_round))
+    return _search(index, queries, k, partial(_score_by_footrule, first_batch))
 
 
 def exact_neighbours(index: PermutationIndex, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -165,7 +167,7 @@ def _search(index: PermutationIndex, queries: DataFrame, k: int, scorer: _Scorer
 
 
 def _score_by_footrule(
-    first_round: int, block: pa.Table, shard: pa.Table, count: int
+    first_batch: int, block: pa.Table, shard: pa.Table, count: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     vectors, prefixes = _matrix(shard, "embedding"), _matrix(shard, "pivots")
     norms, length = _norms(vectors), prefixes.shape[1]
@@ -182,7 +184,7 @@ def _score_by_footrule(
         # Permutations know only directions. Among vectors of one length, this is the order of the footrule.
         order = np.argsort(-norms * np.sqrt(farthest + length - footrule))
 
-        scores = _products(vectors[order[: max(first_round, count)]], query)
+        scores = _products(vectors[order[: max(first_batch, count)]], query)
         while len(scores) < len(order):
             to_beat = np.partition(scores, -count)[-count]
             more = _products(vectors[order[len(scores) : 2 * len(scores)]], query)
