@@ -16,13 +16,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import let
 from workflow_audit.llm.documents import KEY, keyed_rows, keyed_texts, row_hash
-from workflow_audit.llm.linking import Keep, linked_sets
+from workflow_audit.llm.linking import Columns, Keep, linked_sets
 from workflow_audit.llm.prefix_tree import PrefixTree
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.shingles import FINGERPRINT, Shingling, Threshold
@@ -151,11 +150,11 @@ def _distinct_paths(paths: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _compare(threshold: Threshold, stored: pa.Table, probes: pa.Table) -> np.ndarray:
-    both = pa.concat_tables([stored, probes])
-    shingles, holders = Ragged.from_arrow(both["shingles"]), Ragged.from_arrow(both["holders"])
+def _compare(threshold: Threshold, sets: Columns, stored: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    both = np.append(stored, probes)
+    shingles, holders = sets["shingles"].take(both), sets["holders"].take(both)
     _, first, number = np.unique(shingles.values, return_index=True, return_inverse=True)
     rank = np.argsort(np.argsort(-holders.values[first], kind="stable"))
-    paths, sizes = shingles.holding(rank[number]).sorted(), both["size"].to_numpy()
-    left, right = np.split(np.arange(len(both)), [len(stored)])
-    return PrefixTree(paths.take(left), sizes[left]).similar_to(paths.take(right), sizes[right], threshold)
+    paths = shingles.holding(rank[number]).sorted()
+    tree = PrefixTree(paths.take(np.arange(len(stored))), sets["size"][stored])
+    return tree.similar_to(paths.take(np.arange(len(stored), len(both))), sets["size"][probes], threshold)

@@ -10,13 +10,18 @@ one typical member, their hub. Those that link to it are one cluster already, an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workflow_audit.llm.ragged import Ragged
+from workflow_audit.llm.workers import prepare_workers
 from workflow_audit.operators.graph import connected_components
 from workflow_audit.operators.keyed import lookup, union_all
 
@@ -26,7 +31,8 @@ _LOAD_PER_SET = 256
 
 _ROUTING = ["keys", "anchor", "salt", "typicality"]
 
-Compare = Callable[[pa.Table, pa.Table], np.ndarray]
+Columns = dict[str, np.ndarray | Ragged]
+Compare = Callable[[Columns, np.ndarray, np.ndarray], np.ndarray]
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -37,7 +43,7 @@ def linked_sets(sets: DataFrame, compare: Compare, keep: Keep, count_links: bool
         sets: A stored table with ``id``, ``keys``, ``anchor``, ``size`` in shingles, ``weight`` (what a link to the
             set counts), ``salt`` (a hash of its content), ``typicality`` (the greatest makes the hub), and whatever
             ``compare`` reads.
-        compare: Gives the matrix that says which rows of one table are similar to which rows of another.
+        compare: Given those columns and two lists of rows, the matrix of which of the one are like which of the other.
         keep: Stores an intermediate table.
     """
     routes = sets.select("id", "size", *_ROUTING)
@@ -96,20 +102,44 @@ def _block_tiles(placed: DataFrame) -> DataFrame:
 
 
 def _compared(seats: DataFrame, sets: DataFrame, compare: Compare) -> DataFrame:
-    def link(tile: pa.Table) -> pa.Table:
-        ids, weights = tile["id"].to_numpy(), tile["weight"].to_numpy()
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-        linked = np.zeros((len(ids), len(ids)), bool)
+    """Most tiles hold two or three sets, so they reach Python in sorted batches and not as one call each."""
+    prepare_workers(sets.sparkSession)
+    seated = seats.withColumn("tile", F.col("tile").cast("string")).join(sets.drop(*_ROUTING), "id")
+    in_order = seated.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(partial(_link_batches, compare), "id LONG, root LONG, links LONG")
+
+
+def _link_batches(compare: Compare, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        last_tile = pc.index(table["tile"], table["tile"][-1]).as_py()
+        if last_tile:
+            yield _link_tiles(compare, table[:last_tile])
+        unfinished = table[last_tile:].to_batches()
+    if unfinished:
+        yield _link_tiles(compare, pa.Table.from_batches(unfinished))
+
+
+def _link_tiles(compare: Compare, tiles: pa.Table) -> pa.RecordBatch:
+    sets = {
+        name: Ragged.from_arrow(column) if pa.types.is_list(column.type) else column.to_numpy()
+        for name, column in zip(tiles.column_names, tiles.columns)
+        if name != "tile"
+    }
+    roots, links = np.full(len(tiles), -1), np.zeros(len(tiles), np.int64)
+    for start, end in pairwise([0, *pc.run_end_encode(tiles["tile"].combine_chunks()).run_ends.to_pylist()]):
+        left, right = (np.flatnonzero(sets[side][start:end]) for side in ("is_left", "is_right"))
         if len(left) and len(right):
-            linked[np.ix_(left, right)] = compare(tile.take(left), tile.take(right))
+            linked = np.zeros((end - start, end - start), bool)
+            linked[left[:, None], right] = compare(sets, start + left, start + right)
             linked |= linked.T
             np.fill_diagonal(linked, False)
-        roots = _roots(linked, left)
-        rows = np.flatnonzero(roots >= 0)
-        return pa.table({"id": ids[rows], "root": ids[roots[rows]], "links": np.einsum("ij,j", linked[rows], weights)})
-
-    seated = seats.withColumn("tile", F.col("tile").cast("string")).join(sets.drop(*_ROUTING), "id")
-    return seated.groupBy("tile").applyInArrow(link, "id LONG, root LONG, links LONG")
+            found = _roots(linked, left)
+            roots[start:end] = np.where(found < 0, found, start + found)
+            links[start:end] = np.einsum("ij,j", linked, sets["weight"][start:end])
+    rows = np.flatnonzero(roots >= 0)
+    return pa.record_batch({"id": sets["id"][rows], "root": sets["id"][roots[rows]], "links": links[rows]})
 
 
 def _roots(linked: np.ndarray, origins: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import computed_once
 from workflow_audit.llm.documents import KEY, keyed_rows, keyed_texts
-from workflow_audit.llm.linking import Keep, linked_sets
+from workflow_audit.llm.linking import Columns, Keep, linked_sets
 from workflow_audit.llm.minhash import Banding, sliding_minimum
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.shingles import FINGERPRINT, Shingling, Threshold
@@ -127,9 +127,9 @@ def _in_several_documents(places: DataFrame, cluster: str, keep: Keep) -> DataFr
     return sparse_join(places, shared, [cluster]).withColumn("is_later", F.col("doc_order") > F.col("first_doc"))
 
 
-def _compare(threshold: Threshold, left: pa.Table, right: pa.Table) -> np.ndarray:
+def _compare(threshold: Threshold, sets: Columns, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact overlaps, as products of the two sides' tables of who holds which shingle."""
-    both = Ragged.from_arrow(pa.concat_tables([left, right])["shingles"])
+    both = sets["shingles"].take(np.append(left, right))
     order = np.argsort(both.values)
     holders, numbers = both.owners[order], np.unique(both.values[order], return_inverse=True)[1]
     overlaps = np.zeros((len(left), len(right)), np.int64)
@@ -138,7 +138,7 @@ def _compare(threshold: Threshold, left: pa.Table, right: pa.Table) -> np.ndarra
         holds = np.zeros((len(both), numbers[part][-1] - first + 1), np.float32)
         holds[holders[part], numbers[part] - first] = 1
         overlaps += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
-    return threshold.is_met(overlaps, np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()))
+    return threshold.is_met(overlaps, np.add.outer(sets["size"][left], sets["size"][right]))
 
 
 def _sliding_bands(width: int, batch: pa.RecordBatch) -> dict:
