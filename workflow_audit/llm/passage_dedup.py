@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import computed_once
@@ -25,14 +25,15 @@ from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.shingles import FINGERPRINT, Shingling, Threshold
 from workflow_audit.llm.words import WHITESPACE, Words
 from workflow_audit.llm.workers import map_batches, struct_of, valid_text
-from workflow_audit.operators.keyed import lookup
+from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.operators.prefilter import sparse_join
 from workflow_audit.session import materialize, workspace
 
 _MARK = ["first_word", "n_words", "is_later"]
-_SLIDING_BANDS = "doc_order LONG, text_hash LONG, runs ARRAY<STRUCT<band: LONG, first_word: LONG, windows: LONG>>"
-_WINDOWS = "doc_order LONG, text_hash LONG, windows ARRAY<STRUCT<first_word: LONG, window: LONG>>"
-_CUT = "n_repeated_words LONG, n_removed_words LONG, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
+_KEY = "doc_order LONG, text_hash LONG"
+_SLIDING_BANDS = f"{_KEY}, runs ARRAY<STRUCT<band: LONG, first_word: LONG, n_words: LONG, words_hash: LONG>>"
+_WINDOWS = f"{_KEY}, windows ARRAY<STRUCT<first_word: LONG, window: LONG>>"
+_MERGED = f"{_KEY}, n_repeated_words LONG, n_removed_words LONG, cuts ARRAY<STRUCT<first_word: LONG, n_words: LONG>>"
 _SHINGLES_PER_PRODUCT = 2048
 
 
@@ -57,18 +58,15 @@ def remove_repeated_passages(
         marks = _repeated_paragraphs(texts, shingling, banding, threshold, keep)
         marks = marks.unionByName(_repeated_windows(texts, min_words, keep))
         gathered = marks.groupBy(*KEY).agg(F.collect_list(F.struct(*_MARK)).alias("marks"), F.sum("n_words").alias("n"))
-        marked = materialize(gathered.where(F.col("n") >= min_words).drop("n"))
+        merged = map_batches(gathered.where(F.col("n") >= min_words), partial(_merge_marks, min_words), _MERGED)
+        affected = materialize(merged.where("n_repeated_words > 0"))
 
-    @F.arrow_udf(_CUT)
-    def cut(marked_texts: pa.Array, their_marks: pa.Array) -> pa.Array:
-        return _cut(marked_texts, their_marks, min_words)
-
-    text = F.when(F.isnotnull("marks"), valid_text("doc.text"))
-    rows = sparse_join(keyed_rows(docs.select("doc_id", "text")), marked, KEY, "left")
-    return rows.select("doc", computed_once(cut=cut(text, "marks"))).select(
+    cut = F.arrow_udf(_cut, "removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING")
+    text = F.when(F.size("cuts") > 0, valid_text("doc.text"))
+    rows = sparse_join(keyed_rows(docs.select("doc_id", "text")), affected, KEY, "left")
+    return rows.select("*", computed_once(cut=cut(text, "cuts"))).select(
         "doc.doc_id",
-        "cut.n_repeated_words",
-        "cut.n_removed_words",
+        *(F.zeroifnull(name).alias(name) for name in ("n_repeated_words", "n_removed_words")),
         "cut.removed",
         F.coalesce("cut.text", "doc.text").alias("text"),
     )
@@ -80,8 +78,10 @@ def _repeated_paragraphs(
     """A mark for each paragraph whose cluster reaches into another document."""
     paragraphs = keep(shingling.describe(texts, banding.keys))
     postings = paragraphs.select(*KEY, *FINGERPRINT, "size", F.explode("hashes").alias("band"))
+    tag = F.shiftright("set_hash", 32)
+    buckets = postings.groupBy("band").agg(F.count("*").alias("bucket_size"), (F.min(tag) < F.max(tag)).alias("mixed"))
     suspects = keep(
-        _colliding(postings, "set_hash", keep)
+        sparse_join(postings, keep(buckets.where("mixed").drop("mixed")), ["band"])
         .groupBy(*FINGERPRINT, "size")
         .agg(
             F.min(F.struct(*KEY)).alias("first"),
@@ -103,27 +103,26 @@ def _repeated_paragraphs(
 
 
 def _repeated_windows(texts: DataFrame, width: int, keep: Keep) -> DataFrame:
-    """A mark for each run of ``width`` words that another text holds too. Copies of whole texts need none."""
-    bands = keep(map_batches(texts, partial(_sliding_bands, width), _SLIDING_BANDS))
-    runs = _colliding(bands.select(*KEY, F.inline("runs")), "text_hash", keep)
-    suspects = keep(runs.groupBy(*KEY).agg(F.collect_set(F.struct("first_word", "windows")).alias("runs")))
-    suspect_texts = sparse_join(texts, suspects, KEY).dropDuplicates(KEY)
-    windows = keep(map_batches(suspect_texts, partial(_window_hashes, width), _WINDOWS))
-    repeated = _in_several_documents(windows.select(*KEY, F.inline("windows")), "window", keep)
-    return repeated.withColumn("n_words", F.lit(width).cast("long")).select(*KEY, *_MARK)
+    """Marks over each run of ``width`` words that another document holds too.
 
+    Where all the runs of windows in a bucket are word for word the same, that settles them. Only in the other buckets
+    are the windows compared one by one.
+    """
+    bands = keep(map_batches(texts, partial(_sliding_bands, width), _SLIDING_BANDS)).select(*KEY, F.inline("runs"))
+    all_equal = (F.min("words_hash") == F.max("words_hash")).alias("all_equal")
+    runs = keep(_in_several_documents(bands, "band", keep, all_equal).select(*KEY, *_MARK, "all_equal").distinct())
 
-def _colliding(postings: DataFrame, content_hash: str, keep: Keep) -> DataFrame:
-    """The postings whose ``band`` also occurs with other content, each with its ``bucket_size``."""
-    tag = F.shiftright(content_hash, 32)
-    buckets = postings.groupBy("band").agg(F.count("*").alias("bucket_size"), (F.min(tag) < F.max(tag)).alias("mixed"))
-    return sparse_join(postings, keep(buckets.where("mixed").drop("mixed")), ["band"])
+    unsettled = F.collect_list(F.struct("first_word", "n_words")).alias("runs")
+    suspects = sparse_join(texts, keep(runs.where("NOT all_equal").groupBy(*KEY).agg(unsettled)), KEY)
+    windows = keep(map_batches(suspects.dropDuplicates(KEY), partial(_window_hashes, width), _WINDOWS))
+    repeated = _in_several_documents(windows.select(*KEY, F.inline("windows")), "window", keep)
+    return union_all([runs.where("all_equal"), repeated.withColumn("n_words", F.lit(width))]).select(*KEY, *_MARK)
 
 
-def _in_several_documents(places: DataFrame, cluster: str, keep: Keep) -> DataFrame:
-    """The places of the clusters that span documents, and whether each ``is_later`` than the first document."""
-    spans = places.groupBy(cluster).agg(F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc"))
-    shared = keep(spans.where("first_doc < last_doc").drop("last_doc"))
+def _in_several_documents(places: DataFrame, cluster: str, keep: Keep, *facts: Column) -> DataFrame:
+    """The places of the clusters that span documents, whether each ``is_later`` than the first, and further facts."""
+    ends = F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
+    shared = keep(places.groupBy(cluster).agg(*ends, *facts).where("first_doc < last_doc").drop("last_doc"))
     return sparse_join(places, shared, [cluster]).withColumn("is_later", F.col("doc_order") > F.col("first_doc"))
 
 
@@ -149,14 +148,16 @@ def _sliding_bands(width: int, batch: pa.RecordBatch) -> dict:
     windows = Ragged.ranges(0, np.maximum(words.by_text.lengths - width + 1, 0))
     bands = windows.holding(least[windows.values + words.by_text.bounds[windows.owners]].view(np.int64))
     is_new = bands.run_starts()
-    firsts, lengths = windows.where(is_new), np.diff(np.flatnonzero(is_new), append=len(is_new))
-    runs = struct_of(band=bands.values[is_new], first_word=firsts.values, windows=lengths)
+    firsts, n_words = windows.where(is_new), np.diff(np.flatnonzero(is_new), append=len(is_new)) + width - 1
+    starts = firsts.values + words.by_text.bounds[firsts.owners]
+    words_hash = words.run_hashes(starts, starts + n_words).view(np.int64)
+    runs = struct_of(band=bands.values[is_new], first_word=firsts.values, n_words=n_words, words_hash=words_hash)
     return {name: batch[name] for name in KEY} | {"runs": firsts.lists_of(runs)}
 
 
 def _window_hashes(width: int, batch: pa.RecordBatch) -> dict:
     words, runs = Words.split(pc.ascii_lower(batch["text"])), batch["runs"].flatten()
-    starts = Ragged.ranges(runs.field("first_word").to_numpy(), runs.field("windows").to_numpy())
+    starts = Ragged.ranges(runs.field("first_word").to_numpy(), runs.field("n_words").to_numpy() - width + 1)
     rows = batch["runs"].value_parent_indices().to_numpy()[starts.owners]
     first = starts.values + words.by_text.bounds[rows]
     windows = struct_of(first_word=starts.values, window=words.run_hashes(first, first + width).view(np.int64))
@@ -164,35 +165,37 @@ def _window_hashes(width: int, batch: pa.RecordBatch) -> dict:
     return {name: batch[name] for name in KEY} | {"windows": by_row.lists_of(windows)}
 
 
-def _cut(texts: pa.Array, marks: pa.ListArray, min_words: int) -> pa.StructArray:
-    """The fields of ``_CUT``. The text is null where nothing is removed."""
-    words = Words.split(texts)
-    first_word, n_words, is_later = (field.to_numpy(zero_copy_only=False) for field in marks.flatten().flatten())
-    rows = marks.value_parent_indices().to_numpy()
-    _, repeated = _stretches(words, rows, first_word, n_words, min_words)
-    first, removed = _stretches(words, rows[is_later], first_word[is_later], n_words[is_later], min_words)
-    spans = removed.lists_of(words.spans(first, first + removed.values - 1))
+def _merge_marks(min_words: int, batch: pa.RecordBatch) -> dict:
+    """Merge the marks that overlap or touch, and keep the long stretches."""
+    rows, marks = batch["marks"].value_parent_indices().to_numpy(), batch["marks"].flatten()
+    first_word, n_words, is_later = (field.to_numpy(zero_copy_only=False) for field in marks.flatten())
+    # Each text gets a range of numbers of its own, so that no stretch runs on into the next.
+    starts = (rows << 32) + first_word
+
+    def stretches(chosen: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        opens, closes = np.sort(starts[chosen]), np.sort((starts + n_words)[chosen])
+        after_gap = opens > np.append(-1, closes)[:-1]
+        opens, closes = opens[after_gap], closes[np.roll(after_gap, -1)]
+        is_long = closes - opens >= min_words
+        row, first = np.divmod(opens[is_long], 2**32)
+        return first, Ragged.of_lengths((closes - opens)[is_long], np.bincount(row, minlength=len(batch)))
+
+    (_, repeated), (first, removed) = stretches(np.ones_like(is_later)), stretches(is_later)
+    return {name: batch[name] for name in KEY} | {
+        "n_repeated_words": repeated.sums(),
+        "n_removed_words": removed.sums(),
+        "cuts": removed.lists_of(struct_of(first_word=first, n_words=removed.values)),
+    }
+
+
+def _cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    """The cuts in code points, and the text that remains, which is null if there are none."""
+    words, (first_word, n_words) = Words.split(texts), (field.to_numpy() for field in cuts.flatten().flatten())
+    by_text = Ragged.of_lengths(first_word, cuts.value_lengths().fill_null(0).to_numpy())
+    first = first_word + words.by_text.bounds[by_text.owners]
+    spans = by_text.lists_of(words.spans(first, first + n_words - 1))
     remaining = [_without(text.as_py(), gone) if gone else None for text, gone in zip(texts, spans.to_pylist())]
-    return struct_of(
-        n_repeated_words=repeated.sums(),
-        n_removed_words=removed.sums(),
-        removed=spans,
-        text=pa.array(remaining, pa.string()),
-    )
-
-
-def _stretches(
-    words: Words, rows: np.ndarray, first_word: np.ndarray, n_words: np.ndarray, min_words: int
-) -> tuple[np.ndarray, Ragged]:
-    """Merge marks that overlap or touch. Returns the long stretches' first words, and their lengths text by text."""
-    # One unused place after each text keeps a stretch from running on into the next.
-    origins = words.by_text.bounds + np.arange(len(words.by_text.bounds))
-    starts, size = origins[rows] + first_word, origins[-1] + 1
-    depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + n_words, minlength=size))
-    opens, closes = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).T
-    is_long = closes - opens >= min_words
-    lengths = Ragged((closes - opens)[is_long], np.searchsorted(opens[is_long], origins))
-    return opens[is_long] - lengths.owners, lengths
+    return struct_of(removed=spans, text=pa.array(remaining, pa.string()))
 
 
 def _without(text: str, spans: list[dict[str, int]]) -> str:
