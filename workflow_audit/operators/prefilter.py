@@ -1,8 +1,8 @@
 """Joining wide rows to a narrow table without shuffling the wide rows that have no partner.
 
-The narrow side's keys go into a blocked Bloom filter, which is a table of 64-bit words with a few bits set per key.
-It has at most ``MAX_WORDS`` rows however many keys there are, so it can always be broadcast. With more keys than it
-was sized for it only lets more rows through, and the exact join behind it still decides.
+The narrow side's keys go into a blocked Bloom filter: 64-bit words, in one of which each key sets a few bits. It has
+at most ``MAX_WORDS`` words (32 MB) however many keys there are, so it can always be broadcast. With more than the 16
+million keys that this suits, it only lets more rows through, and the exact join behind it still decides.
 
 The narrow side is read more than once, so it should be a stored table.
 """
@@ -10,15 +10,16 @@ The narrow side is read more than once, so it should be a stored table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORDS = 2**21
+MAX_WORDS = 2**22
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
-_HASH, _WORD, _BITS, _PASSES = "_filter_hash", "_filter_word", "_filter_bits", "_filter_passes"
+# A broadcast spends some fifty bytes on each row, so a row holds many words.
+_WORDS_PER_ROW = 16
+_HASH, _ROW, _PLACE, _BITS, _WORDS, _PASSES = (f"_filter_{name}" for name in "hash row place bits words passes".split())
 
 
 def likely_matches(wide: DataFrame, narrow: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,13 +42,20 @@ def sparse_join(wide: DataFrame, narrow: DataFrame, key: Sequence[str], how: str
 
 
 def _tested(wide: DataFrame, narrow: DataFrame, key: Sequence[str]) -> DataFrame:
-    word_count = min(narrow.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
-    word = F.pmod(F.shiftright(_HASH, 6 * _BITS_PER_KEY), F.lit(word_count))
-    bits = reduce(Column.bitwiseOR, (F.expr(f"1L << int(({_HASH} >> {6 * n}) & 63)") for n in range(_BITS_PER_KEY)))
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_HASH, F.xxhash64(*key)).withColumn(_WORD, word)
-
-    words = hashed(narrow).groupBy(_WORD).agg(F.bit_or(bits).alias(_BITS))
-    passes = F.bitwise_not(F.zeroifnull(_BITS)).bitwiseAND(bits) == 0
-    return hashed(wide).join(F.broadcast(words), _WORD, "left").withColumn(_PASSES, passes).drop(_HASH, _WORD, _BITS)
+    row_count = min(narrow.count() // _KEYS_PER_WORD, MAX_WORDS - 1) // _WORDS_PER_ROW + 1
+    # Six bits of the hash choose each bit, and the rest the word.
+    word = f"pmod({_HASH} >> {6 * _BITS_PER_KEY}, {row_count * _WORDS_PER_ROW})"
+    address = {
+        _ROW: F.expr(f"{word} DIV {_WORDS_PER_ROW}"),
+        _PLACE: F.expr(f"int({word} % {_WORDS_PER_ROW})"),
+        _BITS: F.expr(" | ".join(f"(1L << int(({_HASH} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))),
+    }
+
+    def addressed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_HASH, F.xxhash64(*key)).withColumns(address).drop(_HASH)
+
+    words = ", ".join(f"bit_or(if({_PLACE} = {place}, {_BITS}, 0L))" for place in range(_WORDS_PER_ROW))
+    bloom_filter = addressed(narrow).groupBy(_ROW).agg(F.expr(f"array({words})").alias(_WORDS))
+    passes = F.expr(f"(get({_WORDS}, {_PLACE}) & {_BITS}) <=> {_BITS}")
+    tested = addressed(wide).join(F.broadcast(bloom_filter), _ROW, "left").withColumn(_PASSES, passes)
+    return tested.drop(*address, _WORDS)
