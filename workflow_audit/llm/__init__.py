@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them.
 
-They take documents with a ``doc_id`` and a ``text``. Other columns, whatever their names, are ignored or handed
-through. Bytes that are not valid UTF-8 are read as U+FFFD. Python workers see a few megabytes of text at a time, or
-one document if that is longer.
+They take documents with an integer ``doc_id`` and a ``text``. Other columns, whatever their names, are ignored or
+handed through. Bytes that are not valid UTF-8 are read as U+FFFD. Python workers see a few megabytes of text at a
+time, or one document if that is longer.
 """
