@@ -104,6 +104,12 @@ def test_a_refetched_repository_replaces_its_files_and_a_stopped_ingest_changes_
         assert tuples(landing.read("repo_files")) == after
 
 
+def test_a_feed_that_is_a_single_file_refuses_a_delivery(spark, tmp_path):
+    landing = Landing(spark, write_files(tmp_path, {"repo_files.parquet": b""}))
+    with pytest.raises(NotADirectoryError, match="single file"):
+        landing.deliveries("repo_files").add(spark.range(1))
+
+
 def test_a_second_json_delivery_adds_only_the_new_files_and_reaches_the_streams(spark, tmp_path):
     landing, streamed = Landing(spark, str(tmp_path / "landing")), []
     for number in (1, 2):

@@ -171,7 +171,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     audit = Audit(SparkSession.getActiveSession() or create_session(), arguments.landing, _settings(arguments))
     try:
         result = arguments.job(audit, audit.store, **{name: getattr(arguments, name) for name in arguments.options})
-    except (MissingInput, DuplicateKey) as refusal:
+    except (MissingInput, DuplicateKey, NotADirectoryError) as refusal:
         print(refusal, file=sys.stderr)
         return 2
     except AnalysisException as error:

@@ -42,6 +42,8 @@ class Deliveries:
 
     def add(self, rows: DataFrame, replacing: DataFrame | None = None, **metrics: Column) -> Saved:
         """Deliver rows. All earlier rows that have one of the keys in ``replacing`` disappear at the same moment."""
+        if Folder(self.spark, self.root).is_file(self.name):
+            raise NotADirectoryError(f"{self.root}/{self.name} is a single file. Put it into a folder of that name.")
         replaces = replacing is not None and self.exists()
         delivery = f"{_REPLACES if replaces else _ADDS}-{uuid.uuid4().hex}"
         if replaces:

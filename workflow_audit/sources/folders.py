@@ -25,6 +25,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or []]
