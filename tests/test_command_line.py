@@ -15,6 +15,7 @@ from workflow_audit.operators import proposals
 from workflow_audit.settings import EXAMPLE, Mode
 from workflow_audit.sources import tables
 
+HEADER_LINES = 4
 EXAMPLE_FILE = Path(__file__).parents[1] / "example-settings.toml"
 
 
@@ -54,8 +55,10 @@ def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, command, tmp
     assert_same_rows(exported.drop("run_time", "body"), accepted)
     assert command("propose")["handled"] == 0
 
-    assert command("record")["saved"] == command("refresh-ledger")["pull_requests"]
-    assert command("refresh-tracker")["lines"] == command("render-tracker")["lines"]
+    recorded, landed_lines = command("record"), spark.read.parquet(f"{odd_dir}/tracker_lines.parquet").distinct()
+    assert recorded["saved"] == command("refresh-ledger")["pull_requests"]
+    assert command("refresh-tracker")["lines"] == landed_lines.count() + recorded["tracker_lines"]
+    assert command("render-tracker")["lines"] == HEADER_LINES + recorded["saved"]
     assert command("stream usages") == {"rows": len(plain.incremental_scan())}
 
 
