@@ -215,6 +215,26 @@ class PlainReports(PlainAudit):
                 comment_matches=usage.comment_tag and usage.comment_tag in tags,
             )
 
+    def broken_references(self):
+        paths = neighbours(map(file_of, self.sql("FROM repo_files")))
+        incomplete = keyed(self.sql(catalogs_sql.TAG_CRAWL_GAPS), "action_name")
+        for usage in self.usages:
+            raw, name = usage.action_raw, usage.action_name
+            is_local = raw.startswith("./")
+            target = raw[2:].rstrip("/") if is_local else usage.action_path or ""
+            present = paths.get(usage.repo_full_name if is_local else name, set())
+            is_yaml, tags = target.endswith((".yml", ".yaml")), [row.tag for row in self.tags.get(name, [])]
+            has_manifest = present & {f"{target}/action.yml", f"{target}/action.yaml"}
+            if not (is_local or name or raw.startswith("docker://")):
+                yield usage.plus(problem="malformed")
+            elif target.startswith(".github/workflows/") and is_yaml and present and target not in present:
+                yield usage.plus(problem="missing_workflow")
+            elif is_local and target.startswith(".github/") and not is_yaml and not has_manifest:
+                yield usage.plus(problem="missing_action")
+            elif is_stable(usage.action_version) and tags and name not in incomplete:
+                if usage.action_version not in tags:
+                    yield usage.plus(problem="unknown_tag")
+
     def action_co_usage(self):
         baskets = [sorted(keyed(usages, "action_name")) for usages in grouped(self.named, *FILE).values()]
         files = Counter(action for basket in baskets for action in basket)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workflow_audit.audit import Audit
-from workflow_audit.operators import adoption, campaigns, outdated, pins, scan
+from workflow_audit.operators import adoption, campaigns, outdated, pins, references, scan
+from workflow_audit.operators.tags import crawl_gaps
 from workflow_audit.session import concurrently
 from workflow_audit.settings import EXAMPLE, Settings
 
@@ -64,6 +65,13 @@ def pinned_sha_audit(spark: SparkSession, landing_dir: str, settings: Settings =
     return pins.commit_pins(scan.usages(findings), tags, audit.versioned_actions)
 
 
+def broken_references(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The usages that lead nowhere: malformed values, removed workflows, missing local actions and unknown tags."""
+    audit = Audit(spark, landing_dir, settings)
+    usages, tags = concurrently(spark, lambda: audit.usages, lambda: audit.tags)
+    return references.broken(usages, audit.files, tags, crawl_gaps(audit.landing.read("tag_responses")))
+
+
 def action_co_usage(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The pairs of actions that appear together in at least five workflows."""
     return campaigns.co_usage(Audit(spark, landing_dir, settings).usages)
