@@ -316,3 +316,27 @@ def test_imported_usages_withdraw_the_findings_of_the_earlier_scan(run_job, open
     assert audit.usages.count() == 1
     with pytest.raises(MissingInput, match="`scan`"):
         audit.findings.count()
+
+
+def test_appending_keeps_every_line_and_a_second_run_gives_the_same_text(land, run_job, store):
+    by_hand = ["Notes", "", "", "| half a row", tracker_row("a/old", "open")]
+    elsewhere = "https://elsewhere.example/a/far/pull/1"
+    land(
+        tracker_lines=[(10 * number - 20, line) for number, line in enumerate(by_hand)],
+        pr_records=[pr_record(1, "a/old"), pr_record(2, "a/new", hour=24), (3, "a/far", elsewhere, "b", at(0), "open")],
+        pr_status_checks=[(1, at(30), pr_url("a/old"), True, None), (2, at(30), pr_url("a/new"), False, "closed")],
+    )
+    rows = [tracker_row("a/old", "merged"), tracker_row("a/new", "closed", day=2)]
+    text = [*by_hand[:-1], *rows, f"| 2026-01-01 | a/far | [{elsewhere}]({elsewhere}) | open |"]
+
+    assert run_job(tracking.append_tracker).counts == {"lines": 7, "appended": 2, "refreshed": 2}
+    assert markdown_of(store) == text
+    assert run_job(tracking.append_tracker).counts == {"lines": 7, "appended": 0, "refreshed": 0}
+    assert run_job(tracking.record).counts["tracker_lines"] == 0
+    assert markdown_of(store) == text
+
+
+def test_appending_to_no_tracker_starts_with_the_header(run_job):
+    lines = run_job(tracking.append_tracker, landed={"pr_records": [pr_record(1, "a/a")]}).rows
+    header = [(number, line, "header", False) for number, line in enumerate(tracker.HEADER, 1)]
+    assert tuples(lines) == [*header, (5, tracker_row("a/a", "open"), "appended", False)]

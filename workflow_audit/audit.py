@@ -165,10 +165,10 @@ class Audit:
 
     @property
     def tracker_lines(self) -> DataFrame:
-        """The tracker that the store keeps, or else the landed one."""
+        """The tracker that the store keeps, or else the landed one. A new installation has neither, and no lines."""
         if self.store is not None and self.store.is_loaded(tables.TRACKER):
             return self.store.read(tables.TRACKER)
-        return self.landing.read("tracker_lines")
+        return self.landing.read_if_landed("tracker_lines")
 
     def stored(self, table: Table) -> DataFrame:
         if not self.store.is_loaded(table):

@@ -57,6 +57,22 @@ def refresh_tracker(audit: Audit, store: Store) -> Result:
     return Result(refreshed.rows, {"lines": refreshed.row_count, **refreshed.metrics})
 
 
+def append_tracker(audit: Audit, store: Store) -> Result:
+    """Append the recorded pull requests that the tracker lacks and correct all statuses, losing no line.
+
+    A store that has no tracker yet takes over the landed one. The lines and their Markdown are one commit, and a
+    second run gives the same text. Returns each ``line`` with its ``origin`` and whether it was ``refreshed``.
+    """
+    is_stored, host_url = store.is_loaded(tables.TRACKER), audit.settings.host_url
+    start = store.read(tables.TRACKER) if is_stored else audit.tracker_lines
+    lines = tracker.extended(start, ledger.last_saves(audit.landing.read("pr_records")), host_url)
+    final = tracker.refreshed(lines, ledger.newest_statuses(audit.checks), host_url).select(
+        "line_id", F.col("new_line").alias("line"), "origin", F.col("changed").alias("refreshed")
+    )
+    saved = save(final, appended=F.count_if(F.col("origin") == "appended"), refreshed=F.count_if("refreshed"))
+    return Result(saved.rows, _replace_tracker(store, saved.rows).counts | saved.metrics)
+
+
 def render_tracker(audit: Audit, store: Store) -> Result:
     """Write the tracker anew from the ledger and the newest statuses, which drops all edits made by hand."""
     return _replace_tracker(store, tracker.rendered(audit.refreshed_ledger))
@@ -72,8 +88,7 @@ def _append_to_tracker(audit: Audit, store: Store, opened: DataFrame) -> int:
     if store.is_loaded(tables.TRACKER):
         lines = store.read(tables.TRACKER)
         last_line = lines.agg(F.max("line_id")).head()[0]
-        listed = tracker.entries(lines, audit.settings.host_url).select("pr_url").distinct()
-        opened = opened.join(listed, "pr_url", "anti")
+        opened = tracker.unlisted(opened, lines, audit.settings.host_url)
     appended = store.append(tables.TRACKER, tracker.rendered(opened, last_line)).row_count
     if appended:
         _publish(store)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import first_that_applies
@@ -43,7 +43,7 @@ def refreshed(lines: DataFrame, statuses: DataFrame, host_url: str) -> DataFrame
     new_cell = F.format_string(" %s ", "status")
     rewritten = F.transform(_cells(), lambda cell, index: F.when(index == STATUS_CELL, new_cell).otherwise(cell))
     return checked.withColumn("changed", (_cell(STATUS_CELL) != F.col("status")).eqNullSafe(True)).select(
-        "line_id",
+        *lines.drop("line").columns,
         F.when(F.col("changed"), F.array_join(rewritten, "|")).otherwise(F.col("line")).alias("new_line"),
         "changed",
     )
@@ -51,16 +51,31 @@ def refreshed(lines: DataFrame, statuses: DataFrame, host_url: str) -> DataFrame
 
 def rendered(ledger: DataFrame, after_line: int | None = None) -> DataFrame:
     """Ledger rows as tracker lines, oldest first: a new tracker with its header, or lines to follow ``after_line``."""
-    line = F.format_string(ROW, utc_day("created_at").cast("string"), REPO, "pr_url", "pr_url", "status")
-    rows = ledger.select("created_at", "pr_url", line.alias("line"))
+    rows = ledger.select("created_at", "pr_url", _row().alias("line"))
     first_id = 1 + (len(HEADER) if after_line is None else after_line)
     body = ordered.numbered(rows, [], ["created_at", "pr_url"], "line_id", first_id).select("line_id", "line")
-    if after_line is not None:
-        return body
-    header = ledger.sparkSession.range(1, first_id, numPartitions=1).select(
-        F.col("id").alias("line_id"), F.element_at(F.lit(HEADER), F.col("id").cast("int")).alias("line")
-    )
-    return header.unionByName(body)
+    return _header(ledger.sparkSession).unionByName(body) if after_line is None else body
+
+
+def unlisted(ledger: DataFrame, lines: DataFrame, host_url: str) -> DataFrame:
+    """The ledger rows that the tracker lacks, each with the ``line`` that would list it.
+
+    A link to another host is no entry of the tracker, so such a row counts as listed only by its very line.
+    """
+    unlinked = ledger.join(entries(lines, host_url).select("pr_url").distinct(), "pr_url", "anti")
+    return unlinked.withColumn("line", _row()).join(lines.select("line").distinct(), "line", "anti")
+
+
+def extended(lines: DataFrame, ledger: DataFrame, host_url: str) -> DataFrame:
+    """All lines, or a header if there are none, and then the unlisted ledger rows in the order of their saving.
+
+    The result is numbered from 1 without gaps. A line's ``origin`` is existing, header or appended.
+    """
+    start, origin = (_header(lines.sparkSession), "header") if lines.isEmpty() else (lines, "existing")
+    kept = start.select(F.col("line_id").alias("place"), "line", F.lit(False).alias("is_new"))
+    added = unlisted(ledger, lines, host_url).select("record_id", "line", F.lit(True))
+    numbered = ordered.numbered(kept.union(added), [], ["is_new", "place"], "line_id")
+    return numbered.select("line_id", "line", F.when(F.col("is_new"), "appended").otherwise(origin).alias("origin"))
 
 
 def disagreements(listed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -83,6 +98,15 @@ def disagreements(listed: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _header(spark: SparkSession) -> DataFrame:
+    numbers = spark.range(1, len(HEADER) + 1, numPartitions=1).toDF("line_id")
+    return numbers.withColumn("line", F.element_at(F.lit(HEADER), F.col("line_id").cast("int")))
+
+
+def _row() -> Column:
+    return F.format_string(ROW, utc_day("created_at").cast("string"), REPO, "pr_url", "pr_url", "status")
+
+
 def _linked_url(host_url: str) -> Column:
     link = rf"(?s)\A\|[^\[]*+\[.*?\]\(({re.escape(host_url)}/[^/]+/[^/]+/pull/[0-9]+)\)"
     return non_empty(F.regexp_extract(strip(F.col("line")), link, 1))

@@ -39,6 +39,12 @@ def tracker_refresh(spark: SparkSession, landing_dir: str, settings: Settings =
     return tracking.refresh_tracker(Audit(spark, landing_dir, settings), Store.scratch(spark)).rows
 
 
+def tracker_append(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The hand-kept tracker with the pull requests that it lacked appended, and all statuses brought up to date."""
+    lines = tracking.append_tracker(Audit(spark, landing_dir, settings), Store.scratch(spark)).rows
+    return lines.withColumnRenamed("line_id", "line_number")
+
+
 def tracker_report(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The ledger, with current statuses, as the lines of a Markdown tracker."""
     lines = tracking.render_tracker(Audit(spark, landing_dir, settings), Store.scratch(spark)).rows

@@ -124,3 +124,23 @@ FROM (
     FROM existing ASOF LEFT JOIN checks ON existing.pr_url = checks.pr_url AND existing.day >= checks.day)
 GROUP BY day
 """
+
+# The inner tracker_lines hides the feed of that name, so that the refresh sees the appended lines too.
+EXTENDED_TRACKER = f"""
+WITH extended AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY origin = 'appended', place) AS line_id, line, origin
+    FROM (
+        SELECT line_id AS place, line, 'existing' AS origin FROM tracker_lines
+        UNION ALL
+        SELECT line_number, line, 'header' FROM ({TRACKER_REPORT})
+        WHERE line_number <= 4 AND NOT EXISTS (FROM tracker_lines)
+        UNION ALL
+        SELECT record_id, printf('| %s | %s | [%s](%s) | %s |',
+            strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d'), repo_full_name, pr_url, pr_url, status) AS written,
+            'appended'
+        FROM ({LEDGER})
+        WHERE pr_url NOT IN (SELECT pr_url FROM ({TRACKER_ENTRIES}))
+            AND written NOT IN (SELECT line FROM tracker_lines)))
+SELECT line_id AS line_number, new_line AS line, origin, changed AS refreshed
+FROM extended JOIN (WITH tracker_lines AS (FROM extended) {REFRESHED_TRACKER}) USING (line_id)
+"""
