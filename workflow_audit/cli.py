@@ -17,13 +17,14 @@ from pyspark.sql import SparkSession
 
 from workflow_audit.audit import Audit, MissingInput
 from workflow_audit.functions.names import REPO
-from workflow_audit.jobs import catalogs, full_run, ingest, proposing, scanning, tracking
+from workflow_audit.jobs import catalogs, cycle, full_run, ingest, proposing, scanning, tracking
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators.keyed import DuplicateKey
 from workflow_audit.plans.registry import named_queries
 from workflow_audit.session import create_session, save
 from workflow_audit.settings import Method, Mode, Settings
 from workflow_audit.sources import tables, usage_json
+from workflow_audit.sources.landing import Landing
 from workflow_audit.sources.store import Store
 from workflow_audit.streaming import catalogs as catalog_streams
 from workflow_audit.streaming import pull_requests as pull_request_streams
@@ -48,6 +49,7 @@ OPTIONS = {
     "refresh": {"action": "store_true", "help": "also reload the actions that have stored tags"},
     "force": {"action": "store_true", "help": "also list the repositories that have a checkout"},
     "declined": {"help": "a text file of repositories, one per line, to close without a proposal"},
+    "answers": {"required": True, "help": "a Parquet table of repo_full_name and answer; only y or Y accepts"},
     "source": {"required": True, "help": "the file or folder to read"},
     "target": {"required": True, "help": "the folder to write, which must not exist"},
     "flat": {"action": "store_true", "help": "the folders are named owner_repo, not owner/repo"},
@@ -73,6 +75,11 @@ def _ingest_checkouts(audit: Audit, store: Store, source: str, flat: bool) -> Re
     return ingest.ingest_checkouts(source, audit.landing, audit.repos if flat else None)
 
 
+def _take_delivery(audit: Audit, store: Store, source: str) -> Result:
+    """Ingest a folder of pages and checkouts, rebuild the catalogs, usages and flags, and plan the next fetch."""
+    return cycle.take_delivery(audit, ingest.read_delivery(Landing(audit.spark, source)))
+
+
 def _merge_repos(audit: Audit, store: Store) -> Result:
     """Merge the landed search pages into the repository catalog, keeping the repositories that they lack."""
     return catalogs.merge_repos(audit.landed_repos, store)
@@ -101,6 +108,11 @@ def _propose(audit: Audit, store: Store, mode: Mode, method: Method, declined: s
     return proposing.propose(audit, store, mode, method, names)
 
 
+def _review(audit: Audit, store: Store, answers: str, mode: Mode, method: Method) -> Result:
+    """Store the pull requests that the operator accepts, and close all other handled repositories."""
+    return proposing.review(audit, store, audit.spark.read.parquet(answers), mode, method)
+
+
 def _import_tracker(audit: Audit, store: Store, source: str) -> Result:
     """Take over a Markdown tracker that was kept by hand."""
     return tracking.import_tracker(source, store)
@@ -135,6 +147,7 @@ COMMANDS = {
     "init": (_init,),
     "ingest-json": (_ingest_json, "source"),
     "ingest-checkouts": (_ingest_checkouts, "source", "flat"),
+    "take-delivery": (_take_delivery, "source"),
     "validate": (catalogs.validate,),
     "load-repos": (catalogs.load_repos, "limit"),
     "merge-repos": (_merge_repos,),
@@ -150,10 +163,12 @@ COMMANDS = {
     "store-sketches": (scanning.store_sketches,),
     "patch": (proposing.patch_files, "mode", "method"),
     "propose": (_propose, "mode", "method", "declined"),
+    "review": (_review, "answers", "mode", "method"),
     "record": (tracking.record,),
     "import-tracker": (_import_tracker, "source"),
     "refresh-ledger": (tracking.refresh_ledger,),
     "refresh-tracker": (tracking.refresh_tracker,),
+    "append-tracker": (tracking.append_tracker,),
     "render-tracker": (tracking.render_tracker,),
     "run": (_run, "mode", "method"),
     "stream": (_stream, "name", "files_per_batch", "interval"),

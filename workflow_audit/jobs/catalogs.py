@@ -86,6 +86,11 @@ def require_eligible_repos(audit: Audit) -> None:
         raise MissingInput("No repository is eligible. Land a recent repository search and run `load-repos` first.")
 
 
+def require_releases(versioned_actions: DataFrame) -> None:
+    if versioned_actions.isEmpty():
+        raise MissingInput("No action has a known release. Land the marketplace's details and run `load-actions`.")
+
+
 def _load(store: Store, table: Table, rows: DataFrame, quarantine: Table, rejects: DataFrame) -> Result:
     with store.atomic():
         loaded, rejected = concurrently(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 
 from workflow_audit.audit import MissingInput
 from workflow_audit.jobs.result import Result
+from workflow_audit.operators import checkouts
 from workflow_audit.operators.prefilter import sparse_join
-from workflow_audit.session import Saved, concurrently, materialize
+from workflow_audit.session import Saved, concurrently, materialize, no_rows
 from workflow_audit.sources import checkout_tree, landed_json
 from workflow_audit.sources.deliveries import Deliveries
 from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.landing import FEED_SCHEMAS, Landing
 
+# What a delivery of tables may hold: the feeds of pages, each with the column that identifies a row, and checkouts.
+PAGE_IDS = {"repo_search_pages": "page_id", "marketplace_pages": "page_id", "marketplace_details": "response_id"}
+DELIVERED_FEEDS = (*PAGE_IDS, "repo_files", "repo_snapshots")
+
 
 def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
     """Load the files that are new in each subfolder named after a feed. Bad lines go to ``quarantine/<feed>``.
@@ -23,16 +29,10 @@ def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
     Rows remember the file that they came from, so a second run skips it unless its size or time has changed.
     """
 
-    def add_new(table: Deliveries, rows: DataFrame) -> Saved:
-        if table.exists():
-            known = materialize(table.read(f"{landed_json.SOURCE} STRING").distinct())
-            rows = sparse_join(rows, known, [landed_json.SOURCE], "anti").select(*rows.columns)
-        return table.add(rows)
-
     def ingest(feed: str) -> Result:
         lines = landed_json.read_lines(landing.spark, f"{json_dir}/{feed}", feed)
-        rejected = add_new(landing.quarantine(feed), landed_json.rejects(lines))
-        loaded = add_new(landing.deliveries(feed), landed_json.records(lines))
+        rejected = _add_new(landing.quarantine(feed), landed_json.rejects(lines), landed_json.SOURCE)
+        loaded = _add_new(landing.deliveries(feed), landed_json.records(lines), landed_json.SOURCE)
         counts = {"loaded": loaded.row_count, "quarantined": rejected.row_count}
         return Result(loaded.rows.drop(landed_json.SOURCE), counts)
 
@@ -52,3 +52,42 @@ def ingest_checkouts(tree_dir: str, landing: Landing, flat_layout_of: DataFrame
     saved = landing.deliveries("repo_files").add(tree.files, replacing=tree.repos, readable=F.count("content"))
     unreadable = saved.row_count - saved.metrics["readable"]
     return Result(saved.rows, {"files": saved.row_count, "unreadable": unreadable, "skipped": skipped.row_count})
+
+
+def read_delivery(source: Landing) -> dict[str, DataFrame]:
+    """The pages and checkouts in a folder that is laid out like the landing folder."""
+    delivery = {feed: source.read(feed) for feed in DELIVERED_FEEDS if source.deliveries(feed).exists()}
+    if not delivery:
+        raise MissingInput(f"{source.root} has no <feed>.parquet for any of {', '.join(DELIVERED_FEEDS)}.")
+    return delivery
+
+
+def ingest_delivery(delivery: Mapping[str, DataFrame], landing: Landing) -> Result:
+    """Add tables of pages and checkouts, given by feed, to the feeds. Returns the repositories that got a checkout.
+
+    Pages accumulate, and those whose ids have landed before are skipped. A checkout, even an empty one, replaces all
+    earlier files of its repository. So a delivery can be ingested again after a stop at any point.
+    """
+    if unknown := sorted(delivery.keys() - set(DELIVERED_FEEDS)):
+        raise ValueError(f"A delivery holds {', '.join(DELIVERED_FEEDS)}, but not {', '.join(unknown)}.")
+    feeds = {feed: no_rows(landing.spark, FEED_SCHEMAS[feed]) for feed in DELIVERED_FEEDS} | dict(delivery)
+
+    def add_pages(feed: str) -> int:
+        if feed not in delivery and landing.deliveries(feed).exists():
+            return 0
+        return _add_new(landing.deliveries(feed), feeds[feed], PAGE_IDS[feed]).row_count
+
+    def add_checkouts() -> Result:
+        repos, files = checkouts.delivered(feeds["repo_files"], feeds["repo_snapshots"])
+        return Result(repos, {"repo_files": landing.deliveries("repo_files").add(files, replacing=repos).row_count})
+
+    fetched, *page_counts = concurrently(landing.spark, add_checkouts, *(partial(add_pages, feed) for feed in PAGE_IDS))
+    return Result(fetched.rows, dict(zip(PAGE_IDS, page_counts)) | fetched.counts)
+
+
+def _add_new(table: Deliveries, rows: DataFrame, key: str) -> Saved:
+    """Deliver the rows whose value of ``key`` no earlier delivery had."""
+    if table.exists():
+        known = materialize(table.read(f"{key} {dict(rows.dtypes)[key]}").distinct())
+        rows = sparse_join(rows, known, [key], "anti").select(*rows.columns)
+    return table.add(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from workflow_audit.audit import Audit
 from workflow_audit.functions.names import REPO
 from workflow_audit.jobs.result import Result
-from workflow_audit.operators import proposals, rewrite, templates
+from workflow_audit.operators import proposals, pull_requests, rewrite, templates
 from workflow_audit.session import Saved, concurrently, materialize
 from workflow_audit.settings import Method, Mode
 from workflow_audit.sources import tables
@@ -31,20 +31,32 @@ def propose(
     and one that finished keeps every later run from proposing the same repository again.
     """
     mentions = _unhandled_mentions(audit, store, mode, method)
-    with store.atomic():
-        patches = rewrite.patched_files(audit.files, mentions, mode, method)
-        patched = store.append(tables.PATCHED_FILES, _stamped(patches, audit, mode))
-        outcomes = proposals.outcomes(mentions, patched.rows, audit.blocked_repos, mode, declined)
-        handled = store.append(tables.OUTCOMES, _stamped(outcomes, audit, mode))
+    return _store_drafts(audit, store, mode, method, mentions, templates.repo_templates(audit.files), declined)[0]
 
-        def draft() -> Saved:
-            found = templates.repo_templates(audit.files)
-            drafts = proposals.drafts(handled.rows, mentions, patched.rows, audit.repos, found, mode, audit.settings)
-            return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode))
 
-        drafted, _ = concurrently(store.spark, draft, lambda: exclude(audit, store, proposals.exclusions(handled.rows)))
-    counts = {"handled": handled.row_count, "patched_files": patched.row_count, "proposals": drafted.row_count}
-    return Result(drafted.rows, counts)
+def review(audit: Audit, store: Store, answers: DataFrame, mode: Mode, method: Method = Method.EXACT) -> Result:
+    """Propose only where the operator agrees, and close the other repositories as declined.
+
+    ``answers`` has ``repo_full_name`` and ``answer``. Only y or Y accepts: any other answer declines, as do
+    conflicting ones and none at all. Accepted pull requests are stored as by ``propose``, in one commit with a log of
+    the reviews. Returns this run's reviews, the accepted ones with the ``final_body`` to send.
+    """
+    mentions, found = concurrently(
+        store.spark,
+        lambda: _unhandled_mentions(audit, store, mode, method),
+        lambda: materialize(templates.repo_templates(audit.files)),
+    )
+    declined = proposals.not_accepted(mentions, answers)
+    open_counts = pull_requests.open_counts(*audit.pull_request_feeds)
+    with store.atomic():
+        queued, outcomes = _store_drafts(audit, store, mode, method, mentions, found, declined)
+        asked = outcomes.where(F.col("outcome").isin("proposed", "declined"))
+        addressed = proposals.envelopes(asked, audit.repos, found, mode, audit.settings)
+        reviews = _stamped(proposals.reviews(addressed, open_counts, store.read(tables.EXCLUSIONS)), audit, mode)
+        logged = store.append(tables.REVIEWS, reviews, declined=F.count_if(F.col("reason") == "declined"))
+    bodies = queued.rows.select(REPO, F.col("text").alias("final_body"))
+    rows = logged.rows.join(bodies, REPO, "left").select(*logged.rows.columns, "final_body")
+    return Result(rows, queued.counts | logged.metrics)
 
 
 def close_handled(audit: Audit, store: Store, mode: Mode, method: Method = Method.EXACT) -> Result:
@@ -64,6 +76,33 @@ def exclude(audit: Audit, store: Store, repos: DataFrame) -> Saved:
     return store.insert_missing(tables.EXCLUSIONS, earlier.unionByName(repos.join(earlier, REPO, "anti")))
 
 
+def _store_drafts(
+    audit: Audit,
+    store: Store,
+    mode: Mode,
+    method: Method,
+    mentions: DataFrame,
+    repo_templates: DataFrame,
+    declined: DataFrame | None,
+) -> tuple[Result, DataFrame]:
+    """Commit patches, outcomes, drafts and exclusions. Returns the drafts and the outcomes."""
+    with store.atomic():
+        patches = rewrite.patched_files(audit.files, mentions, mode, method)
+        patched = store.append(tables.PATCHED_FILES, _stamped(patches, audit, mode))
+        outcomes = proposals.outcomes(mentions, patched.rows, audit.blocked_repos, mode, declined)
+        handled = store.append(tables.OUTCOMES, _stamped(outcomes, audit, mode))
+
+        def draft() -> Saved:
+            drafts = proposals.drafts(
+                handled.rows, mentions, patched.rows, audit.repos, repo_templates, mode, audit.settings
+            )
+            return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode))
+
+        drafted, _ = concurrently(store.spark, draft, lambda: exclude(audit, store, proposals.exclusions(handled.rows)))
+    counts = {"handled": handled.row_count, "patched_files": patched.row_count, "proposals": drafted.row_count}
+    return Result(drafted.rows, counts), handled.rows
+
+
 def _unhandled_mentions(audit: Audit, store: Store, mode: Mode, method: Method) -> DataFrame:
     mentions = audit.mentions(mode, method)
     # An audit that reads its inputs from elsewhere does not know what this store has already handled.

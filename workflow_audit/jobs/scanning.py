@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.audit import Audit, MissingInput
-from workflow_audit.jobs.catalogs import require_eligible_repos
+from workflow_audit.jobs.catalogs import require_eligible_repos, require_releases
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators import history, keyed, outdated, scan, sketches
 from workflow_audit.settings import Method
@@ -55,8 +55,8 @@ def flag_outdated(audit: Audit, store: Store, method: Method = Method.EXACT, all
     be unique unless the exact scan found them.
     """
     usages, releases = audit.usages_and_releases(method)
-    if not allow_empty and releases.isEmpty():
-        raise MissingInput("No action has a known release. Land the marketplace's details and run `load-actions`.")
+    if not allow_empty:
+        require_releases(releases)
     is_scanned = method == Method.EXACT and (audit.store is None or audit.store.is_loaded(tables.FINDINGS))
     flags = outdated.flags(usages, releases, method)
     saved = store.replace(tables.FLAGS_BY[method], flags, check_key=not is_scanned, outdated=F.count_if("is_outdated"))

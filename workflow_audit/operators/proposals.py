@@ -97,6 +97,13 @@ def outcomes(
     )
 
 
+def not_accepted(mentions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The mentioned repositories that have no ``answer``, or any other than y or Y."""
+    is_yes = F.col("answer").isin("y", "Y").eqNullSafe(True)
+    accepted = answers.groupBy(REPO).agg(F.bool_and(is_yes).alias("accepted")).where("accepted")
+    return mentions.select(REPO).distinct().join(accepted, REPO, "left").where(F.isnull("accepted")).select(REPO)
+
+
 def exclusions(decided: DataFrame) -> DataFrame:
     """Whatever its outcome, a repository that was handled is closed to further proposals."""
     outcome = F.col("outcome")
@@ -122,15 +129,31 @@ def drafts(
     listed = union_all([change_lines(mentions, mode).drop("mode"), paths])
     texts = ordered.joined_text(listed.join(proposed, REPO, "semi"), [REPO], _IN_FILE_ORDER, line="\n", files="\n")
 
+    introduction = WORDING[mode].introduction
+    body = F.concat(F.lit(introduction), "line", F.lit("\n"))
+    addressed = envelopes(proposed, repos, templates, mode, settings)
+    return (
+        texts.join(addressed, REPO)
+        .select("*", computed_once(around=around_description(F.col("template"))))
+        .select(
+            *addressed.drop("template").columns,
+            "files",
+            F.concat("around.before", body, "around.after").alias("text"),
+            (F.length("around.before") + 1).alias("body_start"),
+            (F.length("line") + len(introduction) + 1).alias("body_length"),
+            "template",
+        )
+    )
+
+
+def envelopes(decided: DataFrame, repos: DataFrame, templates: DataFrame, mode: Mode, settings: Settings) -> DataFrame:
+    """All of each repository's pull request but its text and files: the title, the branches and the template."""
     wording = WORDING[mode]
     branch = f"{settings.branch_prefix}/{wording.branch}-{int(settings.run_time.timestamp())}"
     base = F.coalesce("default_branch", F.lit("main"))
-    body = F.concat(F.lit(wording.introduction), "line", F.lit("\n"))
     return (
-        texts.join(proposed, REPO)
-        .join(repos.select(REPO, "default_branch"), REPO, "left")
+        decided.join(repos.select(REPO, "default_branch"), REPO, "left")
         .join(templates.select(REPO, "template"), REPO, "left")
-        .select("*", computed_once(around=around_description(F.col("template"))))
         .select(
             REPO,
             "mention_count",
@@ -141,15 +164,17 @@ def drafts(
             base.alias("base"),
             _compare_url(base, branch, settings).alias("compare_url"),
             F.lit(True).alias("draft"),
-            "files",
-            F.concat("around.before", body, "around.after").alias("text"),
-            (F.length("around.before") + 1).alias("body_start"),
-            (F.length("line") + len(wording.introduction) + 1).alias("body_length"),
             "template",
         )
     )
 
 
+def reviews(addressed: DataFrame, open_counts: DataFrame, closed: DataFrame) -> DataFrame:
+    """What the operator decided on: each envelope, how many open pull requests touch workflows, and the ``reason``."""
+    facts = {"prs_to_review": F.zeroifnull("workflow_pr_count"), "uses_template": F.isnotnull("template")}
+    return addressed.join(open_counts, REPO, "left").join(closed, REPO).withColumns(facts)
+
+
 def with_parts(drafted: DataFrame, mode: Mode) -> DataFrame:
     """Drafts with, in place of their text, its ``body`` and the list of ``changes`` that ends the body."""
     body = F.substr("text", "body_start", "body_length")

@@ -124,10 +124,15 @@ def composite_usages(found: DataFrame) -> DataFrame:
 
 def snapshot_usages(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The usages of each distinct snapshot, or of those whose distinct ids ``only`` lists."""
-    files = _snapshot_files(snapshots)
+    files = yaml_files(_snapshot_entries(snapshots))
     return usages(_snapshot_findings(files) if only is None else within(only, files, _snapshot_findings))
 
 
+def snapshot_files(snapshots: DataFrame, only: DataFrame) -> DataFrame:
+    """The files, whatever their suffix, of the snapshots whose distinct ids ``only`` lists."""
+    return within(only, _snapshot_entries(snapshots), _last_entries)
+
+
 def line_hits(files: DataFrame) -> DataFrame:
     """The first thing that looks like a use of an action on each line, be it in a comment or a broken file."""
     lines = files.select(*FILE, F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
@@ -182,14 +187,18 @@ def first_line_usages(files: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_files(snapshots: DataFrame) -> DataFrame:
+def _snapshot_entries(snapshots: DataFrame) -> DataFrame:
     entries = snapshots.select("snapshot_id", REPO, "fetched_at", F.posexplode("files").alias("index", "file"))
-    return yaml_files(entries.select("*", "file.*").drop("file"))
+    return entries.select("*", "file.*").drop("file").where(F.isnotnull("file_path"))
 
 
-def _snapshot_findings(files: DataFrame) -> DataFrame:
+def _last_entries(entries: DataFrame) -> DataFrame:
     """Of a path that a snapshot lists twice, the last entry counts."""
-    return flattened(latest(with_outline(files), ["snapshot_id", "file_path"], ["index"]).drop("index"))
+    return latest(entries, ["snapshot_id", "file_path"], ["index"]).drop("index")
+
+
+def _snapshot_findings(files: DataFrame) -> DataFrame:
+    return flattened(_last_entries(with_outline(files)))
 
 
 def _values(found: DataFrame) -> DataFrame:

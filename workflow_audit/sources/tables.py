@@ -160,6 +160,21 @@ PROPOSALS = Table(
     key=tuple(_REPO),
     stage="propose",
 )
+REVIEWS = Table(
+    "reviews",
+    {
+        **_RUN,
+        **_REPO,
+        "title": STRING,
+        "head": STRING,
+        "base": STRING,
+        "prs_to_review": BIGINT,
+        "reason": STRING,
+        "uses_template": BOOLEAN,
+    },
+    key=tuple(_REPO),
+    stage="review",
+)
 EXCLUSIONS = Table("exclusions", _REPO | {"reason": STRING}, key=tuple(_REPO), stage="propose")
 
 # Tracking
