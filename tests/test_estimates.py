@@ -52,7 +52,9 @@ def test_frequent_versions_are_found(run_query, plain):
     assert_frequent_versions(tuples(run_query(estimates.approx_frequent_refs)), counts)
 
 
-def test_frequent_versions_are_found_among_more_versions_than_counters(spark):
+@pytest.mark.parametrize("sketches_per_merge", [2, sketches.SKETCHES_PER_MERGE])
+def test_frequent_versions_are_found_among_more_versions_than_counters(spark, monkeypatch, sketches_per_merge):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", sketches_per_merge)
     number = F.col("id")
     version = F.when(number % 3 == 0, "v1@x").when(number % 600 < 5, "v2").when(number % 600 == 5, "v3")
     usages = spark.range(300_000).select(

@@ -12,6 +12,8 @@ from workflow_audit.functions.control import first_that_applies
 PRECISION_BITS = 14
 # With this many counters, a frequent-items count is off by less than 0.03 % of all rows.
 TRACKED_VERSIONS = 10_000
+# Sketches are merged in two steps, the first taking this many each. A million input splits then leave a thousand.
+SKETCHES_PER_MERGE = 1_000
 
 
 def reach_sketches(usages: DataFrame) -> DataFrame:
@@ -47,10 +49,16 @@ def frequent_versions(usages: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every action version with ``min_share`` of all usages, and none with under half of that, in one pass."""
     threshold = 0.75 * min_share
     versions = usages.select(F.concat("action_name", F.lit("@"), "action_version").alias("version")).dropna()
-    top = F.call_function("approx_top_k", F.col("version"), F.lit(int(2 / min_share)), F.lit(TRACKED_VERSIONS))
+    bundled = versions.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    sketch = F.expr(f"approx_top_k_accumulate(version, {TRACKED_VERSIONS})").alias("sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_VERSIONS})").alias("sketch")
     return (
-        versions.agg(top.alias("top"), F.count("*").alias("total_usages"))
-        .select(F.inline("top"), "total_usages")
+        bundled.groupBy("bundle")
+        .agg(sketch, F.count("*").alias("usages"))
+        # Grouped by a constant, so that no usages give no row and not an empty sketch.
+        .groupBy(F.lit("all"))
+        .agg(merged, F.sum("usages").alias("total_usages"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")), "total_usages")
         .where(F.col("count") >= threshold * F.col("total_usages"))
         .select(
             names.action_name(F.col("item")).alias("action_name"),
