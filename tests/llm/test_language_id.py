@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -46,15 +45,22 @@ def plain_scores(training: list[tuple], texts: list[str]) -> list[np.ndarray]:
     return [sum(map(of_word, regex.findall(r"\pL+", text.lower()))) for text in texts]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return fit_language_model(documents(spark, [*written(1, 3, 40), (1, None, "aa"), (2, "unlabelled", None)], "lang"))
+def identified(spark, texts, model) -> list:
+    return identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
 
 
-def test_every_step_of_the_back_off_matches_the_plain_version(model):
+@pytest.fixture(scope="module", params=[400_000, 60, 0], ids=["broadcast", "partly_joined", "joined"])
+def model(request, spark):
+    training = documents(spark, [*written(1, 3, 40), (1, None, "aa"), (2, "unlabelled", None)], "lang")
+    fitted = fit_language_model(training, max_entries=request.param)
+    assert fitted.common.is_whole == (request.param == 400_000)
+    return fitted
+
+
+def test_every_step_of_the_back_off_matches_the_plain_version(spark, model):
     texts = [text for _, text, _ in written(2, 20, 2)] + ["ka", "xschx", "xungx to", "xöx", "xéx ra", "qqq"]
-    found = model.identify(pa.array(texts)).to_pylist()
-    for result, scores in zip(found, plain_scores(written(1, 3, 40), texts)):
+    texts += ["xöx xöx", *written(1, 3, 40)[0][1].split()]
+    for result, scores in zip(identified(spark, texts, model), plain_scores(written(1, 3, 40), texts), strict=True):
         assert result["lang_pred"] == list(SYLLABLES)[scores.argmax()]
         assert result["score"] == pytest.approx(1 / np.exp(scores - scores.max()).sum(), abs=1e-5)
 
@@ -68,12 +74,13 @@ def test_odd_rows_each_get_an_answer(spark, model):
     assert all(0 <= row.score <= 1 for row in found)
 
 
-def test_a_pruned_model_stays_within_its_bound_and_backs_off(spark):
+def test_the_workers_get_no_more_of_a_model_than_its_bound(spark):
     model = fit_language_model(documents(spark, written(3, 30, 200), "lang"), max_entries=90)
     _, texts, languages = zip(*written(4, 30, 10))
 
-    assert all(len(table.gains) <= 90 for table in model.frequencies.values())
-    assert model.identify(pa.array(texts)).field("lang_pred").to_pylist() == list(languages)
+    assert all(len(table.gains) <= 90 for table in model.common.frequencies.values())
+    assert [row.lang_pred for row in identified(spark, texts, model)] == list(languages)
+    assert identify_languages(documents(spark, []), model).isEmpty()
 
 
 def test_without_training_everything_is_undetermined(spark):

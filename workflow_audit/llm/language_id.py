@@ -3,23 +3,29 @@
 A word that some language knows is scored by its log frequency in each. Any other word is scored by the mean over
 those of its longest character n-grams that some language knows, or else over ever shorter ones. What a language has
 not seen gets one low frequency, the same in all. A text's scores are the sums over its words.
+
+The model is a table that grows with the corpus. Its commonest features, of a bounded number, go to the workers and
+settle most words where the texts are read. The other words are joined to the table, so the bound changes no result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workflow_audit.functions.control import let
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.words import Words, span_hashes, utf8_buffers
 from workflow_audit.llm.workers import map_batches, per_document, struct_of, text_column, valid_text
-from workflow_audit.session import workspace
+from workflow_audit.operators.keyed import lookup, union_all
+from workflow_audit.session import materialize, workspace
 
 UNDETERMINED = "und"
 
@@ -48,55 +54,86 @@ class _Frequencies:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The languages in alphabetical order, and their frequencies by order, in the sequence of backing off."""
+class _CommonFeatures:
+    """What the workers hold of a model, by order and in the sequence of backing off. It may be the whole of it."""
 
-    languages: list[str]
+    language_count: int
     frequencies: dict[int, _Frequencies]
+    is_whole: bool
 
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        if not self.languages:
-            return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+    def score_texts(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``totals`` by language, and the ``rare`` words that only the whole model can add to them."""
         words = Words.of_letters(texts)
         encoded = words.strings().dictionary_encode()
-        numbers, by_word = encoded.indices.to_numpy(), self._word_scores(encoded.dictionary)
-        totals = np.array([np.bincount(words.by_text.owners, scores[numbers], len(texts)) for scores in by_word.T])
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        orders = [order for order in self.frequencies if self.is_whole or order == _WHOLE_WORD]
+        by_word, is_known = self._back_off(encoded.dictionary, orders)
+        numbers = words.by_text.holding(encoded.indices.to_numpy())
+        totals = [np.bincount(numbers.owners, scores[numbers.values], len(texts)) for scores in by_word.T]
+        rare = numbers.where(~(is_known | self.is_whole)[numbers.values])
         return struct_of(
-            lang_pred=pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=0)), UNDETERMINED),
-            score=pc.if_else(has_letter, posterior, 0.0),
+            has_letter=pc.match_substring_regex(texts, r"\pL").fill_null(False),
+            totals=_as_lists(np.column_stack(totals)),
+            rare=rare.lists_of(encoded.dictionary.take(rare.values)),
         )
 
-    def _word_scores(self, words: pa.StringArray) -> np.ndarray:
-        scores, unscored = np.zeros((len(words), len(self.languages))), np.arange(len(words))
-        for order, frequencies in self.frequencies.items():
+    def score_words(self, batch: pa.RecordBatch) -> dict:
+        scores, _ = self._back_off(batch["word"], list(self.frequencies))
+        return {"word": batch["word"], "scores": _as_lists(scores)}
+
+    def _back_off(self, words: pa.StringArray, orders: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        scores, is_known = np.zeros((len(words), self.language_count)), np.zeros(len(words), bool)
+        for order in orders:
+            unscored = np.flatnonzero(~is_known)
             features = _feature_hashes(words.take(unscored), order)
-            scores[unscored], is_known = frequencies.mean_gains(features, len(self.languages))
-            unscored = unscored[~is_known]
-        return scores
+            scores[unscored], is_known[unscored] = self.frequencies[order].mean_gains(features, self.language_count)
+        return scores, is_known
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequency of every word and n-gram in each language.
+
+    Attributes:
+        languages: In alphabetical order.
+        features: A stored table of ``order``, ``feature`` and ``gains``: its log frequencies above the floor.
+        common: The part of that table that is sent to the workers.
+        joined_orders: The sequence of backing off, up to the last order of which ``common`` holds only a part.
+    """
+
+    languages: list[str]
+    features: DataFrame
+    common: _CommonFeatures
+    joined_orders: list[int]
 
 
 def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_entries: int = 400_000) -> LanguageModel:
     """Count the words and n-grams of all texts that have a ``lang``; repeated rows count each time.
 
-    The model goes to every worker, so it holds at most ``max_entries`` frequencies of words and as many of each
-    order of n-grams: the most frequent, in equal parts for each language. Rarer words are left to the back-off.
+    The model keeps them all. At most ``max_entries`` frequencies of words, and as many of each order of n-grams, are
+    sent to the workers.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text()).where(F.isnotnull("lang"))
     total = F.sum("count").alias("count")
     by_batch = map_batches(labelled, _count_words, "lang STRING, word STRING, count LONG")
     words = by_batch.groupBy("lang", "word").agg(total)
     schema = "lang STRING, `order` LONG, feature LONG, count LONG"
-    with workspace(docs.sparkSession, "language-id") as keep:
+    with workspace(docs.sparkSession, "language-model") as keep:
         counted = map_batches(words, partial(_count_features, longest_gram), schema)
-        features = keep(counted.groupBy(*_KIND, "feature").agg(total))
-        kept = features.join(keep(_cutoffs(features, max_entries)), _KIND).where("count >= least_count")
-        table = kept.select(*_KIND, "feature", "count", "total").toArrow()
-
-    languages = sorted(table["lang"].unique().to_pylist())
-    by_order = {order: table.filter(pc.equal(table["order"], order)) for order in _orders(longest_gram)}
-    return LanguageModel(languages, {order: _frequencies(rows, languages) for order, rows in by_order.items() if rows})
+        counts = keep(counted.groupBy(*_KIND, "feature").agg(total))
+        floors = keep(_floors(counts))
+        gain = F.log(F.col("count") / F.col("floor")).cast("float")
+        gains = F.map_from_entries(F.collect_list(F.struct("lang", gain))).alias("gains")
+        features = materialize(counts.join(floors, _KIND).groupBy("order", "feature").agg(total, gains))
+        languages = sorted({row["lang"] for row in floors.collect()})
+
+    cutoffs, orders = _cutoffs(features, max_entries), _orders(longest_gram)
+    cutoff = F.get(F.lit([cutoffs.get(order, 0) for order in sorted(orders)]), F.col("order").cast("int"))
+    table = features.where(F.col("count") > cutoff).select("order", "feature", F.explode("gains").alias("lang", "gain"))
+    entries = table.toArrow()
+    by_order = {order: entries.filter(pc.equal(entries["order"], order)) for order in orders}
+    frequencies = {order: _frequencies(rows, languages) for order, rows in by_order.items() if rows}
+    joined_orders = orders[: max(map(orders.index, cutoffs), default=-1) + 1]
+    return LanguageModel(languages, features, _CommonFeatures(len(languages), frequencies, not cutoffs), joined_orders)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,7 +143,53 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``und`` with score 0, as is every text if the model learned nothing. Ties, as for a script that no language
     knows, go to the alphabetically first language. No rows give no rows.
     """
-    return per_document(docs, text_column(docs, model.identify, "lang_pred STRING, score DOUBLE"))
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    fields = "has_letter BOOLEAN, totals ARRAY<DOUBLE>, rare ARRAY<STRING>"
+    scored = per_document(docs, text_column(docs, model.common.score_texts, fields))
+    if model.common.is_whole:
+        return _verdicts(scored, model.languages)
+
+    with workspace(docs.sparkSession, "language-id") as keep:
+        scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
+        rare = scored.select("row", F.explode("rare").alias("word"))
+        by_word = _score_rare_words(keep(rare.select("word").distinct()), model, keep)
+        sums = F.array(*(F.sum(F.col("scores")[place]) for place in range(len(model.languages))))
+        added = lookup(rare, by_word, "word", "inner").groupBy("row").agg(sums.alias("added"))
+        totals = F.coalesce(F.zip_with("totals", "added", lambda common, rest: common + rest), "totals")
+        return materialize(_verdicts(scored.join(added, "row", "left").withColumn("totals", totals), model.languages))
+
+
+def _score_rare_words(words: DataFrame, model: LanguageModel, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``scores`` of each distinct ``word``, by one join per order until the workers hold all that is left."""
+    means = F.array(*(F.avg(F.zeroifnull(F.try_element_at("gains", F.lit(lang)))) for lang in model.languages))
+    scored = []
+    for order in model.joined_orders:
+        # A word travels as its hash, or a long one would be shuffled once for each of its n-grams.
+        words = words.withColumn("word_hash", F.xxhash64("word"))
+        wanted = map_batches(words, partial(_list_features, order), "word_hash LONG, feature LONG")
+        known = lookup(wanted, model.features.where(F.col("order") == order), "feature", "inner")
+        found = known.groupBy("word_hash").agg(means.alias("scores"))
+        tried = keep(words.join(found, "word_hash", "left").drop("word_hash"))
+        scored.append(tried.where(F.isnotnull("scores")))
+        words = tried.where(F.isnull("scores")).select("word")
+    return union_all([*scored, map_batches(words, model.common.score_words, "word STRING, scores ARRAY<DOUBLE>")])
+
+
+def _verdicts(scored: DataFrame, languages: list[str]) -> DataFrame:
+    def relative_to(best: Column) -> Column:
+        return F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - best))
+
+    language = F.element_at(F.lit(languages), F.array_position("totals", F.array_max("totals")).cast("int"))
+    return scored.select(
+        "doc_id",
+        F.when(F.col("has_letter"), language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), 1 / let(F.array_max("totals"), relative_to)).otherwise(0.0).alias("score"),
+    )
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return Ragged.of_lengths(matrix.astype(np.float64).ravel(), np.full(*matrix.shape)).to_arrow()
 
 
 def _orders(longest_gram: int) -> list[int]:
@@ -125,6 +208,11 @@ def _feature_hashes(words: pa.StringArray, order: int) -> Ragged:
     return grams.holding(span_hashes(data, characters[grams.values], characters[grams.values + order]))
 
 
+def _list_features(order: int, batch: pa.RecordBatch) -> dict:
+    features = _feature_hashes(batch["word"], order)
+    return {"word_hash": batch["word_hash"].take(features.owners), "feature": features.values.view(np.int64)}
+
+
 def _count_words(batch: pa.RecordBatch) -> dict:
     words, langs = Words.of_letters(batch["text"]), batch["lang"].dictionary_encode()
     encoded, lang_count = words.strings().dictionary_encode(), len(langs.dictionary)
@@ -147,29 +235,27 @@ def _count_features(longest_gram: int, batch: pa.RecordBatch) -> dict:
     return {"lang": langs.dictionary.take(lang), "order": order, "feature": hashes, "count": counts}
 
 
-def _cutoffs(features: DataFrame, max_entries: int) -> DataFrame:
-    """For each language and order, the ``total`` of all counts and the ``least_count`` that fits its allowance.
+def _floors(counts: DataFrame) -> DataFrame:
+    """For each language and order, the count that stands for unseen: a quarter of that order's least frequency."""
+    kinds = counts.groupBy(*_KIND).agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+    least_share = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("order"))
+    return kinds.select(*_KIND, (least_share / 4 * F.col("total")).alias("floor"))
+
+
+def _cutoffs(features: DataFrame, max_entries: int) -> dict[int, int]:
+    """For each order that has too many entries for the workers, the count that a feature must exceed to go to them.
 
     The window runs over distinct counts, of which a total of ``n`` allows fewer than ``sqrt(2 n)``.
     """
-    allowance = max_entries // max(features.select("lang").distinct().count(), 1)
-    by_count = features.groupBy(*_KIND, "count").agg(F.count("*").alias("features"))
-    so_far = F.sum("features").over(Window.partitionBy(*_KIND).orderBy(F.desc("count")))
-    return (
-        by_count.withColumn("fits", so_far <= allowance)
-        .groupBy(*_KIND)
-        .agg(
-            F.sum(F.col("count") * F.col("features")).alias("total"),
-            F.min(F.when(F.col("fits"), F.col("count"))).alias("least_count"),
-        )
-    )
+    by_count = features.groupBy("order", "count").agg(F.sum(F.size("gains")).alias("entries"))
+    so_far = F.sum("entries").over(Window.partitionBy("order").orderBy(F.desc("count")))
+    beyond = by_count.withColumn("fits", so_far <= max_entries).where("NOT fits")
+    return dict(beyond.groupBy("order").agg(F.max("count")).collect())
 
 
 def _frequencies(rows: pa.Table, languages: list[str]) -> _Frequencies:
-    counts, totals = rows["count"].to_numpy(), rows["total"].to_numpy()
-    features, shares = rows["feature"].to_numpy().view(np.uint64), counts / totals
+    features = rows["feature"].to_numpy().view(np.uint64)
     hashes, lengths = np.unique(features, return_counts=True)
     entries = Ragged.of_lengths(np.argsort(features).astype(np.int32), lengths)
-    floor = shares.min() / 4
-    gains = np.log(shares / floor).astype(np.float32)
-    return _Frequencies(hashes, entries, pc.index_in(rows["lang"], pa.array(languages)).to_numpy(), gains)
+    numbers = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+    return _Frequencies(hashes, entries, numbers, rows["gain"].to_numpy())
