@@ -10,6 +10,7 @@ settle most words where the texts are read. The other words are joined to the ta
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -32,6 +33,8 @@ UNDETERMINED = "und"
 # The order of a feature is its number of characters, or this for a whole word.
 _WHOLE_WORD = 0
 _KIND = ["lang", "order"]
+# A feature's level is the logarithm of its count, so a corpus of any size has at most some five hundred levels.
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ class LanguageModel:
 
     Attributes:
         languages: In alphabetical order.
-        features: A stored table of ``order``, ``feature`` and ``gains``: its log frequencies above the floor.
+        features: A stored table of ``order``, ``feature``, ``level`` and ``gains`` (log frequencies above the floor).
         common: The part of that table that is sent to the workers.
         joined_orders: The sequence of backing off, up to the last order of which ``common`` holds only a part.
     """
@@ -123,12 +126,13 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_entries: int
         floors = keep(_floors(counts))
         gain = F.log(F.col("count") / F.col("floor")).cast("float")
         gains = F.map_from_entries(F.collect_list(F.struct("lang", gain))).alias("gains")
-        features = materialize(counts.join(floors, _KIND).groupBy("order", "feature").agg(total, gains))
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("count"))).alias("level")
+        features = materialize(counts.join(floors, _KIND).groupBy("order", "feature").agg(level, gains))
         languages = sorted({row["lang"] for row in floors.collect()})
 
     cutoffs, orders = _cutoffs(features, max_entries), _orders(longest_gram)
-    cutoff = F.get(F.lit([cutoffs.get(order, 0) for order in sorted(orders)]), F.col("order").cast("int"))
-    table = features.where(F.col("count") > cutoff).select("order", "feature", F.explode("gains").alias("lang", "gain"))
+    cutoff = F.get(F.lit([cutoffs.get(order, -1) for order in sorted(orders)]), F.col("order").cast("int"))
+    table = features.where(F.col("level") > cutoff).select("order", "feature", F.explode("gains").alias("lang", "gain"))
     entries = table.toArrow()
     by_order = {order: entries.filter(pc.equal(entries["order"], order)) for order in orders}
     frequencies = {order: _frequencies(rows, languages) for order, rows in by_order.items() if rows}
@@ -243,14 +247,14 @@ def _floors(counts: DataFrame) -> DataFrame:
 
 
 def _cutoffs(features: DataFrame, max_entries: int) -> dict[int, int]:
-    """For each order that has too many entries for the workers, the count that a feature must exceed to go to them.
-
-    The window runs over distinct counts, of which a total of ``n`` allows fewer than ``sqrt(2 n)``.
-    """
-    by_count = features.groupBy("order", "count").agg(F.sum(F.size("gains")).alias("entries"))
-    so_far = F.sum("entries").over(Window.partitionBy("order").orderBy(F.desc("count")))
-    beyond = by_count.withColumn("fits", so_far <= max_entries).where("NOT fits")
-    return dict(beyond.groupBy("order").agg(F.max("count")).collect())
+    """For each order with too many entries for the workers, the level that a feature must exceed to go to them."""
+    by_level = features.groupBy("order", "level").agg(F.sum(F.size("gains")))
+    so_far, cutoffs = Counter(), {}
+    for order, level, entries in sorted(by_level.collect(), reverse=True):
+        so_far[order] += entries
+        if so_far[order] > max_entries:
+            cutoffs.setdefault(order, level)
+    return cutoffs
 
 
 def _frequencies(rows: pa.Table, languages: list[str]) -> _Frequencies:
