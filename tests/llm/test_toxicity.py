@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from workflow_audit.llm import queries
 from workflow_audit.llm.clause_grammar import CASCADE, ClauseGrammar, Symbol
+from workflow_audit.llm.toxic_words import MARKS, SEED_WORDS
 from workflow_audit.llm.toxicity import fit_toxicity_model, score_toxicity
 
 LABELS = "doc_id LONG, toxic INT"
@@ -35,6 +36,17 @@ def labelled_rows(seed: int, count: int) -> list[tuple]:
     return rows
 
 
+def fitted(spark, toxic_texts: list[str], **options):
+    """A model of these toxic texts and 400 clean ones."""
+    texts = [*toxic_texts, *(filler(seed) for seed in range(1000, 1400))]
+    labels = [(doc_id, int(doc_id < len(toxic_texts))) for doc_id in range(len(texts))]
+    return fit_toxicity_model(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS), **options)
+
+
+def filler(seed: int, count: int = 40) -> str:
+    return prose(random.Random(seed), count, "ba ko mi su te ra vi lu pe é".split())
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([symbol for symbol in Symbol if symbol < Symbol.STOP]), max_size=12))
 def test_the_composed_table_equals_running_the_transducers_in_turn(clause):
@@ -82,6 +94,20 @@ def test_labels_teach_new_stems_and_overrule_a_seed_word(spark):
     assert bag(scored.where("score >= 0.7"), "doc_id") == bag(zip(range(0, 200, 5)))
 
 
+def test_the_bound_on_broadcast_cues_changes_no_score(spark):
+    insults = ["zorxa", "zorxb", "zorxc", "gnarf", "gnarf", "quöb", "wyx"]
+    toxic_texts = [f"{filler(n)} You {insults[n % 7]}." for n in range(56)]
+    rows = [*enumerate(f"You {insult}." for insult in [*insults, "zorxz", "quöbs"]), *odd_rows()]
+    docs = documents(spark, [*rows, *[(None, "Not a wyx, but a “gnarf”. Total quöb zorxa idiot!")] * 2])
+    whole = score_toxicity(docs, fitted(spark, toxic_texts))
+    assert bag(whole.where("score >= 0.7"), "doc_id") == bag(zip([*range(8), None, None]))
+    for max_cues in (0, 1):
+        model = fitted(spark, toxic_texts, max_cues=max_cues)
+        assert len(model.lexicon.cues) == len(MARKS | SEED_WORDS) + max_cues
+        assert bag(score_toxicity(docs, model)) == bag(whole)
+    assert score_toxicity(documents(spark, []), model).isEmpty()
+
+
 def test_odd_rows_each_get_the_base_score(spark, untrained):
     scored = score_toxicity(documents(spark, odd_rows()), untrained).where("score BETWEEN 0 AND 0.1 AND n_clauses = 0")
     assert bag(scored, "doc_id") == bag(row[:1] for row in odd_rows())

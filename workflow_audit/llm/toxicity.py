@@ -3,29 +3,34 @@
 Labels teach two things. One is the lexicon: which words and stems are insults in this corpus, in any language, and how
 far each insult or verb of harm can be trusted. The other is how the weight of a text's matched clauses, in all and
 for its length, translates into a probability.
+
+The learned cues are a table that grows with the corpus. The first of them, a bounded number, go to the workers. Words
+that have none of those are joined to the table, so the bound changes no result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workflow_audit.llm.clause_grammar import ClauseGrammar, Symbol
+from workflow_audit.llm.linking import Keep
 from workflow_audit.llm.logistic import fit_logistic, sigmoid
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.toxic_words import MARKS, PUNCTUATION, SEED_WORDS
 from workflow_audit.llm.words import Words
 from workflow_audit.llm.workers import map_batches, per_document, struct_of, text_column, valid_text
 from workflow_audit.operators.prefilter import sparse_join
-from workflow_audit.session import workspace
+from workflow_audit.session import materialize, workspace
 
 # A cue is a word, or a stem of one of these lengths followed by a star.
 _STEM_LENGTHS = range(3, 9)
@@ -36,6 +41,8 @@ _LEAST_LIFT = 10
 _VOICES_PER_TEXT, _SHINGLE_WORDS = 4, 5
 # A seed word counts as having been seen in so many toxic texts, and a learned cue in one ordinary text.
 _SEED_SIGHTINGS = 2
+# Learned cues take precedence in ascending order of these columns: the best first, and on ties the most specific.
+_PRECEDENCE = ["minus_evidence", "is_stem", "minus_length", "cue"]
 
 # The odds of a text: a constant, and weights for the logarithms of its clause weight in all and per hundred words.
 _DEFAULT_ODDS = np.array([-4.0, 2.0, 2.0])
@@ -57,6 +64,15 @@ class Lexicon:
         symbols, trust = zip(*entries.values(), (Symbol.WORD, 0.0))
         return cls(pa.array(list(entries), pa.string()), np.array(symbols, np.int8), np.array(trust))
 
+    def followed_by(self, learned: pa.Table) -> Lexicon:
+        """With rows of the table of learned cues, given in any order, as insults after all the present cues."""
+        learned = learned.sort_by([(name, "ascending") for name in _PRECEDENCE])
+        return Lexicon(
+            pa.concat_arrays([self.cues, *learned["cue"].cast(pa.string()).chunks]),
+            np.insert(self.symbols, -1, np.full(len(learned), Symbol.INSULT)),
+            np.insert(self.trust, -1, learned["trust"].to_numpy()),
+        )
+
     def entries(self, words: Words) -> np.ndarray:
         """For each word, the first cue that it has; if none, the entry after the last, which is a plain word's."""
         encoded = words.strings().dictionary_encode()
@@ -66,12 +82,17 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is toxic by the ``odds`` of its matched clauses, or else with the chance ``unexplained``."""
+    """A text is toxic by the ``odds`` of its matched clauses, or else with the chance ``unexplained``.
+
+    If ``lexicon`` holds only the first of the learned cues, ``all_cues`` is the stored table of them. ``score`` and
+    ``measure`` know just the lexicon; ``score_toxicity`` looks up the rest.
+    """
 
     lexicon: Lexicon
     grammar: ClauseGrammar
     odds: np.ndarray
     unexplained: float = 0.0
+    all_cues: DataFrame | None = None
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         clause_counts, measures = self.measure(texts)
@@ -105,9 +126,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    The lexicon takes at most ``max_cues`` learned cues, the most significant. Null ids and null labels teach nothing,
-    copies of a text count once, and a document with conflicting labels is toxic. Unless texts of both kinds are
-    labelled, the model is the grammar with the seed words and default odds.
+    The model keeps every cue that it learns. At most ``max_cues`` of them, the most significant, are sent to the
+    workers. Null ids and null labels teach nothing, copies of a text count once, and a document with conflicting labels
+    is toxic. Unless texts of both kinds are labelled, the model is the grammar with the seed words and default odds.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
@@ -122,15 +143,14 @@ def fit_toxicity_model(
             return ToxicityModel(Lexicon.of(seeds), ClauseGrammar(), _DEFAULT_ODDS)
 
         base_rate = toxic / (toxic + clean)
-        for word, *seen in by_word.where(F.col("word").isin(list(seeds))).collect():
-            seeds[word] = seeds[word][0], _trust(seen[0] + _SEED_SIGHTINGS, seen[1], base_rate)
-        candidates = _telling_cues(by_word, base_rate, math.log(word_count)).limit(max_cues).collect()
-        learned = {
-            cue: (Symbol.INSULT, _trust(in_toxic + base_rate, in_clean + 1 - base_rate, base_rate))
-            for cue, in_toxic, in_clean in candidates
-        }
-        learned = {cue: entry for cue, entry in _vouched_for(learned, examples).items() if cue not in seeds}
-        return _calibrated(ToxicityModel(Lexicon.of(seeds | learned), ClauseGrammar(), _DEFAULT_ODDS), examples)
+        trust = _trust(F.col("toxic") + _SEED_SIGHTINGS, F.col("clean"), base_rate)
+        for word, trusted in by_word.where(F.col("word").isin(list(seeds))).select("word", trust).collect():
+            seeds[word] = seeds[word][0], trusted
+        candidates = keep(_telling_cues(by_word, base_rate, math.log(word_count)))
+        learned = keep(_vouched_for(candidates, by_word, examples, keep).where(~F.col("cue").isin(list(seeds))))
+        lexicon = Lexicon.of(seeds).followed_by(learned.orderBy(*_PRECEDENCE).limit(max_cues).toArrow())
+        all_cues = materialize(learned) if learned.count() > max_cues else None
+        return _calibrated(ToxicityModel(lexicon, ClauseGrammar(), _DEFAULT_ODDS, all_cues=all_cues), examples, keep)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -139,7 +159,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts, whole and at any length, so ids may be null or repeated. Texts without a match, null and
     empty ones too, all get the model's base score. No rows give no rows.
     """
-    return per_document(docs, text_column(docs, model.score, "score DOUBLE, n_clauses LONG"))
+    fields = "score DOUBLE, n_clauses LONG"
+    if model.all_cues is None:
+        return per_document(docs, text_column(docs, model.score, fields))
+    texts = docs.select("doc_id", valid_text())
+    schema = StructType([texts.schema[0], *StructType.fromDDL(fields)])
+    return _map_with_model(texts, model, _scores, schema, materialize)
+
+
+def _scores(model: ToxicityModel, batch: pa.RecordBatch) -> dict:
+    score, n_clauses = model.score(batch["text"]).flatten()
+    return {"doc_id": batch["doc_id"], "score": score, "n_clauses": n_clauses}
+
+
+def _map_with_model(
+    rows: DataFrame, model: ToxicityModel, compute: Callable[..., dict], schema: StructType | str, keep: Keep
+) -> DataFrame:
+    """Call ``compute`` with each batch and a model whose lexicon has the first cue of every word in its ``text``."""
+    if model.all_cues is None:
+        return map_batches(rows, partial(compute, model), schema)
+    # Texts with the same hash get each other's cues as well, which changes no word's first cue.
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    words = map_batches(rows, partial(_unknown_words, model.lexicon), "text_hash LONG, word STRING")
+    found = sparse_join(words.select("text_hash", _each_cue()), model.all_cues, ["cue"])
+    by_text = keep(found.groupBy("text_hash").agg(F.collect_set(F.struct(*_PRECEDENCE, "trust")).alias("cues")))
+    joined = sparse_join(rows, by_text, ["text_hash"], "left")
+    return map_batches(joined, partial(_with_joined_cues, compute, replace(model, all_cues=None)), schema)
+
+
+def _unknown_words(lexicon: Lexicon, batch: pa.RecordBatch) -> dict:
+    words = Words.of_letters(batch["text"])
+    encoded = words.strings().dictionary_encode()
+    unknown = words.by_text.holding(encoded.indices.to_numpy()).where(lexicon.entries(words) == len(lexicon.cues))
+    seen = unknown.distinct()
+    return {"text_hash": batch["text_hash"].take(seen.owners), "word": encoded.dictionary.take(seen.values)}
+
+
+def _with_joined_cues(compute: Callable[..., dict], model: ToxicityModel, batch: pa.RecordBatch) -> dict:
+    cues = pa.Table.from_struct_array(batch["cues"].flatten())
+    return compute(replace(model, lexicon=model.lexicon.followed_by(cues)), batch)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -153,13 +211,20 @@ def _cues(words: pa.StringArray) -> list[pa.StringArray]:
     return [words, *(pc.if_else(pc.greater_equal(lengths, n), stems, None) for n, stems in starred.items())]
 
 
+def _each_cue() -> Column:
+    """A row for ``word`` itself and for each of its stems."""
+    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
+    count = 1 + F.greatest(F.length("word") - _STEM_LENGTHS.start + 1, F.lit(0))
+    return F.explode(F.slice(F.array("word", *stems), 1, count)).alias("cue")
+
+
 def _both_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("toxic", "clean")]
 
 
-def _trust(toxic: float, clean: float, base_rate: float) -> float:
+def _trust(toxic: Column, clean: Column, base_rate: float) -> Column:
     """How far the share of toxic sightings has come from the base rate towards certainty."""
-    return max(0.0, (toxic / (toxic + clean) - base_rate) / (1 - base_rate))
+    return F.greatest(F.lit(0.0), (toxic / (toxic + clean) - base_rate) / (1 - base_rate))
 
 
 def _count_sightings(batch: pa.RecordBatch) -> dict:
@@ -173,9 +238,8 @@ def _count_sightings(batch: pa.RecordBatch) -> dict:
 
 
 def _telling_cues(by_word: DataFrame, base_rate: float, least_evidence: float) -> DataFrame:
-    """Cues that lean towards toxic texts by more than chance explains, the best first and on ties the most specific."""
-    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
-    cues = by_word.select(F.explode(F.array("word", *stems)).alias("cue"), "toxic", "clean").dropna()
+    """Cues that lean towards toxic texts by more than chance explains, with their precedence and ``trust``."""
+    cues = by_word.select(_each_cue(), "toxic", "clean")
     toxic, clean = F.col("toxic"), F.col("clean")
     log_likelihood_ratio = sum(
         F.zeroifnull(count * F.log(count / (toxic + clean) / rate))
@@ -183,29 +247,36 @@ def _telling_cues(by_word: DataFrame, base_rate: float, least_evidence: float) -
     )
     leans = toxic / base_rate >= _LEAST_LIFT * clean / (1 - base_rate)
     telling = cues.groupBy("cue").agg(*_both_sums()).where(leans & (log_likelihood_ratio >= least_evidence))
-    return telling.orderBy(F.desc(log_likelihood_ratio), F.col("cue").endswith("*"), F.desc(F.length("cue")), "cue")
+    return telling.select(
+        (-log_likelihood_ratio).alias("minus_evidence"),
+        F.col("cue").endswith("*").alias("is_stem"),
+        (-F.length("cue")).alias("minus_length"),
+        "cue",
+        _trust(toxic + base_rate, clean + 1 - base_rate, base_rate).alias("trust"),
+    )
 
 
-def _vouched_for(candidates: dict[str, tuple[Symbol, float]], examples: DataFrame) -> dict[str, tuple[Symbol, float]]:
-    toxic_texts = examples.where("toxic = 1")
-    voices = map_batches(toxic_texts, partial(_voices, Lexicon.of(candidates)), "entry INT, family LONG")
+def _vouched_for(candidates: DataFrame, by_word: DataFrame, examples: DataFrame, keep: Keep) -> DataFrame:
+    cues = sparse_join(by_word.where("toxic > 0").select("word", _each_cue()), candidates, ["cue"])
+    first_cues = keep(cues.groupBy("word").agg(F.min(F.struct(*_PRECEDENCE, "trust")).alias("entry")))
+    toxic_texts = examples.where("toxic = 1").withColumn("text_hash", F.xxhash64("text"))
+    words = map_batches(toxic_texts, _occurrences, "text_hash LONG, family LONG, word STRING")
+    place = F.row_number().over(Window.partitionBy("text_hash").orderBy("entry"))
+    voices = sparse_join(words, first_cues, ["word"]).withColumn("place", place).where(f"place <= {_VOICES_PER_TEXT}")
     independent = voices.groupBy("entry").agg((F.min("family") < F.max("family")).alias("enough")).where("enough")
-    chosen = {row["entry"] for row in independent.collect()}
-    return {cue: entry for number, (cue, entry) in enumerate(candidates.items()) if number in chosen}
+    return independent.select("entry.*")
 
 
-def _voices(candidates: Lexicon, batch: pa.RecordBatch) -> dict:
+def _occurrences(batch: pa.RecordBatch) -> dict:
     words = Words.of_letters(batch["text"])
-    best_first = words.by_text.holding(candidates.entries(words)).sorted()
-    places = Ragged.ranges(best_first.bounds[:-1], np.minimum(best_first.lengths, _VOICES_PER_TEXT))
-    shingles = words.shingle_sets(words.by_text, _SHINGLE_WORDS)
-    family = shingles.values[shingles.bounds[places.owners]].view(np.int64)
-    return {"entry": best_first.values[places.values], "family": family}
+    shingles, rows = words.shingle_sets(words.by_text, _SHINGLE_WORDS), words.by_text.owners
+    family = shingles.values[shingles.bounds[rows]].view(np.int64)
+    return {"text_hash": batch["text_hash"].take(rows), "family": family, "word": words.strings()}
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame, keep: Keep) -> ToxicityModel:
     """The measures are logarithms, so on a grid of ``1 / _GRID`` they make a small table for any number of texts."""
-    cells = map_batches(examples, partial(_grid_cells, model), "cell ARRAY<LONG>, toxic LONG")
+    cells = _map_with_model(examples, model, _grid_cells, "cell ARRAY<LONG>, toxic LONG", keep)
     tally = cells.groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toArrow()
     measures = Ragged.from_arrow(tally["cell"]).values.reshape(len(tally), -1) / _GRID
     order = np.lexsort(measures.T)
