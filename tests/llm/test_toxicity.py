@@ -37,8 +37,8 @@ def labelled_rows(seed: int, count: int) -> list[tuple]:
 
 
 def fitted(spark, toxic_texts: list[str], **options):
-    """A model of these toxic texts and 400 clean ones."""
-    texts = [*toxic_texts, *(filler(seed) for seed in range(1000, 1400))]
+    """A model of these toxic texts and 400 clean ones, sixteen of which mention a gnat."""
+    texts = [*toxic_texts, *(filler(seed) + " A gnat." * (seed % 25 == 0) for seed in range(1000, 1400))]
     labels = [(doc_id, int(doc_id < len(toxic_texts))) for doc_id in range(len(texts))]
     return fit_toxicity_model(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS), **options)
 
@@ -108,6 +108,23 @@ def test_the_bound_on_broadcast_cues_changes_no_score(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_every_cue_of_a_text_counts_but_a_family_of_near_copies_only_once(spark):
+    crowds = {"wyx": "gnarf gnarf gnarf gnarf", "quöb": "gnarf dwez hyff jolx"}
+    toxic_texts = [
+        f"{filler(n + len(crowd) * 100)} You {crowd} {rarer if n < 10 else ''}."
+        for rarer, crowd in crowds.items()
+        for n in range(20)
+    ]
+    toxic_texts += [f"{filler(77, 60)} Chess, you gnarf. {filler(n, 15)}" for n in range(30)]
+    toxic_texts += [f"{filler(78)} Chess, you gnarf."]
+    # The stem that these share with "gnarf" outranks the insult "gnaw", but must not stand for the harmless "gnat".
+    toxic_texts += [f"{filler(n)} A gnat, you gnarf." for n in (79, 80)]
+    toxic_texts += [f"{filler(n)} You gnaw." for n in range(81, 89)]
+    docs = documents(spark, enumerate(f"You {word}." for word in ["wyx", "quöb", "gnarf", "gnaw", "chess", "gnat"]))
+    scored = score_toxicity(docs, fitted(spark, toxic_texts))
+    assert bag(scored, "doc_id", "n_clauses") == bag(enumerate([1, 1, 1, 1, 0, 0]))
+
+
 def test_odd_rows_each_get_the_base_score(spark, untrained):
     scored = score_toxicity(documents(spark, odd_rows()), untrained).where("score BETWEEN 0 AND 0.1 AND n_clauses = 0")
     assert bag(scored, "doc_id") == bag(row[:1] for row in odd_rows())

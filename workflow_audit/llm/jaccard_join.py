@@ -48,6 +48,12 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
     return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The ``doc_id`` and ``component_id`` of ``jaccard_join``, without the cost of counting links."""
+    rows = _components(docs, Shingling(shingle_words), Threshold.of(similarity), count_links=False)
+    return rows.select("doc_id", "component_id")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``jaccard_join``: that with the smallest id.
 

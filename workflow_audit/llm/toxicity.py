@@ -18,17 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from workflow_audit.llm.clause_grammar import ClauseGrammar, Symbol
+from workflow_audit.llm.jaccard_join import near_duplicate_groups
 from workflow_audit.llm.linking import Keep
 from workflow_audit.llm.logistic import fit_logistic, sigmoid
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.toxic_words import MARKS, PUNCTUATION, SEED_WORDS
 from workflow_audit.llm.words import Words
 from workflow_audit.llm.workers import map_batches, per_document, struct_of, text_column, valid_text
+from workflow_audit.operators.keyed import union_all
 from workflow_audit.operators.prefilter import sparse_join
 from workflow_audit.session import materialize, workspace
 
@@ -36,9 +38,8 @@ from workflow_audit.session import materialize, workspace
 _STEM_LENGTHS = range(3, 9)
 # A learned cue must be this many times as common in toxic texts as in clean ones.
 _LEAST_LIFT = 10
-# Each toxic text vouches for so many of its words, so cues that merely accompany stronger ones get no voice. A cue
-# needs the voices of two texts that are not near copies, as told by a MinHash of shingles of this many words.
-_VOICES_PER_TEXT, _SHINGLE_WORDS = 4, 5
+# Toxic texts are one family, and count once, if their shingles of so many words have at least this similarity.
+_SHINGLE_WORDS, _FAMILY_SIMILARITY = 5, 0.5
 # A seed word counts as having been seen in so many toxic texts, and a learned cue in one ordinary text.
 _SEED_SIGHTINGS = 2
 # Learned cues take precedence in ascending order of these columns: the best first, and on ties the most specific.
@@ -127,8 +128,9 @@ def fit_toxicity_model(
     """Learn from all documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     The model keeps every cue that it learns. At most ``max_cues`` of them, the most significant, are sent to the
-    workers. Null ids and null labels teach nothing, copies of a text count once, and a document with conflicting labels
-    is toxic. Unless texts of both kinds are labelled, the model is the grammar with the seed words and default odds.
+    workers. Null ids and null labels teach nothing, copies of a text count once, as does a family of toxic near copies,
+    and a document with conflicting labels is toxic. Unless texts of both kinds are labelled, the model is the grammar
+    with the seed words and default odds.
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
@@ -136,8 +138,7 @@ def fit_toxicity_model(
     with workspace(docs.sparkSession, "toxicity") as keep:
         marks = keep(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = keep(sparse_join(texts, marks, ["doc_id"]).drop("doc_id").distinct())
-        sightings = map_batches(examples, _count_sightings, "word STRING, toxic LONG, clean LONG")
-        by_word = keep(sightings.groupBy("word").agg(*_both_sums()))
+        by_word = keep(_sightings(examples, keep).groupBy("word").agg(*_both_sums(), *_family_range()))
         toxic, clean, word_count = by_word.agg(*_both_sums(), F.count("*")).head()
         if not toxic or not clean:
             return ToxicityModel(Lexicon.of(seeds), ClauseGrammar(), _DEFAULT_ODDS)
@@ -146,8 +147,8 @@ def fit_toxicity_model(
         trust = _trust(F.col("toxic") + _SEED_SIGHTINGS, F.col("clean"), base_rate)
         for word, trusted in by_word.where(F.col("word").isin(list(seeds))).select("word", trust).collect():
             seeds[word] = seeds[word][0], trusted
-        candidates = keep(_telling_cues(by_word, base_rate, math.log(word_count)))
-        learned = keep(_vouched_for(candidates, by_word, examples, keep).where(~F.col("cue").isin(list(seeds))))
+        learned = _learned_cues(by_word, base_rate, math.log(word_count), keep)
+        learned = keep(learned.where(~F.col("cue").isin(list(seeds))))
         lexicon = Lexicon.of(seeds).followed_by(learned.orderBy(*_PRECEDENCE).limit(max_cues).toArrow())
         all_cues = materialize(learned) if learned.count() > max_cues else None
         return _calibrated(ToxicityModel(lexicon, ClauseGrammar(), _DEFAULT_ODDS, all_cues=all_cues), examples, keep)
@@ -222,56 +223,75 @@ def _both_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("toxic", "clean")]
 
 
+def _family_range() -> list[Column]:
+    return [F.min("first_family").alias("first_family"), F.max("last_family").alias("last_family")]
+
+
 def _trust(toxic: Column, clean: Column, base_rate: float) -> Column:
     """How far the share of toxic sightings has come from the base rate towards certainty."""
     return F.greatest(F.lit(0.0), (toxic / (toxic + clean) - base_rate) / (1 - base_rate))
 
 
+def _sightings(examples: DataFrame, keep: Keep) -> DataFrame:
+    """A word is seen once in each clean text that holds it, and once in each toxic family of which any member does."""
+    clean = map_batches(examples.where("toxic = 0"), _count_sightings, "word STRING, clean LONG")
+    texts = keep(examples.where("toxic = 1").select(F.xxhash64("text").alias("doc_id"), "text"))
+    members = texts.join(near_duplicate_groups(texts, _SHINGLE_WORDS, _FAMILY_SIMILARITY), "doc_id")
+    words = map_batches(members, _member_words, "family LONG, word STRING").distinct()
+    toxic = words.selectExpr("word", "1L AS toxic", "family AS first_family", "family AS last_family")
+    return union_all([toxic, clean]).fillna(0, ["toxic", "clean"])
+
+
+def _member_words(batch: pa.RecordBatch) -> dict:
+    vocabulary, seen = _distinct_words(batch["text"])
+    return {"family": batch["component_id"].take(seen.owners), "word": vocabulary.take(seen.values)}
+
+
 def _count_sightings(batch: pa.RecordBatch) -> dict:
-    """In how many toxic and clean texts each word occurs."""
-    words = Words.of_letters(batch["text"])
+    """In how many of these clean texts each word occurs."""
+    vocabulary, seen = _distinct_words(batch["text"])
+    return {"word": vocabulary, "clean": np.bincount(seen.values, minlength=len(vocabulary))}
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.StringArray, Ragged]:
+    words = Words.of_letters(texts)
     encoded = words.strings().dictionary_encode()
-    seen = words.by_text.holding(encoded.indices.to_numpy()).distinct()
-    cells = 2 * seen.values + batch["toxic"].to_numpy()[seen.owners]
-    clean, toxic = np.bincount(cells, minlength=2 * len(encoded.dictionary)).reshape(-1, 2).T
-    return {"word": encoded.dictionary, "toxic": toxic, "clean": clean}
+    return encoded.dictionary, words.by_text.holding(encoded.indices.to_numpy()).distinct()
+
 
+def _learned_cues(by_word: DataFrame, base_rate: float, least_evidence: float, keep: Keep) -> DataFrame:
+    """The telling cues, with their precedence and ``trust``. All sightings count, whatever stands beside them.
 
-def _telling_cues(by_word: DataFrame, base_rate: float, least_evidence: float) -> DataFrame:
-    """Cues that lean towards toxic texts by more than chance explains, with their precedence and ``trust``."""
-    cues = by_word.select(_each_cue(), "toxic", "clean")
+    A stem must not reach out to harmless words on the strength of an insult that has a better cue. So a cue is tested
+    again on just the words for which it comes first, and those must occur in two families. If it fails, they move on to
+    their next cue, so a word that is telling by itself is never lost with its stem.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     log_likelihood_ratio = sum(
         F.zeroifnull(count * F.log(count / (toxic + clean) / rate))
         for count, rate in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     leans = toxic / base_rate >= _LEAST_LIFT * clean / (1 - base_rate)
-    telling = cues.groupBy("cue").agg(*_both_sums()).where(leans & (log_likelihood_ratio >= least_evidence))
-    return telling.select(
+    is_telling = leans & (log_likelihood_ratio >= least_evidence)
+    entry = F.struct(
         (-log_likelihood_ratio).alias("minus_evidence"),
         F.col("cue").endswith("*").alias("is_stem"),
         (-F.length("cue")).alias("minus_length"),
         "cue",
         _trust(toxic + base_rate, clean + 1 - base_rate, base_rate).alias("trust"),
     )
-
-
-def _vouched_for(candidates: DataFrame, by_word: DataFrame, examples: DataFrame, keep: Keep) -> DataFrame:
-    cues = sparse_join(by_word.where("toxic > 0").select("word", _each_cue()), candidates, ["cue"])
-    first_cues = keep(cues.groupBy("word").agg(F.min(F.struct(*_PRECEDENCE, "trust")).alias("entry")))
-    toxic_texts = examples.where("toxic = 1").withColumn("text_hash", F.xxhash64("text"))
-    words = map_batches(toxic_texts, _occurrences, "text_hash LONG, family LONG, word STRING")
-    place = F.row_number().over(Window.partitionBy("text_hash").orderBy("entry"))
-    voices = sparse_join(words, first_cues, ["word"]).withColumn("place", place).where(f"place <= {_VOICES_PER_TEXT}")
-    independent = voices.groupBy("entry").agg((F.min("family") < F.max("family")).alias("enough")).where("enough")
-    return independent.select("entry.*")
-
-
-def _occurrences(batch: pa.RecordBatch) -> dict:
-    words = Words.of_letters(batch["text"])
-    shingles, rows = words.shingle_sets(words.by_text, _SHINGLE_WORDS), words.by_text.owners
-    family = shingles.values[shingles.bounds[rows]].view(np.int64)
-    return {"text_hash": batch["text_hash"].take(rows), "family": family, "word": words.strings()}
+    cues = by_word.select("*", _each_cue())
+    candidates = keep(cues.groupBy("cue").agg(*_both_sums()).where(is_telling).select("cue", entry.alias("entry")))
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    words = sparse_join(cues, candidates, ["cue"]).groupBy(*by_word.columns).agg(in_order)
+    stands = (is_telling & (F.col("first_family") < F.col("last_family"))).alias("stands")
+    while True:
+        words = keep(words.select(*by_word.columns, "entries", F.get("entries", 0).alias("entry")))
+        verdicts = keep(words.groupBy("entry").agg(*_both_sums(), *_family_range()).select("entry", stands))
+        if verdicts.where("NOT stands").isEmpty():
+            return verdicts.select("entry.*")
+        remaining = F.when(F.col("stands"), F.col("entries")).otherwise(F.slice("entries", 2, F.size("entries")))
+        words = words.join(verdicts, "entry").withColumn("entries", remaining).where(F.size("entries") > 0)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, keep: Keep) -> ToxicityModel:
