@@ -15,7 +15,7 @@ from workflow_audit.llm.passage_dedup import remove_repeated_passages
 from workflow_audit.llm.ragged import Ragged
 
 
-def plain_result(rows: list[tuple], least: int = 50) -> list[tuple]:
+def plain_result(rows: list[tuple], least: int = 50, within: bool = False) -> list[tuple]:
     """Per row: id, repeated words, removed words, removed spans and the words that remain."""
     order = [2**63 - 1 if doc_id is None else doc_id for doc_id, _ in rows]
     words, places = [split_words(text) for _, text in rows], defaultdict(list)
@@ -35,10 +35,11 @@ def plain_result(rows: list[tuple], least: int = 50) -> list[tuple]:
 
     repeated, later = ([np.zeros(len(own), bool) for own in words] for _ in range(2))
     for cluster in [*clusters, *windows.values()]:
-        owners = {order[row] for row, _, _ in cluster}
-        for row, first, count in cluster:
-            repeated[row][first : first + count] |= len(owners) > 1
-            later[row][first : first + count] |= order[row] > min(owners)
+        ranks = [(order[row], first if within else 0) for row, first, _ in cluster]
+        earliest, latest = min(ranks), max(ranks)
+        for rank, (row, first, count) in zip(ranks, cluster):
+            repeated[row][first : first + count] |= earliest < latest
+            later[row][first : first + count] |= rank > earliest
 
     def stretches(marked: np.ndarray) -> list[list[int]]:
         runs = (list(run) for is_marked, run in groupby(range(len(marked)), marked.__getitem__) if is_marked)
@@ -84,6 +85,29 @@ def test_removals_match_the_plain_version(spark, monkeypatch):
     assert [row.text for row in found if row.doc_id == 701] == [f" {one} {two}\n{three}\nFour.\n"]
 
 
+def test_repeats_within_a_document_are_removed_on_request(spark):
+    rng = random.Random(4)
+
+    def line(count: int) -> str:
+        return " ".join(some_words(rng, count))
+
+    pasted, paragraph, too_short, shared = line(50), line(200), line(49), line(70)
+    texts = [
+        f"one {pasted} two {pasted} three",
+        f"{paragraph} one\n{line(9)}\n{paragraph} two",
+        f"one {too_short} two {too_short} three",
+        f"{line(80)} {shared} one {shared}",
+        f"{shared} two {shared}",
+        *(" ".join([line(period)] * turns) for period, turns in [(1, 51), (2, 27), (7, 40), (26, 5), (30, 3), (60, 2)]),
+    ]
+    rows = [*enumerate(texts), (0, texts[0]), (99, texts[7]), *odd_rows()]
+    found = remove_repeated_passages(documents(spark, rows), within_documents=True).collect()
+
+    assert bag((*row[:-1], split_words(row.text)) for row in found) == bag(plain_result(rows, within=True))
+    assert {row.doc_id for row in found if row.removed} == {0, 1, *range(3, 11), 99}
+    assert [row.text for row in found if row.doc_id == 0] == [f"one {pasted} two three"] * 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (3, "few words"), (4, "few words")]])
 def test_tables_without_passages_stay_as_they_are(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows))) == bag((n, 0, 0, (), text) for n, text in rows)

@@ -31,14 +31,20 @@ from workflow_audit.session import materialize, workspace
 
 _MARK = ["first_word", "n_words", "is_later"]
 _KEY = "doc_order LONG, text_hash LONG"
-_SLIDING_BANDS = f"{_KEY}, runs ARRAY<STRUCT<band: LONG, first_word: LONG, n_words: LONG, words_hash: LONG>>"
+_RUN = "band: LONG, first_word: LONG, n_words: LONG, words_hash: LONG, loops: BOOLEAN"
+_SLIDING_BANDS = f"{_KEY}, runs ARRAY<STRUCT<{_RUN}>>"
 _WINDOWS = f"{_KEY}, windows ARRAY<STRUCT<first_word: LONG, window: LONG>>"
 _MERGED = f"{_KEY}, n_repeated_words LONG, n_removed_words LONG, cuts ARRAY<STRUCT<first_word: LONG, n_words: LONG>>"
 _SHINGLES_PER_PRODUCT = 2048
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, shingle_words: int = 5, similarity: float = 0.8, recall: float = 0.995
+    docs: DataFrame,
+    min_words: int = 50,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    recall: float = 0.995,
+    within_documents: bool = False,
 ) -> DataFrame:
     """Remove every stretch of at least ``min_words`` words whose paragraphs all belong to earlier documents.
 
@@ -46,17 +52,20 @@ def remove_repeated_passages(
     ``n_removed_words``; ``removed``, the stretches in code points of the original; and the remaining ``text``.
 
     An exact repeat is always found. Two paragraphs of just ``similarity`` are compared with probability ``recall``,
-    and closer ones almost surely. Shorter repeats, such as a footer, and repeats within one document stay.
+    and closer ones almost surely. Shorter repeats, such as a footer, stay.
 
     Earlier means a smaller ``doc_id``, and null ids come last. Rows that share an id count as one document, so they
     never cut each other and repeated rows get the same result. Null and empty texts stay as they are. Texts of any
     length are used whole. No rows give no rows.
+
+    Repeats within one document stay, unless ``within_documents`` is set. Then they are counted too, and all but the
+    first by word number are removed, also among different texts that share an id. A text that loops keeps one turn.
     """
     texts, banding = keyed_texts(docs), Banding.tuned(similarity, recall)
     shingling, threshold = Shingling(shingle_words, by_paragraph=True), Threshold.of(similarity)
     with workspace(docs.sparkSession, "passage-dedup") as keep:
-        marks = _repeated_paragraphs(texts, shingling, banding, threshold, keep)
-        marks = marks.unionByName(_repeated_windows(texts, min_words, keep))
+        marks = _repeated_paragraphs(texts, shingling, banding, threshold, within_documents, keep)
+        marks = marks.unionByName(_repeated_windows(texts, min_words, within_documents, keep))
         gathered = marks.groupBy(*KEY).agg(F.collect_list(F.struct(*_MARK)).alias("marks"), F.sum("n_words").alias("n"))
         merged = map_batches(gathered.where(F.col("n") >= min_words), partial(_merge_marks, min_words), _MERGED)
         affected = materialize(merged.where("n_repeated_words > 0"))
@@ -73,9 +82,9 @@ def remove_repeated_passages(
 
 
 def _repeated_paragraphs(
-    texts: DataFrame, shingling: Shingling, banding: Banding, threshold: Threshold, keep: Keep
+    texts: DataFrame, shingling: Shingling, banding: Banding, threshold: Threshold, within: bool, keep: Keep
 ) -> DataFrame:
-    """A mark for each paragraph whose cluster reaches into another document."""
+    """A mark for each paragraph whose cluster reaches into another document or, with ``within``, another place."""
     paragraphs = keep(shingling.describe(texts, banding.keys))
     postings = paragraphs.select(*KEY, *FINGERPRINT, "size", F.explode("hashes").alias("band"))
     tag = F.shiftright("set_hash", 32)
@@ -99,31 +108,40 @@ def _repeated_paragraphs(
     cluster = F.struct("component", F.when(F.isnull("component"), F.struct(*FINGERPRINT)).alias("alone"))
     places = paragraphs.select(*KEY, "first_word", "n_words", *FINGERPRINT)
     clustered = lookup(places, named, FINGERPRINT).select(*KEY, "first_word", "n_words", cluster.alias("cluster"))
-    return _in_several_documents(keep(clustered), "cluster", keep).select(*KEY, *_MARK).distinct()
+    return _in_several_places(keep(clustered), "cluster", within, keep).select(*KEY, *_MARK).distinct()
 
 
-def _repeated_windows(texts: DataFrame, width: int, keep: Keep) -> DataFrame:
-    """Marks over each run of ``width`` words that another document holds too.
+def _repeated_windows(texts: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
+    """Marks over each run of ``width`` words that another document or, with ``within``, another place holds too.
 
     Where all the runs of windows in a bucket are word for word the same, that settles them. Only in the other buckets
     are the windows compared one by one.
     """
-    bands = keep(map_batches(texts, partial(_sliding_bands, width), _SLIDING_BANDS)).select(*KEY, F.inline("runs"))
+    bands = keep(map_batches(texts, partial(_sliding_bands, width, within), _SLIDING_BANDS))
+    bands = bands.select(*KEY, F.inline("runs"))
     all_equal = (F.min("words_hash") == F.max("words_hash")).alias("all_equal")
-    runs = keep(_in_several_documents(bands, "band", keep, all_equal).select(*KEY, *_MARK, "all_equal").distinct())
+    runs = _in_several_places(bands, "band", within, keep, all_equal)
+    if within:
+        # The windows of a run that loops may repeat each other, which its bucket does not show.
+        runs = union_all([runs.where("NOT loops"), bands.where("loops").withColumn("all_equal", F.lit(False))])
+    runs = keep(runs.select(*KEY, *_MARK, "all_equal").distinct())
 
     unsettled = F.collect_list(F.struct("first_word", "n_words")).alias("runs")
     suspects = sparse_join(texts, keep(runs.where("NOT all_equal").groupBy(*KEY).agg(unsettled)), KEY)
     windows = keep(map_batches(suspects.dropDuplicates(KEY), partial(_window_hashes, width), _WINDOWS))
-    repeated = _in_several_documents(windows.select(*KEY, F.inline("windows")), "window", keep)
+    repeated = _in_several_places(windows.select(*KEY, F.inline("windows")), "window", within, keep)
     return union_all([runs.where("all_equal"), repeated.withColumn("n_words", F.lit(width))]).select(*KEY, *_MARK)
 
 
-def _in_several_documents(places: DataFrame, cluster: str, keep: Keep, *facts: Column) -> DataFrame:
-    """The places of the clusters that span documents, whether each ``is_later`` than the first, and further facts."""
-    ends = F.min("doc_order").alias("first_doc"), F.max("doc_order").alias("last_doc")
-    shared = keep(places.groupBy(cluster).agg(*ends, *facts).where("first_doc < last_doc").drop("last_doc"))
-    return sparse_join(places, shared, [cluster]).withColumn("is_later", F.col("doc_order") > F.col("first_doc"))
+def _in_several_places(places: DataFrame, cluster: str, within: bool, keep: Keep, *facts: Column) -> DataFrame:
+    """The places of the clusters that have several, whether each ``is_later`` than the first, and further facts.
+
+    Without ``within``, a whole document is one place.
+    """
+    place = F.struct("doc_order", "first_word", "text_hash") if within else F.col("doc_order")
+    ends = F.min(place).alias("first_place"), F.max(place).alias("last_place")
+    shared = keep(places.groupBy(cluster).agg(*ends, *facts).where("first_place < last_place").drop("last_place"))
+    return sparse_join(places, shared, [cluster]).withColumn("is_later", place > F.col("first_place"))
 
 
 def _compare(threshold: Threshold, sets: Columns, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -140,18 +158,26 @@ def _compare(threshold: Threshold, sets: Columns, left: np.ndarray, right: np.nd
     return threshold.is_met(overlaps, np.add.outer(sets["size"][left], sets["size"][right]))
 
 
-def _sliding_bands(width: int, batch: pa.RecordBatch) -> dict:
-    """The MinHash of each window over shingles of half its length, once per run of windows that agree on it."""
+def _sliding_bands(width: int, find_loops: bool, batch: pa.RecordBatch) -> dict:
+    """The MinHash of each window over shingles of half its length, once per run of windows that agree on it.
+
+    A run ``loops`` if it holds its least shingle more than once, as it must if two of its windows are equal.
+    """
     words, half = Words.split(pc.ascii_lower(batch["text"])), (width + 1) // 2
     shingle_starts = np.arange(len(words.starts) - half + 1)
-    least = sliding_minimum(words.run_hashes(shingle_starts, shingle_starts + half), width - half + 1)
+    shingles = words.run_hashes(shingle_starts, shingle_starts + half)
+    least = sliding_minimum(shingles, width - half + 1)
     windows = Ragged.ranges(0, np.maximum(words.by_text.lengths - width + 1, 0))
     bands = windows.holding(least[windows.values + words.by_text.bounds[windows.owners]].view(np.int64))
     is_new = bands.run_starts()
     firsts, n_words = windows.where(is_new), np.diff(np.flatnonzero(is_new), append=len(is_new)) + width - 1
     starts = firsts.values + words.by_text.bounds[firsts.owners]
     words_hash = words.run_hashes(starts, starts + n_words).view(np.int64)
-    runs = struct_of(band=bands.values[is_new], first_word=firsts.values, n_words=n_words, words_hash=words_hash)
+    band, loops = bands.values[is_new], np.zeros(len(starts), bool)
+    if find_loops:
+        held = Ragged.ranges(starts, n_words - half + 1)
+        loops = held.holding(shingles.view(np.int64)[held.values] == band[held.owners]).sums() > 1
+    runs = struct_of(band=band, first_word=firsts.values, n_words=n_words, words_hash=words_hash, loops=loops)
     return {name: batch[name] for name in KEY} | {"runs": firsts.lists_of(runs)}
 
 
