@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workflow_audit.llm import mixing, neighbours
+from workflow_audit.llm import filter_audit, mixing, neighbours
 from workflow_audit.llm.decontamination import find_contamination
 from workflow_audit.llm.jaccard_join import jaccard_join
 from workflow_audit.llm.language_id import fit_language_model, identify_languages
@@ -110,6 +110,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five filters removes in each of their 120 orders, and the labelled documents lost."""
+    filters = {
+        "A": filter_audit.has_fewer_words(50),
+        "B": filter_audit.has_few_distinct_words(percent=65),
+        "C": filter_audit.has_many_capitals(percent=5),
+        "D": filter_audit.has_any_of("#$%&*|"),
+        "E": filter_audit.REPEATS_A_TEXT,
+    }
+    is_good, is_toxic = (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    labels = read_table(spark, folder, "labels").select("doc_id", is_good, is_toxic)
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), filters, F.col("source"), labels)
+
+
 def written_tokens(docs: DataFrame, token_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files and read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
