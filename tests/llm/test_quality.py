@@ -1,12 +1,14 @@
 """The weak-label quality classifier."""
 
+import base64
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, documents, odd_rows, prose, some_words, split_words
+from tests.llm import plain_quality
+from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql, some_words, split_words
 from workflow_audit.llm import queries
 from workflow_audit.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from workflow_audit.llm.weak_labels import LabelModel
@@ -19,6 +21,14 @@ JUNK = [
     lambda words: " ".join(word for word in words[:6] for _ in range(20)),
     lambda words: "\n".join([" ".join(words[:5])] * 25),
 ]
+UNSPACED_JUNK = ["a" * 70_000, base64.b64encode(random.Random(0).randbytes(3750)).decode(), "漢" * 5000, "好极了。" * 900]
+SHORT_OR_UNSPACED_PROSE = [
+    "Short but fine.",
+    "The meeting was moved to Tuesday because the hall is being painted this week.",
+    "清晨的小镇十分安静，河边的老人正在修补渔网。孩子们背着书包走过石桥，远处传来学校的钟声。"
+    "集市上摆满了新鲜的蔬菜和水果，商贩们热情地招呼着每一位客人。到了傍晚，人们回到家中，一边吃饭一边谈论白天发生的事情。",
+    "图书馆位于城市的中心，每天都有许多学生来这里读书。\n管理员说，今年新买的书比去年多了一倍。\n周末还会举办讲座。",
+]
 
 
 def labelled_rows(seed: int, count: int) -> list[tuple]:
@@ -59,6 +69,27 @@ def test_odd_rows_are_each_scored(spark, model):
     assert bag(scored, "doc_id") == bag(row[:1] for row in odd_rows())
     assert bag(scored.where("score = 0 AND NOT keep"), "doc_id") == bag(wordless)
     assert bag(scored.where("doc_id IN (9007, 9050)"), "keep") == {(True,): 3}
+    assert bag(scored.where("doc_id = 9006"), "keep") == {(False,): 1}
+
+
+def test_unspaced_junk_goes_though_the_corpus_had_none_but_short_and_unspaced_prose_stay(spark, model, sample_dir):
+    docs = documents(spark, enumerate(UNSPACED_JUNK + SHORT_OR_UNSPACED_PROSE))
+    for fitted in (model, fit_quality_model(queries.read_table(spark, sample_dir, "documents"))):
+        assert bag(drop_low_quality(docs, fitted), "text") == bag(zip(SHORT_OR_UNSPACED_PROSE))
+
+
+def test_the_query_equals_plain_votes_expectation_maximisation_and_scoring(spark, sample_dir, tmp_path):
+    texts = [text for (text,) in run_sql("SELECT text FROM documents", sample_dir, "documents")]
+    texts += [text for _, text in odd_rows()] + UNSPACED_JUNK + SHORT_OR_UNSPACED_PROSE
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    fitted = fit_quality_model(queries.read_table(spark, str(tmp_path), "documents"))
+
+    votes = list(map(plain_quality.votes, texts))
+    good_share, accuracies = plain_quality.label_model(votes)
+    assert [fitted.labels.good_share, *fitted.labels.accuracies] == pytest.approx([good_share, *accuracies])
+    scores = [plain_quality.score(*judged, good_share, accuracies, fitted.weights) for judged in zip(texts, votes)]
+    found = sorted(queries.quality_scores(spark, str(tmp_path)).collect())
+    assert [row.score for row in found] == pytest.approx(scores, abs=1e-6)
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):

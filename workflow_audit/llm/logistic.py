@@ -28,7 +28,7 @@ def fit_logistic(
     total: np.ndarray,
     prior: np.ndarray,
     penalty: float,
-    base_odds: float = 0.0,
+    base_odds: float | np.ndarray = 0.0,
 ) -> np.ndarray:
     """The weights that best explain the rows, found by L-BFGS. Without rows they are the prior.
 
@@ -36,7 +36,7 @@ def fit_logistic(
         columns, values: The non-zero entries of each row.
         positive, total: How many cases each row stands for with label 1, and in all.
         prior, penalty: The weights to pull towards, and how strongly their squared distance counts.
-        base_odds: The log odds that every row starts from.
+        base_odds: The log odds that all rows, or each, start from.
     """
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -3,11 +3,12 @@
 Heuristics vote on every document, and Spark counts the patterns of votes. From those counts alone, expectation-
 maximisation estimates each heuristic's accuracy (``weak_labels``). The posteriors then serve as soft labels for a
 linear scorer over hashed words, word shapes and pairs of shapes, which also judges texts on which all abstain.
+Those features cannot see into a long run without spaces, so the scorer starts from what the character heuristics say.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from workflow_audit.llm.logistic import fit_logistic, logit, sigmoid
 from workflow_audit.llm.ragged import Ragged
-from workflow_audit.llm.weak_labels import LABELLERS, Labeller, LabelModel, WordTraits
+from workflow_audit.llm.weak_labels import LABELLERS, CharacterLabeller, Labeller, LabelModel, WordTraits
 from workflow_audit.llm.words import Words, mixed
 from workflow_audit.llm.workers import map_batches, per_document, text_column, valid_text
 
@@ -33,16 +34,18 @@ _DRAWS = 2**62
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The fitted label model, and the scorer's weights, which add to the odds of its base rate."""
+    """The fitted label model, and the scorer's weights, which add to its odds on the character heuristics alone."""
 
+    labellers: Sequence[Labeller]
     labels: LabelModel
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        words = Words.split(texts)
-        by_text = words.by_text
-        totals = np.bincount(by_text.owners, self.weights[_features(WordTraits(words))].sum(axis=0), len(by_text))
-        odds = logit(self.labels.good_share) + totals / (by_text.lengths + _NEUTRAL_WORDS)
+        traits = WordTraits(Words.split(texts))
+        by_text = traits.words.by_text
+        totals = np.bincount(by_text.owners, self.weights[_features(traits)].sum(axis=0), len(by_text))
+        start = _starting_odds(self.labellers, self.labels, lambda place: self.labellers[place].votes(traits))
+        odds = start + totals / (by_text.lengths + _NEUTRAL_WORDS)
         return pa.array(np.where(by_text.lengths > 0, sigmoid(odds), 0.0))
 
 
@@ -52,14 +55,14 @@ def fit_quality_model(
     """Estimate the labellers' accuracies on all documents, and train the scorer on at most ``sample_size`` texts.
 
     The sample is drawn by a seeded hash of the text, so copies count once and reruns agree. Each sampled text is
-    fetched as at most ``WEIGHT_COUNT`` numbers; of the rest, one count per pattern of votes. If no document is long
-    enough for a vote, or there is none, the model is undecided and scores every text with words 0.5.
+    fetched as at most ``WEIGHT_COUNT`` numbers; of the rest, one count per pattern of votes. If no document gets a
+    vote, or there is none, the scorer learns nothing and gives ordinary texts 0.5.
     """
     texts = docs.select(valid_text())
     tally = map_batches(texts, partial(_vote, labellers), "votes ARRAY<BYTE>").groupBy("votes").count().toArrow()
     patterns, counts = _vote_matrix(tally, labellers), tally["count"].to_numpy()
     order = np.lexsort(patterns.T)
-    labels = LabelModel.fit(patterns[order], counts[order])
+    labels = LabelModel.fit(patterns[order], counts[order], [labeller.assumed_accuracy for labeller in labellers])
 
     drawn = texts.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)))
     drawn = drawn.where(F.col("draw") < _DRAWS * sample_size // max(int(counts.sum()), sample_size))
@@ -67,18 +70,18 @@ def fit_quality_model(
     examples = map_batches(drawn.dropDuplicates(["draw"]), partial(_examples, labellers), schema)
     sample = examples.where(F.exists("votes", lambda vote: vote != 0)).orderBy("draw").limit(sample_size).toArrow()
 
-    good = labels.posterior(_vote_matrix(sample, labellers))
+    votes = _vote_matrix(sample, labellers)
+    good, start = labels.posterior(votes), _starting_odds(labellers, labels, lambda place: votes[:, place])
     columns, shares = Ragged.from_arrow(sample["columns"]), Ragged.from_arrow(sample["shares"]).values
-    weights = fit_logistic(
-        columns, shares, good, np.ones(len(good)), np.zeros(WEIGHT_COUNT), _PENALTY, logit(labels.good_share)
-    )
-    return QualityModel(labels, weights)
+    weights = fit_logistic(columns, shares, good, np.ones(len(good)), np.zeros(WEIGHT_COUNT), _PENALTY, start)
+    return QualityModel(labellers, labels, weights)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """One row per input row: ``doc_id``, the ``score`` from 0 to 1, and ``keep``, true from the threshold up.
 
     Only the text counts, whole and at any length, so ids may be null or repeated. A null or wordless text scores 0.
+    A long run of encoded data or of repeated characters is rejected, but prose in a script without spaces is not.
     No rows give no rows.
     """
     score = text_column(docs, model.scores, "DOUBLE")
@@ -90,6 +93,11 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return docs.where(text_column(docs, model.scores, "DOUBLE") >= threshold)
 
 
+def _starting_odds(labellers: Sequence[Labeller], labels: LabelModel, votes: Callable[[int], np.ndarray]) -> np.ndarray:
+    places = [place for place, labeller in enumerate(labellers) if isinstance(labeller, CharacterLabeller)]
+    return logit(labels.good_share) + sum(votes(place) * logit(labels.accuracies[place]) for place in places)
+
+
 def _features(traits: WordTraits) -> np.ndarray:
     """Three weight numbers for each word: of the word, of its shape, and of its shape after the one before."""
     shapes, by_text = mixed(traits.shapes()), traits.words.by_text

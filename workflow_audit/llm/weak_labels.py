@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from workflow_audit.llm.logistic import logit, sigmoid
 from workflow_audit.llm.words import NON_ASCII, NOT_WHITESPACE, Words, bytes_among, mixed, translated
 
-# No heuristic votes on a text with fewer words.
-MIN_WORDS_TO_VOTE = 15
-
-# Before any evidence, each heuristic counts as having been right on this share of so many votes.
+# Before any evidence, a heuristic counts as having been right on its assumed share of so many votes.
 _ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 5
 _MAX_ITERATIONS = 200
+# No word of a language that is written in ASCII has more bytes.
+_LONGEST_WORD = 64
+_WIDE_SENTENCE_ENDS = "。！？"
 
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _FOREIGN, _SYMBOL = (1 << bit for bit in range(6))
 _MEMBERS = {
@@ -45,7 +48,7 @@ class WordTraits:
         self.is_decorated = (self._kinds & _SYMBOL > 0) | doubled_mark
         self.is_shouted = (self._kinds & (_LOWER | _UPPER) == _UPPER) & (words.ends - words.starts > 1)
         self.is_stutter = ~words.by_text.holding(words.hashes).run_starts()
-        self.ends_sentence = bytes_among(self._last_byte, b'.!?"') & ~self.is_decorated
+        self.ends_sentence = (bytes_among(self._last_byte, b'.!?"') | self._has_wide_end()) & ~self.is_decorated
 
     @cached_property
     def is_in_repeated_line(self) -> np.ndarray:
@@ -100,8 +103,36 @@ class WordTraits:
         uses = np.diff(np.flatnonzero(is_new), append=len(is_new))
         return ordered.where(is_new).holding(uses * (uses - 1)).sums() / self._counts**2
 
-    def word_length(self) -> np.ndarray:
-        return self._share(self.words.ends - self.words.starts)
+    def unbroken_ascii(self) -> np.ndarray:
+        """The share of bytes in overlong runs of ASCII, as in encoded data. Unspaced scripts are not ASCII."""
+        lengths = self.words.ends - self.words.starts
+        is_unbroken = (lengths > _LONGEST_WORD) & (self._kinds & _FOREIGN == 0)
+        return self._share(lengths * is_unbroken) * self._counts / self.byte_counts()
+
+    def repeated_characters(self) -> np.ndarray:
+        """The share of bytes, white space aside, that come again twelve later: a whole number of any characters."""
+        data = self.words.data
+        echoes = np.flatnonzero((data[12:] == data[:-12]) & (data[12:] > ord(" ")))
+        starts, ends = self.words.text_starts[:-1], self.words.text_starts[1:]
+        counts = np.searchsorted(echoes, np.maximum(ends - 12, starts)) - np.searchsorted(echoes, starts)
+        return counts / self.byte_counts()
+
+    def compressed_size(self) -> np.ndarray:
+        """What deflating leaves of each byte: an estimate of entropy that knows no language."""
+        sizes = [len(zlib.compress(self.words.data[start:end], 1)) for start, end in pairwise(self.words.text_starts)]
+        return np.array(sizes) / self.byte_counts()
+
+    def word_counts(self) -> np.ndarray:
+        return self.words.by_text.lengths
+
+    def byte_counts(self) -> np.ndarray:
+        return np.diff(self.words.text_starts)
+
+    def _has_wide_end(self) -> np.ndarray:
+        found, wide = np.zeros(len(self._last_byte), bool), np.flatnonzero(self._last_byte >= 0x80)
+        tails = self.words.data[self.words.ends[wide, None] - [3, 2, 1]].view("S3").ravel()
+        found[wide] = np.isin(tails, [mark.encode() for mark in _WIDE_SENTENCE_ENDS])
+        return found
 
     def _share(self, per_word: np.ndarray) -> np.ndarray:
         return self.words.by_text.holding(per_word).sums() / self._counts
@@ -109,30 +140,50 @@ class WordTraits:
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good (1) or bad (-1) where its measure lies in the respective range, and else abstains (0)."""
+    """Votes good (1) or bad (-1) where its measure lies in the respective range, and else abstains (0).
+
+    A text counts as going on for ``padding`` more units of ``size`` that measure ``neutral``. So any text can get a
+    vote, but the shorter it is, the plainer its case must be.
+    """
 
     measure: Callable[[WordTraits], np.ndarray]
     bad: tuple[float, float]
     good: tuple[float, float] = (np.nan, np.nan)
+    neutral: float = 0.0
+    size: Callable[[WordTraits], np.ndarray] = WordTraits.word_counts
+    padding: int = 15
+    assumed_accuracy: float = _ASSUMED_ACCURACY
 
     def votes(self, traits: WordTraits) -> np.ndarray:
-        measured = np.where(traits.words.by_text.lengths >= MIN_WORDS_TO_VOTE, self.measure(traits), np.nan)
+        size = self.size(traits)
+        measured = (self.measure(traits) * size + self.neutral * self.padding) / (size + self.padding)
         good, bad = ((low <= measured) & (measured <= high) for low, high in (self.good, self.bad))
         return good.astype(np.int8) - bad
 
 
-# Rules of thumb for prose whose words are separated by spaces.
+@dataclass(frozen=True)
+class CharacterLabeller(Labeller):
+    """Judges bytes, not words, and speaks only in cases so extreme that it is hardly ever wrong."""
+
+    size: Callable[[WordTraits], np.ndarray] = WordTraits.byte_counts
+    padding: int = 40
+    assumed_accuracy: float = 0.999
+
+
+# Rules of thumb for prose.
 LABELLERS = (
-    Labeller(WordTraits.plain_words, bad=(0, 0.6), good=(0.75, 1)),
-    Labeller(WordTraits.decorated_words, bad=(0.25, 1), good=(0, 0.05)),
-    Labeller(WordTraits.sentence_breaks, bad=(0, 0.01), good=(0.025, 0.5)),
-    Labeller(WordTraits.finished_lines, bad=(0, 0.2), good=(0.7, 1)),
-    Labeller(WordTraits.word_concentration, bad=(0.06, 1), good=(0, 0.025)),
-    Labeller(WordTraits.shouted_words, bad=(0.4, 1)),
-    Labeller(WordTraits.stuttered_words, bad=(0.25, 1)),
-    Labeller(WordTraits.numeric_words, bad=(0.4, 1)),
-    Labeller(WordTraits.repeated_lines, bad=(0.5, 1)),
-    Labeller(WordTraits.word_length, bad=(20, np.inf)),
+    Labeller(WordTraits.plain_words, bad=(0, 0.6), good=(0.75, 1), neutral=0.675),
+    Labeller(WordTraits.decorated_words, bad=(0.25, 1), good=(0, 0.05), neutral=0.099),
+    Labeller(WordTraits.sentence_breaks, bad=(0, 0.01), good=(0.025, 0.5), neutral=0.0225),
+    Labeller(WordTraits.finished_lines, bad=(0, 0.2), good=(0.7, 1), neutral=0.45),
+    Labeller(WordTraits.word_concentration, bad=(0.06, 1), good=(0, 0.025), neutral=0.0425),
+    Labeller(WordTraits.shouted_words, bad=(0.4, 1), neutral=0.25),
+    Labeller(WordTraits.stuttered_words, bad=(0.25, 1), neutral=0.125),
+    Labeller(WordTraits.numeric_words, bad=(0.4, 1), neutral=0.25),
+    Labeller(WordTraits.repeated_lines, bad=(0.5, 1), neutral=0.25),
+    CharacterLabeller(WordTraits.unbroken_ascii, bad=(0.7, 1)),
+    CharacterLabeller(WordTraits.repeated_characters, bad=(0.6, 1)),
+    CharacterLabeller(WordTraits.compressed_size, bad=(0, 0.05), neutral=0.5),
 )
 
 
@@ -144,14 +195,15 @@ class LabelModel:
     accuracies: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, assumed: ArrayLike = _ASSUMED_ACCURACY) -> LabelModel:
         """Expectation-maximisation over the distinct rows of votes and how many texts got each."""
-        model = cls(0.5, np.full(patterns.shape[1], _ASSUMED_ACCURACY))
+        assumed = np.full(patterns.shape[1], assumed)
+        model = cls(0.5, assumed)
         votes_cast = counts @ (patterns != 0) + _ASSUMED_VOTES
         for _ in range(_MAX_ITERATIONS):
             good = model.posterior(patterns)
             right = (counts * good) @ (patterns > 0) + (counts * (1 - good)) @ (patterns < 0)
-            accuracies = (right + _ASSUMED_ACCURACY * _ASSUMED_VOTES) / votes_cast
+            accuracies = (right + assumed * _ASSUMED_VOTES) / votes_cast
             model = cls((counts @ good + 1) / (counts.sum() + 2), accuracies)
             if np.allclose(model.posterior(patterns), good, rtol=0, atol=1e-9):
                 break
