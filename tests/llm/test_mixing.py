@@ -71,6 +71,12 @@ def test_a_huge_source_is_fitted_to_the_word_and_keeps_its_lengths():
     assert lengths @ chosen == budget and np.allclose(chosen / counts, 0.37, atol=1e-4)
 
 
+def test_an_unbounded_reserve_finds_a_fit_that_the_default_does_not():
+    lengths, counts, budget = np.array([20_000, 20_001]), np.array([5000, 5000]), 20_000 * 2000
+    assert lengths @ fit_budget(lengths, counts, budget) != budget
+    assert fit_budget(lengths, counts, budget, max_reserve=np.inf).tolist() == [2000, 0]
+
+
 def test_the_plan_meets_its_targets_and_a_rerun_on_reordered_rows_mixes_by_it(spark):
     rows, weight = mixed_rows(), weights_in_turn([3, 1, 2])
     plan = plan_mix(documents(spark, rows, "source"), weight, 1.5).collect()

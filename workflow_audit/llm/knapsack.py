@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The part of a budget that is left to dynamic programming: at first, and at most if no exact fit turns up.
+# The part of a budget that is left to dynamic programming: at first, and by default at most if no exact fit turns up.
 FIRST_RESERVE, MAX_RESERVE = 2**10, 2**22
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0) -> np.ndarray:
+def fit_budget(
+    lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0, max_reserve: float = MAX_RESERVE
+) -> np.ndarray:
     """How many to take of each positive length, at most its count, for a total as near to the budget as can be found.
 
     All but a reserve is spent on every length in proportion, which keeps the distribution of lengths. A bounded
-    knapsack fills what remains. The reserve grows until the fit is exact, so up to ``MAX_RESERVE`` the result is the
-    best possible. Memory is in proportion to the reserve plus the greatest length, whatever the counts.
+    knapsack fills what remains. The reserve grows until the fit is exact, so for budgets up to ``max_reserve``, which
+    may be infinite, the result is the best possible. Memory is in proportion to the reserve plus the greatest length,
+    whatever the counts.
     """
     unit = np.gcd.reduce(lengths)
     lengths, budget = lengths // unit, budget / unit
@@ -23,7 +26,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int
     while True:
         chosen = _in_proportion(lengths, counts, max(int(budget) - reserve, 0))
         chosen[order] += _nearest_sum(lengths[order], (counts - chosen)[order], budget - chosen @ lengths)
-        if abs(chosen @ lengths - budget) <= 0.5 or reserve >= min(budget, MAX_RESERVE):
+        if abs(chosen @ lengths - budget) <= 0.5 or reserve >= min(budget, max_reserve):
             return chosen
         reserve *= 8
 

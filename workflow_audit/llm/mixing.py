@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.llm.documents import doc_order, row_hash
-from workflow_audit.llm.knapsack import fit_budget
+from workflow_audit.llm.knapsack import MAX_RESERVE, fit_budget
 from workflow_audit.llm.workers import prepare_workers
 from workflow_audit.operators import ordered
 from workflow_audit.session import materialize, workspace
@@ -35,7 +35,14 @@ def weights_in_turn(weights: Sequence[float]) -> Column:
     return F.get(F.lit([float(weight) for weight in weights]), (F.col("rank") % len(weights)).cast("int"))
 
 
-def plan_mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_epochs: int = 2, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame,
+    weight: Column,
+    budget: float = 1.0,
+    max_epochs: int = 2,
+    seed: int = 0,
+    max_reserve: float = MAX_RESERVE,
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``.
 
     Sizes are in words, which ASCII white space separates, over texts of any length. The sources share ``budget``
@@ -49,18 +56,27 @@ def plan_mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_epochs: i
     Args:
         weight: An expression over a source's ``source``, ``source_size`` and ``rank``, which counts from 0 by code
             point, null last. A null or negative weight is 0.
+        max_reserve: How many words of a target the knapsack may rearrange in search of an exact fit. With ``math.inf``
+            the fit is always the best possible, but a target that cannot be met costs memory in proportion to it.
     """
-    plan = _plan(docs, weight, budget, max_epochs, seed)
+    plan = _plan(docs, weight, budget, max_epochs, seed, max_reserve)
     rows = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     copies = F.col("epochs") + (F.col("repeat") <= F.col("picked")).cast("long")
     taken = (copies * F.col("size")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
 
 
-def mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_epochs: int = 2, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weight: Column,
+    budget: float = 1.0,
+    max_epochs: int = 2,
+    seed: int = 0,
+    max_reserve: float = MAX_RESERVE,
+) -> DataFrame:
     """Each row, with all its columns, as often as ``plan_mix`` takes it. The texts are shuffled once."""
     copies = (F.col("epochs") * F.col("repeats") + F.col("picked")).alias("copies")
-    wanted = _plan(docs, weight, budget, max_epochs, seed).select(*_ROW, copies).where("copies > 0")
+    wanted = _plan(docs, weight, budget, max_epochs, seed, max_reserve).select(*_ROW, copies).where("copies > 0")
     rows = _identified(docs).dropDuplicates(_ROW).join(wanted, _ROW)
     return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
@@ -69,7 +85,7 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(doc_order(), F.struct("*").alias("doc")).withColumn("row_hash", row_hash(docs, F.col("doc")))
 
 
-def _plan(docs: DataFrame, weight: Column, budget: float, max_epochs: int, seed: int) -> DataFrame:
+def _plan(docs: DataFrame, weight: Column, budget: float, max_epochs: int, seed: int, max_reserve: float) -> DataFrame:
     """Each distinct row with its ``repeats``, its source's whole ``epochs``, and how many are ``picked`` once more."""
     prepare_workers(docs.sparkSession)
     source = F.col("doc.source").cast("string")
@@ -85,7 +101,7 @@ def _plan(docs: DataFrame, weight: Column, budget: float, max_epochs: int, seed:
         ranked = ordered.numbered(sizes, [], ["source_key"], "rank", start=0)
         sources = keep(ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
         targets = sources.select("source_key", "source_size", _target(sources, budget, max_epochs).alias("target"))
-        quotas = keep(_quotas(cells.join(targets, "source_key"), seed))
+        quotas = keep(_quotas(cells.join(targets, "source_key"), seed, max_reserve))
 
         drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "row_hash"))
         ranks = ordered.with_running(drawn, _CELL, ["draw", *_ROW], ahead=ordered.before(F.sum, F.col("repeats")))
@@ -108,13 +124,13 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         level = raised
 
 
-def _quotas(cells: DataFrame, seed: int) -> DataFrame:
+def _quotas(cells: DataFrame, seed: int, max_reserve: float) -> DataFrame:
     """For each source and length, the whole ``epochs`` and the ``quota`` of documents to take once more."""
 
     def fit(source: pa.Table) -> pa.Table:
         source = source.sort_by("size")
         epochs, remainder = divmod(source["target"][0].as_py(), source["source_size"][0].as_py())
-        quota = fit_budget(source["size"].to_numpy(), source["count"].to_numpy(), remainder, seed)
+        quota = fit_budget(source["size"].to_numpy(), source["count"].to_numpy(), remainder, seed, max_reserve)
         return pa.table({name: source[name] for name in _CELL} | {"epochs": [int(epochs)] * len(quota), "quota": quota})
 
     schema = "source_key STRING, size LONG, epochs LONG, quota LONG"
