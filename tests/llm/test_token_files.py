@@ -116,8 +116,9 @@ def test_a_damaged_file_fails_the_job(spark, tmp_path):
         read_tokens(spark, str(tmp_path)).collect()
 
 
-def test_no_documents_give_no_rows(spark):
-    assert queries.written_tokens(documents(spark, [])).isEmpty()
+def test_no_documents_give_no_rows(spark, tmp_path):
+    queries.store_tokens(documents(spark, []), str(tmp_path))
+    assert queries.stored_tokens(spark, str(tmp_path)).isEmpty()
 
 
 def test_the_query_gives_the_places_and_checksums_of_the_tokenizers_ids(spark, sample_dir):

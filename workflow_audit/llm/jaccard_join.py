@@ -33,19 +33,22 @@ from workflow_audit.session import materialize, workspace
 _SCREEN_MARGIN = 1.6
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have at least this similarity, and return one row per input row.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included) and ``n_links`` (how many other rows it is similar to).
+    included) and, with ``count_links``, ``n_links`` (how many other rows it is similar to). Counting has to compare
+    all pairs in a group of near copies, whereas the components alone cost about one comparison per copy.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and links to nothing.
     Texts of any length are used whole, and a pair exactly on the threshold links. Every row is a document, so
     repeated rows link to each other. A null id is never the smallest, and a component without ids has a null one.
     No rows give no rows.
     """
-    rows = _components(docs, Shingling(shingle_words), Threshold.of(similarity), count_links=True)
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+    rows = _components(docs, Shingling(shingle_words), Threshold.of(similarity), count_links)
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -5,11 +5,13 @@ is a pair of blocks, and a set is sent to the tiles of just those groups that ho
 common key meet in exactly one tile. A tile returns one row per linked set: a root, and the weight of its partners.
 
 A group of ``b`` blocks makes ``b * b / 2`` tiles. If links need not be counted, large groups are first compared with
-one typical member, their hub. Those that link to it are one cluster already, and only meet the rest.
+one typical member, their hub. Those that link to it are one cluster already, and only meet the rest. If
+that rest is large too it gets a hub of its own, and so on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -28,8 +30,11 @@ from workflow_audit.operators.keyed import lookup, union_all
 # A block holds about this many shingles. Every set counts some extra, which keeps it to about a thousand sets.
 BLOCK_LOAD = 2**18
 _LOAD_PER_SET = 256
+# New hubs are tried for as long as the last ones settled this share of the sets that were open.
+_LEAST_PROGRESS = 0.1
 
 _ROUTING = ["keys", "anchor", "salt", "typicality"]
+_IS_OPEN = "blocks > 1 AND NOT group.settled"
 
 Columns = dict[str, np.ndarray | Ragged]
 Compare = Callable[[Columns, np.ndarray, np.ndarray], np.ndarray]
@@ -48,21 +53,27 @@ def linked_sets(sets: DataFrame, compare: Compare, keep: Keep, count_links: bool
     """
     routes = sets.select("id", "size", *_ROUTING)
     placed, found = _in_blocks(routes.withColumn("group", _group("anchor", settled=False)), keep), []
-    crowded = placed.where(F.col("blocks") > 1)
-    if not count_links and not crowded.isEmpty():
-        found.append(keep(_compared(_hub_tiles(crowded), sets, compare)))
-        hubs = found[0].groupBy("id").agg(F.min("root").alias("root"))
-        group = F.when(F.isnull("root"), _group("anchor", settled=False)).otherwise(_group("root", settled=True))
-        placed = _in_blocks(keep(routes.join(hubs, "id", "left").withColumn("group", group)), keep)
+    open_before = math.inf
+    while not count_links and 0 < (open_now := placed.where(_IS_OPEN).count()) <= open_before * (1 - _LEAST_PROGRESS):
+        found.append(keep(_compared(_hub_tiles(placed.where("blocks > 1")), sets, compare)))
+        # The first hubs each get sets of their own. Later ones may link to settled sets, which joins their clusters.
+        settled = _clusters(found) if found[1:] else found[0].groupBy("id").agg(F.min("root").alias("component"))
+        group = F.when(F.isnull("component"), _group("anchor", settled=False)).otherwise(_group("component", True))
+        placed = _in_blocks(keep(routes.join(settled, "id", "left").withColumn("group", group)), keep)
+        open_before = open_now
     found.append(keep(_compared(_block_tiles(placed), sets, compare)))
 
-    edges = union_all(found).select(F.col("id").alias("source"), F.col("root").alias("target"))
-    components = connected_components(edges).select(F.col("node").alias("id"), "component")
+    components = _clusters(found)
     if not count_links:
         return components
     return components.join(found[0].groupBy("id").agg(F.sum("links").alias("links")), "id")
 
 
+def _clusters(found: list[DataFrame]) -> DataFrame:
+    edges = union_all(found).select(F.col("id").alias("source"), F.col("root").alias("target"))
+    return connected_components(edges).select(F.col("node").alias("id"), "component")
+
+
 def _group(name: str, settled: bool) -> Column:
     return F.struct(F.col(name).alias("name"), F.lit(settled).alias("settled"))
 
@@ -75,11 +86,11 @@ def _in_blocks(routes: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _hub_tiles(crowded: DataFrame) -> DataFrame:
-    """Seat each set of a large group opposite the hub of the largest group that it shares a key with."""
+    """Seat each set of a large group opposite the hub of the largest open group that it shares a key with."""
     postings = crowded.withColumn("key", F.explode("keys"))
-    largest = postings.groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
-    chosen = lookup(postings, largest, "key", "inner").groupBy("id", "anchor", "block")
-    members = chosen.agg(F.max("largest")["hub"].alias("hub")).withColumn("tile", F.struct("hub", "anchor", "block"))
+    largest = postings.where(_IS_OPEN).groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
+    chosen = lookup(postings, largest, "key", "inner").groupBy("id", "group", "block")
+    members = chosen.agg(F.max("largest")["hub"].alias("hub")).withColumn("tile", F.struct("hub", "group", "block"))
     hubs = members.selectExpr("tile", "hub AS id", "true AS is_left", "false AS is_right").distinct()
     return hubs.unionByName(members.selectExpr("tile", "id", "false AS is_left", "true AS is_right"))
 

@@ -43,8 +43,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and number of links, where linked documents share 85 % of their four-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents"), shingle_words=4, similarity=0.85)
+    """Each document's group, where linked documents share 85 % of their four-word shingles."""
+    return jaccard_join(read_table(spark, folder, "documents"), shingle_words=4, similarity=0.85, count_links=False)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +80,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str, token_dir: str | None = None) -> DataFrame:
-    """Write all documents as token files, and give each one's place and checksum as read back from them."""
-    return written_tokens(read_table(spark, folder, "documents"), token_dir)
+    """Write all documents as token files, and give each one's place and checksum as read back from them.
+
+    Without ``token_dir`` the files last as long as the application.
+    """
+    token_dir = token_dir or scratch_dir(spark, "tokens")
+    store_tokens(read_table(spark, folder, "documents"), token_dir)
+    return stored_tokens(spark, token_dir)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +129,15 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), filters, F.col("source"), labels)
 
 
-def written_tokens(docs: DataFrame, token_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
-
-    Without ``token_dir`` the files last as long as the application. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
-    """
-    token_dir = token_dir or scratch_dir(docs.sparkSession, "tokens")
+def store_tokens(docs: DataFrame, token_dir: str, tokenizer_dir: str | None = None) -> None:
+    """Write token files with the tokenizer in ``tokenizer_dir``, which defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(docs, token_dir, tokenizer_file, END_ID, by_word=True)
-    stored = read_tokens(docs.sparkSession, token_dir, packed=True)
+
+
+def stored_tokens(spark: SparkSession, token_dir: str) -> DataFrame:
+    """Read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
+    stored = read_tokens(spark, token_dir, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -9,7 +9,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.words import Words
@@ -44,7 +43,10 @@ class TextEncoder:
         return Ragged.of_lengths(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.lengths + 1)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self):
+        # Imported here, so that all other operators work without this optional library.
+        from tokenizers import Tokenizer
+
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
