@@ -10,6 +10,8 @@ used whole, any column may be null, and no documents give no rows.
 from __future__ import annotations
 
 import argparse
+import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,8 @@ from workflow_audit.llm import mixing, queries
 from workflow_audit.llm.decontamination import drop_contaminated
 from workflow_audit.llm.jaccard_join import drop_near_duplicates
 from workflow_audit.llm.quality import drop_low_quality, fit_quality_model
-from workflow_audit.session import create_session, save, scratch_dir
+from workflow_audit.session import create_session, scratch_dir
+from workflow_audit.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,23 +30,30 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80 % of their five-word shingles, repeated rows included, keep one of the smallest id."""
+    """Of each group linked by 80 % of their five-word shingles, repeated rows included, keep one of the smallest id.
+
+    Null and wordless texts link to nothing, so they all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten words in a row of a benchmark item, or the whole of a shorter item."""
+    """Drop every row that holds ten words in a row of a benchmark item, or all of a shorter one. Null texts stay."""
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, under the same id, so that each source has its share. A null source is a source."""
+    """Take each row up to twice, under the same id, so that each source has its share. A null source is a source.
+
+    Null and wordless texts add nothing to a share and are never taken.
+    """
     return mixing.mix(docs, mixing.weights_in_turn(queries.SOURCE_WEIGHTS), queries.MIX_BUDGET, queries.MAX_EPOCHS)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: Folder | None = None) -> DataFrame:
     """Write every row, repeated ones too, to token files, and return its place and checksum as read back."""
-    return queries.written_tokens(docs, token_dir)
+    output = output or Folder(spark, scratch_dir(spark, "tokens"))
+    return queries.stored_tokens(spark, _written_once(output, "token_files", partial(queries.store_tokens, docs)))
 
 
 STAGES = [
@@ -58,17 +68,31 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents, each written as Parquet and read again, and return the last one's rows.
 
-    The stages' tables and ``token_files`` go into ``output_dir``, or else last as long as the application.
+    The stages' tables and ``token_files`` go into ``output_dir``, or else last as long as the application. Each appears
+    there only once it is complete, and is then never made again: give a stopped job the same folder to resume it, and
+    give other documents a new one.
     """
-    output_dir = output_dir or scratch_dir(spark, "pipeline")
+    output = Folder(spark, output_dir or scratch_dir(spark, "pipeline"))
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if stage is encode_tokens:
-            stage = partial(stage, token_dir=f"{output_dir}/token_files")
-        docs = save(stage(spark, docs, sf_dir), f"{output_dir}/{name}").rows
+            stage = partial(stage, output=output)
+        docs = spark.read.parquet(_written_once(output, name, partial(_write_stage, stage, docs, sf_dir)))
     return docs
 
 
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
+def _written_once(output: Folder, name: str, write: Callable[[str], object]) -> str:
+    if not output.exists(name):
+        draft = f"unfinished/{name}-{uuid.uuid4().hex}"
+        write(f"{output.path}/{draft}")
+        output.move(draft, name)
+    return f"{output.path}/{name}"
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("table_dir")
