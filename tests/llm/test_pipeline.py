@@ -1,12 +1,16 @@
 """The pipeline from documents to token files, on a corpus with planted cases."""
 
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_rows, prose, split_words
 from workflow_audit.llm.token_store import read_tokens
+from workflow_audit.sources.folders import Folder
 
 
 @pytest.fixture
@@ -27,6 +31,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tables, tmp_
     junk = [*((200 + n, "!! ".join(prose(rng, 80).upper().split()), "a") for n in range(20)), (None, None, None)]
     copies = [clean[0], (300, clean[1][1], "b"), (301, f"{clean[2][1]} And more.", "c")]
     leaks = [(400 + n, f"{prose(rng, 90)} {item}", "a") for n in range(3)]
+    junk += [(*row, "a") for row in odd_rows() if not split_words(row[1]) or row[1] == "a" * 70_000]
     clean += [(*row, "a") for row in dict.fromkeys(odd_rows()) if len(split_words(row[1])) >= 40]
     folder = tables(clean + junk + copies + leaks, [(1, item), (None, None)])
 
@@ -45,3 +50,45 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tables, tmp_
 
 def test_no_documents_give_no_rows(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).isEmpty()
+
+
+def test_every_stage_takes_all_odd_rows(spark, tables):
+    rows = [(*row, [None, "a"][len(row[1] or "") % 2]) for row in odd_rows()]
+    folder, docs = tables([], [(1, "x")]), documents(spark, rows, "source")
+    *filtered, encoded = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    good, distinct, unseen, mixed = (bag(stage, "doc_id", "text", "source") for stage in filtered)
+    worded = [row for row in rows if split_words(row[1])]
+
+    assert all(stage.columns == docs.columns for stage in filtered)
+    assert bag(row for row in rows if len(split_words(row[1])) >= 40) <= good
+    assert good <= bag(row for row in worded if row[1] != "a" * 70_000)
+    assert distinct == bag(set(rows)) and unseen == bag(row for row in rows if row[1] != "x")
+    assert mixed and mixed <= bag(worded * 2)
+    assert bag(encoded, "doc_id") == bag(row[:1] for row in rows)
+
+
+def test_a_stopped_run_resumes_after_what_it_finished(spark, tables, tmp_path, monkeypatch):
+    calls, folder, move = [], tables([(1, "Some words.", "a"), (2, None, None)], []), Folder.move
+
+    def counted(spark, docs, sf_dir):
+        calls.append(docs)
+        return docs
+
+    def move_all_but_the_last(output: Folder, draft: str, name: str) -> None:
+        if name == "tokens":
+            raise InterruptedError
+        move(output, draft, name)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counted), corpus_pipeline.STAGES[-1]])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_all_but_the_last)
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    files = sorted(tmp_path.rglob("*.rans"))
+
+    assert bag(corpus_pipeline.run(spark, folder, f"{tmp_path}/out"), "doc_id") == bag([(1,), (2,)])
+    assert len(calls) == 1 and files and sorted(tmp_path.rglob("*.rans")) == files
+
+
+def test_the_stages_can_be_imported_without_the_tokenizers_library():
+    program = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", program], cwd=Path(corpus_pipeline.__file__).parent, check=True)
