@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,14 @@ def paragraphs(text: str | None) -> list[str]:
     return re.findall(r"[^\r\n]+[\r\n]*|[\r\n]+", text or "")
 
 
-def plain_root(text: str | None) -> str:
+def phrases(text: str | None) -> list[str]:
+    pattern = re.compile(r"[^.!?]{1,64}[.!?]*\s*|[.!?]+\s*", re.ASCII)
+    return [piece for line in paragraphs(text) for piece in pattern.findall(line)]
+
+
+def plain_hashes(text: str | None) -> list[str]:
+    """Those of the root, the sections and the paragraphs."""
+
     def digest(level: str, content: str) -> str:
         return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
@@ -25,15 +33,17 @@ def plain_root(text: str | None) -> str:
         if not sections or line.startswith("#") or sections[-1][-1][0] in "01":
             sections.append([])
         sections[-1].append(digest("paragraph", line))
-    return digest("document", "".join(digest("section", "".join(section)) for section in sections))
+    of_sections = [digest("section", "".join(section)) for section in sections]
+    return [digest("document", "".join(of_sections)), *of_sections, *chain(*sections)]
+
+
+def plain_root(text: str | None) -> str:
+    return plain_hashes(text)[0]
 
 
 def plain_likeness(one: str | None, other: str | None) -> float:
-    """Compares all phrases, with no tree to skip any."""
-    phrase = re.compile(r"[^.!?。！？]{1,48}[.!?。！？]*\s*|[.!?。！？]+\s*", re.ASCII)
-    old, new = (Counter(piece for line in paragraphs(text) for piece in phrase.findall(line)) for text in (one, other))
-    total = len(one or "") + len(other or "")
-    return 2 * sum(map(len, (old & new).elements())) / total if total else 1.0
+    old, new = ({*plain_hashes(text), *phrases(text)} for text in (one, other))
+    return 2 * len(old & new) / (len(old) + len(new))
 
 
 def edited(rng: random.Random, text: str | None) -> str:
@@ -50,7 +60,7 @@ def test_roots_equal_a_plain_tree_and_tell_all_texts_apart(spark):
     assert len(set(map(plain_root, alike))) == len(alike) and plain_root(None) == plain_root("")
 
 
-def test_likeness_by_descent_equals_comparing_all_phrases(spark):
+def test_likeness_is_the_share_of_common_nodes(spark):
     rng = random.Random(3)
     texts = [text for _, text in odd_rows()] + [prose(rng, rng.randint(1, 900)) for _ in range(80)] + ["x. " * 40_000]
     rows = [(n, text, edited(rng, text), rng.choice(texts)) for n, text in enumerate(texts)]
@@ -62,6 +72,19 @@ def test_likeness_by_descent_equals_comparing_all_phrases(spark):
     assert [row.near_other for row in found] == pytest.approx([plain_likeness(row[1], row[3]) for row in rows])
 
 
+def test_descending_finds_just_the_phrases_that_comparing_all_would(spark):
+    rng = random.Random(4)
+    old = [text or "" for _, text in odd_rows()] + [prose(rng, rng.randint(1, 900)) for _ in range(60)]
+    new = [edited(rng, text) for text in old]
+    changes = compare_versions(*(fingerprint(documents(spark, enumerate(texts))) for texts in (old, new)))
+
+    for row, before, after in zip(sorted(changes.collect()), old, new, strict=True):
+        for spans, text, other in ((row.removed, before, after), (row.added, after, before)):
+            surplus = Counter(phrases(text)) - Counter(phrases(other))
+            assert sorted("".join(text[start:end] for start, end in spans)) == sorted("".join(surplus.elements()))
+        assert row.likeness == pytest.approx(plain_likeness(before, after))
+
+
 def test_stored_trees_locate_edits_without_the_texts(spark, tmp_path):
     head, tail = (prose(random.Random(seed), 3000) for seed in (1, 2))
     old = [(1, f"{head} 🚀 was here. {tail}"), (2, "Same."), (3, "Gone."), (5, "a\nb\n"), (None, "a\n"), (6, None)]
@@ -70,15 +93,15 @@ def test_stored_trees_locate_edits_without_the_texts(spark, tmp_path):
     changes = compare_versions(spark.read.parquet(f"{tmp_path}/old"), fingerprint(documents(spark, new)))
 
     at = len(head) + 1
-    assert bag(changes.withColumn("likeness", F.round("likeness", 2))) == bag(
+    assert bag(changes.drop("likeness")) == bag(
         [
-            (1, "edited", 1.0, [(at, at + 12)], [(at, at + 11)]),
-            (2, "unchanged", 1.0, [], []),
-            (3, "removed", 0.0, [(0, 5)], []),
-            (4, "added", 0.0, [], [(0, 4)]),
-            (5, "edited", 1.0, [], []),
-            (6, "unchanged", 1.0, [], []),
-            (None, "edited", 0.67, [], [(2, 4)]),
+            (1, "edited", [(at, at + 12)], [(at, at + 11)]),
+            (2, "unchanged", [], []),
+            (3, "removed", [(0, 5)], []),
+            (4, "added", [], [(0, 4)]),
+            (5, "edited", [], []),
+            (6, "unchanged", [], []),
+            (None, "edited", [], [(2, 4)]),
         ]
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from workflow_audit.functions.control import computed_once, first_that_applies, let
 
 _PARAGRAPH = r"[^\r\n]++[\r\n]*+|[\r\n]++"
-_PHRASE = r"[^.!?。！？]{1,48}+[.!?。！？]*+\s*+|[.!?。！？]++\s*+"
+_PHRASE = r"[^.!?]{1,64}+[.!?]*+\s*+|[.!?]++\s*+"
 _HEADING = "#"
 # A paragraph ends its section if its hash, in hexadecimal, sorts before this.
 _SECTION_BREAK = "2"
@@ -71,8 +71,15 @@ def differences(old: Column, new: Column) -> Column:
 
 
 def likeness(old: Column, new: Column) -> Column:
-    """The share of both texts' characters that lie in nodes which the other has too: 1 for equal roots, down to 0."""
-    return _shared_part(differences(old, new), old, new)
+    """The share of both trees' distinct nodes, on all levels, that the other has too. It is 1 only for equal roots."""
+
+    def levels(tree: Column) -> list[Column]:
+        paragraphs = F.flatten(tree["children"]["children"])
+        return [nodes["hash"] for nodes in (tree["children"], paragraphs, F.flatten(paragraphs["children"]))]
+
+    pairs = [(F.array(old["hash"]), F.array(new["hash"])), *zip(levels(old), levels(new))]
+    in_both, in_either = (sum(F.size(merge(*pair)) for pair in pairs) for merge in (F.array_intersect, F.array_union))
+    return 2 * in_both / (in_both + in_either)
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     return trees.select("*", computed_once(differing=differences(F.col("old"), F.col("new")))).select(
         "doc_id",
         "change",
-        _shared_part(F.col("differing"), F.col("old"), F.col("new")).alias("likeness"),
+        likeness(F.col("old"), F.col("new")).alias("likeness"),
         spans(is_new=False).alias("removed"),
         spans(is_new=True).alias("added"),
     )
@@ -188,11 +195,6 @@ def _joined_up(spans: Column) -> Column:
     return _runs(F.size(spans), lambda place: spans[place]["start"] > spans[place - 1]["end"], whole)
 
 
-def _shared_part(differing: Column, old: Column, new: Column) -> Column:
-    edited = _total(F.transform(differing, lambda span: span["end"] - span["start"]))
-    return 1 - edited / F.greatest(old["length"] + new["length"], F.lit(1))
-
-
 def _runs(count: Column, opens: Callable[[Column], Column], each: Callable[[Column, Column], Column]) -> Column:
     """Cut the places up to ``count`` before each that ``opens`` a run, and map each run's first and last place."""
 
