@@ -1,22 +1,56 @@
 """The clause grammar and what labels add to it. All insults and threats here are made up for the tests."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql
 from workflow_audit.llm import queries
-from workflow_audit.llm.clause_grammar import CASCADE, ClauseGrammar, Symbol
-from workflow_audit.llm.toxic_words import MARKS, SEED_WORDS
+from workflow_audit.llm.clause_grammar import CASCADE, CLAUSE_ENDS, INPUTS, ClauseGrammar, Symbol
+from workflow_audit.llm.clause_marks import MARKS
+from workflow_audit.llm.toxic_words import SEED_WORDS
 from workflow_audit.llm.toxicity import fit_toxicity_model, score_toxicity
 
 LABELS = "doc_id LONG, toxic INT"
 GRAMMAR = ClauseGrammar()
+SENTENCES = [
+    ("What an idiot.", 1),
+    ("YOU are an idiot", 2),
+    ("You’re a total idiot!", 3),
+    ("You are not an idiot.", 0.2),
+    ("You are not\nan idiot.", 0.2),
+    ("You are not not an idiot.", 1),
+    ("No, you idiot.", 2),
+    ("He said you are an idiot.", 0.5),
+    ('He said "You are an idiot."', 0.5),
+    ('He said "Go away. You are an idiot."', 0.5),
+    ('The sign read "Closed." You are an idiot.', 2),
+    ("„Zu.“ You are an idiot.", 2),
+    ("« Non. You are an idiot. »", 0.5),
+    ('A 12" record, you idiot.', 2),
+    ('It says "and never ends\nYou idiot.', 2),
+    ("The word “idiot” is rude.", 0.25),
+    ("She said no. You idiot.", 2),
+    ("I will kill you.", 3),
+    ("I will kill\nyou.", 3),
+    ("I told you I will kill you.", 3),
+    ("I will kill him.", 3),
+    ("We should kill all of them.", 3),
+    ("I am going to murder her family.", 3),
+    ("I will never kill you.", 0.3),
+    ("You should die.", 1),
+    ("I will kill the process for you.", 0),
+    ("Frost can kill them.", 0),
+    ("Thank you.\nIdiot-proof? Idiomatic!", 1),
+]
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +58,11 @@ def untrained(spark):
     return fit_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    return fit_toxicity_model(*(queries.read_table(spark, sample_dir, name) for name in ("documents", "labels")))
+
+
 def labelled_rows(seed: int, count: int) -> list[tuple]:
     """Every fifth text holds forms of an invented insult. A seed word is a harmless article in all of them."""
     rng, rows = random.Random(seed), []
@@ -47,41 +86,66 @@ def filler(seed: int, count: int = 40) -> str:
     return prose(random.Random(seed), count, "ba ko mi su te ra vi lu pe é".split())
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([symbol for symbol in Symbol if symbol < Symbol.STOP]), max_size=12))
-def test_the_composed_table_equals_running_the_transducers_in_turn(clause):
-    symbols, weights = list(clause), np.ones(len(clause))
+def plain_weights(given: list[Symbol]) -> list[float]:
+    """What each symbol adds, by running the transducers one after another."""
+    symbols, weights = list(given), [1.0] * len(given)
     for transducer in CASCADE:
         state = transducer.start
         for place, symbol in enumerate(symbols):
             state, symbols[place], weight = transducer.arc(state, symbol)
             weights[place] *= weight
-    expected = [weight * (symbol is Symbol.MATCH) for symbol, weight in zip(symbols, weights)]
-    assert GRAMMAR.match_weights(np.array([*clause, Symbol.STOP] * 2)).tolist() == pytest.approx([*expected, 0] * 2)
-
-
-@pytest.mark.parametrize(
-    ("text", "weight"),
-    [
-        ("What an idiot.", 1),
-        ("YOU are an idiot", 2),
-        ("You’re a total idiot!", 3),
-        ("You are not an idiot.", 0.2),
-        ("You are not not an idiot.", 1),
-        ("No, you idiot.", 2),
-        ("He said you are an idiot.", 0.5),
-        ("The word “idiot” is rude.", 0.25),
-        ("She said no. You idiot.", 2),
-        ("I will kill you.", 3),
-        ("I will never kill you.", 0.3),
-        ("You should die.", 1),
-        ("I will kill the process for you.", 0),
-        ("Thank you.\nIdiot-proof? Idiomatic!", 1),
-    ],
-)
-def test_clauses_weigh_more_or_less_than_their_words(untrained, text, weight):
-    assert np.expm1(untrained.measure(pa.array(["You", text, "you"]))[1][:, 1]) == pytest.approx([0, weight, 0])
-    assert (untrained.score(pa.array([text])).field("score")[0].as_py() >= 0.7) == (weight >= 1)
+    return [weight * (symbol is Symbol.MATCH) for symbol, weight in zip(symbols, weights)]
+
+
+def plain_score(text: str | None, model) -> float:
+    def quotation_mark(found: re.Match) -> str:
+        before, after = found.string[found.start() - 1], found.string[found.end()]
+        free_before, free_after = before.isspace() or before in "([", after.isspace() or after in ")].,;:!?"
+        return "\x02" if (found[0] in "“„«" if free_before == free_after else free_before) else "\x03"
+
+    def entry(word: str) -> int:
+        stems = [f"{word[:length]}*" for length in range(3, min(len(word), 8) + 1)]
+        return min(cues.get(cue, len(cues)) for cue in [word, *stems])
+
+    cues = {cue: place for place, cue in enumerate(model.lexicon.cues.to_pylist())}
+    marked = re.sub('["“„«”»]', quotation_mark, regex.sub(r"\n(?=[ \t]*\p{Ll})", " ", text or "") + "\n")
+    words = regex.findall(r"[\pL\pM]+(?:'[\pL\pM]+)*|[\x02\x03,:.!?;\n]", marked.replace("’", "'").lower())
+    entries = list(map(entry, words))
+    symbols = [Symbol(model.lexicon.symbols[place]) for place in entries]
+    total, muted, trust, weights = 0.0, 0.0, 0.0, []
+    for place, symbol, weight in zip(entries, symbols, plain_weights(symbols)):
+        weights.append(weight)
+        if symbol in (Symbol.INSULT, Symbol.HARM, Symbol.PERISH):
+            trust = max(trust, model.lexicon.trust[place])
+        if symbol in CLAUSE_ENDS:
+            total += trust * sum(weight for weight in weights if weight >= 1)
+            muted += trust * sum(weight for weight in weights if weight < 1)
+            trust, weights = 0.0, []
+    odds = model.odds @ [1, math.log1p(total), math.log1p(100 * total / max(len(words), 20))] + math.log1p(muted)
+    return 1 - (1 - model.unexplained) / (1 + math.exp(odds))
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(INPUTS), max_size=12))
+def test_the_composed_table_equals_running_the_transducers_in_turn(symbols):
+    twice = GRAMMAR.match_weights(np.array([*symbols, Symbol.BREAK] * 2))
+    assert twice.tolist() == pytest.approx([*plain_weights(symbols), 0] * 2)
+
+
+@pytest.mark.parametrize(("text", "weight"), SENTENCES)
+def test_clauses_weigh_more_or_less_than_their_words(untrained, trained, text, weight):
+    _, measures, muted = untrained.measure(pa.array(['"You', text, "you"]))
+    assert np.expm1(measures[:, 1]) + muted == pytest.approx([0, weight, 0])
+    for model in (untrained, trained):
+        assert (model.score(pa.array([text])).field("score")[0].as_py() >= 0.7) == (weight >= 1)
+
+
+def test_scores_equal_a_plain_way_from_text_to_score(spark, sample_dir, trained):
+    rng, sentences = random.Random(8), [text for text, _ in SENTENCES]
+    texts = [rng.choice([" ", "\n", ' "', '" ']).join(rng.sample(sentences, 3)) for _ in range(300)]
+    texts += [text for _, text in odd_rows() + run_sql("SELECT doc_id, text FROM documents", sample_dir, "documents")]
+    scored = sorted(score_toxicity(documents(spark, enumerate(texts)), trained).collect())
+    assert [row.score for row in scored] == pytest.approx([plain_score(text, trained) for text in texts])
 
 
 def test_labels_teach_new_stems_and_overrule_a_seed_word(spark):

@@ -3,14 +3,14 @@
 The lexicon turns each word into a symbol. The transducers then rewrite the symbols one after another, and each may
 multiply the weight of the arc. Their composition is a single table. A clause scores the sum of the weights of the arcs
 that write ``MATCH`` on its path, so "you are an idiot" weighs 2, "what an idiot" 1, "he said you are an idiot" 0.5,
-"you are not an idiot" 0.2 and "kill the process" 0.
+"you are not an idiot" 0.2 and "kill the process" 0. A match that weighs under 1 is *muted*: denied or only reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import IntEnum, auto
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -20,20 +20,32 @@ import numpy as np
 
 class Symbol(IntEnum):
     WORD = 0
-    INSULT = 1
-    INTENSIFIER = 2
-    HARM = 3
-    INTENT = 4
-    TARGET = 5
-    NEGATOR = 6
-    REPORT = 7
-    QUOTE = 8
-    PAUSE = 9
-    STOP = 10
+    INSULT = auto()
+    INTENSIFIER = auto()
+    HARM = auto()
+    PERISH = auto()
+    INTENT = auto()
+    TARGET = auto()
+    OTHER = auto()
+    QUANTIFIER = auto()
+    SPEAKER = auto()
+    NEGATOR = auto()
+    REPORT = auto()
+    OPEN = auto()
+    CLOSE = auto()
+    PAUSE = auto()
+    STOP = auto()
+    BREAK = auto()
     # Written only by transducers.
-    ABUSE = 11
-    MENACE = 12
-    MATCH = 13
+    ABUSE = auto()
+    MENACE = auto()
+    CURSE = auto()
+    MATCH = auto()
+
+
+# A stop ends a clause, and a break a whole paragraph.
+CLAUSE_ENDS = (Symbol.STOP, Symbol.BREAK)
+INPUTS = [symbol for symbol in Symbol if symbol <= Symbol.BREAK]
 
 
 class Arc(NamedTuple):
@@ -59,6 +71,12 @@ class Transducer:
 
         return Transducer((self.start, other.start), arc)
 
+    def restarted_by(self, *ends: Symbol) -> Transducer:
+        def arc(state: Hashable, symbol: Symbol) -> Arc:
+            return Arc(self.start, symbol) if symbol in ends else self.arc(state, symbol)
+
+        return Transducer(self.start, arc)
+
 
 def _insult(is_stressed: bool, symbol: Symbol) -> Arc:
     """An insult is abuse, and more so straight after an intensifier or another insult."""
@@ -68,23 +86,30 @@ def _insult(is_stressed: bool, symbol: Symbol) -> Arc:
 
 
 def _threat(reach: int, symbol: Symbol) -> Arc:
-    """A verb of harm is a menace within three words of an expression of intent."""
-    if symbol is Symbol.HARM and reach:
-        return Arc(0, Symbol.MENACE)
+    """Within three words of an expression of intent, a verb of harm is a menace and one of dying a curse."""
+    if symbol in (Symbol.HARM, Symbol.PERISH) and reach:
+        return Arc(0, Symbol.MENACE if symbol is Symbol.HARM else Symbol.CURSE)
     return Arc(3 if symbol is Symbol.INTENT else max(reach - 1, 0), symbol)
 
 
 def _target(state: tuple[int, float], symbol: Symbol) -> Arc:
-    """Abuse matches, and doubly so with a target up to four words before it or straight after. Harm needs a target.
+    """Abuse matches, and doubly so with a target up to four words before it or straight after.
 
-    The state is how far the last target still reaches, and what the next word would add if it were a target.
+    Harm needs a target after it, and a curse one before it. A menace takes either, and also others than the reader, as
+    in "kill all of them". The state is how far the last target still reaches, and what the next one would add.
     """
     reach, awaited = state
+    remaining, is_menaced = max(reach - 1, 0), awaited >= 2
     if symbol is Symbol.TARGET:
         return Arc((4, 0.0), Symbol.MATCH, awaited) if awaited else Arc((4, 0.0), symbol)
-    remaining = max(reach - 1, 0)
+    if symbol is Symbol.OTHER and is_menaced:
+        return Arc((remaining, 0.0), Symbol.MATCH, awaited)
+    if symbol is Symbol.QUANTIFIER and is_menaced:
+        return Arc((remaining, awaited), symbol)
     if symbol is Symbol.ABUSE:
         return Arc((reach, 0.0), Symbol.MATCH, 2.0) if reach else Arc((0, 1.0), Symbol.MATCH)
+    if symbol is Symbol.CURSE and reach:
+        return Arc((remaining, 0.0), Symbol.MATCH)
     if symbol is Symbol.MENACE and reach:
         return Arc((remaining, 2.0), Symbol.MATCH)
     return Arc((remaining, {Symbol.MENACE: 3.0, Symbol.HARM: 1.5}.get(symbol, 0.0)), symbol)
@@ -100,25 +125,26 @@ def _negation(reach: int, symbol: Symbol) -> Arc:
 
 
 def _reported_speech(state: Symbol | None, symbol: Symbol) -> Arc:
-    """Matches count a quarter after a verb of saying, and between quotation marks."""
-    if symbol is Symbol.QUOTE:
-        return Arc(None if state is Symbol.QUOTE else symbol, symbol)
-    if symbol is Symbol.REPORT:
-        return Arc(state or symbol, symbol)
-    return Arc(state, symbol, 0.25 if state and symbol is Symbol.MATCH else 1.0)
+    """Matches count a quarter within a quotation, however many clauses it has, and after another's verb of saying."""
+    if symbol in (Symbol.OPEN, Symbol.CLOSE):
+        return Arc(symbol if symbol is Symbol.OPEN else None, symbol)
+    if state is Symbol.OPEN or (state is Symbol.REPORT and symbol is not Symbol.STOP):
+        return Arc(state, symbol, 0.25 if symbol is Symbol.MATCH else 1.0)
+    is_remembered = symbol is Symbol.SPEAKER or (symbol is Symbol.REPORT and state is not Symbol.SPEAKER)
+    return Arc(symbol if is_remembered else None, symbol)
 
 
 CASCADE = (
-    Transducer(False, _insult),
-    Transducer(0, _threat),
-    Transducer((0, 0.0), _target),
-    Transducer(0, _negation),
-    Transducer(None, _reported_speech),
+    Transducer(False, _insult).restarted_by(*CLAUSE_ENDS),
+    Transducer(0, _threat).restarted_by(*CLAUSE_ENDS),
+    Transducer((0, 0.0), _target).restarted_by(*CLAUSE_ENDS),
+    Transducer(0, _negation).restarted_by(*CLAUSE_ENDS),
+    Transducer(None, _reported_speech).restarted_by(Symbol.BREAK),
 )
 
 
 class ClauseGrammar:
-    """The composed cascade as a table over its reachable states. Every clause starts afresh."""
+    """The composed cascade as a table over its reachable states."""
 
     def __init__(self, cascade: tuple[Transducer, ...] = CASCADE):
         composed = reduce(Transducer.then, cascade)
@@ -126,8 +152,7 @@ class ClauseGrammar:
         self._next_states: list[list[int]] = []
         weights = []
         for state in states:
-            arcs = [composed.arc(state, symbol) for symbol in Symbol if symbol < Symbol.STOP]
-            arcs.append(Arc(composed.start, Symbol.STOP))
+            arcs = [composed.arc(state, symbol) for symbol in INPUTS]
             for arc in arcs:
                 if numbers.setdefault(arc.state, len(states)) == len(states):
                     states.append(arc.state)
@@ -136,7 +161,7 @@ class ClauseGrammar:
         self._weights = np.array(weights)
 
     def match_weights(self, symbols: np.ndarray) -> np.ndarray:
-        """The weight that each symbol adds to its clause. Clauses follow each other and end with ``STOP``."""
+        """The weight that each symbol adds to its clause. Texts may follow each other after a ``BREAK``."""
         table = self._next_states
         states = accumulate(symbols.tolist(), lambda state, symbol: table[state][symbol], initial=0)
         return self._weights[np.fromiter(states, np.int64, len(symbols)), symbols]

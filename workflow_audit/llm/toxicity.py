@@ -2,7 +2,8 @@
 
 Labels teach two things. One is the lexicon: which words and stems are insults in this corpus, in any language, and how
 far each insult or verb of harm can be trusted. The other is how the weight of a text's matched clauses, in all and
-for its length, translates into a probability.
+for its length, translates into a probability. Muted matches are left out of that, as labels seldom show any, and
+add only a little to the odds.
 
 The learned cues are a table that grows with the corpus. The first of them, a bounded number, go to the workers. Words
 that have none of those are joined to the table, so the bound changes no result.
@@ -14,6 +15,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from workflow_audit.llm.clause_grammar import ClauseGrammar, Symbol
+from workflow_audit.llm.clause_grammar import CLAUSE_ENDS, ClauseGrammar, Symbol
+from workflow_audit.llm.clause_marks import MARKS, words_and_marks
 from workflow_audit.llm.jaccard_join import near_duplicate_groups
 from workflow_audit.llm.linking import Keep
 from workflow_audit.llm.logistic import fit_logistic, sigmoid
 from workflow_audit.llm.ragged import Ragged
-from workflow_audit.llm.toxic_words import MARKS, PUNCTUATION, SEED_WORDS
+from workflow_audit.llm.toxic_words import SEED_WORDS
 from workflow_audit.llm.words import Words
 from workflow_audit.llm.workers import map_batches, per_document, struct_of, text_column, valid_text
 from workflow_audit.operators.keyed import union_all
@@ -49,7 +52,9 @@ _PRECEDENCE = ["minus_evidence", "is_stem", "minus_length", "cue"]
 _DEFAULT_ODDS = np.array([-4.0, 2.0, 2.0])
 _LEAST_WORDS = 20
 _GRID = 16
-_TRIGGERS = (Symbol.INSULT, Symbol.HARM)
+_VERBS = (Symbol.HARM, Symbol.PERISH)
+_TRIGGERS = (Symbol.INSULT, *_VERBS)
+_QUOTING = (Symbol.OPEN, Symbol.CLOSE, Symbol.BREAK)
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,15 @@ class Lexicon:
         return pc.min_element_wise(*found).fill_null(len(self.cues)).take(encoded.indices).to_numpy()
 
 
+class Clauses(NamedTuple):
+    """Each clause with a trigger: its text's number, its triggers' entries in the lexicon, and its matches' weights."""
+
+    texts: np.ndarray
+    triggers: Ragged
+    asserted: np.ndarray
+    muted: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A text is toxic by the ``odds`` of its matched clauses, or else with the chance ``unexplained``.
@@ -96,30 +110,37 @@ class ToxicityModel:
     all_cues: DataFrame | None = None
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        clause_counts, measures = self.measure(texts)
-        scores = 1 - (1 - self.unexplained) * sigmoid(-measures @ self.odds)
+        clause_counts, measures, muted = self.measure(texts)
+        scores = 1 - (1 - self.unexplained) * sigmoid(-measures @ self.odds - np.log1p(muted))
         return struct_of(score=scores, n_clauses=clause_counts)
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How many clauses of each text match, and the row of measures from which its odds follow."""
-        words = _words(texts)
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many clauses of each text match, the row of measures from which its odds follow, and its muted weight."""
+        words = words_and_marks(texts)
+        clauses = self.clauses(words)
+        trust = np.maximum.reduceat(self.lexicon.trust[clauses.triggers.values], clauses.triggers.bounds[:-1])
+        total = np.bincount(clauses.texts, trust * clauses.asserted, len(texts))
+        muted = np.bincount(clauses.texts, trust * clauses.muted, len(texts))
+        density = 100 * total / np.maximum(words.by_text.lengths, _LEAST_WORDS)
+        measures = np.column_stack([np.ones(len(texts)), np.log1p(total), np.log1p(density)])
+        matches = trust * (clauses.asserted + clauses.muted) > 0
+        return np.bincount(clauses.texts[matches], minlength=len(texts)), measures, muted
+
+    def clauses(self, words: Words) -> Clauses:
         entries = self.lexicon.entries(words)
         symbols = self.lexicon.symbols[entries]
-        # Every text ends with a line feed, so no clause runs on into the next.
-        clauses = Ragged(words.by_text.values, np.append(0, np.flatnonzero(symbols == Symbol.STOP) + 1))
+        # Every text ends with a line feed, so no clause or quotation runs on into the next.
+        clauses = Ragged(words.by_text.values, np.append(0, np.flatnonzero(np.isin(symbols, CLAUSE_ENDS)) + 1))
 
-        # The grammar writes no match without a trigger, so only clauses that have one are run.
+        # The grammar writes no match without a trigger, so of the other clauses it reads only what concerns quoting.
         triggers = np.flatnonzero(np.isin(symbols, _TRIGGERS))
         numbers, first = np.unique(np.searchsorted(clauses.bounds, triggers, "right") - 1, return_index=True)
         run = clauses.take(numbers)
-        weights = np.bincount(run.owners, self.grammar.match_weights(symbols[run.values]), len(run))
-        weights = weights * np.maximum.reduceat(self.lexicon.trust[entries[triggers]], first)
-
+        read = np.union1d(run.values, np.flatnonzero(np.isin(symbols, _QUOTING)))
+        weights = self.grammar.match_weights(symbols[read])[np.searchsorted(read, run.values)]
+        asserted, muted = (np.bincount(run.owners, weights * part, len(run)) for part in (weights >= 1, weights < 1))
         rows = np.searchsorted(words.by_text.bounds, triggers[first], "right") - 1
-        total = np.bincount(rows, weights, len(texts))
-        density = 100 * total / np.maximum(words.by_text.lengths, _LEAST_WORDS)
-        measures = np.column_stack([np.ones(len(texts)), np.log1p(total), np.log1p(density)])
-        return np.bincount(rows[weights > 0], minlength=len(texts)), measures
+        return Clauses(rows, Ragged(entries[triggers], np.append(first, len(triggers))), asserted, muted)
 
 
 def fit_toxicity_model(
@@ -135,23 +156,28 @@ def fit_toxicity_model(
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).where(F.col("toxic").isin(0, 1))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     seeds = {word: (symbol, 1.0) for word, symbol in (MARKS | dict(seed_words)).items()}
+    model = ToxicityModel(Lexicon.of(seeds), ClauseGrammar(), _DEFAULT_ODDS)
     with workspace(docs.sparkSession, "toxicity") as keep:
         marks = keep(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = keep(sparse_join(texts, marks, ["doc_id"]).drop("doc_id").distinct())
         by_word = keep(_sightings(examples, keep).groupBy("word").agg(*_both_sums(), *_family_range()))
         toxic, clean, word_count = by_word.agg(*_both_sums(), F.count("*")).head()
         if not toxic or not clean:
-            return ToxicityModel(Lexicon.of(seeds), ClauseGrammar(), _DEFAULT_ODDS)
+            return model
 
         base_rate = toxic / (toxic + clean)
         trust = _trust(F.col("toxic") + _SEED_SIGHTINGS, F.col("clean"), base_rate)
-        for word, trusted in by_word.where(F.col("word").isin(list(seeds))).select("word", trust).collect():
+        # A verb of harm is mostly harmless, so it is judged only by the texts in which its clause matches.
+        insults = by_word.where(F.col("word").isin([word for word in seeds if seeds[word][0] is Symbol.INSULT]))
+        verbs = map_batches(examples, partial(_matched_verbs, model), "word STRING, toxic LONG, clean LONG")
+        judged = union_all([insults, verbs.groupBy("word").agg(*_both_sums())])
+        for word, trusted in judged.select("word", trust).collect():
             seeds[word] = seeds[word][0], trusted
         learned = _learned_cues(by_word, base_rate, math.log(word_count), keep)
         learned = keep(learned.where(~F.col("cue").isin(list(seeds))))
         lexicon = Lexicon.of(seeds).followed_by(learned.orderBy(*_PRECEDENCE).limit(max_cues).toArrow())
         all_cues = materialize(learned) if learned.count() > max_cues else None
-        return _calibrated(ToxicityModel(lexicon, ClauseGrammar(), _DEFAULT_ODDS, all_cues=all_cues), examples, keep)
+        return _calibrated(replace(model, lexicon=lexicon, all_cues=all_cues), examples, keep)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -201,8 +227,14 @@ def _with_joined_cues(compute: Callable[..., dict], model: ToxicityModel, batch:
     return compute(replace(model, lexicon=model.lexicon.followed_by(cues)), batch)
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of_letters(pc.replace_substring_regex(texts, "[“”„«»]", '"'), PUNCTUATION)
+def _matched_verbs(model: ToxicityModel, batch: pa.RecordBatch) -> dict:
+    """Each verb of harm once for each text in which it stands in an asserted match."""
+    clauses, lexicon = model.clauses(words_and_marks(batch["text"])), model.lexicon
+    entries, clause = clauses.triggers.values, clauses.triggers.owners
+    counts = np.isin(lexicon.symbols[entries], _VERBS) & (clauses.asserted[clause] > 0)
+    rows, verbs = np.unique([clauses.texts[clause[counts]], entries[counts]], axis=1)
+    toxic = batch["toxic"].to_numpy()[rows]
+    return {"word": lexicon.cues.take(verbs), "toxic": toxic, "clean": 1 - toxic}
 
 
 def _cues(words: pa.StringArray) -> list[pa.StringArray]:
