@@ -2,19 +2,33 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import bag, components, documents, odd_rows, prose, shingles, some_words, split_words
-from workflow_audit.llm import linking
+from tests.llm.corpus import bag, components, documents, odd_rows, prose, run_sql, shingles, some_words, split_words
+from workflow_audit.llm import linking, queries
 from workflow_audit.llm.minhash import Banding, sliding_minimum
 from workflow_audit.llm.passage_dedup import remove_repeated_passages
 from workflow_audit.llm.ragged import Ragged
 
 
+def shared_stretches(words: list[list[str]], order: list[int], least: int, within: bool) -> list[list[int]]:
+    """Row, first word and end of each long stretch of short windows that stand elsewhere too, small gaps included."""
+    width, holders, found = least // 4, defaultdict(set), []
+    places = [(row, first) for row, own in enumerate(words) for first in range(len(own) - width + 1)]
+    for row, first in places:
+        holders[tuple(words[row][first : first + width])].add((order[row], first * within))
+    for row, first in places:
+        if len(holders[tuple(words[row][first : first + width])]) > 1:
+            if not found or found[-1][0] != row or found[-1][2] + width < first:
+                found.append([row, first, None])
+            found[-1][2] = first + width
+    return [stretch for stretch in found if stretch[2] - stretch[1] >= least]
+
+
 def plain_result(rows: list[tuple], least: int = 50, within: bool = False) -> list[tuple]:
     """Per row: id, repeated words, removed words, removed spans and the words that remain."""
     order = [2**63 - 1 if doc_id is None else doc_id for doc_id, _ in rows]
@@ -24,8 +38,14 @@ def plain_result(rows: list[tuple], least: int = 50, within: bool = False) -> li
         for line in filter(None, map(split_words, (text or "").split("\n"))):
             places[shingles(line, 5)].append((row, first, len(line)))
             first += len(line)
-    sets = list(places)
-    links = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if 9 * len(a & b) >= 4 * (len(a) + len(b))]
+    for row, first, end in shared_stretches(words, order, least, within):
+        places[shingles(words[row][first:end], 5)].append((row, first, end - first))
+    sets, holders = list(places), defaultdict(list)
+    for number, held in enumerate(sets):
+        for shingle in held:
+            holders[shingle].append(number)
+    overlaps = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
+    links = [(m, n) for (m, n), overlap in overlaps.items() if 9 * overlap >= 4 * (len(sets[m]) + len(sets[n]))]
     groups = set(map(frozenset, components(len(sets), links)))
     clusters = [[place for n in group for place in places[sets[n]]] for group in groups]
     windows = defaultdict(list)
@@ -85,6 +105,29 @@ def test_removals_match_the_plain_version(spark, monkeypatch):
     assert [row.text for row in found if row.doc_id == 701] == [f" {one} {two}\n{three}\nFour.\n"]
 
 
+def test_near_copies_are_cut_wherever_their_lines_break_but_distant_ones_stay(spark):
+    rng, rows, expected = random.Random(9), [], []
+
+    def wrapped(words: list[str], width: int) -> str:
+        return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+    for case in range(40):
+        original = [f"w{case}-{rng.random()}" for _ in range(95)]
+        changed = [[47], [47], [47], [20, 47, 70]][case % 4]
+        copy = [f"new{case}" if place in changed else word for place, word in enumerate(original)]
+        around = [f"own{case}-{n}" for n in range(60)]
+        later = wrapped(copy, 12) if case % 4 != 1 else " ".join(around[:30] + copy + around[30:])
+        rows += [(2 * case, wrapped(original, [95, 95, 9, 95][case % 4])), (2 * case + 1, later)]
+        expected += [(2 * case, 0), (2 * case + 1, 95 * (len(changed) == 1))]
+    assert bag(remove_repeated_passages(documents(spark, rows)), "doc_id", "n_removed_words") == bag(expected)
+
+
+def test_the_query_matches_the_plain_version(spark, sample_dir):
+    found = queries.passage_dedup(spark, sample_dir).collect()
+    expected = plain_result(run_sql("SELECT doc_id, text FROM documents", sample_dir, "documents"))
+    assert bag((*row[:-1], split_words(row.text)) for row in found) == bag(expected)
+
+
 def test_repeats_within_a_document_are_removed_on_request(spark):
     rng = random.Random(4)
 

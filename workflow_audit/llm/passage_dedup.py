@@ -1,10 +1,12 @@
 """Cutting out the passages that a document shares with an earlier one, by MinHash banding of paragraphs.
 
-A paragraph is a line. Paragraphs that collide in a band are compared by the exact Jaccard similarity of their
-shingles, and similar ones are clustered by connected components. A cluster belongs to its first document.
+Paragraphs that collide in a band are compared by the exact Jaccard similarity of their shingles, and similar ones are
+clustered by connected components. A cluster belongs to its first document.
 
-A passage that was pasted into the middle of a paragraph has no line breaks around it. So every run of ``min_words``
-words is a sliding paragraph as well. Those have a single band, whose key most neighbours share, and must be equal.
+Every line is a paragraph. But a passage that was wrapped anew, or pasted into the middle of a line, has no line breaks
+around it. So each window of ``min_words`` words gets one MinHash band too. Where windows collide but their surroundings
+differ, the stretch that is shared with other documents is cut out, small edits included, and is a paragraph like any
+other. An excerpt of a much longer such paragraph is not similar to it, and is found by its equal windows alone.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ _KEY = "doc_order LONG, text_hash LONG"
 _RUN = "band: LONG, first_word: LONG, n_words: LONG, words_hash: LONG, loops: BOOLEAN"
 _SLIDING_BANDS = f"{_KEY}, runs ARRAY<STRUCT<{_RUN}>>"
 _WINDOWS = f"{_KEY}, windows ARRAY<STRUCT<first_word: LONG, window: LONG>>"
+_EXCERPTS = f"doc_id LONG, {_KEY}, offset LONG, text STRING"
 _MERGED = f"{_KEY}, n_repeated_words LONG, n_removed_words LONG, cuts ARRAY<STRUCT<first_word: LONG, n_words: LONG>>"
 _SHINGLES_PER_PRODUCT = 2048
+# A shared stretch is followed for the length of so many windows beyond the last one that collides.
+_SURROUNDING_WINDOWS = 4
 
 
 def remove_repeated_passages(
@@ -52,7 +57,9 @@ def remove_repeated_passages(
     ``n_removed_words``; ``removed``, the stretches in code points of the original; and the remaining ``text``.
 
     An exact repeat is always found. Two paragraphs of just ``similarity`` are compared with probability ``recall``,
-    and closer ones almost surely. Shorter repeats, such as a footer, stay.
+    and closer ones almost surely. A near copy that is not a line of its own must also share a window's band, which it
+    almost always does, and loses just the stretch between its first and last run of ``min_words / 4`` unchanged words.
+    Shorter repeats, such as a footer, stay.
 
     Earlier means a smaller ``doc_id``, and null ids come last. Rows that share an id count as one document, so they
     never cut each other and repeated rows get the same result. Null and empty texts stay as they are. Texts of any
@@ -64,8 +71,11 @@ def remove_repeated_passages(
     texts, banding = keyed_texts(docs), Banding.tuned(similarity, recall)
     shingling, threshold = Shingling(shingle_words, by_paragraph=True), Threshold.of(similarity)
     with workspace(docs.sparkSession, "passage-dedup") as keep:
-        marks = _repeated_paragraphs(texts, shingling, banding, threshold, within_documents, keep)
-        marks = marks.unionByName(_repeated_windows(texts, min_words, within_documents, keep))
+        runs = _colliding_runs(texts, min_words, within_documents, keep)
+        suspects = _with_unsettled_runs(texts, runs, keep)
+        with_excerpts = union_all([texts, _shared_stretches(suspects, min_words, within_documents, keep)])
+        marks = _repeated_paragraphs(with_excerpts, shingling, banding, threshold, within_documents, keep)
+        marks = marks.unionByName(_repeated_windows(runs, suspects, min_words, within_documents, keep))
         gathered = marks.groupBy(*KEY).agg(F.collect_list(F.struct(*_MARK)).alias("marks"), F.sum("n_words").alias("n"))
         merged = map_batches(gathered.where(F.col("n") >= min_words), partial(_merge_marks, min_words), _MERGED)
         affected = materialize(merged.where("n_repeated_words > 0"))
@@ -111,11 +121,10 @@ def _repeated_paragraphs(
     return _in_several_places(keep(clustered), "cluster", within, keep).select(*KEY, *_MARK).distinct()
 
 
-def _repeated_windows(texts: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
-    """Marks over each run of ``width`` words that another document or, with ``within``, another place holds too.
+def _colliding_runs(texts: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
+    """The runs of windows whose band another document or, with ``within``, another place has too.
 
-    Where all the runs of windows in a bucket are word for word the same, that settles them. Only in the other buckets
-    are the windows compared one by one.
+    Where all the runs in a bucket are word for word the same, they are ``all_equal``, and that settles them.
     """
     bands = keep(map_batches(texts, partial(_sliding_bands, width, within), _SLIDING_BANDS))
     bands = bands.select(*KEY, F.inline("runs"))
@@ -124,13 +133,34 @@ def _repeated_windows(texts: DataFrame, width: int, within: bool, keep: Keep) ->
     if within:
         # The windows of a run that loops may repeat each other, which its bucket does not show.
         runs = union_all([runs.where("NOT loops"), bands.where("loops").withColumn("all_equal", F.lit(False))])
-    runs = keep(runs.select(*KEY, *_MARK, "all_equal").distinct())
+    return keep(runs.select(*KEY, *_MARK, "all_equal").distinct())
 
-    unsettled = F.collect_list(F.struct("first_word", "n_words")).alias("runs")
-    suspects = sparse_join(texts, keep(runs.where("NOT all_equal").groupBy(*KEY).agg(unsettled)), KEY)
-    windows = keep(map_batches(suspects.dropDuplicates(KEY), partial(_window_hashes, width), _WINDOWS))
-    repeated = _in_several_places(windows.select(*KEY, F.inline("windows")), "window", within, keep)
-    return union_all([runs.where("all_equal"), repeated.withColumn("n_words", F.lit(width))]).select(*KEY, *_MARK)
+
+def _with_unsettled_runs(texts: DataFrame, runs: DataFrame, keep: Keep) -> DataFrame:
+    """The distinct texts that have a run which is not settled, each with all its colliding ``runs``."""
+    listed = F.collect_list(F.struct("first_word", "n_words", "all_equal")).alias("runs")
+    by_text = runs.groupBy(*KEY).agg(listed).where(F.exists("runs", lambda run: ~run["all_equal"]))
+    return keep(sparse_join(texts, keep(by_text), KEY).dropDuplicates(KEY))
+
+
+def _repeated_windows(runs: DataFrame, suspects: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
+    """Marks over the settled runs, and over each window of the others that is held elsewhere too."""
+    unsettled = suspects.withColumn("runs", F.filter("runs", lambda run: ~run["all_equal"]))
+    repeated = _shared_windows(unsettled, width, 0, within, keep).withColumn("n_words", F.lit(width))
+    return union_all([runs.where("all_equal"), repeated]).select(*KEY, *_MARK)
+
+
+def _shared_stretches(suspects: DataFrame, min_words: int, within: bool, keep: Keep) -> DataFrame:
+    """Around the colliding runs, the long stretches of short windows that are held elsewhere, each as one line."""
+    width = max(min_words // 4, 1)
+    shared = _shared_windows(suspects, width, _SURROUNDING_WINDOWS * min_words, within, keep)
+    by_text = suspects.drop("runs").join(shared.groupBy(*KEY).agg(F.collect_list("first_word").alias("shared")), KEY)
+    return keep(map_batches(by_text, partial(_excerpts, width, min_words), _EXCERPTS))
+
+
+def _shared_windows(suspects: DataFrame, width: int, margin: int, within: bool, keep: Keep) -> DataFrame:
+    windows = keep(map_batches(suspects, partial(_window_hashes, width, margin), _WINDOWS))
+    return _in_several_places(windows.select(*KEY, F.inline("windows")), "window", within, keep)
 
 
 def _in_several_places(places: DataFrame, cluster: str, within: bool, keep: Keep, *facts: Column) -> DataFrame:
@@ -159,14 +189,14 @@ def _compare(threshold: Threshold, sets: Columns, left: np.ndarray, right: np.nd
 
 
 def _sliding_bands(width: int, find_loops: bool, batch: pa.RecordBatch) -> dict:
-    """The MinHash of each window over shingles of half its length, once per run of windows that agree on it.
+    """The MinHash of each window over shingles of a third of its length, once per run of windows that agree on it.
 
     A run ``loops`` if it holds its least shingle more than once, as it must if two of its windows are equal.
     """
-    words, half = Words.split(pc.ascii_lower(batch["text"])), (width + 1) // 2
-    shingle_starts = np.arange(len(words.starts) - half + 1)
-    shingles = words.run_hashes(shingle_starts, shingle_starts + half)
-    least = sliding_minimum(shingles, width - half + 1)
+    words, third = Words.split(pc.ascii_lower(batch["text"])), (width + 2) // 3
+    shingle_starts = np.arange(len(words.starts) - third + 1)
+    shingles = words.run_hashes(shingle_starts, shingle_starts + third)
+    least = sliding_minimum(shingles, width - third + 1)
     windows = Ragged.ranges(0, np.maximum(words.by_text.lengths - width + 1, 0))
     bands = windows.holding(least[windows.values + words.by_text.bounds[windows.owners]].view(np.int64))
     is_new = bands.run_starts()
@@ -175,38 +205,38 @@ def _sliding_bands(width: int, find_loops: bool, batch: pa.RecordBatch) -> dict:
     words_hash = words.run_hashes(starts, starts + n_words).view(np.int64)
     band, loops = bands.values[is_new], np.zeros(len(starts), bool)
     if find_loops:
-        held = Ragged.ranges(starts, n_words - half + 1)
+        held = Ragged.ranges(starts, n_words - third + 1)
         loops = held.holding(shingles.view(np.int64)[held.values] == band[held.owners]).sums() > 1
     runs = struct_of(band=band, first_word=firsts.values, n_words=n_words, words_hash=words_hash, loops=loops)
     return {name: batch[name] for name in KEY} | {"runs": firsts.lists_of(runs)}
 
 
-def _window_hashes(width: int, batch: pa.RecordBatch) -> dict:
+def _window_hashes(width: int, margin: int, batch: pa.RecordBatch) -> dict:
+    """Each window within ``margin`` words of one of a text's ``runs``, once."""
     words, runs = Words.split(pc.ascii_lower(batch["text"])), batch["runs"].flatten()
-    starts = Ragged.ranges(runs.field("first_word").to_numpy(), runs.field("n_words").to_numpy() - width + 1)
-    rows = batch["runs"].value_parent_indices().to_numpy()[starts.owners]
-    first = starts.values + words.by_text.bounds[rows]
+    rows, first_word = batch["runs"].value_parent_indices().to_numpy(), runs.field("first_word").to_numpy()
+    end = np.minimum(first_word + runs.field("n_words").to_numpy() + margin, words.by_text.lengths[rows])
+    firsts, counts = _stretches(rows, np.maximum(first_word - margin, 0), end - width + 1, len(batch), least=1)
+    starts = Ragged.ranges(firsts, counts.values)
+    first = starts.values + words.by_text.bounds[counts.owners[starts.owners]]
     windows = struct_of(first_word=starts.values, window=words.run_hashes(first, first + width).view(np.int64))
-    by_row = Ragged.of_lengths(first, np.bincount(rows, minlength=len(batch)))
-    return {name: batch[name] for name in KEY} | {"windows": by_row.lists_of(windows)}
+    return {name: batch[name] for name in KEY} | {"windows": Ragged.of_lengths(first, counts.sums()).lists_of(windows)}
+
+
+def _excerpts(width: int, min_words: int, batch: pa.RecordBatch) -> dict:
+    words, shared = Words.split(batch["text"]), Ragged.from_arrow(batch["shared"])
+    offsets, lengths = _stretches(shared.owners, shared.values, shared.values + width, len(batch), min_words, gap=width)
+    taken = Ragged.ranges(offsets + words.by_text.bounds[lengths.owners], lengths.values)
+    lines = pc.binary_join(taken.lists_of(words.strings().take(taken.values)), " ")
+    return {name: batch[name].take(lengths.owners) for name in ("doc_id", *KEY)} | {"offset": offsets, "text": lines}
 
 
 def _merge_marks(min_words: int, batch: pa.RecordBatch) -> dict:
-    """Merge the marks that overlap or touch, and keep the long stretches."""
     rows, marks = batch["marks"].value_parent_indices().to_numpy(), batch["marks"].flatten()
     first_word, n_words, is_later = (field.to_numpy(zero_copy_only=False) for field in marks.flatten())
-    # Each text gets a range of numbers of its own, so that no stretch runs on into the next.
-    starts = (rows << 32) + first_word
-
-    def stretches(chosen: np.ndarray) -> tuple[np.ndarray, Ragged]:
-        opens, closes = np.sort(starts[chosen]), np.sort((starts + n_words)[chosen])
-        after_gap = opens > np.append(-1, closes)[:-1]
-        opens, closes = opens[after_gap], closes[np.roll(after_gap, -1)]
-        is_long = closes - opens >= min_words
-        row, first = np.divmod(opens[is_long], 2**32)
-        return first, Ragged.of_lengths((closes - opens)[is_long], np.bincount(row, minlength=len(batch)))
-
-    (_, repeated), (first, removed) = stretches(np.ones_like(is_later)), stretches(is_later)
+    spans = np.stack([rows, first_word, first_word + n_words])
+    _, repeated = _stretches(*spans, len(batch), min_words)
+    first, removed = _stretches(*spans[:, is_later], len(batch), min_words)
     return {name: batch[name] for name in KEY} | {
         "n_repeated_words": repeated.sums(),
         "n_removed_words": removed.sums(),
@@ -214,6 +244,19 @@ def _merge_marks(min_words: int, batch: pa.RecordBatch) -> dict:
     }
 
 
+def _stretches(
+    rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_count: int, least: int, gap: int = 0
+) -> tuple[np.ndarray, Ragged]:
+    """Merge spans that are at most ``gap`` apart. Returns where the long ones start, and their lengths by row."""
+    # Each text gets a range of numbers of its own, so that no stretch runs on into the next.
+    opens, closes = np.sort((rows << 32) + starts), np.sort((rows << 32) + ends)
+    after_gap = opens > np.append(-1, closes + gap)[:-1]
+    opens, closes = opens[after_gap], closes[np.roll(after_gap, -1)]
+    is_long = closes - opens >= least
+    row, first = np.divmod(opens[is_long], 2**32)
+    return first, Ragged.of_lengths((closes - opens)[is_long], np.bincount(row, minlength=row_count))
+
+
 def _cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     """The cuts in code points, and the text that remains, which is null if there are none."""
     words, (first_word, n_words) = Words.split(texts), (field.to_numpy() for field in cuts.flatten().flatten())

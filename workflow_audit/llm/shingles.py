@@ -59,7 +59,10 @@ class Shingling:
     by_paragraph: bool = False
 
     def describe(self, texts: DataFrame, digest: Callable[[Ragged], Ragged]) -> DataFrame:
-        """A row per text or paragraph: its place, its set's ``size`` and fingerprint, and the digest as ``hashes``."""
+        """A row per text or paragraph: its place, its set's ``size`` and fingerprint, and the digest as ``hashes``.
+
+        A text that is an excerpt may say in a column ``offset`` at which word of its document it starts.
+        """
         return map_batches(texts, partial(self._describe, digest), _SETS)
 
     def with_shingles(self, wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -73,8 +76,9 @@ class Shingling:
         units = words.by_line if self.by_paragraph else words.by_text
         rows = words.by_text.owners[units.bounds[:-1]] if self.by_paragraph else np.arange(len(batch))
         sets = words.shingle_sets(units, self.width)
+        offsets = batch["offset"].fill_null(0).to_numpy()[rows] if "offset" in batch.column_names else 0
         return {name: batch[name].take(rows) for name in ("doc_id", *KEY)} | {
-            "first_word": units.bounds[:-1] - words.by_text.bounds[rows],
+            "first_word": offsets + units.bounds[:-1] - words.by_text.bounds[rows],
             "n_words": units.lengths,
             "size": sets.lengths,
             "set_hash": sets.sums().view(np.int64),
