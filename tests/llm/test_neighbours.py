@@ -1,7 +1,11 @@
 """The permutation index against scoring all vectors."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from tests.llm.corpus import bag
 from workflow_audit.llm import neighbours, queries
@@ -20,9 +24,9 @@ def best_pairs(vectors: np.ndarray, step: int, k: int = 20) -> set[tuple[int, in
 
 
 @pytest.mark.parametrize("shape", ["uniform", "uneven lengths", "dense cluster", "copies"])
-def test_recall_is_high_over_several_shards_and_scores_are_exact(spark, monkeypatch, shape):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 4000)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+def test_recall_is_high_over_split_files_and_scores_are_exact(spark, monkeypatch, shape):
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 1000)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 60)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(7500, 48))
     if shape == "uneven lengths":
@@ -38,6 +42,25 @@ def test_recall_is_high_over_several_shards_and_scores_are_exact(spark, monkeypa
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_queries_in_clusters_visit_few_files_and_large_files_are_split(spark, monkeypatch):
+    rng, tiles = np.random.default_rng(6), spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    clusters = rng.integers(0, 60, 9000)
+    vectors = (rng.normal(size=(60, 32))[clusters] + 0.2 * rng.normal(size=(9000, 32))).astype(np.float32)
+
+    def noted(pivots, block, file, rank=neighbours._by_footrule):
+        tiles.add(Counter({(len(block), len(file)): 1}))
+        return rank(pivots, block, file)
+
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 80)
+    monkeypatch.setattr(neighbours, "_by_footrule", noted)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(9000), "embedding": list(vectors)}))
+    found = bag(nearest_neighbours(build_index(rows), rows.where("vec_id % 50 = 0")), "query_id", "vec_id")
+
+    assert len(best_pairs(vectors.astype(float), 50) & found.keys()) >= 0.95 * 180 * 20
+    assert max(held for _, held in tiles.value) < 120
+    assert sum(visitors for visitors, _ in tiles.value.elements()) < 180 * 20
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0, -5.0]), (2, [-1.0, 0.0]), (2, [-9.0, 0.0])]

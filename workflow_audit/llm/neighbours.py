@@ -1,16 +1,20 @@
 """Nearest neighbours by inner product, with a permutation index.
 
-A vector is represented by its nearest pivots in order, and posted with that position in each of those pivots'
-inverted files. A query reads the files of its own nearest pivots, which gives its footrule distance to every vector,
-and computes exact products in the order of that distance.
+A vector is represented by its nearest pivots in order, and posted in the inverted files of the first few. A query is
+sent to the files of its own nearest pivots and to no others. There the vectors are ranked by their footrule distance
+from it and reranked by exact products (``pivots``). The nearest files are searched first, and the score to beat that
+they yield spares most of the products in the rest.
 
-The index is cut into shards by a hash of the id, so copies and dense clusters are spread like everything else, and
-the queries visit each shard in blocks. A task holds one shard and one block.
+How many files a query must visit depends on the data: a few if it has clusters, many if it has none. So that number is
+measured, on a sample of the queries whose true neighbours are found by scoring every vector.
+
+A task holds one slice of a file and one block of its visitors, so a popular pivot is spread over as many as it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,77 +23,93 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workflow_audit.llm.pivots import Pivots, fitted, reranked
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.workers import map_batches
-from workflow_audit.session import Saved, save
-
-SHARD_ROWS = 2**14
-BLOCK_ROWS = 2**13
-_ROWS_PER_PRODUCT = 2**10
-
-# Yields for each query in turn the rows of the shard that were scored, and their scores.
-_Scorer = Callable[[pa.Table, pa.Table, int], Iterator[tuple[np.ndarray, np.ndarray]]]
-
-
-@dataclass(frozen=True)
-class Pivots:
-    """Directions, and how many of the nearest stand for a vector."""
+from workflow_audit.operators.keyed import union_all
+from workflow_audit.session import Saved, materialize, save, workspace
 
-    directions: np.ndarray
-    prefix_length: int
+SLICE_ROWS = 2**12
+BLOCK_ROWS = 2**11
+MAX_PIVOTS = 2**14
 
-    def represent(self, vectors: DataFrame) -> Saved:
-        """Store usable vectors with their nearest ``pivots``."""
-        return save(map_batches(vectors, self._nearest, "vec_id LONG, embedding ARRAY<DOUBLE>, pivots ARRAY<SHORT>"))
+_PIVOT_CANDIDATES = 8
+_QUERIES_AT_ONCE = 2**8
+_PAIRS_PER_TASK = 2**23
+_FILE = ["dimension", "pivot"]
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-    def _nearest(self, batch: pa.RecordBatch) -> dict:
-        directions = _directions(Ragged.from_arrow(batch["embedding"]), self.directions.shape[1])
-        parts = np.array_split(directions, len(batch) // _ROWS_PER_PRODUCT + 1)
-        orders = (np.argsort(-part @ self.directions.T, axis=1) for part in parts)
-        prefixes = np.vstack([order[:, : self.prefix_length].astype(np.int16) for order in orders])
-        pivots = Ragged.of_lengths(prefixes.ravel(), np.full(len(batch), prefixes.shape[1]))
-        return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "pivots": pivots.to_arrow()}
+# From queries and a slice of one file, to how promising each vector is for each query.
+_Ranker = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
+    """The stored ``entries`` have ``vec_id``, ``embedding`` and their nearest ``pivots``."""
+
     pivots: Pivots
-    entries: Saved
+    entries: DataFrame
 
 
 def build_index(
-    vectors: DataFrame, pivot_count: int = 1024, prefix_length: int = 64, sample_size: int = 4096, seed: int = 0
+    vectors: DataFrame,
+    pivot_count: int | None = None,
+    prefix_length: int = 64,
+    posted_in: int = 3,
+    sample_size: int = 2**15,
+    seed: int = 0,
 ) -> PermutationIndex:
     """Index every usable row of ``vec_id`` and ``embedding``. Pivots are picked from at most ``sample_size`` rows.
 
-    A row takes no part if its id is null or its vector is null, zero, or holds a null or non-finite component.
-    Repeated rows count once, and of different vectors under one id the greatest does.
+    By default there are twice as many pivots as the square root of the number of rows. A row takes no part if its id is
+    null or its vector is null, zero, or holds a null or non-finite component. Repeated rows count once, and of
+    different vectors under one id the greatest does.
     """
-    if not 0 < pivot_count <= 2**15:
-        raise ValueError(f"There can be 1 to {2**15} pivots, not {pivot_count}.")
-    usable, row_count, _ = save(_usable(vectors))
-    # Thinned out first, or every task would send a whole sample of its own to be merged.
-    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(row_count + 1))
-    sample = usable.where(draw <= sample_size).orderBy(draw, "vec_id").limit(sample_size).toArrow()
-    pivots = Pivots(_spread_out(Ragged.from_arrow(sample["embedding"]), pivot_count), prefix_length)
-    return PermutationIndex(pivots, pivots.represent(usable))
-
-
-def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int = 20, first_batch: int = 256) -> DataFrame:
+    if pivot_count is not None and not 0 < pivot_count <= MAX_PIVOTS:
+        raise ValueError(f"There can be 1 to {MAX_PIVOTS} pivots, not {pivot_count}.")
+    usable = save(_usable(vectors))
+    pivot_count = pivot_count or min(2 * math.isqrt(usable.row_count) + 1, MAX_PIVOTS)
+    sample = _sample(usable, min(sample_size, _PIVOT_CANDIDATES * pivot_count), seed).toArrow()
+    pivots = Pivots.spread_over(_vectors(sample), pivot_count, prefix_length, posted_in)
+    return PermutationIndex(pivots, materialize(_with_pivots(usable.rows, partial(_prefixes, pivots))))
+
+
+def nearest_neighbours(
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int = 20,
+    reach: float = 0.985,
+    trial_queries: int = 200,
+    first_batch: int = 12,
+) -> DataFrame:
     """The ``k`` best found for each usable query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    In each shard the ``first_batch`` candidates with the least footrule distance are scored, then as many again, and
-    so on, doubling, until a batch adds nothing to the best ``k``. So no fixed number of candidates limits the search.
-
     A query never finds its own id, nor vectors of another dimension. Equal scores go to the smaller id. With fewer
     than ``k`` candidates all are returned, and no queries or an empty index give no rows.
+
+    Args:
+        reach: Queries visit as many files as held this share of the true neighbours of ``trial_queries`` of them.
+        first_batch: How many vectors of a file are reranked at first, and ``2 * k`` more in the nearest files.
     """
-    return _search(index, queries, k, partial(_score_by_footrule, first_batch))
+    with workspace(queries.sparkSession, "neighbours") as keep:
+        entries, asked = keep(_findable(index.entries, k)), save(_usable(queries))
+        file_count = _files_needed(index.pivots, entries, keep(_sample(asked, trial_queries)), k, reach)
+        route = partial(_routes, index.pivots, file_count, _own_sizes(index.pivots, entries), k)
+        visits = keep(_with_pivots(asked.rows, route)).select("*", F.posexplode("pivots").alias("turn", "pivot"))
+        postings = entries.withColumn("pivot", F.explode(F.slice("pivots", 1, index.pivots.posted_in)))
+        search = partial(_search, postings, k=k, rank=partial(_by_footrule, index.pivots))
+
+        is_near = F.col("turn") <= file_count // 10
+        near = visits.where(is_near).withColumn("floor", F.lit(-math.inf))
+        so_far = keep(_best(search(near, first_batch=2 * k + first_batch), k))
+        floors = so_far.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        farther = visits.where(~is_near).join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        return materialize(_best(union_all([so_far.drop("rank"), search(farther, first_batch=first_batch)]), k))
 
 
 def exact_neighbours(index: PermutationIndex, queries: DataFrame, k: int = 20) -> DataFrame:
-    """What ``nearest_neighbours`` should find, by scoring every vector."""
-    return _search(index, queries, k, _score_all)
+    """What ``nearest_neighbours`` should find, by scoring every vector. It is meant for a sample of the queries."""
+    return _exact(index.entries, _usable(queries), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -101,113 +121,122 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Floats stay floats, which halves what is shuffled. They become doubles, exactly, where they are multiplied.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = typed.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def _directions(vectors: Ragged, dimension: int) -> np.ndarray:
-    """Unit vectors, cut or padded to the dimension."""
-    places = Ragged.ranges(0, vectors.lengths).values
-    fits = places < dimension
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[vectors.owners[fits], places[fits]] = vectors.values[fits]
-    return matrix / np.maximum(_norms(matrix), np.finfo(float).tiny)[:, None]
+def _sample(vectors: Saved, size: int, seed: int = 0) -> DataFrame:
+    # Thinned out first, or every task would send a whole sample of its own to be merged.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(vectors.row_count + 1))
+    return vectors.rows.where(draw <= size).orderBy(draw, "vec_id").limit(size)
+
+
+def _findable(entries: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the ``k + 1`` with the smallest ids can be among any query's best. Tasks drop the rest."""
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    return entries.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _files_needed(pivots: Pivots, entries: DataFrame, trial: DataFrame, k: int, reach: float) -> int:
+    homes = entries.select("vec_id", F.slice("pivots", 1, pivots.posted_in).alias("homes"))
+    true, asked = _exact(entries, trial, k).join(homes, "vec_id").toArrow(), trial.toArrow().sort_by("vec_id")
+    if not len(true):
+        return len(pivots)
+    ranks = np.argsort(pivots.permutations(_vectors(asked)), axis=1)
+    asking = np.searchsorted(asked["vec_id"].to_numpy(), true["query_id"].to_numpy())
+    turns = ranks[asking[:, None], _matrix(true, "homes")].min(axis=1)
+    return int(np.quantile(turns, reach, method="higher")) + 1
+
+
+def _own_sizes(pivots: Pivots, entries: DataFrame) -> np.ndarray:
+    """For each pivot, how many vectors of the usual dimension it is the very nearest to."""
+    usual = entries.where(F.size("embedding") == len(pivots.centre))
+    nearest, counts = usual.groupBy(F.get("pivots", 0)).count().toArrow().columns
+    return np.bincount(nearest.to_numpy(), counts.to_numpy(), len(pivots))
 
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.hypot.reduce(matrix, axis=1, initial=0)
+def _with_pivots(vectors: DataFrame, choose: Callable[[Ragged], list[np.ndarray]]) -> DataFrame:
+    schema = f"vec_id LONG, embedding {vectors.schema['embedding'].dataType.simpleString()}, pivots ARRAY<SHORT>"
+    return map_batches(vectors, partial(_choose_pivots, choose), schema)
 
 
-def _spread_out(sample: Ragged, count: int) -> np.ndarray:
-    """Farthest-first traversal, so that a dense cluster does not get many pivots that all say the same."""
-    if not len(sample):
-        return np.ones((1, 1))
-    candidates = _directions(sample, np.bincount(sample.lengths).argmax())
-    chosen, closeness = [], np.full(len(candidates), -np.inf)
-    for _ in range(min(count, len(candidates))):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, candidates @ candidates[chosen[-1]])
-        closeness[chosen[-1]] = np.inf
-    return candidates[chosen]
+def _choose_pivots(choose: Callable[[Ragged], list[np.ndarray]], batch: pa.RecordBatch) -> dict:
+    parts = (batch[start : start + _QUERIES_AT_ONCE] for start in range(0, len(batch), _QUERIES_AT_ONCE))
+    chosen = pa.array([pivots for part in parts for pivots in choose(_vectors(part))], pa.list_(pa.int16()))
+    return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "pivots": chosen}
 
 
-def _search(index: PermutationIndex, queries: DataFrame, k: int, scorer: _Scorer) -> DataFrame:
-    asked = index.pivots.represent(_usable(queries))
-    counts = {"shard": index.entries.row_count // SHARD_ROWS + 1, "block": asked.row_count // BLOCK_ROWS + 1}
+def _prefixes(pivots: Pivots, vectors: Ragged) -> list[np.ndarray]:
+    return list(pivots.prefixes(vectors))
+
+
+def _routes(pivots: Pivots, file_count: int, own_sizes: np.ndarray, k: int, queries: Ragged) -> list[np.ndarray]:
+    """Each query's nearest files, and further ones for as long as those are not sure to hold ``k`` other vectors."""
+    orders = pivots.permutations(queries)
+    held = own_sizes[orders].cumsum(axis=1) * (queries.lengths == len(pivots.centre))[:, None]
+    return [order[: max(file_count, lacking + 1)].copy() for order, lacking in zip(orders, (held <= k).sum(axis=1))]
+
+
+def _exact(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    visits = queries.withColumns({"pivot": F.lit(0), "floor": F.lit(-math.inf)})
+    return _best(_search(entries.withColumn("pivot", F.lit(0)), visits, k, _by_product, first_batch=k), k)
+
+
+def _search(postings: DataFrame, visits: DataFrame, k: int, rank: _Ranker, first_batch: int) -> DataFrame:
+    """For each visit of a query to a ``pivot``, the best vectors that reach its ``floor`` in each slice of the file."""
+    postings, visits = (rows.withColumn("dimension", F.size("embedding")) for rows in (postings, visits.drop("pivots")))
+    both = union_all([postings.withColumn("posted", F.lit(1)), visits.withColumn("visiting", F.lit(1))])
+    sizes = both.groupBy(*_FILE).agg(*(F.count(name).alias(name) for name in ("posted", "visiting")))
+    cuts = {"slices": F.ceil(F.col("posted") / SLICE_ROWS), "blocks": F.ceil(F.col("visiting") / BLOCK_ROWS)}
+    pairs = F.col("posted") * F.col("visiting")
+    files = save(sizes.where(pairs > 0).withColumns(cuts), pairs=F.zeroifnull(F.sum(pairs)))
+    # Tiles are small in bytes and long in time, so they must not be merged into few tasks.
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    task_count = min(cores + files.metrics["pairs"] // _PAIRS_PER_TASK, 64 * cores)
 
     def tiled(rows: DataFrame, own: str, other: str):
-        places = {
-            "dimension": F.size("embedding"),
-            own: F.pmod(F.hash("vec_id"), F.lit(counts[own])),
-            other: F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))),
-        }
-        tile = ["dimension", "shard", "block"]
-        # Tiles are small in bytes and long in time, so they must not be merged into few tasks.
-        tasks = min(2 * counts["shard"] * counts["block"], 16 * rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.withColumns(places).repartition(max(tasks, counts["shard"]), *tile).groupBy(*tile)
-
-    def best_in_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        shard, found = shard.sort_by("vec_id"), []
-        ids = shard["vec_id"].to_numpy()
-        # One more than wanted, because one of them may be the query itself.
-        for query_id, (rows, scores) in zip(block["vec_id"].to_numpy(), scorer(block, shard, k + 1)):
-            best = _best(rows, scores, k + 1)
-            best = best[ids[rows[best]] != query_id][:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    tiles = tiled(asked.rows, "block", "shard").cogroup(tiled(index.entries.rows, "shard", "block"))
-    found = tiles.applyInArrow(best_in_tile, "query_id LONG, vec_id LONG, score DOUBLE")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _score_by_footrule(
-    first_batch: int, block: pa.Table, shard: pa.Table, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    vectors, prefixes = _matrix(shard, "embedding"), _matrix(shard, "pivots")
-    norms, length = _norms(vectors), prefixes.shape[1]
-    holders, positions = np.divmod(np.argsort(prefixes.ravel(), kind="stable"), length)
-    files = Ragged.of_lengths(holders, np.bincount(prefixes.ravel(), minlength=2**15))
-    positions = files.holding(positions.astype(np.int16))
-    # A pivot that one prefix lacks counts as standing just behind it, so prefixes with none in common are this far.
-    farthest = length * (length + 1)
-
-    for query, pivots in zip(_matrix(block, "embedding"), _matrix(block, "pivots").tolist()):
-        later = np.concatenate([np.maximum(positions[pivot], place) for place, pivot in enumerate(pivots)])
-        posted = np.concatenate([files[pivot] for pivot in pivots])
-        footrule = farthest - np.bincount(posted, 2.0 * (length - later), len(vectors))
-        # Permutations know only directions. Among vectors of one length, this is the order of the footrule.
-        order = np.argsort(-norms * np.sqrt(farthest + length - footrule))
-
-        scores = _products(vectors[order[: max(first_batch, count)]], query)
-        while len(scores) < len(order):
-            to_beat = np.partition(scores, -count)[-count]
-            more = _products(vectors[order[len(scores) : 2 * len(scores)]], query)
-            scores = np.append(scores, more)
-            if more.max() < to_beat:
-                break
-        yield order[: len(scores)], scores
-
-
-def _score_all(block: pa.Table, shard: pa.Table, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    vectors = _matrix(shard, "embedding")
-    for query in _matrix(block, "embedding"):
-        yield np.arange(len(vectors)), _products(vectors, query)
-
-
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Not a matrix product, whose rounding may depend on a row's position: equal vectors must tie."""
-    return (vectors * query).sum(axis=1)
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    contenders = np.flatnonzero(scores >= np.sort(scores)[-count:][0])
-    return contenders[np.lexsort((rows[contenders], -scores[contenders]))[:count]]
+        places = {own: F.pmod(F.hash("vec_id"), f"{own}s"), other: F.expr(f"explode(sequence(0, {other}s - 1))")}
+        tile = [*_FILE, "slice", "block"]
+        seated = rows.join(files.rows, _FILE).withColumns(places).drop("posted", "visiting", *cuts)
+        return seated.repartition(task_count, *tile).groupBy(*tile)
+
+    def best_in_tile(block: pa.Table, file: pa.Table) -> pa.Table:
+        parts = (block[start : start + _QUERIES_AT_ONCE] for start in range(0, len(block), _QUERIES_AT_ONCE))
+        found = (_best_of(part, file, k, rank, first_batch) for part in parts if len(file))
+        return pa.concat_tables([_FOUND.empty_table(), *found])
+
+    tiles = tiled(visits, "block", "slice").cogroup(tiled(postings, "slice", "block"))
+    return tiles.applyInArrow(best_in_tile, "query_id LONG, vec_id LONG, score DOUBLE")
+
+
+def _best_of(queries: pa.Table, file: pa.Table, k: int, rank: _Ranker, first_batch: int) -> pa.Table:
+    query_ids, ids = queries["vec_id"].to_numpy(), file["vec_id"].to_numpy()
+    promise = np.where(query_ids[:, None] == ids, -np.inf, rank(queries, file))
+    matrices = (fitted(_vectors(table), file["dimension"][0].as_py()) for table in (queries, file))
+    asking, found, scores = reranked(promise, *matrices, queries["floor"].to_numpy(), k, first_batch)
+    return pa.table([query_ids[asking], ids[found], scores], _FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Ranks are dense, as rounding may make a query meet one vector in two files."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def _by_footrule(pivots: Pivots, queries: pa.Table, file: pa.Table) -> np.ndarray:
+    return pivots.promise(_vectors(queries), _vectors(file), _matrix(file, "pivots"), file["pivot"][0].as_py())
+
+
+def _by_product(queries: pa.Table, file: pa.Table) -> np.ndarray:
+    return np.nan_to_num(_matrix(queries, "embedding").astype(float) @ _matrix(file, "embedding").T)
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> Ragged:
+    return Ragged.from_arrow(rows["embedding"])
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:
