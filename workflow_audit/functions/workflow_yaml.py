@@ -26,6 +26,8 @@ OUTLINE = pa.struct(
 
 # The fast composer recurses on the C stack, so it gets only texts that cannot be nested deeper than this.
 _RECURSION_ALLOWANCE = 2_000
+# The parser slows down with every open bracket, so beyond this many it is first made sure that they all close.
+_UNCHECKED_BRACKETS = 100
 
 _STRING_TAG = "tag:yaml.org,2002:str"
 _MERGE_TAG = "tag:yaml.org,2002:merge"
@@ -37,6 +39,14 @@ _LINE_BREAK = re.compile(f"\r\n|[{_BREAKS}]")
 # What may stand between the start of a node and its text: anchors and tags, then a quote or a block header.
 _LEAD_IN = re.compile(rf"""(?:[&!]\S*\s+(?:#[^{_BREAKS}]*\s+)*)*(?:['"]|[|>][^{_BREAKS}]*\s*)?""")
 _COMMENT_WORD = re.compile(rf"[^#{_BREAKS}]*+#[^\S{_BREAKS}]*(\S+)")
+# Between brackets: a bracket, or else a whole quoted text, comment, anchor, tag or plain text, in which none counts.
+_BLANK = f" \t{_BREAKS}"
+_BRACKET_OR_SKIPPED = re.compile(
+    rf"""([][{{}}]) | "(?:[^"\\]++|\\.)*+"? | '[^']*+'? | \#[^{_BREAKS}]*+ | [?:] | (?<=[{_BREAKS}])\ufeff
+    | [&*][\w-]*+ | !<[^>]*+>? | ![^][{{}},{_BLANK}]*+
+    | [^][{{}},{_BLANK}] (?: [^][{{}},:{_BLANK}]++ | :(?![{_BLANK}]) | [{_BLANK}]++(?!\#) )*+""",
+    re.DOTALL | re.VERBOSE,
+)
 
 
 class _Composer(CParser):
@@ -101,7 +111,7 @@ def _compose(text: str) -> Node | None:
 def _compose_from_events(text: str) -> Node | None:
     """The same tree as the fast composer's, at any depth: the collections that are open are kept in a list."""
     documents, anchors = SequenceNode(None, []), {}
-    unclosed, closing_brackets = [documents], text.count("]")
+    unclosed, open_brackets, checked = [documents], [], None
     for event in yaml.parse(text, _Composer):
         if isinstance(event, yaml.AliasEvent):
             if event.anchor not in anchors:
@@ -114,11 +124,13 @@ def _compose_from_events(text: str) -> Node | None:
             unclosed[-1].value.append(node)
             if not isinstance(node, ScalarNode):
                 unclosed.append(node)
-                # The parser slows down with every open bracket, so do not wait for it to find that they cannot close.
-                closing_brackets -= event.flow_style and isinstance(node, SequenceNode)
-                if closing_brackets < 0:
-                    raise yaml.YAMLError("unclosed bracket")
+                if event.flow_style:
+                    open_brackets.append(event.end_mark.index - 1)
+                if len(open_brackets) > _UNCHECKED_BRACKETS and open_brackets[0] != checked:
+                    checked = open_brackets[0]
+                    _require_closing(text, checked)
         elif isinstance(event, yaml.CollectionEndEvent):
+            del open_brackets[-1:]
             closed = unclosed.pop()
             if isinstance(closed, MappingNode):
                 closed.value = list(zip(closed.value[::2], closed.value[1::2]))
@@ -127,6 +139,19 @@ def _compose_from_events(text: str) -> Node | None:
     return next(iter(documents.value), None)
 
 
+def _require_closing(text: str, start: int) -> None:
+    """Check in one pass that the bracket at ``start`` and all within it are closed, each by its own kind."""
+    awaited = []
+    for token in _BRACKET_OR_SKIPPED.finditer(text, start):
+        if token[1] in ("[", "{"):
+            awaited.append("]" if token[1] == "[" else "}")
+        elif token[1] and token[1] != awaited.pop():
+            break
+        if not awaited:
+            return
+    raise yaml.YAMLError("unclosed bracket")
+
+
 def _new_node(event: yaml.NodeEvent) -> Node:
     tag = None if event.tag == "!" else event.tag
     if isinstance(event, yaml.ScalarEvent):
