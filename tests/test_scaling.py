@@ -1,6 +1,7 @@
 """What must hold for the jobs to work on a cluster: the shape of their plans, and where they keep their work."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from tests.support.feeds import CI, workflow
+from tests.support.plans import executed_plan, files_opened, shuffled_rows
 from workflow_audit import Audit, Mode, session
-from workflow_audit.operators import ordered, outdated, prefilter, repos, rewrite, scan
+from workflow_audit.operators import addresses, ordered, outdated, prefilter, repos, rewrite, scan
 from workflow_audit.operators.keyed import lookup
 from workflow_audit.plans import scans
 from workflow_audit.session import materialize, shared_dir, spread, with_defaults
@@ -26,19 +28,6 @@ ROWS = 80_000
 MENTION = {"line_number": 4, "start_column": 15, "detected_version": "v1", "latest_version": "v2"}
 
 
-def executed_plan(frame: DataFrame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-def shuffled_rows(node) -> list[int]:
-    """How many rows each shuffle below a node of an executed plan wrote."""
-    name, children = node.nodeName(), node.children()
-    own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
-    below = [node.plan()] if "QueryStage" in name else map(children.apply, range(children.size()))
-    return own + [rows for child in below for rows in shuffled_rows(child)]
-
-
 def largest_task_share(frame: DataFrame) -> float:
     tasks = frame.select("*", F.spark_partition_id().alias("task")).toPandas()["task"]
     return tasks.value_counts(normalize=True).max()
@@ -85,7 +74,28 @@ def test_few_unedited_files_reach_the_shuffle_of_a_rewrite(spark, sql_conf):
     patched = rewrite.patched_files(files.drop("id"), mentions, Mode.UPGRADE)
 
     assert len(patched.collect()) == 500
-    assert 500 <= max(shuffled_rows(patched._jdf.queryExecution().executedPlan().executedPlan())) < 500 + ROWS / 100
+    assert 500 <= max(shuffled_rows(patched)) < 500 + ROWS / 100
+
+
+def test_no_unedited_file_is_shuffled_when_the_edits_overfill_the_filter(spark, tmp_path, sql_conf, monkeypatch):
+    columns = {"repo_full_name": F.hex("id"), "file_path": F.lit(CI), "content": F.lit(workflow("x/y@v1"))}
+    rows = spark.range(ROWS, numPartitions=6).withColumns(columns)
+    audit, refetched = Audit(spark, tmp_path, EXAMPLE), rows.where("id < 300").drop("id").coalesce(1)
+    audit.landing.deliveries("repo_files").add(rows.drop("id"))
+    audit.landing.deliveries("repo_files").add(refetched, replacing=refetched.select("repo_full_name"))
+    mentions = rows.where("id % 127 = 0").withColumns({name: F.lit(value) for name, value in MENTION.items()})
+
+    steps = []
+    monkeypatch.setattr(prefilter, "MAX_WORDS", 8)
+    monkeypatch.setattr(addresses, "PASS_BYTES", 10_000)
+    monkeypatch.setattr(addresses, "materialize", lambda step: steps.append(step) or materialize(step))
+    sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    patched = rewrite.patched_files(audit.files, mentions, Mode.UPGRADE)
+
+    assert len(patched.collect()) == max(shuffled_rows(patched)) == mentions.count()
+    lookup_plan, *pass_plans = map(executed_plan, steps)
+    assert "content:string" not in lookup_plan and len(pass_plans) > 1 and "ShuffleQuery" not in "".join(pass_plans)
+    assert sum(files_opened(step, "content") for step in steps) == 7
 
 
 @pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
@@ -138,6 +148,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_dir(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_jobs_that_overlap_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier, first, second = spark.conf.get(setting), ExitStack(), ExitStack()
+    for job in (first, second):
+        job.enter_context(session.workspace(spark, "job"))
+    first.close()
+    assert spark.conf.get(setting) == "true"
+    second.close()
+    assert spark.conf.get(setting) == earlier
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

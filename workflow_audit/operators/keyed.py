@@ -19,6 +19,12 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -
     return rows.groupBy(*key).agg(F.max_by(rest, F.struct(*order)).alias("last")).select(*key, "last.*")
 
 
+def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The whole first row of each key."""
+    rest = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(F.min_by(rest, F.struct(*order)).alias("first")).select(*key, "first.*")
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows whose key may be hot to an aggregate over that key.
 

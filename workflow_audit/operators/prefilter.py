@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+_HASH_ENTRY_BYTES = 64
+
 MAX_WORDS = 2**22
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
@@ -22,17 +25,48 @@ _WORDS_PER_ROW = 16
 _HASH, _ROW, _PLACE, _BITS, _WORDS, _PASSES = (f"_filter_{name}" for name in "hash row place bits words passes".split())
 
 
+def capacity() -> int:
+    """How many keys the largest filter suits."""
+    return MAX_WORDS * _KEYS_PER_WORD
+
+
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate: about how much memory these columns take as a broadcast."""
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in columns)
+    return F.zeroifnull(F.sum(sum(lengths, F.lit(_HASH_ENTRY_BYTES))))
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def without(wide: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The wide rows whose key is not listed: in one pass if the list fits a broadcast, and else by ``sparse_join``.
+
+    ``size`` is the list's ``broadcast_bytes``, if they have been measured already.
+    """
+    if fits_broadcast(keys.agg(broadcast_bytes(keys.columns)).head()[0] if size is None else size):
+        # Not a join by names, behind which the rows' file metadata could no longer be selected.
+        listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns))
+        is_listed = [F.col(name) == F.col(f"_listed_{name}") for name in keys.columns]
+        return wide.join(F.broadcast(listed), is_listed, "anti")
+    return sparse_join(wide, keys, keys.columns, "anti").select(*wide.columns)
+
+
 def likely_matches(wide: DataFrame, narrow: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every wide row that has a partner, and about one in two hundred of the others. Nothing wide is shuffled."""
     return _tested(wide, narrow, key).where(_PASSES).drop(_PASSES)
 
 
-def sparse_join(wide: DataFrame, narrow: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def sparse_join(
+    wide: DataFrame, narrow: DataFrame, key: Sequence[str], how: str = "inner", key_count: int | None = None
+) -> DataFrame:
     """An inner, semi, left or anti join in which only the likely matches among the wide rows are shuffled.
 
-    A left or anti join reads the wide side twice. The key must have the same types on both sides.
+    A left or anti join reads the wide side twice. The key must have the same types on both sides. The narrow rows are
+    counted unless ``key_count`` is given.
     """
-    tested = _tested(wide, narrow, key)
+    tested = _tested(wide, narrow, key, key_count)
     joined = tested.where(_PASSES).drop(_PASSES).join(narrow, list(key), how)
     if how in ("inner", "semi"):
         return joined
@@ -41,8 +75,9 @@ def sparse_join(wide: DataFrame, narrow: DataFrame, key: Sequence[str], how: str
     raise ValueError(f"A {how} join needs all rows of the narrow side and cannot be prefiltered.")
 
 
-def _tested(wide: DataFrame, narrow: DataFrame, key: Sequence[str]) -> DataFrame:
-    row_count = min(narrow.count() // _KEYS_PER_WORD, MAX_WORDS - 1) // _WORDS_PER_ROW + 1
+def _tested(wide: DataFrame, narrow: DataFrame, key: Sequence[str], key_count: int | None = None) -> DataFrame:
+    key_count = narrow.count() if key_count is None else key_count
+    row_count = min(key_count // _KEYS_PER_WORD, MAX_WORDS - 1) // _WORDS_PER_ROW + 1
     # Six bits of the hash choose each bit, and the rest the word.
     word = f"pmod({_HASH} >> {6 * _BITS_PER_KEY}, {row_count * _WORDS_PER_ROW})"
     address = {

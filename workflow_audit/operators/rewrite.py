@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import let
 from workflow_audit.functions.names import FILE
-from workflow_audit.operators.prefilter import sparse_join
+from workflow_audit.operators import addresses, prefilter
 from workflow_audit.operators.scan import yaml_files
-from workflow_audit.session import materialize
+from workflow_audit.session import Saved, save
 from workflow_audit.settings import Method, Mode
 
 # Java's patterns end a line at the same characters as YAML, so these agree with the parser's line numbers.
@@ -45,12 +45,23 @@ def patched_files(files: DataFrame, mentions: DataFrame, mode: Mode, method: Met
     else:
         edits, result = _replacements(editable, mode), _replace_in_turn(F.col("content"), F.col("edits"))
 
-    matched = sparse_join(yaml_files(files), materialize(edits), FILE).distinct()
+    matched = with_contents(files, save(edits))
     # Filtering inside a generator rewrites each file once; a WHERE clause would do it a second time.
     changed = F.filter(F.array(result), lambda patched: patched["new_content"] != F.col("content"))
     return matched.select(*FILE, F.col("content").alias("old_content"), F.inline(changed))
 
 
+def with_contents(files: DataFrame, per_file: Saved) -> DataFrame:
+    """Join rows about YAML files to those files' contents, dropping all other files where they are read.
+
+    A Bloom filter does that at once. If the rows are too many for one, the files' addresses are looked up first.
+    """
+    candidates = yaml_files(files)
+    if per_file.row_count > prefilter.capacity() and addresses.has_addresses(candidates):
+        return addresses.exact_matches(candidates, per_file.rows, FILE).join(per_file.rows, FILE).distinct()
+    return prefilter.sparse_join(candidates, per_file.rows, FILE, key_count=per_file.row_count).distinct()
+
+
 def _patched(edit_count: Column, new_content: Column) -> Column:
     return F.struct(edit_count.alias("edit_count"), new_content.alias("new_content"))
 

@@ -18,15 +18,12 @@ from workflow_audit.functions import names
 from workflow_audit.functions.control import computed_once
 from workflow_audit.functions.names import FILE, REPO
 from workflow_audit.operators.keyed import latest
-from workflow_audit.operators.prefilter import likely_matches
+from workflow_audit.operators.prefilter import BROADCAST_LIMIT_BYTES, broadcast_bytes, likely_matches, sparse_join
 from workflow_audit.session import spread
 
 USAGE_COLUMNS = [*names.POSITION, "action_raw", "action_name", "action_path", "action_version"]
 _FILE_FACTS = ["status", "job_count", "update_ecosystems"]
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-_HASH_ENTRY_BYTES = 64
-
 # The line search: what ends a line, and what a line must hold to count as using an action.
 LINE_END = r"\R|[\x1C-\x1E]"
 USES_LINE = r"uses:\p{IsWhite_Space}+([\w-]+/[\w-]+@[\w.-]+)"
@@ -51,8 +48,7 @@ def within(
     else by a Bloom filter of them, whose few mistakes are taken out of the much smaller result.
     """
     (key,) = keys.columns
-    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _HASH_ENTRY_BYTES)).head()[0] or 0
-    if size <= broadcast_limit:
+    if keys.agg(broadcast_bytes([key])).head()[0] <= broadcast_limit:
         return scan(spread(corpus.join(F.broadcast(keys), key, "semi")))
     # An inner join, because the optimizer would push a semi join back down to the contents.
     return scan(likely_matches(corpus, keys, [key])).join(keys, key)
@@ -133,6 +129,11 @@ def snapshot_files(snapshots: DataFrame, only: DataFrame) -> DataFrame:
     return within(only, _snapshot_entries(snapshots), _last_entries)
 
 
+def snapshot_files_at(snapshots: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files that a stored table names by ``snapshot_id`` and ``file_path``."""
+    return _last_entries(sparse_join(_snapshot_entries(snapshots), paths, ["snapshot_id", "file_path"], "semi"))
+
+
 def line_hits(files: DataFrame) -> DataFrame:
     """The first thing that looks like a use of an action on each line, be it in a comment or a broken file."""
     lines = files.select(*FILE, F.posexplode(F.split("content", LINE_END)).alias("index", "line"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,8 @@ from workflow_audit.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EARLIER_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_SETTING_LOCK = threading.Lock()
 
 # The usual size of one Parquet row group, which Spark cannot split.
 SPREAD_BYTES = 2**27
@@ -77,12 +81,12 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_dir(spark)).make_temporary(label)
 
 
-def save(rows: DataFrame, path: str | None = None, **metrics: Column) -> Saved:
+def save(rows: DataFrame, path: str | None = None, partition_by: str | None = None, **metrics: Column) -> Saved:
     """Write rows as Parquet to a path that must not exist yet, by default in a scratch folder, and read them back."""
     spark = rows.sparkSession
     path = path or f"{scratch_dir(spark, 'table')}/rows"
     observed, observation = _observe(rows, metrics)
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=partition_by)
     return _saved(spark.read.schema(rows.schema).parquet(path), observation)
 
 
@@ -97,13 +101,9 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame],
 
     Each step ends in a table on shared storage, so its shuffle files are dropped as soon as it is done.
     """
-    numbers, earlier = itertools.count(), spark.conf.get(_DROP_SHUFFLE_FILES)
-    with Folder(spark, shared_dir(spark)).temporary(label) as folder:
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            yield lambda rows: save(rows, f"{folder}/{next(numbers)}").rows
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+    numbers = itertools.count()
+    with Folder(spark, shared_dir(spark)).temporary(label) as folder, _dropping_shuffle_files(spark):
+        yield lambda rows: save(rows, f"{folder}/{next(numbers)}").rows
 
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Saved:
@@ -131,6 +131,19 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so of blocks that overlap only the last to end restores it."""
+    with _SETTING_LOCK:
+        _EARLIER_SETTINGS.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _EARLIER_SETTINGS[spark].pop())
+
+
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
