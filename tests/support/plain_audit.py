@@ -167,6 +167,22 @@ class PlainAudit:
     def proposals_substring(self):
         return [row for mode in MODES for row in self._outcomes(mode, False)]
 
+    def proposal_rebase(self):
+        newest = keyed(self.sql("FROM repo_snapshots ORDER BY fetched_at, snapshot_id"), REPO)
+        for (name, path), mentions in grouped(self.mentions(True), *FILE).items():
+            audited = self.files[name, path].content
+            entries = newest[name].files if name in newest else [{"file_path": path, "content": audited}]
+            checkout = {entry["file_path"]: entry["content"] for entry in entries if entry}
+            fresh, wanted = PlainFile(name, path, checkout.get(path)), keyed(mentions, "action_name", "action_version")
+            again = [wanted[ref].plus(**u) for u in fresh.usages if (ref := (u.action_name, u.action_version)) in wanted]
+            again.sort(key=itemgetter("start_column"))
+            for mode in MODES:
+                editable = [mention for mention in again if mode == "upgrade" or mention.commit_sha]
+                text, count = edit_in_place(fresh.content or "", editable, mode)
+                fates = {"removed": path not in checkout, "unchanged": not count, "clean": fresh.content == audited}
+                outcome = next(filter(fates.get, fates), "rebased")
+                yield fresh.key.plus(mode=mode, outcome=outcome, edit_count=count, new_content=text if count else None)
+
     def exclusion_ledger(self):
         for mode in MODES:
             yield from (row.plus(mode=mode, added=False) for row in self.exclusions.values())

@@ -51,13 +51,17 @@ def test_running_aggregates_cross_slices(spark, skewed_rows):
     assert tuples(result) == [expected(*row) for row in skewed_rows]
 
 
-def test_joined_text_keeps_the_order_across_slices(spark, skewed_rows):
+@pytest.mark.parametrize("part_bytes", [2, 40, 10_000])
+def test_packed_text_keeps_the_order_across_slices_and_bounds_every_part(spark, skewed_rows, part_bytes):
     rows = spark.createDataFrame(skewed_rows[::-1], "key STRING, place INT, text STRING")
-    expected = [
-        (key, ",".join(str(value) for other, _, value in skewed_rows if other == key and value is not None) or None)
-        for key in sorted({key for key, _, _ in skewed_rows})
-    ]
-    assert tuples(ordered.joined_text(rows, ["key"], ["place"], text=",")) == expected
+    packed = tuples(ordered.packed_text(rows, ["key"], ["place"], part_bytes, text=","))
+
+    for key in {key for key, _, _ in skewed_rows}:
+        numbers, counts, texts = zip(*(row[1:] for row in packed if row[0] == key))
+        values = [str(value) for other, _, value in skewed_rows if other == key and value is not None]
+        assert ",".join(filter(None, texts)) == ",".join(values)
+        assert list(numbers) == list(range(1, len(numbers) + 1)) and set(counts) == {len(numbers)}
+        assert all(len(text or "") < part_bytes + len("999,") for text in texts)
 
 
 @pytest.mark.parametrize("shape", GRAPHS)

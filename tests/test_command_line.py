@@ -51,7 +51,7 @@ def test_stage_by_stage_gives_what_the_queries_give(spark, odd_dir, command, tmp
     (tmp_path / "declined.txt").write_text(declined.repo_full_name + "\n")
     command(f"propose --mode pin --declined {tmp_path}/declined.txt")
     command(f"export proposals --target {tmp_path}/proposals")
-    exported = proposals.with_parts(spark.read.parquet(f"{tmp_path}/proposals"), Mode.PIN)
+    exported = proposals.assembled(spark.read.parquet(f"{tmp_path}/proposals"), Mode.PIN)
     assert_same_rows(exported.drop("run_time", "body"), accepted)
     assert command("propose")["handled"] == 0
 

@@ -20,7 +20,7 @@ from tests.support.feeds import (
     tag_page,
     workflow,
 )
-from workflow_audit import Audit, Method, MissingInput, Mode
+from workflow_audit import Audit, Method, MissingInput, Mode, Store
 from workflow_audit.jobs import catalogs, full_run, proposing, scanning, tracking
 from workflow_audit.operators import proposals, tracker
 from workflow_audit.operators.keyed import DuplicateKey
@@ -277,7 +277,23 @@ def test_a_proposal_holds_the_text_to_send_and_holds_it_once(open_audit, one_rep
     stored = store.read(tables.PROPOSALS)
 
     assert [value for value in stored.head() if "Updated" in str(value)] == [f"é\n# Summary\n\n{body}\nBye"]
-    assert tuples(proposals.with_parts(stored, Mode.UPGRADE), "body") == [(body,)]
+    assert tuples(proposals.assembled(stored, Mode.UPGRADE), "body") == [(body,)]
+
+
+def test_a_long_proposal_is_stored_in_bounded_parts_that_add_up_to_the_whole(spark, land, one_repo_per_fate):
+    template = ("a/stale", ".github/pull_request_template.md", "é\n# Summary\nBye")
+    files = [("a/stale", f"é/{number}.yml", workflow(*["acme/cache@v1"] * 3)) for number in range(100)]
+    audit = Audit(spark, land(repo_files=[*files, template]), EXAMPLE)
+    in_one = proposing.propose(audit, Store.scratch(spark), Mode.UPGRADE)
+    audit.settings = replace(EXAMPLE, part_bytes=1000)
+    in_parts = proposing.propose(audit, Store.scratch(spark), Mode.UPGRADE)
+
+    numbers, texts = zip(*tuples(in_parts.rows, "part", "text"))
+    assert numbers == tuple(range(1, 21)) and max(len(text.encode()) for text in texts) < 1200
+    assert tuples(in_one.rows, "text") == [("".join(texts),)] and in_parts.counts == in_one.counts
+    assert tuples(proposals.assembled(in_parts.rows, Mode.UPGRADE)) == tuples(
+        proposals.assembled(in_one.rows, Mode.UPGRADE)
+    )
 
 
 def test_the_exclusion_ledger_drafts_no_text(spark, land, one_repo_per_fate, monkeypatch):

@@ -1,5 +1,6 @@
 """The store: commits are all or nothing, upserts replace whole rows, and nothing is ever deleted."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -14,6 +15,7 @@ from workflow_audit.jobs.catalogs import init_store
 from workflow_audit.operators.keyed import DuplicateKey
 from workflow_audit.sources import store as store_module
 from workflow_audit.sources import tables
+from workflow_audit.sources.parts import due_for_merging
 from workflow_audit.sources.store import Store, Table
 
 PAIRS = Table("pairs", {"key": "INT", "value": "STRING"}, key=("key",), stage="none")
@@ -63,6 +65,17 @@ def test_a_repeated_key_is_refused_before_it_is_committed(store, pairs):
     assert tuples(store.read(PAIRS)) == [(1, "old")]
 
 
+def test_no_keyed_batch_can_store_a_key_twice(store, pairs):
+    batch = pairs((1, "b"), (1, "a"), (1, "c"), (None, "x"), (None, "x")).withColumn("line", F.hash("value"))
+    in_order = [row.value for row in batch.where("key = 1").orderBy("line").collect()]
+    for _ in range(2):
+        store.insert_missing(PAIRS, batch, order=["line"])
+        store.upsert(OTHERS, batch, order=["line"])
+        assert tuples(store.read(PAIRS)) == [(None, "x"), (1, in_order[0])]
+        assert tuples(store.read(OTHERS)) == [(None, "x"), (1, in_order[-1])]
+    assert tuples(store.insert_missing(PAIRS, pairs((2, "b"), (2, "a"))).rows) == [(2, "a")]
+
+
 def test_writers_of_different_tables_keep_each_others_commits(spark, store, pairs):
     with store.atomic():
         store.replace(PAIRS, pairs((1, "a")))
@@ -70,23 +83,40 @@ def test_writers_of_different_tables_keep_each_others_commits(spark, store, pair
     assert tuples(store.read(PAIRS)) + tuples(store.read(OTHERS)) == [(1, "a"), (2, "b")]
 
 
-def test_any_sequence_of_changes_equals_a_dictionary_across_compactions(store, pairs, monkeypatch):
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_any_sequence_of_changes_equals_a_dictionary_across_compactions(store, pairs, monkeypatch, buckets):
     monkeypatch.setattr(store_module, "MAX_PARTS", 4)
-    draw, expected = Random(3), {}
+    table, draw, expected = replace(PAIRS, buckets=buckets), Random(3), dict.fromkeys(range(40), "first")
+    store.upsert(table, pairs(*expected.items()))
     for step in range(15):
         batch = {key: draw.choice([f"step {step}", None]) for key in draw.sample(range(9), 3)}
         deleted = dict.fromkeys(draw.sample(range(9), 2))
         if step % 3 == 0:
-            store.upsert(PAIRS, pairs(*batch.items()))
+            store.upsert(table, pairs(*batch.items()))
             expected |= batch
         elif step % 3 == 1:
-            store.upsert(PAIRS, pairs(*batch.items()), replacing=pairs(*(batch | deleted).items()))
+            store.upsert(table, pairs(*batch.items()), replacing=pairs(*(batch | deleted).items()))
             expected = {key: value for key, value in expected.items() if key not in deleted} | batch
         else:
-            store.insert_missing(PAIRS, pairs(*batch.items()))
+            store.insert_missing(table, pairs(*batch.items()))
             expected = batch | expected
-        assert tuples(store.read(PAIRS)) == sorted(expected.items())
-    assert len({Path(file).parent for file in store.read(PAIRS).inputFiles()}) <= 2 * 4
+        assert tuples(store.read(table)) == sorted(expected.items())
+    assert len({Path(file).parent for file in store.read(table).inputFiles()}) <= 2 * (5 * buckets or 4)
+
+
+def test_merging_rewrites_a_row_a_few_times_and_never_many_buckets_at_once():
+    parts, rewritten = [{"rows": "base", "bucket": bucket, "size": 10**6} for bucket in range(8)], 0
+    for batch in range(600):
+        parts += [{"rows": batch, "bucket": bucket, "size": 1} for bucket in range(8)]
+        due = due_for_merging(parts, max_parts=16, max_buckets=2)
+        sizes = Counter()
+        for part in due:
+            sizes[part["bucket"]] += part["size"]
+        parts = [part for part in parts if part not in due]
+        parts += [{"rows": -batch, "bucket": bucket, "size": size} for bucket, size in sizes.items()]
+        rewritten += sizes.total()
+        assert len(sizes) <= 2 and len(parts) <= 8 * 20
+    assert rewritten < 5 * 600 * 8
 
 
 def test_init_adds_missing_tables_and_columns_and_is_safe_to_repeat(spark, store):

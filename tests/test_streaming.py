@@ -2,7 +2,9 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -90,6 +92,20 @@ def test_an_empty_snapshot_clears_a_repository_and_a_late_one_is_not_even_parsed
     assert tuples(last, "repo_full_name", "snapshot_id") == [("a/b", 2)]
 
 
+def test_forty_small_batches_leave_the_bulk_of_the_usages_alone(spark, land, deliver, store):
+    def snapshot(number: int, name: int) -> tuple:
+        return number, at(number), f"a/{name}", [(CI, workflow(f"x/y@v{number}"))][: number % 7]
+
+    bulk = set(deliver(snapshots.follow_usages, repo_snapshots=[snapshot(n, n) for n in range(3000)]).inputFiles())
+    for batch in range(40):
+        landing_dir = land(repo_snapshots=[snapshot(4000 + 2 * batch + n, batch * n) for n in range(2)])
+    usages = snapshots.follow_usages(Audit(spark, landing_dir, EXAMPLE), store, Pace(files_per_batch=1))
+
+    ever_written = sum(pq.read_metadata(file).num_rows for file in Path(store.root).glob("live_usages/*/*/*.parquet"))
+    assert bulk < set(usages.inputFiles()) and ever_written < 3000
+    assert_same_rows(usages, records(snapshots.follow_usages(Audit(spark, landing_dir, EXAMPLE), Store.scratch(spark))))
+
+
 def test_an_archived_repository_leaves_the_list_for_good(deliver, store):
     stream = catalogs.follow_eligible_repos
     assert deliver(stream, repo_search_pages=[search_page(1, repo("a/a"), repo("a/b"))]).count() == 2

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from workflow_audit.audit import Audit
 from workflow_audit.functions.names import REPO
 from workflow_audit.jobs.result import Result
-from workflow_audit.operators import proposals, pull_requests, rewrite, templates
-from workflow_audit.session import Saved, concurrently, materialize
+from workflow_audit.operators import proposals, pull_requests, rebase, rewrite, templates
+from workflow_audit.session import Saved, concurrently, materialize, spread
 from workflow_audit.settings import Method, Mode
 from workflow_audit.sources import tables
 from workflow_audit.sources.store import Store
@@ -22,16 +22,37 @@ def patch_files(audit: Audit, store: Store, mode: Mode, method: Method = Method.
     return Result(saved.rows, {"patched_files": saved.row_count})
 
 
+def rebase_edits(audit: Audit, store: Store, mode: Mode) -> Result:
+    """Carry the audit's edits over to each repository's newest snapshot, and store the patched files.
+
+    What the maintainers changed since stays, and edits that they have overtaken are dropped. A repository that has none
+    left is closed as unchanged, in the same commit. Returns ``rebase.outcomes``.
+    """
+    return _carry_over(audit, store, mode)[0]
+
+
 def propose(
-    audit: Audit, store: Store, mode: Mode, method: Method = Method.EXACT, declined: DataFrame | None = None
+    audit: Audit,
+    store: Store,
+    mode: Mode,
+    method: Method = Method.EXACT,
+    declined: DataFrame | None = None,
+    rebased: bool = False,
 ) -> Result:
     """Draft one pull request per repository that has something to change and no competitor. Returns the new drafts.
 
     Patches, outcomes, drafts and exclusions are committed together. So a run that is stopped changes no table,
-    and one that finished keeps every later run from proposing the same repository again.
+    and one that finished keeps every later run from proposing the same repository again. With ``rebased``, the edits
+    are first carried over as by ``rebase_edits``, which always works by the exact method.
     """
-    mentions = _unhandled_mentions(audit, store, mode, method)
-    return _store_drafts(audit, store, mode, method, mentions, templates.repo_templates(audit.files), declined)[0]
+    with store.atomic():
+        if rebased:
+            files, mentions = _carry_over(audit, store, mode)
+            patches = files.rows.where("edit_count > 0")
+        else:
+            mentions = _unhandled_mentions(audit, store, mode, method)
+            patches = rewrite.patched_files(audit.files, mentions, mode, method)
+        return _store_drafts(audit, store, mode, mentions, patches, templates.repo_templates(audit.files), declined)[0]
 
 
 def review(audit: Audit, store: Store, answers: DataFrame, mode: Mode, method: Method = Method.EXACT) -> Result:
@@ -49,12 +70,13 @@ def review(audit: Audit, store: Store, answers: DataFrame, mode: Mode, method: M
     declined = proposals.not_accepted(mentions, answers)
     open_counts = pull_requests.open_counts(*audit.pull_request_feeds)
     with store.atomic():
-        queued, outcomes = _store_drafts(audit, store, mode, method, mentions, found, declined)
+        patches = rewrite.patched_files(audit.files, mentions, mode, method)
+        queued, outcomes = _store_drafts(audit, store, mode, mentions, patches, found, declined)
         asked = outcomes.where(F.col("outcome").isin("proposed", "declined"))
         addressed = proposals.envelopes(asked, audit.repos, found, mode, audit.settings)
         reviews = _stamped(proposals.reviews(addressed, open_counts, store.read(tables.EXCLUSIONS)), audit, mode)
         logged = store.append(tables.REVIEWS, reviews, declined=F.count_if(F.col("reason") == "declined"))
-    bodies = queued.rows.select(REPO, F.col("text").alias("final_body"))
+    bodies = proposals.whole(queued.rows, text="").select(REPO, F.col("text").alias("final_body"))
     rows = logged.rows.join(bodies, REPO, "left").select(*logged.rows.columns, "final_body")
     return Result(rows, queued.counts | logged.metrics)
 
@@ -72,34 +94,48 @@ def close_handled(audit: Audit, store: Store, mode: Mode, method: Method = Metho
 
 def exclude(audit: Audit, store: Store, repos: DataFrame) -> Saved:
     """Close repositories to proposals. The first reason stays: a stored one, else one landed from earlier runs."""
-    earlier = audit.exclusions
-    return store.insert_missing(tables.EXCLUSIONS, earlier.unionByName(repos.join(earlier, REPO, "anti")))
+    both = audit.exclusions.withColumn("is_new", F.lit(False)).unionByName(repos.withColumn("is_new", F.lit(True)))
+    return store.insert_missing(tables.EXCLUSIONS, both, order=["is_new"])
+
+
+def _carry_over(audit: Audit, store: Store, mode: Mode) -> tuple[Result, DataFrame]:
+    """The result of ``rebase_edits``, and the mentions that are left for the repositories that it has not closed."""
+    audited = _unhandled_mentions(audit, store, mode, Method.EXACT)
+    fresh = materialize(rebase.fresh_files(audited, audit.files, audit.landing.read_if_landed("repo_snapshots")))
+    mentions = materialize(rebase.carried_mentions(audited, spread(fresh)))
+    files = rebase.outcomes(audited, fresh, rewrite.patched_files(fresh, mentions, mode))
+    counts = {name: F.count_if(F.col("outcome") == name) for name in ("removed", "unchanged", "clean", "rebased")}
+    with store.atomic():
+        saved = store.replace(tables.REBASED_FILES, _stamped(files, audit, mode), **counts)
+        closed = rebase.left_unchanged(saved.rows)
+        exclude(audit, store, closed)
+    return Result(saved.rows, saved.metrics), mentions.join(closed, REPO, "anti")
 
 
 def _store_drafts(
     audit: Audit,
     store: Store,
     mode: Mode,
-    method: Method,
     mentions: DataFrame,
+    patches: DataFrame,
     repo_templates: DataFrame,
     declined: DataFrame | None,
 ) -> tuple[Result, DataFrame]:
     """Commit patches, outcomes, drafts and exclusions. Returns the drafts and the outcomes."""
     with store.atomic():
-        patches = rewrite.patched_files(audit.files, mentions, mode, method)
         patched = store.append(tables.PATCHED_FILES, _stamped(patches, audit, mode))
         outcomes = proposals.outcomes(mentions, patched.rows, audit.blocked_repos, mode, declined)
         handled = store.append(tables.OUTCOMES, _stamped(outcomes, audit, mode))
 
         def draft() -> Saved:
+            is_first = F.col("part") == 1
             drafts = proposals.drafts(
                 handled.rows, mentions, patched.rows, audit.repos, repo_templates, mode, audit.settings
             )
-            return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode))
+            return store.append(tables.PROPOSALS, _stamped(drafts, audit, mode), proposals=F.count_if(is_first))
 
         drafted, _ = concurrently(store.spark, draft, lambda: exclude(audit, store, proposals.exclusions(handled.rows)))
-    counts = {"handled": handled.row_count, "patched_files": patched.row_count, "proposals": drafted.row_count}
+    counts = {"handled": handled.row_count, "patched_files": patched.row_count, **drafted.metrics}
     return Result(drafted.rows, counts), handled.rows
 
 

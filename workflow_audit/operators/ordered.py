@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workflow_audit.operators.keyed import lookup
 from workflow_audit.session import checkpoint
 
 _SLICE = "_slice"
@@ -70,20 +71,33 @@ def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: st
     return with_running(rows, key, order, **{name: rows_before()}).withColumn(name, F.col(name) + start)
 
 
-def joined_text(rows: DataFrame, key: Sequence[str], order: Sequence[str], **separators: str) -> DataFrame:
-    """One row per key, with the non-null values of each named column joined in order; null if there are none.
+def packed_text(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], part_bytes: int, **separators: str
+) -> DataFrame:
+    """Join the non-null values of each named column in order, in one row per key and ``part``, of ``part_count``.
 
-    Each slice sorts and joins its own rows, so the task that ends up with a key only glues a few finished pieces.
+    A row goes into the part in which the running count of its key's bytes stands, so no part exceeds ``part_bytes`` by
+    more than a row, and no task ever holds a large key whole. Keys that fit into one part need no running count.
     """
-
-    def join_in(*sort_by: str) -> list[Column]:
-        joined = []
-        for name, separator in separators.items():
-            pieces = F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), F.struct(*sort_by, name))))
-            joined.append(F.when(F.count(name) > 0, F.array_join(pieces[name], separator)).alias(name))
-        return joined
-
-    return _slices(rows, key, order).groupBy(*key, _SLICE).agg(*join_in(*order)).groupBy(*key).agg(*join_in(_SLICE))
+    lengths = (F.zeroifnull(F.octet_length(name) + len(separator.encode())) for name, separator in separators.items())
+    # No row counts for more than a part, so that no part's number is skipped.
+    weighed = checkpoint(rows.withColumn("_bytes", F.least(sum(lengths), F.lit(part_bytes)))).rows
+    large = checkpoint(weighed.groupBy(*key).agg((F.sum("_bytes") > part_bytes).alias("_large")).where("_large"))
+    placed = weighed.withColumns({"part": F.lit(1), "part_count": F.lit(1)})
+    if large.row_count:
+        bytes_ahead = before(F.sum, F.col("_bytes"))
+        counted = with_running(weighed.join(large.rows, list(key), "semi"), key, order, _ahead=bytes_ahead)
+        cut = checkpoint(counted.withColumn("part", F.expr(f"int(_ahead DIV {part_bytes}) + 1")).drop("_ahead")).rows
+        cut = lookup(cut, cut.groupBy(*key).agg(F.max("part").alias("part_count")), list(key))
+        placed = placed.join(large.rows, list(key), "anti").unionByName(cut)
+    joined = (joined_in_order(name, separator, order) for name, separator in separators.items())
+    return placed.groupBy(*key, "part", "part_count").agg(*joined)
+
+
+def joined_in_order(name: str, separator: str, order: Sequence[str]) -> Column:
+    """An aggregate: a column's non-null values as one text, or null if there are none."""
+    pieces = F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), F.struct(*order, name))))
+    return F.when(F.count(name) > 0, F.array_join(pieces[name], separator)).alias(name)
 
 
 def _slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

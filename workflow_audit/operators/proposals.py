@@ -119,29 +119,38 @@ def drafts(
     mode: Mode,
     settings: Settings,
 ) -> DataFrame:
-    """One draft pull request per proposed repository: all that a client needs to open it.
+    """The draft pull request of each proposed repository: all that a client needs to open it.
 
-    ``text`` is what to send: the body inside the repository's template. It can be long and so is held only once;
-    ``body_start`` and ``body_length`` let ``with_parts`` take it apart.
+    ``text`` is what to send: the body inside the repository's template. A long one comes in ``part_count`` rows that
+    end at whole lines, each with its share of the ``files``, so that a monorepo's draft is never in one task. A client
+    sends the first as the description and the others as comments. ``body_start`` and ``body_length`` tell which
+    stretch of a part's text belongs to the body, and ``assembled`` puts a draft together.
     """
     proposed = decided.where(F.col("outcome") == "proposed").select(REPO, "mention_count")
     paths = patched.select(REPO, "file_path", F.col("file_path").alias("files"))
-    listed = union_all([change_lines(mentions, mode).drop("mode"), paths])
-    texts = ordered.joined_text(listed.join(proposed, REPO, "semi"), [REPO], _IN_FILE_ORDER, line="\n", files="\n")
+    listed = union_all([change_lines(mentions, mode).drop("mode"), paths]).join(proposed, REPO, "semi")
+    texts = ordered.packed_text(listed, [REPO], _IN_FILE_ORDER, settings.part_bytes, line="\n", files="\n")
 
-    introduction = WORDING[mode].introduction
-    body = F.concat(F.lit(introduction), "line", F.lit("\n"))
+    def only_if(condition: Column, text: Column | str) -> Column:
+        return F.when(condition, text).otherwise("")
+
+    is_first, is_last = F.col("part") == 1, F.col("part") == F.col("part_count")
+    changes = only_if(F.isnotnull("line"), F.concat("line", F.lit("\n")))
+    body = F.concat(only_if(is_first, WORDING[mode].introduction), changes)
+    opening = only_if(is_first, F.col("around.before"))
     addressed = envelopes(proposed, repos, templates, mode, settings)
     return (
         texts.join(addressed, REPO)
         .select("*", computed_once(around=around_description(F.col("template"))))
         .select(
             *addressed.drop("template").columns,
+            "part",
+            "part_count",
             "files",
-            F.concat("around.before", body, "around.after").alias("text"),
-            (F.length("around.before") + 1).alias("body_start"),
-            (F.length("line") + len(introduction) + 1).alias("body_length"),
-            "template",
+            F.concat(opening, body, only_if(is_last, F.col("around.after"))).alias("text"),
+            (F.length(opening) + 1).alias("body_start"),
+            F.length(body).alias("body_length"),
+            F.when(is_first, F.col("template")).alias("template"),
         )
     )
 
@@ -175,12 +184,23 @@ def reviews(addressed: DataFrame, open_counts: DataFrame, closed: DataFrame) ->
     return addressed.join(open_counts, REPO, "left").join(closed, REPO).withColumns(facts)
 
 
-def with_parts(drafted: DataFrame, mode: Mode) -> DataFrame:
-    """Drafts with, in place of their text, its ``body`` and the list of ``changes`` that ends the body."""
-    body = F.substr("text", "body_start", "body_length")
-    changes = F.substr(body, F.lit(len(WORDING[mode].introduction) + 1))
-    others = drafted.drop("text", "body_start", "body_length", "template").columns
-    return drafted.select(*others, changes.alias("changes"), body.alias("body"), "template")
+def assembled(drafted: DataFrame, mode: Mode) -> DataFrame:
+    """Each draft as one row, with all its ``files``, its ``body`` and the list of ``changes`` that ends the body.
+
+    A draft of several parts meets in one task here, and cannot exceed 2 GB.
+    """
+    bodies = drafted.withColumn("body", F.substr("text", "body_start", "body_length"))
+    changes = F.substr("body", F.lit(len(WORDING[mode].introduction) + 1))
+    others = drafted.drop("part", "part_count", "text", "body_start", "body_length", "template").columns
+    return whole(bodies, files="\n", body="").select(*others, changes.alias("changes"), "body", "template")
+
+
+def whole(drafted: DataFrame, **separators: str) -> DataFrame:
+    """The first part of each draft, with the named columns joined over all of its parts."""
+    texts = (ordered.joined_in_order(name, separator, ["part"]) for name, separator in separators.items())
+    joined = drafted.where("part_count > 1").groupBy(REPO).agg(*texts)
+    long_drafts = drafted.where("part_count > 1 AND part = 1").drop(*separators).join(joined, REPO)
+    return drafted.where("coalesce(part_count, 1) = 1").unionByName(long_drafts)
 
 
 def _compare_url(base: Column, branch: str, settings: Settings) -> Column:

@@ -81,13 +81,13 @@ def proposal_change_lines(spark: SparkSession, landing_dir: str, settings: Setti
 def upgrade_proposals(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One draft pull request per repository that upgrades its outdated actions."""
     drafts = proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.UPGRADE).rows
-    return proposals.with_parts(drafts, Mode.UPGRADE).drop(*_RUN_COLUMNS, "changes")
+    return proposals.assembled(drafts, Mode.UPGRADE).drop(*_RUN_COLUMNS, "changes")
 
 
 def pin_proposals(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One draft pull request per repository that pins its outdated actions to commits."""
     drafts = proposing.propose(Audit(spark, landing_dir, settings), Store.scratch(spark), Mode.PIN).rows
-    return proposals.with_parts(drafts, Mode.PIN).drop(*_RUN_COLUMNS)
+    return proposals.assembled(drafts, Mode.PIN).drop(*_RUN_COLUMNS)
 
 
 def proposals_substring(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -95,13 +95,19 @@ def proposals_substring(spark: SparkSession, landing_dir: str, settings: Setting
     audit = Audit(spark, landing_dir, settings)
 
     def outcomes(mode: Mode, store: Store) -> DataFrame:
-        drafts = proposals.with_parts(proposing.propose(audit, store, mode, Method.TEXTUAL).rows, mode)
+        drafts = proposals.assembled(proposing.propose(audit, store, mode, Method.TEXTUAL).rows, mode)
         handled = store.read(tables.OUTCOMES).select(REPO, "mode", "mention_count", "file_count", "outcome")
         return handled.join(drafts.select(REPO, "title", "branch_name", "base", "changes"), REPO, "left")
 
     return _in_each_mode(spark, outcomes)
 
 
+def proposal_rebase(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Each file with outdated usages, patched in either mode as its repository's newest snapshot has it."""
+    audit = Audit(spark, landing_dir, settings)
+    return _in_each_mode(spark, lambda mode, store: proposing.rebase_edits(audit, store, mode).rows)
+
+
 def exclusion_ledger(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The repositories that are closed to proposals after a run in either mode, and whether that run added them."""
     audit = Audit(spark, landing_dir, settings)
@@ -121,7 +127,7 @@ def template_filled_bodies(
     audit = Audit(spark, landing_dir, settings)
 
     def drafts(mode: Mode, store: Store) -> DataFrame:
-        drafted = proposals.with_parts(proposing.propose(audit, store, mode).rows, mode)
+        drafted = proposals.assembled(proposing.propose(audit, store, mode).rows, mode)
         return drafted.select(REPO, "mode", "title", "body", "template")
 
     return templates.filled_bodies(_in_each_mode(spark, drafts), load_model)

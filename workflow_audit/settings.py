@@ -43,6 +43,7 @@ class Settings:
         active_months: How recently a repository must have been pushed to be scanned.
         top_repos: The length of the ranking of repositories.
         top_actions: The length of the ranking of actions.
+        part_bytes: About how many bytes of changes and file names one stored part of a proposal lists.
     """
 
     run_time: datetime
@@ -56,6 +57,7 @@ class Settings:
     active_months: int = 6
     top_repos: int = 10_000
     top_actions: int = 9_900
+    part_bytes: int = 60_000
 
     def __post_init__(self) -> None:
         zoned = self.run_time if self.run_time.tzinfo else self.run_time.replace(tzinfo=UTC)

@@ -2,7 +2,8 @@
 
 Parquet cannot be updated in place, and a job that overwrites a folder destroys it if it is stopped. So every write
 goes to a new folder, which counts only once a new manifest names it. An upsert writes just its batch; reading hides
-the older rows that it replaced. Folders that drop out of the manifest are left for the owner's retention policy.
+the older rows that it replaced, and small batches are merged with each other as they pile up (``parts``). Folders that
+drop out of the manifest are left for the owner's retention policy.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -18,13 +19,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workflow_audit.operators.keyed import require_unique, union_all
+from workflow_audit.operators.keyed import earliest, latest, require_unique
 from workflow_audit.session import Saved, no_rows, save, scratch_dir
 from workflow_audit.sources.folders import Folder
+from workflow_audit.sources.parts import Part, due_for_merging, overlap
 
 MAX_PARTS = 16
 COMMIT_ATTEMPTS = 5
 _COMMIT_LOCK = threading.Lock()
+_BUCKET = "bucket"
+_BATCH_NAME_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class Table:
         key: The columns that identify a row.
         stage: The command that fills the table, named when a later stage finds it missing.
         replaced_by: The columns by which an upsert replaces rows, if that is coarser than the key.
+        buckets: Into how many folders a hash of those columns divides each batch. A commit then merges parts in a
+            quarter of the buckets at most. It must stay the same once rows are stored.
     """
 
     name: str
@@ -43,6 +49,11 @@ class Table:
     key: tuple[str, ...]
     stage: str
     replaced_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @property
+    def scope(self) -> tuple[str, ...]:
+        return self.replaced_by or self.key
 
     @property
     def schema(self) -> str:
@@ -78,23 +89,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        entry = self._entry(table)
-        parts = list(enumerate(entry["parts"]))
-        if not parts:
-            return no_rows(self.spark, _schema(entry["columns"]))
-        reader = self.spark.read.schema(_schema(entry["columns"]))
-        scope = table.replaced_by or table.key
-        replacements = [
-            reader.parquet(f"{self.root}/{part['replaces']}").select(*scope, F.lit(age).alias("_age"))
-            for age, part in parts
-            if "replaces" in part
-        ]
-        if not replacements:
-            return reader.parquet(*(f"{self.root}/{part['rows']}" for _, part in parts))
-        rows = [reader.parquet(f"{self.root}/{part['rows']}").withColumn("_age", F.lit(age)) for age, part in parts]
-        replaced = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in scope]
-        replaced.append(F.col("old._age") < F.col("new._age"))
-        return union_all(rows).alias("old").join(union_all(replacements).alias("new"), replaced, "anti").drop("_age")
+        return self._read(table, self._entry(table)["parts"])
 
     def declare(self, table: Table) -> None:
         """Create the table if it is missing and add the columns that it lacks. No stored row is rewritten."""
@@ -107,37 +102,48 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, check_key: bool = False, **metrics: Column) -> Saved:
         """Make these rows the whole table."""
-        folder, saved = self._write(table, rows, check_key, metrics)
-        self._set_parts(table, [{"rows": folder}])
+        parts, saved = self._write_rows(table, _typed(table, rows), check_key, metrics)
+        self._set_parts(table, parts)
         return saved
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> Saved:
         """Add rows whose keys are known to be new."""
-        folder, saved = self._write(table, rows, False, metrics)
-        self._add_part(table, {"rows": folder}, saved.row_count)
+        parts, saved = self._write_rows(table, _typed(table, rows), False, metrics)
+        self._add_parts(table, parts)
         return saved
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> Saved:
-        """Add the rows whose keys are not stored yet; stored rows stay as they are."""
+    def insert_missing(self, table: Table, rows: DataFrame, order: Sequence[Column | str] = ()) -> Saved:
+        """Add one row for each key that is not stored yet: the first by ``order``, and of tied ones the least.
+
+        Stored rows stay as they are. Null is a key like any other.
+        """
+        batch = earliest(_typed(table, rows, order), table.key, ["_order", *table.columns])
         if self.is_loaded(table):
-            rows = rows.join(self.read(table), list(table.key), "anti")
-        return self.append(table, rows)
+            batch = batch.alias("new").join(self.read(table).alias("old"), _same(table.key), "anti")
+        return self.append(table, batch)
 
     def upsert(
-        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, check_key: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        check_key: bool = False,
+        order: Sequence[Column | str] = (),
     ) -> Saved:
         """Replace stored rows whole, by key, and add the others.
 
-        ``replacing`` lists all keys to clear, those of ``rows`` included; a key without a new row is deleted.
+        Of a key's several rows the last by ``order`` counts, and of tied ones the greatest, unless ``check_key``
+        refuses such a batch. ``replacing`` lists all keys to clear, those of ``rows`` included; a key without a new
+        row is deleted.
         """
-        folder, saved = self._write(table, rows, check_key, {})
-        part, touched = {"rows": folder}, saved.row_count
-        if self.is_loaded(table):
-            part["replaces"] = folder if replacing is None else f"{folder}-replaces"
-            if replacing is not None:
-                keys = replacing.select(*table.replaced_by or table.key)
-                touched = save(keys, f"{self.root}/{part['replaces']}").row_count
-        self._add_part(table, part, touched)
+        if not check_key:
+            rows = latest(_typed(table, rows, order), table.key, ["_order", *table.columns])
+        parts, saved = self._write_rows(table, _typed(table, rows), check_key, {})
+        if self.is_loaded(table) and replacing is None:
+            parts = [part | {"replaces": part["rows"]} for part in parts]
+        elif self.is_loaded(table):
+            parts = self._clearing(table, parts, replacing)
+        self._add_parts(table, parts)
         return saved
 
     def new_folder(self, label: str) -> str:
@@ -164,27 +170,67 @@ class Store:
         finally:
             self._pending = None
 
-    def _write(self, table: Table, rows: DataFrame, check_key: bool, metrics: dict[str, Column]) -> tuple[str, Saved]:
-        path = self.new_folder(table.name)
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
-        saved = save(typed, path, **metrics)
+    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
+        rows = self._scan(table, parts, "rows")
+        if not all(any(kind in part for part in parts) for kind in ("rows", "replaces")):
+            return rows
+        oldest_first = F.split(F.lit(" ".join(dict.fromkeys(map(_batch_name, parts)))), " ")
+        batch = F.substring_index("_metadata.file_path", f"/{table.name}/", -1).substr(1, _BATCH_NAME_LENGTH)
+        age = F.array_position(oldest_first, batch).alias("_age")
+        cleared = self._scan(table, parts, "replaces").select(*table.scope, age)
+        replaced = [*_same(table.scope), F.col("old._age") < F.col("new._age")]
+        return rows.select("*", age).alias("old").join(cleared.alias("new"), replaced, "anti").drop("_age")
+
+    def _scan(self, table: Table, parts: list[Part], kind: str) -> DataFrame:
+        schema = _schema(self._entry(table)["columns"])
+        if paths := [f"{self.root}/{part[kind]}" for part in parts if kind in part]:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return no_rows(self.spark, schema)
+
+    def _write_rows(self, table: Table, rows: DataFrame, check_key: bool, metrics: dict) -> tuple[list[Part], Saved]:
+        parts, saved = self._write(table, rows, self.new_folder(table.name).removeprefix(f"{self.root}/"), metrics)
         if check_key:
             require_unique(saved.rows, table.key, table.name)
-        return path.removeprefix(f"{self.root}/"), saved
-
-    def _add_part(self, table: Table, part: dict[str, str], touched_rows: int) -> None:
-        parts = self._entry(table)["parts"]
-        if parts and not touched_rows:
-            return
-        with self.atomic():
-            self._set_parts(table, [*parts, part])
-            if len(parts) >= MAX_PARTS:
-                self.replace(table, self.read(table))
+        return parts, saved
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, metrics: dict) -> tuple[list[Part], Saved]:
+        """At least one part, be it empty."""
+        if not table.buckets:
+            saved = save(rows, f"{self.root}/{folder}", **metrics)
+            return [{"rows": folder, "size": saved.row_count}], saved
+        divided = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*table.scope), table.buckets)).hint("rebalance", _BUCKET)
+        sizes = F.array(*(F.count_if(F.col(_BUCKET) == bucket) for bucket in range(table.buckets)))
+        saved = save(divided, f"{self.root}/{folder}", partition_by=_BUCKET, sizes=sizes, **metrics)
+        filled = [(bucket, size) for bucket, size in enumerate(saved.metrics.pop("sizes")) if size]
+        parts = [{"rows": f"{folder}/{_BUCKET}={bucket}", "bucket": bucket, "size": size} for bucket, size in filled]
+        return parts or [{"rows": folder, "bucket": 0, "size": 0}], saved._replace(rows=saved.rows.drop(_BUCKET))
+
+    def _clearing(self, table: Table, parts: list[Part], keys: DataFrame) -> list[Part]:
+        """The parts of a batch, made to replace all older rows that have one of these keys."""
+        typed = keys.select(*(F.col(name).cast(table.columns[name]) for name in table.scope))
+        by_bucket = {part.get("bucket"): part for part in parts}
+        for listed in self._write(table, typed, f"{table.name}/{_batch_name(parts[0])}-replaces", {})[0]:
+            if listed["size"]:
+                folder, part = listed.pop("rows"), by_bucket.get(listed.get("bucket"), {"size": 0})
+                both = {"replaces": folder, "size": part["size"] + listed["size"]}
+                by_bucket[listed.get("bucket")] = listed | part | both
+        return list(by_bucket.values())
+
+    def _add_parts(self, table: Table, new: list[Part]) -> None:
+        stored = self._entry(table)["parts"]
+        parts = [*stored, *(part for part in new if part["size"] or not stored)]
+        if due := due_for_merging(parts, MAX_PARTS, max_buckets=max(table.buckets // 4, 1)):
+            parts = [part for part in parts if part not in due]
+            merged = self._write_rows(table, self._read(table, due), False, {})[0]
+            if hiding := [part for part in due if "replaces" in part and any(overlap(part, old) for old in parts)]:
+                merged = self._clearing(table, merged, self._scan(table, hiding, "replaces")[table.scope].distinct())
+            parts += merged
+        self._set_parts(table, parts)
 
     def _entry(self, table: Table) -> dict:
         return self._get("tables", table.name) or {"columns": table.columns, "parts": []}
 
-    def _set_parts(self, table: Table, parts: list[dict[str, str]]) -> None:
+    def _set_parts(self, table: Table, parts: list[Part]) -> None:
         self._set("tables", table.name, {"columns": table.columns | self._entry(table)["columns"], "parts": parts})
 
     def _get(self, section: str, name: str) -> Any:
@@ -217,6 +263,22 @@ class Store:
         raise RuntimeError(f"Could not commit to {self.root}: other writers kept getting there first.")
 
 
+def _typed(table: Table, rows: DataFrame, order: Sequence[Column | str] | None = None) -> DataFrame:
+    """The table's columns, and with an order also that, as ``_order``."""
+    columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+    if order is None:
+        return rows.selectExpr(*columns)
+    return rows.withColumn("_order", F.struct(*order)).selectExpr(*columns, "_order")
+
+
+def _same(columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in columns]
+
+
+def _batch_name(part: Part) -> str:
+    return (part.get("rows") or part["replaces"]).split("/")[1][:_BATCH_NAME_LENGTH]
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 

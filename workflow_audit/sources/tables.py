@@ -61,6 +61,12 @@ VERSIONED_ACTIONS = Table(
 )
 ACTION_QUARANTINE = Table("action_quarantine", _REJECT, key=tuple(_RECORD), stage="load-actions")
 ACTION_TAGS = Table("action_tags", _TAG | {"commit_sha": STRING}, key=tuple(_TAG), stage="load-tags")
+TAG_LOOKUPS = Table(
+    "tag_lookups",
+    {"action_name": STRING, "stars": INT, "latest_version": STRING, "responded": BOOLEAN},
+    key=("action_name",),
+    stage="plan-tag-lookups",
+)
 FETCH_LIST = Table(
     "fetch_list",
     {"forced": BOOLEAN, **_REPO, "clone_url": STRING, "stars": INT, "checkout_folder": STRING},
@@ -70,20 +76,30 @@ FETCH_LIST = Table(
 
 # Scans
 
+_FILE_FACTS = {"status": STRING, "job_count": INT, "update_ecosystems": "ARRAY<STRING>"}
+_USES = "line_number: INT, start_column: INT, action_raw: STRING, comment_tag: STRING, after_non_string: BOOLEAN"
+
 FINDINGS = Table(
     "findings",
-    {
-        **_USAGE,
-        "comment_tag": STRING,
-        "is_first_of_file": BOOLEAN,
-        "status": STRING,
-        "job_count": INT,
-        "update_ecosystems": "ARRAY<STRING>",
-    },
+    _USAGE | {"comment_tag": STRING, "is_first_of_file": BOOLEAN} | _FILE_FACTS,
     key=tuple(_POSITION),
     stage="scan",
+    replaced_by=tuple(_REPO),
+)
+USAGES = Table("usages", _USAGE, key=tuple(_POSITION), stage="scan", replaced_by=tuple(_REPO))
+OUTLINES = Table(
+    "outlines",
+    {"content_digest": "BINARY"} | _FILE_FACTS | {"uses": f"ARRAY<STRUCT<{_USES}>>"},
+    key=("content_digest",),
+    stage="scan-changes",
+)
+SCANNED_CHECKOUTS = Table(
+    "scanned_checkouts",
+    _REPO | {"delivery": STRING, "written_at": TIMESTAMP},
+    key=(*_REPO, "delivery"),
+    stage="scan-changes",
+    replaced_by=tuple(_REPO),
 )
-USAGES = Table("usages", _USAGE, key=tuple(_POSITION), stage="scan")
 OUTDATED = Table("outdated", _POSITION | _FLAG, key=tuple(_POSITION), stage="flag")
 FIRST_LINE_USAGES = Table(
     "first_line_usages",
@@ -132,6 +148,9 @@ REACH_SKETCHES = Table(
 
 PATCH_PREVIEW = Table("patch_preview", _PATCH, key=tuple(_FILE), stage="patch")
 PATCHED_FILES = Table("patched_files", _RUN | _PATCH, key=tuple(_FILE), stage="propose")
+REBASED_FILES = Table(
+    "rebased_files", {"mode": STRING} | _FILE | {"outcome": STRING} | _PATCH, key=tuple(_FILE), stage="rebase"
+)
 OUTCOMES = Table(
     "outcomes",
     _RUN | _REPO | {"mention_count": BIGINT, "file_count": BIGINT, "outcome": STRING},
@@ -151,13 +170,15 @@ PROPOSALS = Table(
         "base": STRING,
         "compare_url": STRING,
         "draft": BOOLEAN,
+        "part": INT,
+        "part_count": INT,
         "files": STRING,
         "text": STRING,
         "body_start": INT,
         "body_length": INT,
         "template": STRING,
     },
-    key=tuple(_REPO),
+    key=(*_REPO, "part"),
     stage="propose",
 )
 REVIEWS = Table(
@@ -186,6 +207,7 @@ PR_LEDGER = Table(
     stage="record",
 )
 TRACKER = Table("tracker", {"line_id": BIGINT, "line": STRING}, key=("line_id",), stage="record")
+HAND_KEPT_LINES = Table("hand_kept_lines", TRACKER.columns, key=("line_id",), stage="record")
 
 # Tables that streams keep current
 
@@ -198,6 +220,7 @@ LIVE_USAGES = Table(
     key=tuple(_POSITION),
     stage="stream usages",
     replaced_by=tuple(_REPO),
+    buckets=16,
 )
 ALERTS = Table(
     "alerts",
