@@ -5,41 +5,45 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.audit import MissingInput
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators import checkouts
-from workflow_audit.operators.prefilter import sparse_join
-from workflow_audit.session import Saved, concurrently, materialize, no_rows
+from workflow_audit.operators.keyed import earliest, union_all
+from workflow_audit.operators.prefilter import without
+from workflow_audit.session import concurrently, materialize, no_rows
 from workflow_audit.sources import checkout_tree, landed_json
-from workflow_audit.sources.deliveries import Deliveries
 from workflow_audit.sources.folders import Folder
-from workflow_audit.sources.landing import FEED_SCHEMAS, Landing
+from workflow_audit.sources.landing import FEED_SCHEMAS, LANDED_RUN, UNIQUE_FEEDS, Landing, columns_of, key_of
 
-# What a delivery of tables may hold: the feeds of pages, each with the column that identifies a row, and checkouts.
-PAGE_IDS = {"repo_search_pages": "page_id", "marketplace_pages": "page_id", "marketplace_details": "response_id"}
-DELIVERED_FEEDS = (*PAGE_IDS, "repo_files", "repo_snapshots")
+# The feeds that an audit cannot do without, which a first delivery starts even if it lacks them.
+CATALOG_FEEDS = ("repo_search_pages", "marketplace_pages", "marketplace_details")
+CHECKOUT_FEEDS = ("repo_files", "repo_snapshots")
 
 
 def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
-    """Load the files that are new in each subfolder named after a feed. Bad lines go to ``quarantine/<feed>``.
+    """Load the lines that are new in each subfolder named after a feed. Bad lines go to ``quarantine/<feed>``.
 
-    Rows remember the file that they came from, so a second run skips it unless its size or time has changed.
+    A file is read only if its size or time has changed since the last run that finished, and then gives only the lines
+    that were not taken from it before. A feed with unique keys takes only the first record of each. So the job can be
+    stopped at any point and repeated at will. Rows note the number of the run that brought them as ``landed_run``.
     """
-
-    def ingest(feed: str) -> Result:
-        lines = landed_json.read_lines(landing.spark, f"{json_dir}/{feed}", feed)
-        rejected = _add_new(landing.quarantine(feed), landed_json.rejects(lines), landed_json.SOURCE)
-        loaded = _add_new(landing.deliveries(feed), landed_json.records(lines), landed_json.SOURCE)
-        counts = {"loaded": loaded.row_count, "quarantined": rejected.row_count}
-        return Result(loaded.rows.drop(landed_json.SOURCE), counts)
-
     feeds = list(filter(Folder(landing.spark, json_dir).exists, FEED_SCHEMAS))
     if not feeds:
         raise MissingInput(f"{json_dir} has no subfolder named after a feed: {', '.join(FEED_SCHEMAS)}.")
-    return dict(zip(feeds, concurrently(landing.spark, *(partial(ingest, feed) for feed in feeds))))
+    receipts = landing.receipts()
+    run, finished_files = receipts.count() + 1, receipts.read_if_any(landed_json.FILE_STATE)
+
+    def ingest(feed: str) -> tuple[DataFrame, Result]:
+        listed = landed_json.list_files(landing.spark, f"{json_dir}/{feed}")
+        changed = materialize(listed.join(finished_files, listed.columns, "anti"))
+        return changed, _load_files(f"{json_dir}/{feed}", changed, landing, feed, run)
+
+    changed_files, results = zip(*concurrently(landing.spark, *(partial(ingest, feed) for feed in feeds)))
+    receipts.add(union_all(changed_files))
+    return dict(zip(feeds, results))
 
 
 def ingest_checkouts(tree_dir: str, landing: Landing, flat_layout_of: DataFrame | None = None) -> Result:
@@ -55,39 +59,60 @@ def ingest_checkouts(tree_dir: str, landing: Landing, flat_layout_of: DataFrame
 
 
 def read_delivery(source: Landing) -> dict[str, DataFrame]:
-    """The pages and checkouts in a folder that is laid out like the landing folder."""
-    delivery = {feed: source.read(feed) for feed in DELIVERED_FEEDS if source.deliveries(feed).exists()}
+    """The feeds in a folder that is laid out like the landing folder."""
+    delivery = {feed: source.read(feed) for feed in FEED_SCHEMAS if source.deliveries(feed).exists()}
     if not delivery:
-        raise MissingInput(f"{source.root} has no <feed>.parquet for any of {', '.join(DELIVERED_FEEDS)}.")
+        raise MissingInput(f"{source.root} has no <feed>.parquet for any of {', '.join(FEED_SCHEMAS)}.")
     return delivery
 
 
 def ingest_delivery(delivery: Mapping[str, DataFrame], landing: Landing) -> Result:
-    """Add tables of pages and checkouts, given by feed, to the feeds. Returns the repositories that got a checkout.
+    """Add tables, given by feed, to the feeds. Returns the repositories that got a checkout.
 
-    Pages accumulate, and those whose ids have landed before are skipped. A checkout, even an empty one, replaces all
-    earlier files of its repository. So a delivery can be ingested again after a stop at any point.
+    A checkout, even an empty one, replaces all earlier files of its repository. Other rows accumulate, and those whose
+    keys have landed before are skipped. So a delivery can be ingested again after a stop at any point.
     """
-    if unknown := sorted(delivery.keys() - set(DELIVERED_FEEDS)):
-        raise ValueError(f"A delivery holds {', '.join(DELIVERED_FEEDS)}, but not {', '.join(unknown)}.")
-    feeds = {feed: no_rows(landing.spark, FEED_SCHEMAS[feed]) for feed in DELIVERED_FEEDS} | dict(delivery)
+    if unknown := sorted(delivery.keys() - FEED_SCHEMAS.keys()):
+        raise ValueError(f"A delivery holds any of {', '.join(FEED_SCHEMAS)}, but not {', '.join(unknown)}.")
+    implied = [*CHECKOUT_FEEDS, *(feed for feed in CATALOG_FEEDS if not landing.deliveries(feed).exists())]
+    feeds = {feed: no_rows(landing.spark, FEED_SCHEMAS[feed]) for feed in implied} | dict(delivery)
+    accumulating = [feed for feed in feeds if feed not in CHECKOUT_FEEDS]
 
-    def add_pages(feed: str) -> int:
-        if feed not in delivery and landing.deliveries(feed).exists():
-            return 0
-        return _add_new(landing.deliveries(feed), feeds[feed], PAGE_IDS[feed]).row_count
+    def add_rows(feed: str) -> int:
+        rows = feeds[feed].withColumn("place", F.monotonically_increasing_id())
+        return landing.deliveries(feed).add(_with_new_keys(rows, landing, feed, F.col("place")).drop("place")).row_count
 
     def add_checkouts() -> Result:
-        repos, files = checkouts.delivered(feeds["repo_files"], feeds["repo_snapshots"])
-        return Result(repos, {"repo_files": landing.deliveries("repo_files").add(files, replacing=repos).row_count})
-
-    fetched, *page_counts = concurrently(landing.spark, add_checkouts, *(partial(add_pages, feed) for feed in PAGE_IDS))
-    return Result(fetched.rows, dict(zip(PAGE_IDS, page_counts)) | fetched.counts)
-
-
-def _add_new(table: Deliveries, rows: DataFrame, key: str) -> Saved:
-    """Deliver the rows whose value of ``key`` no earlier delivery had."""
-    if table.exists():
-        known = materialize(table.read(f"{key} {dict(rows.dtypes)[key]}").distinct())
-        rows = sparse_join(rows, known, [key], "anti").select(*rows.columns)
-    return table.add(rows)
+        repos, files = checkouts.delivered(*(feeds[feed] for feed in CHECKOUT_FEEDS))
+        stored = landing.deliveries("repo_files")
+        has_none = stored.exists() and repos.isEmpty()
+        return Result(repos, {"repo_files": 0 if has_none else stored.add(files, replacing=repos).row_count})
+
+    fetched, *counts = concurrently(landing.spark, add_checkouts, *(partial(add_rows, feed) for feed in accumulating))
+    return Result(fetched.rows, dict(zip(accumulating, counts)) | fetched.counts)
+
+
+def _load_files(folder: str, files: DataFrame, landing: Landing, feed: str, run: int) -> Result:
+    targets = quarantine, deliveries = landing.quarantine(feed), landing.deliveries(feed)
+    lines = landed_json.read_lines(folder, files)
+    if taken := [target.read(landed_json.LINE_IDENTITY) for target in targets if target.exists()]:
+        lines = landed_json.not_yet_taken(lines, files, union_all(taken))
+    lines = landed_json.parsed(lines, feed)
+    records = landed_json.records(lines)
+    if feed in UNIQUE_FEEDS:
+        records = _with_new_keys(records, landing, feed, F.col(landed_json.PLACE))
+
+    rejected = quarantine.add(landed_json.rejects(lines))
+    loaded = deliveries.add(records.drop(landed_json.PLACE).withColumn(LANDED_RUN, F.lit(run)))
+    return Result(loaded.rows.select(columns_of(feed)), {"loaded": loaded.row_count, "quarantined": rejected.row_count})
+
+
+def _with_new_keys(rows: DataFrame, landing: Landing, feed: str, order: Column) -> DataFrame:
+    """The rows whose keys have not landed yet; for a feed with unique keys, just the first of each."""
+    columns, deliveries = rows.columns, landing.deliveries(feed)
+    if deliveries.exists():
+        # As a struct, a key that holds a null still equals itself.
+        key = F.struct(*key_of(feed)).alias("key")
+        landed_keys = materialize(deliveries.read(FEED_SCHEMAS[feed]).select(key).distinct())
+        rows = without(rows.select("*", key), landed_keys).drop("key")
+    return earliest(rows, key_of(feed), [order]).select(columns) if feed in UNIQUE_FEEDS else rows

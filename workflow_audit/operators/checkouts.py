@@ -10,7 +10,7 @@ from workflow_audit.functions.names import FILE, REPO
 from workflow_audit.operators import repos, scan
 from workflow_audit.operators.history import SNAPSHOT
 from workflow_audit.operators.keyed import latest, union_all
-from workflow_audit.operators.prefilter import sparse_join
+from workflow_audit.operators.prefilter import without
 from workflow_audit.session import materialize
 
 
@@ -21,7 +21,7 @@ def delivered(files: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFr
     """
     newest = materialize(latest(snapshots.select(REPO, *SNAPSHOT), [REPO], SNAPSHOT))
     unpacked = scan.snapshot_files(snapshots, only=newest.select("snapshot_id"))
-    loose = sparse_join(files, newest.select(REPO), [REPO], "anti")
+    loose = without(files, newest.select(REPO))
     return materialize(repos.fetched(union_all([files, newest]))), union_all([loose, unpacked]).select(*files.columns)
 
 
@@ -55,3 +55,27 @@ def progress(before: DataFrame, after: DataFrame) -> DataFrame:
         "outdated_before",
         F.col("outdated").alias("outdated_after"),
     )
+
+
+def copy_sizes(copies: DataFrame, delivery: str) -> DataFrame:
+    """Per file: in how many deliveries there are ``copies`` of it, and their ``bytes``. Repeated rows count once."""
+    per_delivery = copies.groupBy(*FILE, delivery).agg(F.max(F.octet_length("content")).alias("bytes"))
+    return per_delivery.groupBy(*FILE).agg(F.count("*").alias("copies"), F.zeroifnull(F.sum("bytes")).alias("bytes"))
+
+
+def freed(before: DataFrame, copies_left: DataFrame, current: DataFrame, delivery: str) -> DataFrame:
+    """Each file of the earlier ``copy_sizes``: its copies then and now, its current digest, and the bytes that went."""
+    after = copy_sizes(copies_left, delivery).toDF(*FILE, "stored_copies", "bytes_left")
+    digests = current.groupBy(*FILE).agg(F.max(F.sha2("content", 256)).alias("content_sha256"))
+    return (
+        before.join(after, FILE, "left")
+        .join(digests, FILE, "left")
+        .fillna(0)
+        .select(
+            *FILE,
+            F.col("copies").alias("delivered_copies"),
+            "stored_copies",
+            "content_sha256",
+            F.greatest(F.col("bytes") - F.col("bytes_left"), F.lit(0)).alias("freed_bytes"),
+        )
+    )

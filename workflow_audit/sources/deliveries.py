@@ -1,28 +1,47 @@
 """A folder of Parquet files that grows by deliveries.
 
 A delivery is written aside and then moved in as a subfolder, so readers and streams never see half of one. Nothing
-that has landed is rewritten. A delivery that replaces earlier rows instead notes which, and reading hides them.
+that has landed is changed. A *redelivery*, which replaces earlier rows, instead comes with a note of all that is
+replaced so far. Readers follow the newest note: they skip the deliveries that are *retired*, having no current row
+left, and drop the other replaced rows in the task that reads them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workflow_audit.operators.prefilter import sparse_join
-from workflow_audit.session import Saved, save
+from workflow_audit.operators import prefilter
+from workflow_audit.session import Saved, materialize, no_rows, save
 from workflow_audit.sources.folders import Folder
 
+# The name of a row's delivery. A file that was put into the folder by other means is a delivery of its own.
+ORIGIN = "delivery"
+WRITTEN_AT = "written_at"
+
 _ADDS, _REPLACES = "delivery", "redelivery"
-_ORIGIN = "_delivery"
+_SUMMARY = "summary.json"
+
+
+class _Note(NamedTuple):
+    """The table of replaced ``keys``, each with its origin, what it weighs as a broadcast, and the retired origins."""
+
+    number: int = 0
+    keys: str | None = None
+    key_bytes: int = 0
+    retired: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The file or folder ``name`` under ``root``. Its notes are kept beside it, in ``replaced``."""
+    """The file or folder ``name`` under ``root``, for one writer at a time. Notes lie beside it, in ``replaced``."""
 
     spark: SparkSession
     root: str
@@ -31,34 +50,109 @@ class Deliveries:
     def exists(self) -> bool:
         return Folder(self.spark, self.root).exists(self.name)
 
+    def count(self) -> int:
+        """How many deliveries have only added rows."""
+        return len(self._folder.names(f"{_ADDS}-*"))
+
     def read(self, schema: str) -> DataFrame:
         """The rows that no later delivery has replaced."""
-        rows = self._all_rows(schema)
-        replacing = Folder(self.spark, f"{self.root}/{self.name}").names(f"{_REPLACES}-*")
-        if not replacing:
-            return rows
-        replaced = self.spark.read.parquet(*(f"{self.root}/replaced/{name}" for name in replacing))
-        return sparse_join(_with_origin(rows), replaced, replaced.columns, "anti").select(*rows.columns)
+        return self.read_with_origin(schema).drop(ORIGIN, WRITTEN_AT)
+
+    def read_if_any(self, schema: str) -> DataFrame:
+        return self.read(schema) if self.exists() else no_rows(self.spark, schema)
+
+    def read_with_origin(self, schema: str) -> DataFrame:
+        """As ``read``, with ``ORIGIN`` and ``WRITTEN_AT``. A filter on those keeps other files from being opened."""
+        note = self._note()
+        rows = self._unretired(schema, note)
+        return prefilter.without(rows, self._replaced_keys(note), note.key_bytes) if note.keys else rows
+
+    def read_all_copies(self, schema: str) -> DataFrame:
+        """Every row that takes up space, replaced or not, with ``ORIGIN`` and when its file was ``WRITTEN_AT``."""
+        rows = self.spark.read.schema(schema).parquet(self._folder.path, recursiveFileLookup=True)
+        inner_path = F.substring_index("_metadata.file_path", f"/{self.name}/", -1)
+        delivered = rf"\A((?:{_ADDS}|{_REPLACES}-[0-9]+)-[0-9a-f]{{32}})/.*"
+        origin = F.regexp_replace(inner_path, delivered, "$1")
+        return rows.withColumns({ORIGIN: origin, WRITTEN_AT: F.col("_metadata.file_modification_time")})
 
     def add(self, rows: DataFrame, replacing: DataFrame | None = None, **metrics: Column) -> Saved:
-        """Deliver rows. All earlier rows that have one of the keys in ``replacing`` disappear at the same moment."""
+        """Deliver rows. All earlier rows that have one of the keys in ``replacing`` disappear at the same moment.
+
+        Once the replaced keys are too many to broadcast to every reader, the folder is compacted.
+        """
         if Folder(self.spark, self.root).is_file(self.name):
             raise NotADirectoryError(f"{self.root}/{self.name} is a single file. Put it into a folder of that name.")
-        replaces = replacing is not None and self.exists()
-        delivery = f"{_REPLACES if replaces else _ADDS}-{uuid.uuid4().hex}"
-        if replaces:
-            keys = ", ".join(f"`{name}` {kind}" for name, kind in replacing.dtypes)
-            earlier = _with_origin(self._all_rows(keys)).distinct()
-            save(earlier.join(replacing, replacing.columns, "semi"), f"{self.root}/replaced/{delivery}")
+        note = self._note_after(replacing) if replacing is not None and self.exists() else None
+        saved = self._deliver(rows, note, **metrics)
+        if note and not prefilter.fits_broadcast(note.key_bytes):
+            self.compact(rows.schema.toDDL())
+        return saved
+
+    def compact(self, schema: str) -> int:
+        """Copy the current rows out of the deliveries that hold replaced ones, and retire those in the same step.
+
+        Other deliveries are not read. Returns the number of rows copied.
+        """
+        note = self._note()
+        if not note.keys:
+            return 0
+        mixed = origins_of(self._replaced_keys(note))
+        current = self.read_with_origin(schema).where(F.col(ORIGIN).isin(mixed)).drop(ORIGIN, WRITTEN_AT)
+        return self._deliver(current, _Note(note.number + 1, retired=[*self._still_there(note), *mixed])).row_count
+
+    def free(self) -> list[str]:
+        """Remove the retired deliveries that this run wrote, and return the paths of the others, which nothing reads.
+
+        Data that other runs or programs wrote is never deleted here: that is left to its owner.
+        """
+        names = map(unquote, self._still_there(self._note()))
+        return [f"{self._folder.path}/{name}" for name in names if not self._folder.remove_if_own(name)]
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/{self.name}")
+
+    def _deliver(self, rows: DataFrame, note: _Note | None, **metrics: Column) -> Saved:
+        delivery = f"{_ADDS if note is None else f'{_REPLACES}-{note.number:010d}'}-{uuid.uuid4().hex}"
+        if note is not None:
+            Folder(self.spark, f"{self.root}/replaced/{delivery}").publish(_SUMMARY, json.dumps(note).encode())
         saved = save(rows, f"{self.root}/incoming/{delivery}", **metrics)
         Folder(self.spark, self.root).move(f"incoming/{delivery}", f"{self.name}/{delivery}")
-        return saved._replace(rows=self.spark.read.schema(rows.schema).parquet(f"{self.root}/{self.name}/{delivery}"))
+        self._folder.claim(delivery)
+        return saved._replace(rows=self.spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{delivery}"))
+
+    def _note(self) -> _Note:
+        newest = self._folder.last_name(f"{_REPLACES}-*")
+        if newest is None:
+            return _Note()
+        return _Note(*json.loads(Folder(self.spark, f"{self.root}/replaced/{newest}").read_text(_SUMMARY)))
+
+    def _note_after(self, replacing: DataFrame) -> _Note:
+        """What will be replaced once these keys are. Of the earlier rows, only the keys are read."""
+        note, key = self._note(), replacing.columns
+        held = materialize(self._unretired(replacing.schema.toDDL(), note).drop(WRITTEN_AT).distinct())
+        current = held.join(replacing, key, "anti")
+        if note.keys:
+            current = current.join(self._replaced_keys(note), held.columns, "anti")
+        current = materialize(current)
+        emptied = origins_of(held.join(current.select(ORIGIN).distinct(), ORIGIN, "anti"))
+
+        folder = f"replaced/keys-{uuid.uuid4().hex}"
+        replaced = held.where(~F.col(ORIGIN).isin(emptied)).join(current, held.columns, "anti")
+        size = save(replaced, f"{self.root}/{folder}", size=prefilter.broadcast_bytes(held.columns)).metrics["size"]
+        return _Note(note.number + 1, folder if size else None, size, [*self._still_there(note), *emptied])
+
+    def _unretired(self, schema: str, note: _Note) -> DataFrame:
+        rows = self.read_all_copies(schema)
+        return rows.where(~F.col(ORIGIN).isin(*note.retired)) if note.retired else rows
+
+    def _replaced_keys(self, note: _Note) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{note.keys}")
 
-    def _all_rows(self, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{self.name}", recursiveFileLookup=True)
+    def _still_there(self, note: _Note) -> list[str]:
+        return [origin for origin in note.retired if self._folder.exists(unquote(origin))]
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the name of each row's delivery, which is empty for files that were put into the folder by other means."""
-    pattern = rf"/((?:{_ADDS}|{_REPLACES})-[0-9a-f]{{32}})/[^/]*$"
-    return rows.withColumn(_ORIGIN, F.regexp_extract("_metadata.file_path", pattern, 1))
+def origins_of(rows: DataFrame) -> list[str]:
+    """The deliveries that rows come from: at most as many as the files that Spark's driver has listed to read them."""
+    return sorted(origin for (origin,) in rows.select(ORIGIN).distinct().collect())

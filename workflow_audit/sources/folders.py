@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this run of the program has made under new names and may therefore remove again.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder, addressed as Spark's readers and writers address it."""
@@ -59,6 +62,14 @@ class Folder:
         if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._child(name), target)):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
+    def claim(self, name: str) -> None:
+        """Note that this run has just made a subfolder."""
+        _OWN_FOLDERS.add(f"{self.uri}/{name}")
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a subfolder if this run made it, and say whether it did. Anything else is left alone."""
+        return f"{self.uri}/{name}" in _OWN_FOLDERS and self._files.delete(self._child(name), True)
+
     def make_temporary(self, label: str) -> str:
         """Make a subfolder under a new name and have it removed when the application ends."""
         path = f"{self.path}/{label}-{uuid.uuid4().hex}"

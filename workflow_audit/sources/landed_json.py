@@ -1,47 +1,91 @@
-"""Feeds that landed as JSON Lines. A crawler that is killed leaves a line cut short, which must not fail the load."""
+"""Feeds that landed as JSON Lines.
+
+A crawler keeps appending to its files, and one that is killed leaves a line cut short, which must not fail the load.
+So a line is known by its file and its digest. Of a file that changed, the lines count that it now holds more often
+than they were taken from it, which is right whether it grew, was touched, had its last line completed or was rewritten.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from workflow_audit.functions.control import computed_once
 from workflow_audit.functions.json_text import object_keys
 from workflow_audit.functions.text import strip
+from workflow_audit.operators.keyed import earliest
+from workflow_audit.operators.prefilter import sparse_join, without
+from workflow_audit.session import materialize, save
 from workflow_audit.sources.landing import FEED_SCHEMAS
 
-# The column that says which state of which file a row came from.
-SOURCE = "source_version"
+# What tells one state of a file from another, and one line from another.
+FILE_STATE = "source_file STRING, source_bytes BIGINT, source_millis BIGINT"
+LINE_IDENTITY = "source_file STRING, line_digest BINARY"
+# Sorts lines by the name of their file, and then as they stand in it.
+PLACE = "line_place"
 
+_FILE = "source_file"
+_LINE = [_FILE, "line_digest"]
 _CORRUPT = "_corrupt_line"
 
 
-def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One row per non-blank line: its typed ``record``, or null if it does not fit the feed, and its ``raw`` text.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE_STATE`` of each file under a folder. None is opened."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(_path(), F.col("length").alias("source_bytes"), _millis().alias("source_millis"))
+
+
+def read_lines(folder: str, files: DataFrame) -> DataFrame:
+    """The ``raw`` non-blank lines of the listed files. Files that are older than all of those are not opened."""
+    oldest = files.agg(F.min("source_millis")).head()[0]
+    raw = F.col("value")
+    lines = files.sparkSession.read.text(folder, recursiveFileLookup=True).where(_millis() >= F.lit(oldest))
+    place = F.struct(_path(), "_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    columns = _path(), F.unhex(F.sha2(raw, 256)).alias("line_digest"), place.alias(PLACE), raw.alias("raw")
+    return lines.where(strip(raw) != "").select(*columns).join(files, _FILE, "semi")
+
+
+def not_yet_taken(lines: DataFrame, files: DataFrame, taken: DataFrame) -> DataFrame:
+    """The lines of the listed files, less one for each row of ``LINE_IDENTITY`` in ``taken``.
+
+    Files that are new pass as they are. Of the others, digests are counted first, so only their new lines are shuffled.
+    """
+    earlier = save(taken.join(files, _FILE, "semi").groupBy(*_LINE).agg(F.count("*").alias("taken")))
+    if not earlier.row_count:
+        return lines
+    read_before = materialize(earlier.rows.select(_FILE).distinct())
+    held = lines.join(read_before, _FILE, "semi").groupBy(*_LINE).count().join(earlier.rows, _LINE, "left")
+    missing = held.select(*_LINE, (F.col("count") - F.zeroifnull("taken")).alias("missing")).where("missing > 0")
+    found = earliest(sparse_join(lines, materialize(missing), _LINE), _LINE, [PLACE])
+    repeated = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "missing"))).drop("missing", "copy")
+    return without(lines, read_before).unionByName(materialize(repeated))
+
+
+def parsed(lines: DataFrame, feed: str) -> DataFrame:
+    """Add each line's typed ``record``, or null if it does not fit the feed.
 
     A line must be one object and nothing more, and have the feed's first field, which identifies a record. Fields that
     the feed does not declare are ignored.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(strip(F.col("value")) != "")
-    parsed = F.from_json("value", f"{FEED_SCHEMAS[feed]}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
-    file = F.col("_metadata")
-    version = F.concat_ws(" ", file["file_path"], file["file_size"], F.unix_millis(file["file_modification_time"]))
-    both_parses = computed_once(parsed=parsed, keys=object_keys("value"))
-    rows = lines.select("value", "_metadata.file_path", version.alias(SOURCE), both_parses)
-    record, first_field = F.col("parsed"), StructType.fromDDL(FEED_SCHEMAS[feed]).names[0]
+    typed = F.from_json("raw", f"{FEED_SCHEMAS[feed]}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
+    rows = lines.select("*", computed_once(typed=typed, keys=object_keys("raw")))
+    record, first_field = F.col("typed"), StructType.fromDDL(FEED_SCHEMAS[feed]).names[0]
     fits = F.isnotnull("keys") & record[_CORRUPT].isNull() & record[first_field].isNotNull()
-    return rows.select(
-        F.when(fits, record.dropFields(_CORRUPT)).alias("record"),
-        F.col("value").alias("raw"),
-        F.col("file_path").alias("source_file"),
-        SOURCE,
-    )
+    return rows.select(*lines.columns, F.when(fits, record.dropFields(_CORRUPT)).alias("record"))
 
 
 def records(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnotnull("record")).select("record.*", SOURCE)
+    return lines.where(F.isnotnull("record")).select("record.*", *_LINE, PLACE)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnull("record")).select("source_file", "raw", SOURCE)
+    return lines.where(F.isnull("record")).select(*_LINE, "raw")
+
+
+def _path() -> Column:
+    return F.col("_metadata.file_path").alias(_FILE)
+
+
+def _millis() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from workflow_audit.operators.keyed import earliest
 from workflow_audit.session import no_rows
 from workflow_audit.sources.deliveries import Deliveries
 
@@ -38,6 +41,25 @@ FEED_SCHEMAS = {
     "pr_exclusions": "repo_full_name STRING, reason STRING",
 }
 
+# These feeds have one row per key: the first that landed. In the others, rows with the same key are copies.
+UNIQUE_FEEDS = ("pr_records", "tracker_lines", "pr_exclusions")
+
+# Beside the rows that were loaded from JSON, the number of the run that did so.
+LANDED_RUN = "landed_run"
+
+
+def schema_of(feed: str, with_run: bool) -> str:
+    return f"{FEED_SCHEMAS[feed]}, {LANDED_RUN} INT" if with_run else FEED_SCHEMAS[feed]
+
+
+def columns_of(feed: str) -> list[str]:
+    return StructType.fromDDL(FEED_SCHEMAS[feed]).names
+
+
+def key_of(feed: str) -> list[str]:
+    """The first column, or the whole row in the one feed that has no ids."""
+    return columns_of(feed) if feed == "pull_request_files" else columns_of(feed)[:1]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -53,14 +75,23 @@ class Landing:
         """What could not be taken into a feed."""
         return Deliveries(self.spark, self.root, f"quarantine/{feed}")
 
-    def read(self, feed: str) -> DataFrame:
-        return self.deliveries(feed).read(FEED_SCHEMAS[feed])
+    def receipts(self) -> Deliveries:
+        """One delivery for each JSON ingest that finished, with the states of the files that it read."""
+        return Deliveries(self.spark, self.root, "receipts")
+
+    def read(self, feed: str, with_run: bool = False) -> DataFrame:
+        """A feed's rows, and ``LANDED_RUN`` if asked for. A unique feed is unique however its files got there."""
+        rows = self.deliveries(feed).read(schema_of(feed, with_run))
+        if feed not in UNIQUE_FEEDS:
+            return rows
+        arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+        return earliest(rows.withColumn("arrival", arrival), key_of(feed), ["arrival"]).drop("arrival")
 
-    def read_if_landed(self, feed: str) -> DataFrame:
+    def read_if_landed(self, feed: str, with_run: bool = False) -> DataFrame:
         """Read a feed that a new installation does not have yet, such as the exclusions of earlier runs."""
         if self.deliveries(feed).exists():
-            return self.read(feed)
-        return no_rows(self.spark, FEED_SCHEMAS[feed])
+            return self.read(feed, with_run)
+        return no_rows(self.spark, schema_of(feed, with_run))
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
