@@ -2,10 +2,16 @@
 
 The tracker's lines are a stored table. Whenever they change they are also written as Markdown, to the folder that
 the store notes as ``tracker_markdown``.
+
+A tracker that was taken over from the landed lines keeps following them. When more land, it is put together anew: all
+hand-kept lines, and then the pull requests that those lack. So it does not matter in how many pieces the lines came.
+A tracker that was imported or rendered stands on its own.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +20,57 @@ from workflow_audit.functions.names import REPO
 from workflow_audit.jobs.proposing import exclude
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators import ledger, tracker
-from workflow_audit.session import concurrently, save
+from workflow_audit.operators.keyed import require_unique, union_all
+from workflow_audit.session import Saved, concurrently, save
 from workflow_audit.sources import markdown, tables
+from workflow_audit.sources.landing import LANDED_RUN, UNIQUE_FEEDS, key_of, schema_of
 from workflow_audit.sources.store import Store
 
 MARKDOWN_NOTE = "tracker_markdown"
+_FOLLOWS_FEED, _WAS_REFRESHED = "tracker_follows_feed", "tracker_was_refreshed"
 
 
 def record(audit: Audit, store: Store, adopt_tracker: bool = True) -> Result:
     """Enter the landed records of opened pull requests in the ledger, the exclusions and the tracker.
 
-    A store that has no tracker yet takes over the landed one and appends to that, unless ``adopt_tracker`` is off.
+    The tracker first takes over the hand-kept lines that have landed, unless ``adopt_tracker`` is off.
     """
-    records = audit.landing.read("pr_records")
     known = store.read(tables.PR_LEDGER)
     with store.atomic():
-        if adopt_tracker and not store.is_loaded(tables.TRACKER):
-            _replace_tracker(store, audit.landing.read_if_landed("tracker_lines").distinct())
-        saved, excluded = concurrently(
-            store.spark,
-            lambda: store.upsert(tables.PR_LEDGER, ledger.unapplied_saves(records, known)),
-            lambda: exclude(audit, store, records.select(REPO, F.lit("created").alias("reason")).distinct()),
-        )
-        appended = _append_to_tracker(audit, store, saved.rows.join(known, "pr_url", "anti"))
-    counts = {"saved": saved.row_count, "excluded": excluded.row_count, "tracker_lines": appended}
-    return Result(store.read(tables.PR_LEDGER), counts)
+        saved, counts = _enter_records(audit, store)
+        if adopt_tracker and _take_landed_lines(audit, store):
+            _replace_tracker(store, store.read(tables.HAND_KEPT_LINES))
+            appended = _append_to_tracker(audit, store, store.read(tables.PR_LEDGER))
+            if store.note(_WAS_REFRESHED):
+                _refresh(audit, store, store.read(tables.TRACKER))
+        else:
+            appended = _append_to_tracker(audit, store, saved.rows.join(known, "pr_url", "anti"))
+    return Result(store.read(tables.PR_LEDGER), counts | {"tracker_lines": appended})
+
+
+def sync_ledger(audit: Audit, store: Store) -> Result:
+    """Bring the ledger, the exclusions and the tracker in line with their feeds, however often those were ingested.
+
+    It is one commit, which is refused if an ingested or stored table holds a key twice. Returns each stored entry's
+    ``target`` table, ``entry_key`` and ``entry_value``, and the ``landed_run`` that brought its source row, if any.
+    """
+    with store.atomic():
+        _take_landed_lines(audit, store)
+        lines = _extend_tracker(audit, store, anew=bool(store.note(_FOLLOWS_FEED)))
+        _, counts = _enter_records(audit, store)
+        _require_unique_keys(audit, store)
+
+    def traced(target: str, rows: DataFrame, key: str, value: str, feed: str, source: str) -> DataFrame:
+        runs = audit.landing.read_if_landed(feed, with_run=True).select(*key_of(feed), LANDED_RUN)
+        entry = F.col(key).cast("string").alias("entry_key"), F.col(value).alias("entry_value"), LANDED_RUN
+        return rows.join(runs.toDF(source, LANDED_RUN), source, "left").select(F.lit(target).alias("target"), *entry)
+
+    entries = [
+        traced("ledger", store.read(tables.PR_LEDGER), "pr_url", "status", "pr_records", "record_id"),
+        traced("exclusions", store.read(tables.EXCLUSIONS), REPO, "reason", "pr_exclusions", REPO),
+        traced("tracker", lines.rows, "line_id", "line", "tracker_lines", "landed_id"),
+    ]
+    return Result(union_all(entries), counts | lines.counts)
 
 
 def refresh_ledger(audit: Audit, store: Store) -> Result:
@@ -50,37 +82,94 @@ def refresh_ledger(audit: Audit, store: Store) -> Result:
 
 def refresh_tracker(audit: Audit, store: Store) -> Result:
     """Correct the statuses in the tracker and keep all its other text. It is written only if a status changed."""
-    lines = tracker.refreshed(audit.tracker_lines, ledger.newest_statuses(audit.checks), audit.settings.host_url)
-    refreshed = save(lines, changed=F.count_if("changed"))
-    if refreshed.metrics["changed"]:
-        _replace_tracker(store, refreshed.rows.withColumnRenamed("new_line", "line"))
-    return Result(refreshed.rows, {"lines": refreshed.row_count, **refreshed.metrics})
+    with store.atomic():
+        if not store.is_loaded(tables.TRACKER):
+            store.set_note(_FOLLOWS_FEED, True)
+        return _refresh(audit, store, audit.tracker_lines)
 
 
 def append_tracker(audit: Audit, store: Store) -> Result:
     """Append the recorded pull requests that the tracker lacks and correct all statuses, losing no line.
 
-    A store that has no tracker yet takes over the landed one. The lines and their Markdown are one commit, and a
-    second run gives the same text. Returns each ``line`` with its ``origin`` and whether it was ``refreshed``.
+    The tracker first takes over the hand-kept lines that have landed. The lines and their Markdown are one commit, and
+    a second run gives the same text. Returns each ``line`` with its ``origin`` and whether it was ``refreshed``.
     """
-    is_stored, host_url = store.is_loaded(tables.TRACKER), audit.settings.host_url
-    start = store.read(tables.TRACKER) if is_stored else audit.tracker_lines
-    lines = tracker.extended(start, ledger.last_saves(audit.landing.read("pr_records")), host_url)
-    final = tracker.refreshed(lines, ledger.newest_statuses(audit.checks), host_url).select(
-        "line_id", F.col("new_line").alias("line"), "origin", F.col("changed").alias("refreshed")
-    )
-    saved = save(final, appended=F.count_if(F.col("origin") == "appended"), refreshed=F.count_if("refreshed"))
-    return Result(saved.rows, _replace_tracker(store, saved.rows).counts | saved.metrics)
+    with store.atomic():
+        extended = _extend_tracker(audit, store, anew=_take_landed_lines(audit, store))
+    return Result(extended.rows.drop("landed_id"), extended.counts)
 
 
 def render_tracker(audit: Audit, store: Store) -> Result:
     """Write the tracker anew from the ledger and the newest statuses, which drops all edits made by hand."""
-    return _replace_tracker(store, tracker.rendered(audit.refreshed_ledger))
+    return _detach_tracker(store, tracker.rendered(audit.refreshed_ledger))
 
 
 def import_tracker(markdown_path: str, store: Store) -> Result:
     """Take over a tracker that was kept or edited by hand."""
-    return _replace_tracker(store, markdown.read(store.spark, markdown_path))
+    return _detach_tracker(store, markdown.read(store.spark, markdown_path))
+
+
+def _enter_records(audit: Audit, store: Store) -> tuple[Saved, dict[str, int]]:
+    records = audit.landing.read("pr_records")
+    saved, excluded = concurrently(
+        store.spark,
+        lambda: store.upsert(tables.PR_LEDGER, ledger.unapplied_saves(records, store.read(tables.PR_LEDGER))),
+        lambda: exclude(audit, store, records.select(REPO, F.lit("created").alias("reason"))),
+    )
+    return saved, {"saved": saved.row_count, "excluded": excluded.row_count}
+
+
+def _take_landed_lines(audit: Audit, store: Store) -> bool:
+    """Keep the landed lines that are new, if the tracker follows them. Says whether to put it together anew."""
+    is_first = not store.is_loaded(tables.TRACKER)
+    if not is_first and not store.note(_FOLLOWS_FEED):
+        return False
+    store.set_note(_FOLLOWS_FEED, True)
+    taken = store.insert_missing(tables.HAND_KEPT_LINES, audit.landing.read_if_landed("tracker_lines"))
+    return is_first or taken.row_count > 0
+
+
+def _extend_tracker(audit: Audit, store: Store, anew: bool) -> Result:
+    host_url, landed = audit.settings.host_url, ledger.last_saves(audit.landing.read("pr_records"))
+    recorded = union_all([landed, store.read(tables.PR_LEDGER).join(landed, "pr_url", "anti")])
+    lines = tracker.extended(store.read(tables.HAND_KEPT_LINES if anew else tables.TRACKER), recorded, host_url)
+    final = tracker.refreshed(lines, _statuses(audit), host_url).select(
+        "line_id",
+        F.col("new_line").alias("line"),
+        "origin",
+        F.col("changed").alias("refreshed"),
+        F.when(F.lit(anew), F.col("earlier_id")).alias("landed_id"),
+    )
+    saved = save(final, appended=F.count_if(F.col("origin") == "appended"), refreshed=F.count_if("refreshed"))
+    store.set_note(_WAS_REFRESHED, True)
+    return Result(saved.rows, _replace_tracker(store, saved.rows).counts | saved.metrics)
+
+
+def _refresh(audit: Audit, store: Store, lines: DataFrame) -> Result:
+    refreshed = save(tracker.refreshed(lines, _statuses(audit), audit.settings.host_url), changed=F.count_if("changed"))
+    store.set_note(_WAS_REFRESHED, True)
+    if refreshed.metrics["changed"]:
+        _replace_tracker(store, refreshed.rows.withColumnRenamed("new_line", "line"))
+    return Result(refreshed.rows, {"lines": refreshed.row_count, **refreshed.metrics})
+
+
+def _statuses(audit: Audit) -> DataFrame:
+    return ledger.newest_statuses(audit.landing.read_if_landed("pr_status_checks"))
+
+
+def _require_unique_keys(audit: Audit, store: Store) -> None:
+    """Files that reached a feed by other means may repeat a key, as reading the feed takes only the first."""
+    checks = [(store.read(t), t.key, t.name) for t in (tables.PR_LEDGER, tables.EXCLUSIONS, tables.TRACKER)]
+    for feed in UNIQUE_FEEDS:
+        rows = audit.landing.deliveries(feed).read_if_any(schema_of(feed, with_run=True))
+        checks.append((rows.where(F.isnotnull(LANDED_RUN)), key_of(feed), feed))
+    concurrently(store.spark, *(partial(require_unique, *check) for check in checks))
+
+
+def _detach_tracker(store: Store, lines: DataFrame) -> Result:
+    with store.atomic():
+        store.set_note(_FOLLOWS_FEED, False)
+        return _replace_tracker(store, lines)
 
 
 def _append_to_tracker(audit: Audit, store: Store, opened: DataFrame) -> int:

@@ -69,13 +69,16 @@ def unlisted(ledger: DataFrame, lines: DataFrame, host_url: str) -> DataFrame:
 def extended(lines: DataFrame, ledger: DataFrame, host_url: str) -> DataFrame:
     """All lines, or a header if there are none, and then the unlisted ledger rows in the order of their saving.
 
-    The result is numbered from 1 without gaps. A line's ``origin`` is existing, header or appended.
+    The result is numbered from 1 without gaps. A line's ``origin`` is existing, header or appended, and an existing
+    one keeps its ``earlier_id``.
     """
     start, origin = (_header(lines.sparkSession), "header") if lines.isEmpty() else (lines, "existing")
     kept = start.select(F.col("line_id").alias("place"), "line", F.lit(False).alias("is_new"))
     added = unlisted(ledger, lines, host_url).select("record_id", "line", F.lit(True))
     numbered = ordered.numbered(kept.union(added), [], ["is_new", "place"], "line_id")
-    return numbered.select("line_id", "line", F.when(F.col("is_new"), "appended").otherwise(origin).alias("origin"))
+    told = numbered.withColumn("origin", F.when(F.col("is_new"), "appended").otherwise(origin))
+    earlier_id = F.when(F.col("origin") == "existing", F.col("place"))
+    return told.select("line_id", "line", "origin", earlier_id.alias("earlier_id"))
 
 
 def disagreements(listed: DataFrame, ledger: DataFrame) -> DataFrame:
