@@ -7,13 +7,13 @@ import pytest
 
 from tests.support import feeds
 from tests.support.compare import tuples
-from tests.support.feeds import CI, at, marketplace, repo, search_page, workflow
-from workflow_audit import Audit, cli
-from workflow_audit.jobs import cycle, ingest, scanning
+from tests.support.feeds import CI, at, marketplace, repo, search_page, tag_page, workflow
+from workflow_audit import Audit, MissingInput, Mode, cli
+from workflow_audit.jobs import cycle, ingest, proposing, scanning
 from workflow_audit.operators import checkouts
 from workflow_audit.settings import EXAMPLE
 from workflow_audit.sources import tables
-from workflow_audit.sources.landing import Landing
+from workflow_audit.sources.landing import FEED_SCHEMAS, Landing
 
 STALE, CURRENT = workflow("acme/cache@v1"), workflow("acme/cache@v2")
 FIRST = marketplace({"acme/cache": "v2.0.0"}) | {
@@ -31,6 +31,10 @@ SECOND = {
 }
 
 
+def frames(spark, **rows: list[tuple]) -> dict:
+    return {feed: spark.createDataFrame(values, FEED_SCHEMAS[feed]).coalesce(1) for feed, values in rows.items()}
+
+
 def test_a_second_delivery_that_is_stopped_and_taken_again_lands_once(spark, store, tmp_path, monkeypatch):
     audit = Audit(spark, tmp_path / "landing", replace(EXAMPLE, store_dir=store.root))
     first = ingest.read_delivery(Landing(spark, feeds.land(tmp_path / "first", **FIRST)))
@@ -76,3 +80,42 @@ def test_the_command_needs_a_release_but_no_checkout(spark, store, tmp_path, cap
 
     assert take("marketplace", **marketplace({"acme/cache": "v2.0.0"})) == 0
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["plan.to_fetch"] == 4
+
+
+def test_a_delivery_parses_only_unseen_texts_and_ends_as_a_full_scan(spark, store, tmp_path):
+    audit = Audit(spark, tmp_path / "landing", replace(EXAMPLE, store_dir=store.root))
+
+    def scanned(**rows) -> tuple:
+        counts = cycle.take_delivery(audit, frames(spark, **rows)).counts
+        in_full = Audit(spark, audit.landing.root, EXAMPLE)
+        assert tuples(audit.findings) == tuples(in_full.findings, *tables.FINDINGS.columns)
+        assert tuples(audit.usages) == tuples(in_full.usages)
+        return counts["scan.repos"], counts["scan.files"], counts["scan.parsed"]
+
+    unlisted = [("b/later", CI, workflow("x/y@v1")), ("b/later", "unreadable.yml", None)]
+    assert scanned(**FIRST | {"repo_files": FIRST["repo_files"] * 2 + unlisted}) == (3, 3, 1)
+    assert scanned(repo_files=[("a/mended", CI, CURRENT), ("a/mended", "old.yml", STALE)]) == (1, 2, 1)
+    ingest.ingest_delivery(frames(spark, repo_snapshots=[(1, at(1), "a/emptied", [])]), audit.landing)
+    assert scanned(repo_search_pages=[search_page(2, repo("b/later"), repo("a/kept", fork=True), hour=1)]) == (3, 2, 2)
+    assert scanned(repo_search_pages=[]) == (0, 0, 0)
+    scanning.scan_checkouts(audit.reopened(), store)
+    assert scanned(repo_files=[("a/mended", CI, STALE)]) == (2, 3, 0)
+
+
+def test_deliveries_alone_lead_to_a_pin_proposal(spark, store, tmp_path):
+    audit = Audit(spark, tmp_path / "landing", replace(EXAMPLE, store_dir=store.root))
+    cycle.take_delivery(audit, frames(spark, **FIRST, pull_requests=[], pull_request_files=[("a/kept", 1, None)]))
+    assert tuples(store.read(tables.TAG_LOOKUPS), "action_name", "responded") == [("acme/cache", False)]
+    with pytest.raises(MissingInput, match="action_tags"):
+        proposing.propose(audit.reopened(), store, Mode.PIN)
+
+    pages = [tag_page(1, "acme/cache", {"v0": "KEPT", "v1": "OLD"}), tag_page(2, "acme/cache", {"v1": "NEW"}, hour=1)]
+    for delivered in (pages[:1], pages):
+        delivery = frames(spark, tag_responses=delivered, pull_request_files=[("a/kept", 1, None)])
+        counts = cycle.take_delivery(audit, delivery).counts
+        assert (counts["ingest.tag_responses"], counts["ingest.pull_request_files"]) == (1, 0)
+
+    assert tuples(audit.tags, "tag", "commit_sha") == [("v0", "KEPT"), ("v1", "NEW")]
+    assert store.read(tables.TAG_LOOKUPS).isEmpty()
+    assert proposing.propose(audit.reopened(), store, Mode.PIN).counts["proposals"] == 3
+    assert set(tuples(store.read(tables.PATCHED_FILES), "new_content")) == {(workflow("acme/cache@NEW #v1"),)}

@@ -42,6 +42,10 @@ class Audit:
         """An audit whose stages hand their tables on through a new, temporary store."""
         return cls(spark, landing_dir, replace(settings, store_dir=scratch_dir(spark, "store")))
 
+    def reopened(self) -> Audit:
+        """An audit keeps to the feeds as it first saw them. This one also sees what has landed since."""
+        return Audit(self.spark, self.landing.root, self.settings)
+
     @cached_property
     def search_entries(self) -> DataFrame:
         return repos.search_entries(self.landing.read("repo_search_pages"))

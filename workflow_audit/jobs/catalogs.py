@@ -72,6 +72,14 @@ def load_tags(audit: Audit, store: Store, refresh: bool = False) -> Result:
     return Result(store.read(tables.ACTION_TAGS), counts)
 
 
+def plan_tag_lookups(audit: Audit, store: Store) -> Result:
+    """Store the list of versioned actions whose tags the crawler should fetch: those that have none stored."""
+    responses = audit.landing.read_if_landed("tag_responses")
+    pending = tags.pending_lookups(audit.versioned_actions, store.read(tables.ACTION_TAGS), responses)
+    saved = store.replace(tables.TAG_LOOKUPS, pending)
+    return Result(saved.rows, {"to_look_up": saved.row_count})
+
+
 def plan_fetch(audit: Audit, store: Store, force: bool = False, allow_empty: bool = False) -> Result:
     """Store the list of repositories that the fetcher should check out. Nothing is cloned or deleted."""
     if not allow_empty:

@@ -14,31 +14,40 @@ from workflow_audit.session import concurrently
 
 
 def take_delivery(audit: Audit, delivery: Mapping[str, DataFrame], allow_empty: bool = False) -> Result:
-    """Ingest pages and checkouts, rebuild the catalogs, usages and flags, and write the next fetch list.
+    """Ingest any feeds, bring catalogs, tags, usages and flags up to date, and list what to fetch and look up next.
 
-    The rebuilt tables are one commit. So a turn that is stopped, or refused because no action has a known release,
-    leaves the store as it was, and can be taken again. Returns ``checkouts.standings`` and every step's counts.
+    Only changed checkouts are scanned. The tables are one commit, so a turn that is stopped, or refused because no
+    action has a known release, leaves the store as it was and can be taken again. Returns ``checkouts.standings`` and
+    every step's counts.
     """
     if audit.store is None:
         raise ValueError("Taking a delivery needs settings.store_dir: each step reads what the earlier ones stored.")
-    ingested = ingest.ingest_delivery(delivery, audit.landing)
-    # An audit keeps to the feeds as it first saw them, so it takes a new one to see this delivery.
-    audit = Audit(audit.spark, audit.landing.root, audit.settings)
+    steps = {"ingest": ingest.ingest_delivery(delivery, audit.landing)}
+    audit = audit.reopened()
     store = audit.store
     with store.atomic():
-        repos, actions = concurrently(
+        steps["repos"], steps["actions"] = concurrently(
             audit.spark, lambda: catalogs.load_repos(audit, store), lambda: catalogs.load_actions(audit, store)
         )
         if not allow_empty:
             catalogs.require_releases(audit.versioned_actions)
-        # A first delivery may well hold pages alone: its fetch list is what brings the checkouts.
-        scanned, planned = concurrently(
+        # A first delivery may well hold pages alone: its two lists are what brings the checkouts and the tags.
+        steps["scan"], steps["plan"], steps["tags"] = concurrently(
             audit.spark,
-            lambda: scanning.scan_checkouts(audit, store, allow_empty=True),
+            lambda: scanning.scan_changes(audit, store),
             lambda: catalogs.plan_fetch(audit, store, allow_empty=True),
+            lambda: _update_tags(audit),
         )
-        flagged = scanning.flag_outdated(audit, store, allow_empty=True)
+        steps["flag"] = scanning.flag_outdated(audit, store, allow_empty=True)
 
-    steps = {"ingest": ingested, "repos": repos, "actions": actions, "scan": scanned, "flag": flagged, "plan": planned}
     counts = {f"{name}.{what}": count for name, step in steps.items() for what, count in step.counts.items()}
-    return Result(checkouts.standings(audit.eligible_repos, ingested.rows, audit.files, flagged.rows), counts)
+    standings = checkouts.standings(audit.eligible_repos, steps["ingest"].rows, audit.files, steps["flag"].rows)
+    return Result(standings, counts)
+
+
+def _update_tags(audit: Audit) -> Result:
+    """Until tag responses land the tags count as not loaded, so that a pin run is refused and closes no repository."""
+    has_landed = audit.landing.deliveries("tag_responses").exists()
+    loaded = catalogs.load_tags(audit, audit.store, refresh=True).counts["tags"] if has_landed else 0
+    planned = catalogs.plan_tag_lookups(audit, audit.store)
+    return Result(planned.rows, {"new_or_moved": loaded} | planned.counts)

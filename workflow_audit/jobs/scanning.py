@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.audit import Audit, MissingInput
+from workflow_audit.functions.names import REPO
 from workflow_audit.jobs.catalogs import require_eligible_repos, require_releases
 from workflow_audit.jobs.result import Result
-from workflow_audit.operators import history, keyed, outdated, scan, sketches
+from workflow_audit.operators import history, keyed, outdated, outlines, scan, sketches
+from workflow_audit.session import materialize, save
 from workflow_audit.settings import Method
 from workflow_audit.sources import tables, usage_json
+from workflow_audit.sources.deliveries import ORIGIN, WRITTEN_AT, origins_of
+from workflow_audit.sources.landing import FEED_SCHEMAS
 from workflow_audit.sources.store import Store
 
 
@@ -32,9 +36,38 @@ def scan_checkouts(audit: Audit, store: Store, method: Method = Method.EXACT, al
             return import_usages(folder, store, method)
         found = store.replace(tables.FINDINGS, audit.scan_eligible(scan.findings), files=F.count_if("is_first_of_file"))
         usages = store.replace(tables.USAGES, scan.usages(found.rows))
+        store.unload(tables.SCANNED_CHECKOUTS)
     return Result(usages.rows, {**found.metrics, "usages": usages.row_count})
 
 
+def scan_changes(audit: Audit, store: Store) -> Result:
+    """Bring the stored usages up to date, reading only the checkouts that changed and parsing only unseen texts.
+
+    The store notes from which deliveries each repository was scanned. One that has since been refetched, or has become
+    eligible or ceased to be, gets its findings replaced. The tables end as an exact ``scan_checkouts`` leaves them.
+    """
+    files = audit.landing.deliveries("repo_files").read_with_origin(FEED_SCHEMAS["repo_files"])
+    checkouts = files.groupBy(REPO, ORIGIN).agg(F.max(WRITTEN_AT).alias(WRITTEN_AT))
+    current = materialize(checkouts.join(audit.eligible_repos.select(REPO), REPO))
+    with store.atomic():
+        if not store.is_loaded(tables.SCANNED_CHECKOUTS):
+            store.unload(tables.FINDINGS)
+            store.unload(tables.USAGES)
+        sightings = current.unionByName(store.read(tables.SCANNED_CHECKOUTS)).groupBy(*current.columns).count()
+        stale = save(sightings.where("count = 1").select(REPO).distinct())
+        due = store.upsert(tables.SCANNED_CHECKOUTS, current.join(stale.rows, REPO), replacing=stale.rows).rows
+
+        delivered = scan.yaml_files(files.where(F.col(ORIGIN).isin(origins_of(due))))
+        digested = save(scan.within(due.select(REPO).distinct(), delivered, outlines.digests))
+        unseen = outlines.missing(delivered, digested.rows, store.read(tables.OUTLINES))
+        parsed = store.insert_missing(tables.OUTLINES, unseen)
+        found = outlines.findings(digested.rows, store.read(tables.OUTLINES))
+        found = store.upsert(tables.FINDINGS, found, replacing=stale.rows)
+        usages = store.upsert(tables.USAGES, scan.usages(found.rows), replacing=stale.rows)
+    steps = {"repos": stale, "files": digested, "parsed": parsed, "usages": usages}
+    return Result(store.read(tables.USAGES), {name: step.row_count for name, step in steps.items()})
+
+
 def import_usages(json_dir: str, store: Store, method: Method = Method.EXACT) -> Result:
     """Replace the stored usages by the distinct rows of the JSON files under a folder.
 
@@ -45,6 +78,7 @@ def import_usages(json_dir: str, store: Store, method: Method = Method.EXACT) ->
         saved = store.replace(table, usage_json.read(store.spark, json_dir, table))
         if method == Method.EXACT:
             store.unload(tables.FINDINGS)
+            store.unload(tables.SCANNED_CHECKOUTS)
     return Result(saved.rows, {"usages": saved.row_count})
 
 
@@ -69,7 +103,7 @@ def store_mentions(mentions: DataFrame, store: Store) -> Result:
     with store.atomic():
         store.declare(tables.MENTIONS)
         earlier = store.read(tables.MENTIONS)
-        saved = store.upsert(tables.MENTIONS, keyed.latest(mentions, key, ["start_column"]))
+        saved = store.upsert(tables.MENTIONS, mentions, order=["start_column"])
     if_alone = {"kept": earlier, "inserted": saved.rows}
     sides = keyed.union_all(rows.select(*key, F.lit(change).alias("side")) for change, rows in if_alone.items())
     changes = sides.groupBy(*key).agg(F.when(F.count("*") == 1, F.min("side")).otherwise("replaced").alias("change"))

@@ -9,7 +9,7 @@ from workflow_audit.functions import versions
 from workflow_audit.functions.control import first_that_applies
 from workflow_audit.functions.names import REPO
 from workflow_audit.functions.text import non_empty
-from workflow_audit.operators.keyed import latest, lookup
+from workflow_audit.operators.keyed import latest, lookup, union_all
 from workflow_audit.operators.ordered import before, with_running
 
 TAG = ["action_name", "tag"]
@@ -61,6 +61,44 @@ def pending_lookups(actions: DataFrame, tags: DataFrame, responses: DataFrame) -
     )
 
 
+def pin_progress(
+    tags_before: DataFrame,
+    tags_after: DataFrame,
+    mentions_before: DataFrame,
+    mentions_after: DataFrame,
+    actions: DataFrame,
+    proposed: DataFrame,
+) -> DataFrame:
+    """What a delivery did for pinning, per action that is versioned or has a tag.
+
+    It counts the action's tags and its mentions with a commit before and after, the tags that moved, and the
+    ``proposed`` repositories that pin it. An action is ``pending`` while it has no tag.
+    """
+    pinnable_before, pinnable_after = (m.where(F.isnotnull("commit_sha")) for m in (mentions_before, mentions_after))
+    both_commits = tags_before.withColumnRenamed("commit_sha", "old_sha").join(tags_after, TAG)
+    counted = {
+        "is_versioned": actions,
+        "tags_before": tags_before,
+        "tags_after": tags_after,
+        "moved_count": both_commits.where("old_sha != commit_sha"),
+        "pinnable_before": pinnable_before,
+        "pinnable_after": pinnable_after,
+        "proposed_repos": pinnable_after.select("action_name", REPO).distinct().join(proposed, REPO, "semi"),
+    }
+    rows = union_all(frame.select("action_name", F.lit(True).alias(name)) for name, frame in counted.items())
+    counts = rows.groupBy("action_name").agg(*(F.count(name).alias(name) for name in counted))
+    return counts.where("is_versioned + tags_after > 0").select(
+        "action_name",
+        "tags_before",
+        "tags_after",
+        "moved_count",
+        (F.col("tags_after") == 0).alias("pending"),
+        "pinnable_before",
+        "pinnable_after",
+        "proposed_repos",
+    )
+
+
 def resolved_lookups(responses: DataFrame) -> DataFrame:
     """The commit of each singly requested tag.
 
