@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from workflow_audit.audit import Audit, MissingInput
 from workflow_audit.functions.names import REPO
-from workflow_audit.jobs import catalogs, cycle, full_run, ingest, proposing, scanning, tracking
+from workflow_audit.jobs import catalogs, compaction, cycle, full_run, ingest, proposing, scanning, tracking
 from workflow_audit.jobs.result import Result
 from workflow_audit.operators.keyed import DuplicateKey
 from workflow_audit.plans.registry import named_queries
@@ -49,6 +49,7 @@ OPTIONS = {
     "refresh": {"action": "store_true", "help": "also reload the actions that have stored tags"},
     "force": {"action": "store_true", "help": "also list the repositories that have a checkout"},
     "declined": {"help": "a text file of repositories, one per line, to close without a proposal"},
+    "rebased": {"action": "store_true", "help": "first carry the edits over to each repository's newest snapshot"},
     "answers": {"required": True, "help": "a Parquet table of repo_full_name and answer; only y or Y accepts"},
     "source": {"required": True, "help": "the file or folder to read"},
     "target": {"required": True, "help": "the folder to write, which must not exist"},
@@ -66,7 +67,7 @@ def _init(audit: Audit, store: Store) -> dict:
 
 
 def _ingest_json(audit: Audit, store: Store, source: str) -> dict:
-    """Add the new files in folders of JSON Lines to the feeds."""
+    """Add the new lines in folders of JSON Lines to the feeds."""
     return {feed: result.counts for feed, result in ingest.ingest_json(source, audit.landing).items()}
 
 
@@ -76,10 +77,21 @@ def _ingest_checkouts(audit: Audit, store: Store, source: str, flat: bool) -> Re
 
 
 def _take_delivery(audit: Audit, store: Store, source: str) -> Result:
-    """Ingest a folder of pages and checkouts, rebuild the catalogs, usages and flags, and plan the next fetch."""
+    """Ingest a folder of feeds, update the catalogs, tags, usages and flags, and plan the next fetches."""
     return cycle.take_delivery(audit, ingest.read_delivery(Landing(audit.spark, source)))
 
 
+def _compact_checkouts(audit: Audit, store: Store) -> dict:
+    """Rewrite the current checkouts without the replaced ones, and list the paths that can then be deleted."""
+    compacted = compaction.compact_checkouts(audit.landing)
+    return compacted.counts | {"paths_to_delete": [path for (path,) in compacted.rows.toLocalIterator()]}
+
+
+def _sync_ledger(audit: Audit, store: Store, source: str) -> dict:
+    """Ingest the new lines in folders of JSON Lines, and bring the ledger, exclusions and tracker in line."""
+    return _ingest_json(audit, store, source) | tracking.sync_ledger(audit, store).counts
+
+
 def _merge_repos(audit: Audit, store: Store) -> Result:
     """Merge the landed search pages into the repository catalog, keeping the repositories that they lack."""
     return catalogs.merge_repos(audit.landed_repos, store)
@@ -102,10 +114,10 @@ def _store_mentions(audit: Audit, store: Store) -> Result:
     return scanning.store_mentions(audit.mentions(Mode.PIN), store)
 
 
-def _propose(audit: Audit, store: Store, mode: Mode, method: Method, declined: str | None) -> Result:
+def _propose(audit: Audit, store: Store, mode: Mode, method: Method, declined: str | None, rebased: bool) -> Result:
     """Draft one pull request per repository, and close all handled repositories to further proposals."""
     names = audit.spark.read.text(declined).toDF(REPO) if declined else None
-    return proposing.propose(audit, store, mode, method, names)
+    return proposing.propose(audit, store, mode, method, names, rebased)
 
 
 def _review(audit: Audit, store: Store, answers: str, mode: Mode, method: Method) -> Result:
@@ -148,13 +160,16 @@ COMMANDS = {
     "ingest-json": (_ingest_json, "source"),
     "ingest-checkouts": (_ingest_checkouts, "source", "flat"),
     "take-delivery": (_take_delivery, "source"),
+    "compact-checkouts": (_compact_checkouts,),
     "validate": (catalogs.validate,),
     "load-repos": (catalogs.load_repos, "limit"),
     "merge-repos": (_merge_repos,),
     "load-actions": (catalogs.load_actions, "limit"),
     "load-tags": (catalogs.load_tags, "refresh"),
     "plan-fetch": (catalogs.plan_fetch, "force"),
+    "plan-tag-lookups": (catalogs.plan_tag_lookups,),
     "scan": (scanning.scan_checkouts, "method"),
+    "scan-changes": (scanning.scan_changes,),
     "export-usages": (_export_usages, "target", "method", "arrays"),
     "import-usages": (_import_usages, "source", "method"),
     "flag": (scanning.flag_outdated, "method"),
@@ -162,9 +177,11 @@ COMMANDS = {
     "store-history": (scanning.store_history,),
     "store-sketches": (scanning.store_sketches,),
     "patch": (proposing.patch_files, "mode", "method"),
-    "propose": (_propose, "mode", "method", "declined"),
+    "rebase": (proposing.rebase_edits, "mode"),
+    "propose": (_propose, "mode", "method", "declined", "rebased"),
     "review": (_review, "answers", "mode", "method"),
     "record": (tracking.record,),
+    "sync-ledger": (_sync_ledger, "source"),
     "import-tracker": (_import_tracker, "source"),
     "refresh-ledger": (tracking.refresh_ledger,),
     "refresh-tracker": (tracking.refresh_tracker,),
@@ -175,7 +192,7 @@ COMMANDS = {
     "export": (_export, "name", "target"),
     "query": (_query, "name", "output"),
 }
-_WITHOUT_STORE = ("ingest-json", "ingest-checkouts", "export-usages", "query")
+_WITHOUT_STORE = ("ingest-json", "ingest-checkouts", "compact-checkouts", "export-usages", "query")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
