@@ -54,11 +54,13 @@ def plain_result(rows: list[tuple], least: int = 50, within: bool = False) -> li
             windows[tuple(own[first : first + least])].append((row, first, least))
 
     repeated, later = ([np.zeros(len(own), bool) for own in words] for _ in range(2))
-    for cluster in [*clusters, *windows.values()]:
+    for number, cluster in enumerate([*clusters, *windows.values()]):
         ranks = [(order[row], first if within else 0) for row, first, _ in cluster]
-        earliest, latest = min(ranks), max(ranks)
+        (document, word), length = min(zip(ranks, (count for *_, count in cluster)))
+        # A paragraph that overlaps the first one is the same place. A window that does is the next turn of a loop.
+        earliest = document, word + (length - 1) * (within and number < len(clusters))
         for rank, (row, first, count) in zip(ranks, cluster):
-            repeated[row][first : first + count] |= earliest < latest
+            repeated[row][first : first + count] |= earliest < max(ranks)
             later[row][first : first + count] |= rank > earliest
 
     def stretches(marked: np.ndarray) -> list[list[int]]:

@@ -118,7 +118,8 @@ def _repeated_paragraphs(
     cluster = F.struct("component", F.when(F.isnull("component"), F.struct(*FINGERPRINT)).alias("alone"))
     places = paragraphs.select(*KEY, "first_word", "n_words", *FINGERPRINT)
     clustered = lookup(places, named, FINGERPRINT).select(*KEY, "first_word", "n_words", cluster.alias("cluster"))
-    return _in_several_places(keep(clustered), "cluster", within, keep).select(*KEY, *_MARK).distinct()
+    marks = _in_several_places(keep(clustered), "cluster", within, keep, apart=F.col("n_words"))
+    return marks.select(*KEY, *_MARK).distinct()
 
 
 def _colliding_runs(texts: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
@@ -163,15 +164,29 @@ def _shared_windows(suspects: DataFrame, width: int, margin: int, within: bool,
     return _in_several_places(windows.select(*KEY, F.inline("windows")), "window", within, keep)
 
 
-def _in_several_places(places: DataFrame, cluster: str, within: bool, keep: Keep, *facts: Column) -> DataFrame:
+def _in_several_places(
+    places: DataFrame, cluster: str, within: bool, keep: Keep, *facts: Column, apart: Column | None = None
+) -> DataFrame:
     """The places of the clusters that have several, whether each ``is_later`` than the first, and further facts.
 
-    Without ``within``, a whole document is one place.
+    Without ``within``, a whole document is one place. With it, a place in the same text as the first counts only if it
+    starts at least ``apart`` words later, so that a line and the stretch cut out of it do not repeat each other.
     """
-    place = F.struct("doc_order", "first_word", "text_hash") if within else F.col("doc_order")
-    ends = F.min(place).alias("first_place"), F.max(place).alias("last_place")
-    shared = keep(places.groupBy(cluster).agg(*ends, *facts).where("first_place < last_place").drop("last_place"))
-    return sparse_join(places, shared, [cluster]).withColumn("is_later", place > F.col("first_place"))
+    place, first = F.col("doc_order"), F.min("doc_order")
+    if within:
+        place = F.struct("doc_order", "first_word", "text_hash")
+        reach = place if apart is None else place.withField("first_word", F.col("first_word") + apart - 1)
+        first = F.min(F.struct(place.alias("place"), reach.alias("reach")))
+
+    def is_later(other: Column) -> Column:
+        if not within:
+            return other > F.col("first")
+        is_same_text = other["text_hash"] == F.col("first.place.text_hash")
+        return other > F.when(is_same_text, F.col("first.reach")).otherwise(F.col("first.place"))
+
+    ends = places.groupBy(cluster).agg(first.alias("first"), F.max(place).alias("last"), *facts)
+    shared = keep(ends.where(is_later(F.col("last"))).drop("last"))
+    return sparse_join(places, shared, [cluster]).withColumn("is_later", is_later(place))
 
 
 def _compare(threshold: Threshold, sets: Columns, left: np.ndarray, right: np.ndarray) -> np.ndarray:
