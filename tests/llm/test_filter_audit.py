@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql
-from workflow_audit.llm import filter_audit, queries
+from workflow_audit.llm import filter_audit, queries, queries_sql
 
 
 def failures(rows: list[tuple]) -> list[set[str]]:
@@ -58,7 +58,8 @@ def test_the_query_equals_applying_every_order(spark, sample_dir):
     assert result.dtypes == [("part", "string"), ("filter_order", "string"), ("step", "int")] + [
         (name, "bigint") for name in counts
     ]
-    assert bag(result) == bag(plain_audit(rows, labels))
+    stated = run_sql(queries_sql.FILTER_INTERACTIONS, sample_dir, "documents", "labels")
+    assert bag(result) == bag(plain_audit(rows, labels)) == bag(stated)
 
 
 def test_every_mask_odd_rows_and_odd_labels(spark, tmp_path):

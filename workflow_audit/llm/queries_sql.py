@@ -51,3 +51,38 @@ SELECT doc_id,
 FROM documents LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters(letter) AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E'])
+), orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, unnest([1, 2, 3, 4, 5]) AS step,
+        coalesce(list_min([instr(filter_order, failed[n]) FOR n IN range(1, length(failed) + 1)]), 6) AS gone_at
+    FROM judged JOIN orders ON length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step,
+        count(*) FILTER (gone_at > step) AS kept,
+        count(*) FILTER (gone_at = step) AS removed,
+        count(*) FILTER (gone_at < step AND contains(failed, filter_order[step])) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (gone_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (gone_at = step AND toxic = 1) AS toxic_lost
+    FROM fates
+    GROUP BY part, filter_order, step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
