@@ -126,9 +126,15 @@ class Audit:
         """The outdated usages that may be changed; for pinning, with their commits."""
         if mode == Mode.PIN and self.store is None:
             concurrently(self.spark, lambda: self.usages_by(method), lambda: self.tags)
-        mentioned = outdated.mentions(self.flags(method), self.exclusions, self.settings)
+        mentioned = outdated.mentions(self.flags(method), self.closed_repos, self.settings)
         return outdated.with_commits(mentioned, self.tags) if mode == Mode.PIN else mentioned
 
+    @property
+    def closed_repos(self) -> DataFrame:
+        """The names in ``exclusions``. Some may be there twice, which saves a shuffle."""
+        landed = self.landing.deliveries("pr_exclusions").read_if_any(f"{REPO} STRING")
+        return landed if self.store is None else landed.union(self.store.read(tables.EXCLUSIONS).select(REPO))
+
     @property
     def exclusions(self) -> DataFrame:
         """The repositories that are closed to proposals: the stored ones, and those landed from earlier runs."""

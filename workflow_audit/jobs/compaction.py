@@ -17,7 +17,7 @@ def compact_checkouts(landing: Landing) -> Result:
 
     The switch is one rename. A run that is stopped leaves every current file readable, the next finishes the work, and
     no job's result changes. The old deliveries are removed if this same run of the program wrote them. All others are
-    only retired: the job returns their ``path`` for the owner to delete.
+    only retired: the job returns their ``path`` for the owner to delete. Either way, open audits anew afterwards.
     """
     feed = _file_feed(landing)
     copied = feed.compact(_FILES)

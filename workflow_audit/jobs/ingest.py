@@ -13,7 +13,7 @@ from workflow_audit.jobs.result import Result
 from workflow_audit.operators import checkouts
 from workflow_audit.operators.keyed import earliest, union_all
 from workflow_audit.operators.prefilter import without
-from workflow_audit.session import concurrently, materialize, no_rows
+from workflow_audit.session import concurrently, materialize, no_rows, save
 from workflow_audit.sources import checkout_tree, landed_json
 from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.landing import FEED_SCHEMAS, LANDED_RUN, UNIQUE_FEEDS, Landing, columns_of, key_of
@@ -38,8 +38,10 @@ def ingest_json(json_dir: str, landing: Landing) -> dict[str, Result]:
 
     def ingest(feed: str) -> tuple[DataFrame, Result]:
         listed = landed_json.list_files(landing.spark, f"{json_dir}/{feed}")
-        changed = materialize(listed.join(finished_files, listed.columns, "anti"))
-        return changed, _load_files(f"{json_dir}/{feed}", changed, landing, feed, run)
+        changed = save(listed.join(finished_files, listed.columns, "anti"))
+        if changed.row_count or not landing.deliveries(feed).exists():
+            return changed.rows, _load_files(f"{json_dir}/{feed}", changed.rows, landing, feed, run)
+        return changed.rows, Result(no_rows(landing.spark, FEED_SCHEMAS[feed]), {"loaded": 0, "quarantined": 0})
 
     changed_files, results = zip(*concurrently(landing.spark, *(partial(ingest, feed) for feed in feeds)))
     receipts.add(union_all(changed_files))

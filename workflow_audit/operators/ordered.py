@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workflow_audit.operators.keyed import lookup
 from workflow_audit.session import checkpoint
 
 _SLICE = "_slice"
@@ -79,16 +78,19 @@ def packed_text(
     A row goes into the part in which the running count of its key's bytes stands, so no part exceeds ``part_bytes`` by
     more than a row, and no task ever holds a large key whole. Keys that fit into one part need no running count.
     """
+
+    def part_at(bytes_ahead: Column) -> Column:
+        return (F.floor(bytes_ahead / part_bytes) + 1).cast("int")
+
     lengths = (F.zeroifnull(F.octet_length(name) + len(separator.encode())) for name, separator in separators.items())
     # No row counts for more than a part, so that no part's number is skipped.
     weighed = checkpoint(rows.withColumn("_bytes", F.least(sum(lengths), F.lit(part_bytes)))).rows
-    large = checkpoint(weighed.groupBy(*key).agg((F.sum("_bytes") > part_bytes).alias("_large")).where("_large"))
+    last_part = part_at(F.sum("_bytes") - F.max_by("_bytes", F.struct(*order)))
+    large = checkpoint(weighed.groupBy(*key).agg(last_part.alias("part_count")).where("part_count > 1"))
     placed = weighed.withColumns({"part": F.lit(1), "part_count": F.lit(1)})
     if large.row_count:
-        bytes_ahead = before(F.sum, F.col("_bytes"))
-        counted = with_running(weighed.join(large.rows, list(key), "semi"), key, order, _ahead=bytes_ahead)
-        cut = checkpoint(counted.withColumn("part", F.expr(f"int(_ahead DIV {part_bytes}) + 1")).drop("_ahead")).rows
-        cut = lookup(cut, cut.groupBy(*key).agg(F.max("part").alias("part_count")), list(key))
+        counted = with_running(weighed.join(large.rows, list(key)), key, order, _ahead=before(F.sum, F.col("_bytes")))
+        cut = counted.withColumn("part", part_at(F.col("_ahead"))).drop("_ahead")
         placed = placed.join(large.rows, list(key), "anti").unionByName(cut)
     joined = (joined_in_order(name, separator, order) for name, separator in separators.items())
     return placed.groupBy(*key, "part", "part_count").agg(*joined)
