@@ -55,7 +55,7 @@ def linked_sets(sets: DataFrame, compare: Compare, keep: Keep, count_links: bool
     placed, found = _in_blocks(routes.withColumn("group", _group("anchor", settled=False)), keep), []
     open_before = math.inf
     while not count_links and 0 < (open_now := placed.where(_IS_OPEN).count()) <= open_before * (1 - _LEAST_PROGRESS):
-        found.append(keep(_compared(_hub_tiles(placed.where("blocks > 1")), sets, compare)))
+        found.append(keep(_compared(_hub_tiles(placed), sets, compare)))
         # The first hubs each get sets of their own. Later ones may link to settled sets, which joins their clusters.
         settled = _clusters(found) if found[1:] else found[0].groupBy("id").agg(F.min("root").alias("component"))
         group = F.when(F.isnull("component"), _group("anchor", settled=False)).otherwise(_group("component", True))
@@ -85,9 +85,9 @@ def _in_blocks(routes: DataFrame, keep: Keep) -> DataFrame:
     return routes.join(large, "group", "left").fillna({"blocks": 1}).withColumn("block", F.pmod("salt", "blocks"))
 
 
-def _hub_tiles(crowded: DataFrame) -> DataFrame:
-    """Seat each set of a large group opposite the hub of the largest open group that it shares a key with."""
-    postings = crowded.withColumn("key", F.explode("keys"))
+def _hub_tiles(placed: DataFrame) -> DataFrame:
+    """Seat each set, whatever its own group, opposite the hub of the largest open group that it shares a key with."""
+    postings = placed.withColumn("key", F.explode("keys"))
     largest = postings.where(_IS_OPEN).groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
     chosen = lookup(postings, largest, "key", "inner").groupBy("id", "group", "block")
     members = chosen.agg(F.max("largest")["hub"].alias("hub")).withColumn("tile", F.struct("hub", "group", "block"))
