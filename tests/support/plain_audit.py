@@ -174,7 +174,8 @@ class PlainAudit:
             entries = newest[name].files if name in newest else [{"file_path": path, "content": audited}]
             checkout = {entry["file_path"]: entry["content"] for entry in entries if entry}
             fresh, wanted = PlainFile(name, path, checkout.get(path)), keyed(mentions, "action_name", "action_version")
-            again = [wanted[ref].plus(**u) for u in fresh.usages if (ref := (u.action_name, u.action_version)) in wanted]
+            present = grouped(fresh.usages, "action_name", "action_version")
+            again = [mention.plus(**usage) for reference, mention in wanted.items() for usage in present[reference]]
             again.sort(key=itemgetter("start_column"))
             for mode in MODES:
                 editable = [mention for mention in again if mode == "upgrade" or mention.commit_sha]

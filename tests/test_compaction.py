@@ -12,7 +12,7 @@ from tests.support.plans import executed_plan, files_opened
 from workflow_audit import cli
 from workflow_audit.jobs import compaction
 from workflow_audit.operators import prefilter
-from workflow_audit.sources import folders
+from workflow_audit.sources import deliveries, folders
 from workflow_audit.sources.folders import Folder
 from workflow_audit.sources.landing import FEED_SCHEMAS, Landing
 
@@ -89,6 +89,21 @@ def test_a_stopped_compaction_loses_nothing_and_its_rerun_finishes(landing, deli
     assert compaction.compact_checkouts(landing).counts == {"files_copied": 0, "left_to_delete": 0}
 
 
+def test_a_compaction_that_a_refetch_overtakes_gives_up(landing, deliver, monkeypatch):
+    deliver(a="1", b="1")
+    deliver(a="2")
+
+    def save_and_be_overtaken(*arguments, save=deliveries.save):
+        monkeypatch.undo()
+        deliver(b="3")
+        return save(*arguments)
+
+    monkeypatch.setattr(deliveries, "save", save_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        compaction.compact_checkouts(landing)
+    assert current(landing) == [("a", "2"), ("b", "3")]
+
+
 def test_what_other_runs_wrote_is_retired_but_left_to_its_owner(land, landing, deliver, monkeypatch, capsys):
     land(repo_files=[("a", "ci.yml", "by a crawler"), ("b", "ci.yml", "by a crawler")])
     crawled = Path(landing.root, "repo_files.parquet/0000.parquet")

@@ -22,7 +22,8 @@ from workflow_audit.operators import prefilter
 from workflow_audit.session import Saved, materialize, no_rows, save
 from workflow_audit.sources.folders import Folder
 
-# The name of a row's delivery. A file that was put into the folder by other means is a delivery of its own.
+# The name of a row's delivery. A file that was put into the folder by other means is a delivery of its own, so, as for
+# Spark's file streams, no file's name may be used twice.
 ORIGIN = "delivery"
 WRITTEN_AT = "written_at"
 
@@ -117,6 +118,8 @@ class Deliveries:
         if note is not None:
             Folder(self.spark, f"{self.root}/replaced/{delivery}").publish(_SUMMARY, json.dumps(note).encode())
         saved = save(rows, f"{self.root}/incoming/{delivery}", **metrics)
+        if note is not None and self._note().number >= note.number:
+            raise RuntimeError(f"Another job replaced rows of {self._folder.path} meanwhile. Run this one again.")
         Folder(self.spark, self.root).move(f"incoming/{delivery}", f"{self.name}/{delivery}")
         self._folder.claim(delivery)
         return saved._replace(rows=self.spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{delivery}"))
