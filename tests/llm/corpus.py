@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -92,5 +93,19 @@ def components(count: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
     return groups
 
 
+@cache
+def word_hash(word: bytes) -> int:
+    rests = (word[start:] for start in range(0, len(word), 8))
+    pieces = (int.from_bytes(rest[:8].rjust(8, b"\0"), "little") + len(rest) * 0x9E3779B97F4A7C15 for rest in rests)
+    return sum(map(mixed, pieces))
+
+
+def mixed(value: int) -> int:
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
 def _frozen(value):
     return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from typing import NamedTuple
 
+from tests.llm.corpus import mixed, word_hash
 from workflow_audit.llm.quality import WEIGHT_COUNT
 from workflow_audit.llm.weak_labels import LABELLERS, CharacterLabeller
 
@@ -106,23 +107,10 @@ def score(text: str | None, cast: tuple[int, ...], good_share: float, accuracies
     for word in words:
         ending = word.text[-1] if kinds(word.text[-1:]) in (PUNCTUATION, SYMBOL) else 0
         look = [word.kinds, kinds(word.text[:1]), ending, word.decorated, word.stutter, word.in_repeated_line]
-        shape, half = _mixed(int.from_bytes(look, "little")), WEIGHT_COUNT // 2
-        total += weights[_hash(word.text) % half]
-        total += weights[half + shape % half] + weights[half + _mixed(3 * before + shape) % half]
+        shape, half = mixed(int.from_bytes(look, "little")), WEIGHT_COUNT // 2
+        total += weights[word_hash(word.text) % half]
+        total += weights[half + shape % half] + weights[half + mixed(3 * before + shape) % half]
         before = shape
     of_characters = [vote * isinstance(rule, CharacterLabeller) for vote, rule in zip(cast, LABELLERS)]
     start = chance_of_good(good_share, accuracies, of_characters)
     return start / (start + (1 - start) * math.exp(-total / (len(words) + 10))) if words else 0.0
-
-
-def _hash(word: bytes) -> int:
-    rests = (word[start:] for start in range(0, len(word), 8))
-    pieces = (int.from_bytes(rest[:8].rjust(8, b"\0"), "little") + len(rest) * 0x9E3779B97F4A7C15 for rest in rests)
-    return sum(map(_mixed, pieces))
-
-
-def _mixed(value: int) -> int:
-    value %= 2**64
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        value = (value ^ value >> shift) * factor % 2**64
-    return value

@@ -4,26 +4,48 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from operator import mul
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import bag, components, documents, odd_rows, prose, run_sql, shingles, some_words, split_words
+from tests.llm.corpus import (
+    bag,
+    components,
+    documents,
+    mixed,
+    odd_rows,
+    prose,
+    run_sql,
+    shingles,
+    some_words,
+    split_words,
+    word_hash,
+)
 from workflow_audit.llm import linking, queries
 from workflow_audit.llm.minhash import Banding, sliding_minimum
 from workflow_audit.llm.passage_dedup import remove_repeated_passages
 from workflow_audit.llm.ragged import Ragged
 
 
-def shared_stretches(words: list[list[str]], order: list[int], least: int, within: bool) -> list[list[int]]:
-    """Row, first word and end of each long stretch of short windows that stand elsewhere too, small gaps included."""
-    width, holders, found = least // 4, defaultdict(set), []
-    places = [(row, first) for row, own in enumerate(words) for first in range(len(own) - width + 1)]
+def landmarks(text: str | None, width: int) -> list[int]:
+    words, as_written = split_words(text), re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    starts, powers = range(len(words) - width + 1), [pow(0x9E3779B97F4A7C15, n, 2**64) for n in range(width)]
+    of_words = [word_hash(word.encode()) for word in words]
+    hashes = [mixed(sum(map(mul, of_words[first : first + width], powers))) for first in starts]
+    least = {min(starts[first : first + width], key=hashes.__getitem__) for first in range(len(starts) - width + 1)}
+    return [n for n in starts if n in least or as_written[n][0].isupper() or words[n + width - 1][-1] in ".!?"]
+
+
+def shared_stretches(texts: list[str | None], order: list[int], least: int, within: bool) -> list[list[int]]:
+    """Row, first word and end of each long stretch of landmarks that stand elsewhere too, small gaps included."""
+    words, width, holders, found = list(map(split_words, texts)), least // 4, defaultdict(set), []
+    places = [(row, first) for row, text in enumerate(texts) for first in landmarks(text, width)]
     for row, first in places:
         holders[tuple(words[row][first : first + width])].add((order[row], first * within))
     for row, first in places:
         if len(holders[tuple(words[row][first : first + width])]) > 1:
-            if not found or found[-1][0] != row or found[-1][2] + width < first:
+            if not found or found[-1][0] != row or found[-1][2] + 2 * width < first:
                 found.append([row, first, None])
             found[-1][2] = first + width
     return [stretch for stretch in found if stretch[2] - stretch[1] >= least]
@@ -38,7 +60,7 @@ def plain_result(rows: list[tuple], least: int = 50, within: bool = False) -> li
         for line in filter(None, map(split_words, (text or "").split("\n"))):
             places[shingles(line, 5)].append((row, first, len(line)))
             first += len(line)
-    for row, first, end in shared_stretches(words, order, least, within):
+    for row, first, end in shared_stretches([text for _, text in rows], order, least, within):
         places[shingles(words[row][first:end], 5)].append((row, first, end - first))
     sets, holders = list(places), defaultdict(list)
     for number, held in enumerate(sets):
@@ -114,7 +136,7 @@ def test_near_copies_are_cut_wherever_their_lines_break_but_distant_ones_stay(sp
         return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
 
     for case in range(40):
-        original = [f"w{case}-{rng.random()}" for _ in range(95)]
+        original = prose(rng, 95).split()
         changed = [[47], [47], [47], [20, 47, 70]][case % 4]
         copy = [f"new{case}" if place in changed else word for place, word in enumerate(original)]
         around = [f"own{case}-{n}" for n in range(60)]

@@ -21,6 +21,7 @@ JUNK = [
     lambda words: " ".join(word for word in words[:6] for _ in range(20)),
     lambda words: "\n".join([" ".join(words[:5])] * 25),
 ]
+# Made up for the test too.
 UNSPACED_JUNK = ["a" * 70_000, base64.b64encode(random.Random(0).randbytes(3750)).decode(), "漢" * 5000, "好极了。" * 900]
 SHORT_OR_UNSPACED_PROSE = [
     "Short but fine.",

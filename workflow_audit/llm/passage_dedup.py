@@ -11,11 +11,13 @@ other. An excerpt of a much longer such paragraph is not similar to it, and is f
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from workflow_audit.llm.linking import Columns, Keep, linked_sets
 from workflow_audit.llm.minhash import Banding, sliding_minimum
 from workflow_audit.llm.ragged import Ragged
 from workflow_audit.llm.shingles import FINGERPRINT, Shingling, Threshold
-from workflow_audit.llm.words import WHITESPACE, Words
+from workflow_audit.llm.words import WHITESPACE, Words, bytes_among
 from workflow_audit.llm.workers import map_batches, struct_of, valid_text
 from workflow_audit.operators.keyed import lookup, union_all
 from workflow_audit.operators.prefilter import sparse_join
@@ -39,8 +41,6 @@ _WINDOWS = f"{_KEY}, windows ARRAY<STRUCT<first_word: LONG, window: LONG>>"
 _EXCERPTS = f"doc_id LONG, {_KEY}, offset LONG, text STRING"
 _MERGED = f"{_KEY}, n_repeated_words LONG, n_removed_words LONG, cuts ARRAY<STRUCT<first_word: LONG, n_words: LONG>>"
 _SHINGLES_PER_PRODUCT = 2048
-# A shared stretch is followed for the length of so many windows beyond the last one that collides.
-_SURROUNDING_WINDOWS = 4
 
 
 def remove_repeated_passages(
@@ -58,7 +58,7 @@ def remove_repeated_passages(
 
     An exact repeat is always found. Two paragraphs of just ``similarity`` are compared with probability ``recall``,
     and closer ones almost surely. A near copy that is not a line of its own must also share a window's band, which it
-    almost always does, and loses just the stretch between its first and last run of ``min_words / 4`` unchanged words.
+    almost always does. Unless it starts with a capital and ends a sentence, a few words at its ends may be left over.
     Shorter repeats, such as a footer, stay.
 
     Earlier means a smaller ``doc_id``, and null ids come last. Rows that share an id count as one document, so they
@@ -71,11 +71,10 @@ def remove_repeated_passages(
     texts, banding = keyed_texts(docs), Banding.tuned(similarity, recall)
     shingling, threshold = Shingling(shingle_words, by_paragraph=True), Threshold.of(similarity)
     with workspace(docs.sparkSession, "passage-dedup") as keep:
-        runs = _colliding_runs(texts, min_words, within_documents, keep)
-        suspects = _with_unsettled_runs(texts, runs, keep)
-        with_excerpts = union_all([texts, _shared_stretches(suspects, min_words, within_documents, keep)])
+        exact_marks, excerpts = _across_lines(texts, min_words, within_documents, keep)
+        with_excerpts = union_all([texts, excerpts])
         marks = _repeated_paragraphs(with_excerpts, shingling, banding, threshold, within_documents, keep)
-        marks = marks.unionByName(_repeated_windows(runs, suspects, min_words, within_documents, keep))
+        marks = marks.unionByName(exact_marks)
         gathered = marks.groupBy(*KEY).agg(F.collect_list(F.struct(*_MARK)).alias("marks"), F.sum("n_words").alias("n"))
         merged = map_batches(gathered.where(F.col("n") >= min_words), partial(_merge_marks, min_words), _MERGED)
         affected = materialize(merged.where("n_repeated_words > 0"))
@@ -122,6 +121,18 @@ def _repeated_paragraphs(
     return marks.select(*KEY, *_MARK).distinct()
 
 
+def _across_lines(texts: DataFrame, min_words: int, within: bool, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Marks over exact repeats, and excerpts that may be near copies. Each step's tables go as soon as it is done."""
+    spark = texts.sparkSession
+    with workspace(spark, "suspects") as hold:
+        with workspace(spark, "bands") as step:
+            runs = hold(_colliding_runs(texts, min_words, within, step))
+        suspects = _with_unsettled_runs(texts, runs, hold)
+        with workspace(spark, "windows") as step:
+            marks = keep(_repeated_windows(runs, suspects, min_words, within, step))
+        return marks, keep(_shared_stretches(suspects, min_words, within, hold))
+
+
 def _colliding_runs(texts: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
     """The runs of windows whose band another document or, with ``within``, another place has too.
 
@@ -134,33 +145,32 @@ def _colliding_runs(texts: DataFrame, width: int, within: bool, keep: Keep) -> D
     if within:
         # The windows of a run that loops may repeat each other, which its bucket does not show.
         runs = union_all([runs.where("NOT loops"), bands.where("loops").withColumn("all_equal", F.lit(False))])
-    return keep(runs.select(*KEY, *_MARK, "all_equal").distinct())
+    return runs.select(*KEY, *_MARK, "all_equal").distinct()
 
 
 def _with_unsettled_runs(texts: DataFrame, runs: DataFrame, keep: Keep) -> DataFrame:
-    """The distinct texts that have a run which is not settled, each with all its colliding ``runs``."""
-    listed = F.collect_list(F.struct("first_word", "n_words", "all_equal")).alias("runs")
-    by_text = runs.groupBy(*KEY).agg(listed).where(F.exists("runs", lambda run: ~run["all_equal"]))
-    return keep(sparse_join(texts, keep(by_text), KEY).dropDuplicates(KEY))
+    """The distinct texts that have ``runs`` which are not settled."""
+    unsettled = F.collect_list(F.struct("first_word", "n_words")).alias("runs")
+    by_text = keep(runs.where("NOT all_equal").groupBy(*KEY).agg(unsettled))
+    return keep(sparse_join(texts, by_text, KEY).dropDuplicates(KEY))
 
 
 def _repeated_windows(runs: DataFrame, suspects: DataFrame, width: int, within: bool, keep: Keep) -> DataFrame:
     """Marks over the settled runs, and over each window of the others that is held elsewhere too."""
-    unsettled = suspects.withColumn("runs", F.filter("runs", lambda run: ~run["all_equal"]))
-    repeated = _shared_windows(unsettled, width, 0, within, keep).withColumn("n_words", F.lit(width))
-    return union_all([runs.where("all_equal"), repeated]).select(*KEY, *_MARK)
+    repeated = _shared_windows(suspects, partial(_windows_of_runs, width), within, keep)
+    return union_all([runs.where("all_equal"), repeated.withColumn("n_words", F.lit(width))]).select(*KEY, *_MARK)
 
 
 def _shared_stretches(suspects: DataFrame, min_words: int, within: bool, keep: Keep) -> DataFrame:
-    """Around the colliding runs, the long stretches of short windows that are held elsewhere, each as one line."""
-    width = max(min_words // 4, 1)
-    shared = _shared_windows(suspects, width, _SURROUNDING_WINDOWS * min_words, within, keep)
-    by_text = suspects.drop("runs").join(shared.groupBy(*KEY).agg(F.collect_list("first_word").alias("shared")), KEY)
-    return keep(map_batches(by_text, partial(_excerpts, width, min_words), _EXCERPTS))
+    """The long stretches of landmarks that are held elsewhere too, with the small gaps between, each as one line."""
+    texts, width = suspects.drop("runs"), max(min_words // 4, 1)
+    shared = _shared_windows(texts, partial(_landmarks, width), within, keep)
+    by_text = texts.join(keep(shared.groupBy(*KEY).agg(F.collect_list("first_word").alias("shared"))), KEY)
+    return map_batches(by_text, partial(_excerpts, width, min_words), _EXCERPTS)
 
 
-def _shared_windows(suspects: DataFrame, width: int, margin: int, within: bool, keep: Keep) -> DataFrame:
-    windows = keep(map_batches(suspects, partial(_window_hashes, width, margin), _WINDOWS))
+def _shared_windows(texts: DataFrame, choose: Callable[[pa.RecordBatch], dict], within: bool, keep: Keep) -> DataFrame:
+    windows = keep(map_batches(texts, choose, _WINDOWS))
     return _in_several_places(windows.select(*KEY, F.inline("windows")), "window", within, keep)
 
 
@@ -226,21 +236,43 @@ def _sliding_bands(width: int, find_loops: bool, batch: pa.RecordBatch) -> dict:
     return {name: batch[name] for name in KEY} | {"runs": firsts.lists_of(runs)}
 
 
-def _window_hashes(width: int, margin: int, batch: pa.RecordBatch) -> dict:
-    """Each window within ``margin`` words of one of a text's ``runs``, once."""
+def _windows_of_runs(width: int, batch: pa.RecordBatch) -> dict:
     words, runs = Words.split(pc.ascii_lower(batch["text"])), batch["runs"].flatten()
-    rows, first_word = batch["runs"].value_parent_indices().to_numpy(), runs.field("first_word").to_numpy()
-    end = np.minimum(first_word + runs.field("n_words").to_numpy() + margin, words.by_text.lengths[rows])
-    firsts, counts = _stretches(rows, np.maximum(first_word - margin, 0), end - width + 1, len(batch), least=1)
-    starts = Ragged.ranges(firsts, counts.values)
-    first = starts.values + words.by_text.bounds[counts.owners[starts.owners]]
-    windows = struct_of(first_word=starts.values, window=words.run_hashes(first, first + width).view(np.int64))
-    return {name: batch[name] for name in KEY} | {"windows": Ragged.of_lengths(first, counts.sums()).lists_of(windows)}
+    starts = runs.field("first_word").to_numpy() + words.by_text.bounds[batch["runs"].value_parent_indices().to_numpy()]
+    return _windows_at(Ragged.ranges(starts, runs.field("n_words").to_numpy() - width + 1).values, width, words, batch)
+
+
+def _landmarks(width: int, batch: pa.RecordBatch) -> dict:
+    """Windows that every copy of a passage picks alike, whatever surrounds it.
+
+    Of any ``width`` windows in a row it is the one with the least hash. Those that start with a capital or end a
+    sentence are picked as well, since paragraphs do.
+    """
+    words = Words.split(pc.ascii_lower(batch["text"]))
+    is_capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(Words.split(batch["text"]).strings(), 0, 1))
+
+    def starts(length: int) -> np.ndarray:
+        return Ragged.ranges(words.by_text.bounds[:-1], np.maximum(words.by_text.lengths - length + 1, 0)).values
+
+    first, rows_of_windows = starts(width), starts(2 * width - 1)
+    hashes, is_picked = np.zeros(len(words.starts) + width, np.uint64), np.zeros(len(words.starts), bool)
+    hashes[first] = words.run_hashes(first, first + width)
+    is_picked[first] = is_capital.to_numpy(zero_copy_only=False)[first]
+    is_picked[first] |= bytes_among(words.data[words.ends[first + width - 1] - 1], b".!?")
+    is_picked[rows_of_windows + sliding_window_view(hashes, width).argmin(axis=1)[rows_of_windows]] = True
+    return _windows_at(np.flatnonzero(is_picked), width, words, batch)
+
+
+def _windows_at(first: np.ndarray, width: int, words: Words, batch: pa.RecordBatch) -> dict:
+    rows, hashes = words.by_text.owners[first], words.run_hashes(first, first + width).view(np.int64)
+    windows = struct_of(first_word=first - words.by_text.bounds[rows], window=hashes)
+    by_row = Ragged.of_lengths(first, np.bincount(rows, minlength=len(batch)))
+    return {name: batch[name] for name in KEY} | {"windows": by_row.lists_of(windows)}
 
 
 def _excerpts(width: int, min_words: int, batch: pa.RecordBatch) -> dict:
     words, shared = Words.split(batch["text"]), Ragged.from_arrow(batch["shared"])
-    offsets, lengths = _stretches(shared.owners, shared.values, shared.values + width, len(batch), min_words, gap=width)
+    offsets, lengths = _stretches(shared.owners, shared.values, shared.values + width, len(batch), min_words, 2 * width)
     taken = Ragged.ranges(offsets + words.by_text.bounds[lengths.owners], lengths.values)
     lines = pc.binary_join(taken.lists_of(words.strings().take(taken.values)), " ")
     return {name: batch[name].take(lengths.owners) for name in ("doc_id", *KEY)} | {"offset": offsets, "text": lines}
