@@ -55,7 +55,7 @@ def linked_sets(sets: DataFrame, compare: Compare, keep: Keep, count_links: bool
     placed, found = _in_blocks(routes.withColumn("group", _group("anchor", settled=False)), keep), []
     open_before = math.inf
     while not count_links and 0 < (open_now := placed.where(_IS_OPEN).count()) <= open_before * (1 - _LEAST_PROGRESS):
-        found.append(keep(_compared(_hub_tiles(placed), sets, compare)))
+        found.append(keep(_compared(_next_hub_tiles(placed) if found else _hub_tiles(placed), sets, compare)))
         # The first hubs each get sets of their own. Later ones may link to settled sets, which joins their clusters.
         settled = _clusters(found) if found[1:] else found[0].groupBy("id").agg(F.min("root").alias("component"))
         group = F.when(F.isnull("component"), _group("anchor", settled=False)).otherwise(_group("component", True))
@@ -90,7 +90,17 @@ def _hub_tiles(placed: DataFrame) -> DataFrame:
     postings = placed.withColumn("key", F.explode("keys"))
     largest = postings.where(_IS_OPEN).groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
     chosen = lookup(postings, largest, "key", "inner").groupBy("id", "group", "block")
-    members = chosen.agg(F.max("largest")["hub"].alias("hub")).withColumn("tile", F.struct("hub", "group", "block"))
+    return _seated(chosen.agg(F.max("largest")["hub"].alias("hub")))
+
+
+def _next_hub_tiles(placed: DataFrame) -> DataFrame:
+    """Seat the sets of an anchor that is still open, settled ones too, opposite its new hub. No key is read again."""
+    hubs = placed.where(_IS_OPEN).select("anchor", "hub").distinct()
+    return _seated(lookup(placed.drop("hub"), hubs, "anchor", "inner"))
+
+
+def _seated(members: DataFrame) -> DataFrame:
+    members = members.withColumn("tile", F.struct("hub", "group", "block"))
     hubs = members.selectExpr("tile", "hub AS id", "true AS is_left", "false AS is_right").distinct()
     return hubs.unionByName(members.selectExpr("tile", "id", "false AS is_left", "true AS is_right"))
 
