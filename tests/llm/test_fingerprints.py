@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.support.plans import executed_plan, shuffled_rows
 from workflow_audit.llm.fingerprints import compare_texts, compare_versions, fingerprint
+from workflow_audit.session import materialize
 
 
 def paragraphs(text: str | None) -> list[str]:
@@ -106,6 +108,15 @@ def test_stored_trees_locate_edits_without_the_texts(spark, tmp_path):
     )
 
 
+def test_trees_under_equal_roots_are_not_shuffled(spark):
+    old = [(number, f"Page {number}.") for number in range(2000)]
+    new = [*old[:-2], (1998, "Page 1998. More."), (1999, "Another page.")]
+    changes = compare_versions(*(materialize(fingerprint(documents(spark, rows))) for rows in (old, new)))
+
+    assert not re.search("Python|Arrow|Pandas", executed_plan(changes)) and max(shuffled_rows(changes)) < 20
+    assert Counter(row.change for row in changes.collect()) == {"unchanged": 1998, "edited": 2}
+
+
 def test_fingerprints_need_no_python_worker_and_no_shuffle(spark):
     nothing = spark.range(0).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
     compared = compare_texts(nothing, ["doc_id"], other=F.lower("text"))

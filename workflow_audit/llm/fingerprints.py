@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.control import computed_once, first_that_applies, let
+from workflow_audit.operators.keyed import union_all
+from workflow_audit.operators.prefilter import sparse_join
+from workflow_audit.session import materialize
 
 _PARAGRAPH = r"[^\r\n]++[\r\n]*+|[\r\n]++"
 _PHRASE = r"[^.!?]{1,64}+[.!?]*+\s*+|[.!?]++\s*+"
@@ -115,20 +118,32 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     ``change`` is added, removed, unchanged or edited, and ``likeness`` goes from 0 to 1. ``removed`` and ``added`` list
     the longest edited spans of the old and the new text. A text that was only reordered is edited but has none. Null
     is an id like any other, and of an id's several rows the one with the least fingerprint counts.
+
+    The roots are compared first, and only the trees of documents whose roots differ are shuffled and descended. So
+    both inputs are read twice, and should be stored tables.
     """
 
-    def side(trees: DataFrame, name: str) -> DataFrame:
-        return trees.select("doc_id", F.col("tree").alias(name))
+    def sides(part: str) -> DataFrame:
+        # As a struct, a null id still equals itself.
+        key = F.struct("doc_id").alias("key")
+        return union_all([old.select(key, F.col(part).alias("old")), new.select(key, F.col(part).alias("new"))])
+
+    roots = materialize(sides("tree.hash").groupBy("key").agg(F.min("old").eqNullSafe(F.min("new")).alias("is_same")))
+    changed = sparse_join(sides("tree"), roots.where("NOT is_same").select("key"), ["key"])
+    as_before = {"change": F.lit("unchanged"), "likeness": F.lit(1.0), "removed": F.array(), "added": F.array()}
+    return _located_edits(changed).unionByName(roots.where("is_same").select("key.doc_id").withColumns(as_before))
+
+
+def _located_edits(sides: DataFrame) -> DataFrame:
+    """The rows of ``compare_versions`` for documents whose ``old`` and ``new`` trees differ."""
 
     def spans(is_new: bool) -> Column:
         return let(F.sort_array(F.filter("differing", lambda span: span["is_new"] == is_new)), _joined_up)
 
-    sides = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
-    both = sides.groupBy("doc_id").agg(*(F.min_by(name, f"{name}.hash").alias(name) for name in ("old", "new")))
-    is_same = F.col("old.hash") == F.col("new.hash")
-    change = first_that_applies(added=F.isnull("old"), removed=F.isnull("new"), unchanged=is_same).otherwise("edited")
+    both = sides.groupBy("key").agg(*(F.min_by(name, f"{name}.hash").alias(name) for name in ("old", "new")))
+    change = first_that_applies(added=F.isnull("old"), removed=F.isnull("new")).otherwise("edited")
     filled = {name: F.coalesce(name, merkle_tree(F.lit(""))) for name in ("old", "new")}
-    trees = both.select("doc_id", change.alias("change"), computed_once(**filled))
+    trees = both.select("key.doc_id", change.alias("change"), computed_once(**filled))
     return trees.select("*", computed_once(differing=differences(F.col("old"), F.col("new")))).select(
         "doc_id",
         "change",
