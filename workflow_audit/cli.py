@@ -170,6 +170,7 @@ COMMANDS = {
     "plan-tag-lookups": (catalogs.plan_tag_lookups,),
     "scan": (scanning.scan_checkouts, "method"),
     "scan-changes": (scanning.scan_changes,),
+    "prune-outlines": (scanning.prune_outlines,),
     "export-usages": (_export_usages, "target", "method", "arrays"),
     "import-usages": (_import_usages, "source", "method"),
     "flag": (scanning.flag_outdated, "method"),

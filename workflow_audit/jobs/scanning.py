@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,31 @@ def scan_changes(audit: Audit, store: Store) -> Result:
     return Result(store.read(tables.USAGES), {name: step.row_count for name, step in steps.items()})
 
 
+def prune_outlines(audit: Audit, store: Store) -> Result:
+    """Forget the outlines of the texts that no current checkout, or no newest snapshot, holds any more.
+
+    No job's result changes: a text that comes back is parsed again. It reads the contents once, without parsing them,
+    and writes to the snapshot streams' outlines, so run it while those are stopped. Returns the checkouts' outlines.
+    """
+
+    @cache
+    def in_snapshots() -> DataFrame:
+        snapshots = audit.landing.read_if_landed("repo_snapshots")
+        newest = keyed.latest(snapshots.select(REPO, *history.SNAPSHOT), [REPO], history.SNAPSHOT)
+        return materialize(outlines.snapshot_digests(snapshots, materialize(newest.select("snapshot_id"))))
+
+    def in_checkouts() -> DataFrame:
+        return outlines.digests(scan.yaml_files(audit.landing.read_if_landed("repo_files")))
+
+    stored = kept = 0
+    with store.atomic():
+        for table in filter(store.is_loaded, (tables.OUTLINES, tables.LIVE_OUTLINES, tables.ALERT_OUTLINES)):
+            known, held = store.read(table), in_checkouts() if table is tables.OUTLINES else in_snapshots()
+            stored += known.count()
+            kept += store.replace(table, outlines.still_held(known, held)).row_count
+    return Result(store.read(tables.OUTLINES), {"kept": kept, "forgotten": stored - kept})
+
+
 def import_usages(json_dir: str, store: Store, method: Method = Method.EXACT) -> Result:
     """Replace the stored usages by the distinct rows of the JSON files under a folder.
 

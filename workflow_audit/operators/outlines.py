@@ -21,12 +21,17 @@ def digests(files: DataFrame) -> DataFrame:
     return files.select(*FILE, _digest()).distinct()
 
 
+def snapshot_digests(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The same for the YAML files of each distinct snapshot, or of those whose distinct ids ``only`` lists."""
+    return scan.scan_snapshots(snapshots, lambda files: files.select("*", _digest()).drop("content"), only)
+
+
 def missing(files: DataFrame, digested: DataFrame, known: DataFrame) -> DataFrame:
     """The outlines of the ``digested`` files' texts that are not ``known``.
 
     One file is chosen to stand for each text, and is parsed in the task that reads it.
     """
-    file_id = F.xxhash64(*FILE)
+    file_id = F.xxhash64(*digested.drop(DIGEST).columns)
     per_text = digested.groupBy(DIGEST).agg(F.min(file_id).alias("file_id"))
     # A left join, because the optimizer would push an anti join below the aggregate, to where a digest can be hot.
     unknown = per_text.join(known.select(DIGEST, "status"), DIGEST, "left").where(F.isnull("status"))
@@ -43,6 +48,11 @@ def findings(digested: DataFrame, known: DataFrame) -> DataFrame:
     return scan.flattened(digested.join(known, DIGEST).drop(DIGEST))
 
 
+def still_held(known: DataFrame, digested: DataFrame) -> DataFrame:
+    """The known outlines of the texts that these files hold."""
+    return known.join(digested.select(DIGEST).distinct(), DIGEST, "semi")
+
+
 def _digest() -> Column:
     """Empty for an unreadable file."""
     return F.unhex(F.coalesce(F.sha2("content", 256), F.lit(""))).alias(DIGEST)

@@ -120,8 +120,23 @@ def composite_usages(found: DataFrame) -> DataFrame:
 
 def snapshot_usages(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The usages of each distinct snapshot, or of those whose distinct ids ``only`` lists."""
-    files = yaml_files(_snapshot_entries(snapshots))
-    return usages(_snapshot_findings(files) if only is None else within(only, files, _snapshot_findings))
+    return usages(flattened(scan_snapshots(snapshots, with_outline, only)))
+
+
+def snapshot_yaml(snapshots: DataFrame) -> DataFrame:
+    """Every YAML entry of the snapshots, repeated ones included."""
+    return yaml_files(_snapshot_entries(snapshots))
+
+
+def scan_snapshots(
+    snapshots: DataFrame, condense: Callable[[DataFrame], DataFrame], only: DataFrame | None = None
+) -> DataFrame:
+    """One row per YAML file of each distinct snapshot. ``condense`` replaces the contents before they are grouped."""
+
+    def scan(files: DataFrame) -> DataFrame:
+        return _last_entries(condense(files))
+
+    return scan(snapshot_yaml(snapshots)) if only is None else within(only, snapshot_yaml(snapshots), scan)
 
 
 def snapshot_files(snapshots: DataFrame, only: DataFrame) -> DataFrame:
@@ -198,9 +213,5 @@ def _last_entries(entries: DataFrame) -> DataFrame:
     return latest(entries, ["snapshot_id", "file_path"], ["index"]).drop("index")
 
 
-def _snapshot_findings(files: DataFrame) -> DataFrame:
-    return flattened(_last_entries(with_outline(files)))
-
-
 def _values(found: DataFrame) -> DataFrame:
     return found.where(F.isnotnull("line_number")).drop("is_first_of_file", *_FILE_FACTS)

@@ -44,6 +44,8 @@ class Settings:
         top_repos: The length of the ranking of repositories.
         top_actions: The length of the ranking of actions.
         part_bytes: About how many bytes of changes and file names one stored part of a proposal lists.
+        reuse_outlines: Whether the snapshot streams keep what they parsed by the digest of its text. A batch is then
+            read twice, but only its unseen texts are parsed. It does not change a result.
     """
 
     run_time: datetime
@@ -58,6 +60,7 @@ class Settings:
     top_repos: int = 10_000
     top_actions: int = 9_900
     part_bytes: int = 60_000
+    reuse_outlines: bool = False
 
     def __post_init__(self) -> None:
         zoned = self.run_time if self.run_time.tzinfo else self.run_time.replace(tzinfo=UTC)

@@ -228,6 +228,9 @@ ALERTS = Table(
     key=(*_REPO, "action_name", "detected_version"),
     stage="stream alerts",
 )
+# The two snapshot streams may run side by side, so each keeps outlines of its own.
+LIVE_OUTLINES = Table("live_outlines", OUTLINES.columns, key=OUTLINES.key, stage="stream usages")
+ALERT_OUTLINES = Table("alert_outlines", OUTLINES.columns, key=OUTLINES.key, stage="stream alerts")
 LIVE_TAGS = Table(
     "live_tags",
     _TAG | {"commit_sha": STRING, "first_seen_at": TIMESTAMP, "last_seen_at": TIMESTAMP, "has_moved": BOOLEAN},

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from workflow_audit.audit import Audit
 from workflow_audit.functions.names import REPO
-from workflow_audit.operators import outdated, scan
+from workflow_audit.operators import outdated, outlines, scan
 from workflow_audit.operators.history import SNAPSHOT
 from workflow_audit.operators.keyed import latest
+from workflow_audit.session import materialize
 from workflow_audit.sources import tables
-from workflow_audit.sources.store import Store
+from workflow_audit.sources.store import Store, Table
 from workflow_audit.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 
@@ -29,7 +30,7 @@ def follow_usages(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFram
             is_news = F.isnull("applied") | (F.struct(*SNAPSHOT) > F.col("applied"))
             news = store.upsert(tables.LIVE_SNAPSHOTS, arrived.where(is_news))
             if news.row_count:
-                usages = scan.snapshot_usages(batch, only=news.rows.select("snapshot_id"))
+                usages = _usages(audit, store, tables.LIVE_OUTLINES, batch, only=news.rows.select("snapshot_id"))
                 store.upsert(tables.LIVE_USAGES, usages, replacing=news.rows)
 
     wait_for(start(audit.landing.stream("repo_snapshots", pace.files_per_batch), store, "usages", apply, pace))
@@ -40,10 +41,19 @@ def raise_alerts(audit: Audit, store: Store, pace: Pace = CATCH_UP) -> DataFrame
     """Append one alert the first time that any snapshot shows a repository using an outdated action version."""
 
     def apply(batch: DataFrame) -> None:
-        flagged = outdated.flags(scan.snapshot_usages(batch), audit.versioned_actions)
+        flagged = outdated.flags(_usages(audit, store, tables.ALERT_OUTLINES, batch), audit.versioned_actions)
         mentions = outdated.mentions(flagged, audit.exclusions, audit.settings)
         per_alert = mentions.groupBy(*tables.ALERTS.key, "latest_version")
         store.insert_missing(tables.ALERTS, per_alert.agg(F.min("snapshot_id").alias("snapshot_id")))
 
     wait_for(start(audit.landing.stream("repo_snapshots", pace.files_per_batch), store, "alerts", apply, pace))
     return store.read(tables.ALERTS)
+
+
+def _usages(audit: Audit, store: Store, known: Table, batch: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """A batch's usages. With ``settings.reuse_outlines``, only the texts that ``known`` lacks are parsed, into it."""
+    if not audit.settings.reuse_outlines:
+        return scan.snapshot_usages(batch, only)
+    digested = materialize(outlines.snapshot_digests(batch, only))
+    store.insert_missing(known, outlines.missing(scan.snapshot_yaml(batch), digested, store.read(known)))
+    return scan.usages(outlines.findings(digested, store.read(known)))
