@@ -78,19 +78,25 @@ def _group(name: str, settled: bool) -> Column:
     return F.struct(F.col(name).alias("name"), F.lit(settled).alias("settled"))
 
 
+def _of_most_typical(name: str) -> Column:
+    return F.max_by(name, F.struct("typicality", "salt"))
+
+
 def _in_blocks(routes: DataFrame, keep: Keep) -> DataFrame:
     needed = F.least(F.ceil(F.sum(F.col("size") + _LOAD_PER_SET) / BLOCK_LOAD), F.count("*"))
-    hub = F.max_by("id", F.struct("typicality", "salt"))
+    hub = _of_most_typical("id")
     large = keep(routes.groupBy("group").agg(needed.alias("blocks"), hub.alias("hub")).where("blocks > 1"))
     return routes.join(large, "group", "left").fillna({"blocks": 1}).withColumn("block", F.pmod("salt", "blocks"))
 
 
 def _hub_tiles(placed: DataFrame) -> DataFrame:
-    """Seat each set, whatever its own group, opposite the hub of the largest open group that it shares a key with."""
-    postings = placed.withColumn("key", F.explode("keys"))
-    largest = postings.where(_IS_OPEN).groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
-    chosen = lookup(postings, largest, "key", "inner").groupBy("id", "group", "block")
-    return _seated(chosen.agg(F.max("largest")["hub"].alias("hub")))
+    """Seat each group, small ones too, opposite the hub of the largest open group that has a key of its typical set."""
+    postings = placed.where(_IS_OPEN).withColumn("key", F.explode("keys"))
+    largest = postings.groupBy("key").agg(F.max(F.struct("blocks", "anchor", "hub")).alias("largest"))
+    typical = placed.groupBy("group").agg(_of_most_typical("keys").alias("keys"))
+    offers = lookup(typical.select("group", F.explode("keys").alias("key")), largest, "key", "inner")
+    hubs = offers.groupBy("group").agg(F.max("largest")["hub"].alias("hub"))
+    return _seated(lookup(placed.drop("hub"), hubs, "group", "inner"))
 
 
 def _next_hub_tiles(placed: DataFrame) -> DataFrame:
@@ -100,9 +106,9 @@ def _next_hub_tiles(placed: DataFrame) -> DataFrame:
 
 
 def _seated(members: DataFrame) -> DataFrame:
-    members = members.withColumn("tile", F.struct("hub", "group", "block"))
-    hubs = members.selectExpr("tile", "hub AS id", "true AS is_left", "false AS is_right").distinct()
-    return hubs.unionByName(members.selectExpr("tile", "id", "false AS is_left", "true AS is_right"))
+    """Both sides come from one pass over the members, which a union of the sides would compute twice."""
+    sides = F.expr("stack(2, hub, true, false, id, false, true) AS (id, is_left, is_right)")
+    return members.select(F.struct("hub", "group", "block").alias("tile"), sides).distinct()
 
 
 def _block_tiles(placed: DataFrame) -> DataFrame:
