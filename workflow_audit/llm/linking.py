@@ -56,22 +56,38 @@ def linked_sets(sets: DataFrame, compare: Compare, keep: Keep, count_links: bool
     open_before = math.inf
     while not count_links and 0 < (open_now := placed.where(_IS_OPEN).count()) <= open_before * (1 - _LEAST_PROGRESS):
         found.append(keep(_compared(_next_hub_tiles(placed) if found else _hub_tiles(placed), sets, compare)))
-        # The first hubs each get sets of their own. Later ones may link to settled sets, which joins their clusters.
-        settled = _clusters(found) if found[1:] else found[0].groupBy("id").agg(F.min("root").alias("component"))
+        settled = _joined_to_settled(found[-1], placed) if found[1:] else found[0]
+        settled = settled.groupBy("id").agg(F.min("root").alias("component"))
         group = F.when(F.isnull("component"), _group("anchor", settled=False)).otherwise(_group("component", True))
         placed = _in_blocks(keep(routes.join(settled, "id", "left").withColumn("group", group)), keep)
         open_before = open_now
     found.append(keep(_compared(_block_tiles(placed), sets, compare)))
 
-    components = _clusters(found)
+    components = _clusters(union_all(found), keep)
     if not count_links:
         return components
     return components.join(found[0].groupBy("id").agg(F.sum("links").alias("links")), "id")
 
 
-def _clusters(found: list[DataFrame]) -> DataFrame:
-    edges = union_all(found).select(F.col("id").alias("source"), F.col("root").alias("target"))
-    return connected_components(edges).select(F.col("node").alias("id"), "component")
+def _joined_to_settled(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``id`` and ``root`` of all settled sets, where a new hub's sets join a settled group that the hub links to.
+
+    A settled group need only lie within one component. Two that stay apart here still meet in the tiles of blocks.
+    """
+    earlier = placed.where("group.settled").select("id", F.col("group.name").alias("root"))
+    reached = links.join(earlier.toDF("id", "name"), "id").groupBy("root").agg(F.min("name").alias("name"))
+    return earlier.unionByName(lookup(links, reached, "root").select("id", F.coalesce("name", "root").alias("root")))
+
+
+def _clusters(links: DataFrame, keep: Keep) -> DataFrame:
+    """Tiles return stars, so every set first joins its least root, and only the far fewer roots are searched."""
+    homes = keep(links.groupBy("id").agg(F.min("root").alias("node")))
+    bridges = links.join(homes, "id").select(F.col("node").alias("source"), F.col("root").alias("target"))
+    labelled = homes.join(keep(connected_components(bridges)), "node", "left")
+    labels = labelled.select("id", F.coalesce("component", "node").alias("label"))
+    # A hub is also seated opposite itself, which is no link.
+    components = labels.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return lookup(labels, components.where("size > 1"), "label", "inner").select("id", "component")
 
 
 def _group(name: str, settled: bool) -> Column:
