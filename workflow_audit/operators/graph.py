@@ -52,9 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the member of its neighbourhood with
     the lowest hash, and the same is done to the merged graph. A constant share of the nodes is expected to vanish
-    each time, whatever the graph's shape.
+    each time, whatever the graph's shape. The links are kept as tables, which are read by fewer tasks as they shrink.
     """
-    links = checkpoint(_undirected(edges))
+    links = save(_undirected(edges))
     merges = []
     while links.row_count:
         ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in _EDGE]
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = links.rows
         for end in _EDGE:
             merged = merged.join(merges[-1].toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
-        links = checkpoint(_undirected(merged))
+        links = save(_undirected(merged))
 
     labels = links.rows.toDF("node", "label")
     for merge in reversed(merges):
