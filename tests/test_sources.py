@@ -80,6 +80,12 @@ def test_one_large_repository_is_listed_by_several_tasks(spark, tmp_path, monkey
     assert tasks[:3] == [1, 1, 1] and min(tasks[3:]) >= 4
 
 
+def test_each_task_reads_one_stretch_of_the_tree_in_order(spark, tmp_path):
+    paths = sorted(f"a/{repo}/{folder}/{name}" for repo in range(10) for folder in "bc" for name in "xyz")
+    files = checkout_tree.read(spark, write_files(tmp_path, {path: path.encode() for path in paths})).files
+    assert [file.content for file in files.collect()] == paths
+
+
 def test_a_passing_storage_fault_fails_the_task_instead_of_losing_the_file():
     assert checkout_tree.file_content(Mock(open_input_file=Mock(side_effect=PermissionError)), "a") is None
     with pytest.raises(OSError):

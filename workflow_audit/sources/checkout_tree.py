@@ -2,7 +2,10 @@
 
 Spark's file sources skip names that start with a dot or an underscore, and so all of ``.github``. Here the executors
 list the tree themselves, one level at a time, and the folders of each level are dealt out anew. So a monorepo is
-listed and read by all tasks. Symbolic links are not followed: a checkout is somebody else's content.
+listed and read by all tasks. Each task takes one stretch of the sorted paths, since a file system finds the neighbours
+of a file far faster than files all over the tree.
+
+Symbolic links are not followed: a checkout is somebody else's content.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from workflow_audit.operators.repos import folder_owners
 from workflow_audit.session import save
 from workflow_audit.sources.folders import Folder
 
-_PATHS_PER_TASK = 2_000
+# Each task also starts a Parquet file, which costs as much as reading a few thousand small files.
+_PATHS_PER_TASK = 20_000
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 32 * 2**20
 
@@ -94,7 +98,8 @@ def _walk(spark: SparkSession, uri: str) -> tuple[DataFrame, int]:
 
 def _dealt_out(paths: DataFrame, count: int) -> DataFrame:
     cores = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.repartition(max(min(count, cores), count // _PATHS_PER_TASK, 1), "path")
+    tasks = max(min(count, cores), count // _PATHS_PER_TASK, 1)
+    return paths.repartitionByRange(tasks, "path").sortWithinPartitions("path")
 
 
 def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +154,9 @@ def _load(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def file_content(storage: fs.FileSystem, path: str) -> bytes | None:
     """A file's bytes, or None if it is closed or gone. A passing fault of the storage is raised."""
+    is_local = isinstance(storage, fs.LocalFileSystem)
     try:
-        with storage.open_input_file(path) as file:
+        with open(path.encode(), "rb", buffering=0) if is_local else storage.open_input_file(path) as file:
             return file.read()
     except _LASTING_ERRORS:
         return None
