@@ -71,6 +71,16 @@ def test_shortest_paths_match_a_search_from_every_node(spark, shape):
     assert tuples(graph.shortest_paths(spark.createDataFrame(GRAPHS[shape], EDGE_SCHEMA))) == sorted(expected)
 
 
+def test_no_task_groups_more_reached_pairs_as_the_sources_grow(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_PAIRS_PER_TASK", 200, raising=False)
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0)], EDGE_SCHEMA)
+    first_steps = spark.range(4000).selectExpr("int(10 + id % 2000) AS source", "0 AS target")
+    reached = graph.reach(first_steps, edges).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(row[:3] for row in reached) == [(10 + n, node, node + 1) for n in range(2000) for node in range(3)]
+    assert max(Counter(row.task for row in reached).values()) < 250
+
+
 def test_components_match_a_search_from_every_node(spark):
     edges = [(a + 100 * index, b + 100 * index) for index, shape in enumerate(GRAPHS.values()) for a, b in shape]
     linked = neighbours(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workflow_audit.operators.keyed import lookup, union_all
-from workflow_audit.session import checkpoint, materialize, save
+from workflow_audit.session import checkpoint, materialize, save, sliced
 
 _EDGE = ["source", "target"]
+_PAIRS_PER_TASK = 250_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -38,13 +39,14 @@ def reach(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
     """What each ``source`` outside the graph reaches by one of its first steps and then along edges, with ``depth``.
 
     Paths are followed once per node that something leads to, and only then joined to the sources, which are many.
+    Their pairs are counted before they are grouped, so that each task gets a bounded number of them.
     """
-    starts = first_steps.select(*_EDGE).distinct()
+    starts = materialize(sliced(first_steps.select(*_EDGE), _EDGE, first_steps.count(), _PAIRS_PER_TASK).distinct())
     entered = union_all([starts.select("target"), edges.select("target")]).distinct().toDF("source")
     onward = shortest_paths(lookup(edges, entered, "source", "inner")).toDF("via", "target", "depth")
     further = lookup(starts.toDF("source", "via"), onward, "via", "inner")
     paths = union_all([starts.withColumn("depth", F.lit(0)), further])
-    return paths.groupBy(*_EDGE).agg((F.min("depth") + 1).alias("depth"))
+    return sliced(paths, _EDGE, paths.count(), _PAIRS_PER_TASK).groupBy(*_EDGE).agg((F.min("depth") + 1).alias("depth"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
