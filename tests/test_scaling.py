@@ -98,6 +98,17 @@ def test_no_unedited_file_is_shuffled_when_the_edits_overfill_the_filter(spark,
     assert sum(files_opened(step, "content") for step in steps) == 7
 
 
+def test_many_edits_are_not_broadcast_and_each_task_rewrites_a_bounded_number_of_files(spark, monkeypatch):
+    columns = {"repo_full_name": F.hex("id"), "file_path": F.lit(CI), "content": F.lit(workflow("x/y@v1"))}
+    files = materialize(spark.range(3000).withColumns(columns).drop("id"))
+    mentions = files.withColumns({name: F.lit(value) for name, value in MENTION.items()})
+    monkeypatch.setattr(rewrite, "_FILES_PER_TASK", 100, raising=False)
+    patched = rewrite.patched_files(materialize(files.union(files)), mentions, Mode.UPGRADE)
+
+    assert tuples(patched, "new_content") == [(workflow("x/y@v2"),)] * 3000
+    assert "SortMergeJoin" in executed_plan(patched) and largest_task_share(patched) * 3000 < 150
+
+
 @pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
 def test_a_prefiltered_join_is_exact_even_if_its_filter_is_overfull(spark, monkeypatch, how):
     wide = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key", "id AS payload")

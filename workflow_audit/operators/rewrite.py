@@ -15,9 +15,11 @@ from workflow_audit.functions.control import let
 from workflow_audit.functions.names import FILE
 from workflow_audit.operators import addresses, prefilter
 from workflow_audit.operators.scan import yaml_files
-from workflow_audit.session import Saved, save
+from workflow_audit.session import Saved, save, sliced
 from workflow_audit.settings import Method, Mode
 
+_FILES_PER_TASK = 20_000
+
 # Java's patterns end a line at the same characters as YAML, so these agree with the parser's line numbers.
 _BEFORE_EACH_LINE = "(?m)^"
 _BEFORE_EACH_CHARACTER = ""
@@ -55,11 +57,17 @@ def with_contents(files: DataFrame, per_file: Saved) -> DataFrame:
     """Join rows about YAML files to those files' contents, dropping all other files where they are read.
 
     A Bloom filter does that at once. If the rows are too many for one, the files' addresses are looked up first.
+    Repeated rows are dropped in tasks of a bounded number of files, apart from the join and the memory that it holds.
     """
     candidates = yaml_files(files)
     if per_file.row_count > prefilter.capacity() and addresses.has_addresses(candidates):
-        return addresses.exact_matches(candidates, per_file.rows, FILE).join(per_file.rows, FILE).distinct()
-    return prefilter.sparse_join(candidates, per_file.rows, FILE, key_count=per_file.row_count).distinct()
+        wanted = addresses.exact_matches(candidates, per_file.rows, FILE)
+    else:
+        wanted = prefilter.likely_matches(candidates, per_file.rows, FILE, per_file.row_count)
+    # Edits compress so well that Spark, which goes by their size on disk, would broadcast hundreds of megabytes.
+    matched = wanted.join(per_file.rows.hint("merge") if per_file.row_count > _FILES_PER_TASK else per_file.rows, FILE)
+    # By the content too, or Spark could take the join's own shuffle for this one and merge its partitions again.
+    return sliced(matched, [*FILE, "content"], per_file.row_count, _FILES_PER_TASK).distinct()
 
 
 def _patched(edit_count: Column, new_content: Column) -> Column:
