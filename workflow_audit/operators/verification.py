@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workflow_audit.functions.names import FILE
 from workflow_audit.operators import outdated, scan
 from workflow_audit.operators.keyed import lookup, union_all
+from workflow_audit.session import sliced
 
 _VERSION = ["action_name", "action_version"]
+_FILES_PER_TASK = 40_000
+_USAGES_PER_TASK = 150_000
 
 
 def scan_differences(exact_flags: DataFrame, first_line_flags: DataFrame) -> DataFrame:
@@ -27,32 +30,45 @@ def rescan(patched: DataFrame, usages: DataFrame, actions: DataFrame, tags: Data
     """Scan patched files again and compare each with its original. ``rewrite`` tells a file's variants apart.
 
     A usage is damaged if the original did not have its version, and that is neither the action's latest release nor
-    one of its commits.
+    one of its commits. Variants with the same text are scanned once, and a file's old and new usages meet in one
+    shuffle. ``patched`` and ``usages`` are counted first, so they should be stored tables.
     """
-    variant = ["rewrite", *FILE]
-    outlined = scan.with_outline(patched.select(*variant, F.col("new_content").alias("content")))
+    variants = sliced(patched, FILE, patched.count(), _FILES_PER_TASK).withColumn("content", F.col("new_content"))
+    texts = variants.groupBy(*FILE, "content").agg(F.collect_list("rewrite").alias("rewrites"))
     is_workflow = F.col("status") == "workflow"
+    outlined = scan.with_outline(texts)
     outlined = outlined.withColumns({"still_workflow": is_workflow, "uses": F.when(is_workflow, F.col("uses"))})
-    now = outdated.judged(scan.flattened(outlined), actions)
-
-    originals = usages.select(*FILE, *_VERSION, F.lit(True).alias("in_original")).distinct()
     commits = tags.select("action_name", F.col("commit_sha").alias("action_version"), F.lit(True).alias("is_commit"))
-    compared = lookup(now, commits.distinct(), _VERSION).join(originals, [*FILE, *_VERSION], "left")
+    new = scan.flattened(outlined).withColumn("is_usage", F.isnotnull("action_raw"))
+    new = lookup(new.select(*FILE, *_VERSION, "rewrites", "still_workflow", "is_usage"), commits.distinct(), _VERSION)
+
+    both = outdated.judged(union_all([new, usages.select(*FILE, *_VERSION)]), actions)
+    is_old, of_file = F.isnull("rewrites"), Window.partitionBy(*FILE)
+    compared = (
+        sliced(both, FILE, usages.count(), _USAGES_PER_TASK)
+        .withColumn("in_original", F.max(is_old).over(Window.partitionBy(*FILE, *_VERSION)))
+        .withColumns(
+            {
+                "usages_before": F.count_if(is_old).over(of_file),
+                "outdated_before": F.count_if(is_old & F.col("is_outdated")).over(of_file),
+            }
+        )
+    )
     is_damaged = (
         F.isnotnull("action_version")
-        & F.isnull("in_original")
+        & ~F.col("in_original")
         & F.isnull("is_commit")
         & ~F.col("action_version").eqNullSafe(F.col("latest_version"))
     )
-    after = compared.groupBy(*variant, "still_workflow").agg(
-        F.count("action_raw").alias("usages_after"),
-        F.count_if("is_outdated").alias("outdated_after"),
-        F.count_if(is_damaged).alias("damaged_refs"),
-    )
-    before = (
-        outdated.judged(usages, actions)
-        .groupBy(*FILE)
-        .agg(F.count("*").alias("usages_before"), F.count_if("is_outdated").alias("outdated_before"))
+    return (
+        compared.withColumn("rewrite", F.explode("rewrites"))
+        .groupBy("rewrite", *FILE, "still_workflow")
+        .agg(
+            F.max("usages_before").alias("usages_before"),
+            F.count_if("is_usage").alias("usages_after"),
+            F.max("outdated_before").alias("outdated_before"),
+            F.count_if("is_outdated").alias("outdated_after"),
+            F.count_if(is_damaged).alias("damaged_refs"),
+        )
+        .fillna(0)
     )
-    counts = ["usages_before", "usages_after", "outdated_before", "outdated_after", "damaged_refs"]
-    return after.join(before, FILE, "left").select(*variant, "still_workflow", *counts).fillna(0)

@@ -13,7 +13,7 @@ from workflow_audit.functions.names import REPO
 from workflow_audit.jobs import proposing
 from workflow_audit.operators import diffs, proposals, pull_requests, rewrite, templates, verification
 from workflow_audit.operators.keyed import union_all
-from workflow_audit.session import concurrently, materialize, spread
+from workflow_audit.session import concurrently, materialize
 from workflow_audit.settings import EXAMPLE, Method, Mode, Settings
 from workflow_audit.sources import tables
 from workflow_audit.sources.store import Store
@@ -44,14 +44,19 @@ def pin_files_substring(spark: SparkSession, landing_dir: str, settings: Setting
 def rewrite_verification(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """All four kinds of patched files, scanned again to show that the edits worked and what they damaged."""
     audit = Audit(spark, landing_dir, settings)
+    concurrently(spark, audit.scan_for_both_methods, lambda: audit.tags)
 
-    def patched(mode: Mode, method: Method) -> DataFrame:
-        files = rewrite.patched_files(audit.files, audit.mentions(mode, method), mode, method).drop("old_content")
+    def in_both_modes(method: Method) -> DataFrame:
+        mentions = materialize(audit.mentions(Mode.PIN, method))
+        return union_all(concurrently(spark, *(partial(patched, mentions, mode, method) for mode in Mode)))
+
+    def patched(mentions: DataFrame, mode: Mode, method: Method) -> DataFrame:
+        files = rewrite.patched_files(audit.files, mentions, mode, method).drop("old_content")
         name = f"{mode}_files" if method == Method.EXACT else f"{mode}_files_substring"
         return materialize(files.withColumn("rewrite", F.lit(name)))
 
-    variants = concurrently(spark, *(partial(patched, mode, method) for mode in Mode for method in Method))
-    return verification.rescan(spread(union_all(variants)), audit.usages, audit.versioned_actions, audit.tags)
+    variants = concurrently(spark, *(partial(in_both_modes, method) for method in Method))
+    return verification.rescan(union_all(variants), audit.usages, audit.versioned_actions, audit.tags)
 
 
 def patch_diffs(spark: SparkSession, landing_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
